@@ -36,7 +36,7 @@ def adoption_curves(metrics: DataFrame, today: date, min_downloads: int = 10) ->
 def cluster_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a k-means `cluster` to `adoption_curves`, numbered from the earliest peak to the latest."""
     curves = materialize(curves)
-    if curves.isEmpty():
+    if curves.select("curve").distinct().limit(2).count() < 2:
         return curves.withColumn("cluster", F.lit(0))
     points = curves.withColumn("features", array_to_vector("curve"))
     fits = [KMeans(k=clusters, seed=seed, tol=1e-3).fit(points) for seed in SEEDS]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,4 +56,10 @@ def _score(profiles: DataFrame, traits: list[str]) -> DataFrame:
     # This penalty is a standard normal prior on each weight, which keeps rare traits from extremes.
     learner = LogisticRegression(weightCol="weight", regParam=1 / (positives + negatives), standardization=False, tol=1e-4)
     model = learner.fit(examples.where("weight > 0"))
-    return model.transform(encoded).withColumn("ci_probability", vector_to_array(F.col("probability"))[1])
+    # The weights are applied as an expression. The model object carries its session along, which
+    # Spark can no longer send to executors once any query in it has observed a metric.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda index, value: weights[index] * value)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return encoded.withColumn("ci_probability", 1 / (1 + F.exp(-log_odds)))

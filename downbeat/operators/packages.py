@@ -20,8 +20,12 @@ FILE_PRECEDENCE = (UPLOADED_AT, FILENAME, *RELEASE_DETAILS)
 
 
 def last_file_per_version(uploads: DataFrame) -> DataFrame:
-    """Keep the whole row of each version's last uploaded file. A null name or version is kept too."""
-    newest_first = Window.partitionBy(NAME, VERSION).orderBy(*map(F.desc_nulls_last, FILE_PRECEDENCE))
+    """Keep the whole row of each version's last uploaded file. A null name or version is kept too.
+
+    Conflicting rows for one file are told apart by their remaining columns.
+    """
+    precedence = dict.fromkeys((*FILE_PRECEDENCE, *uploads.drop(NAME, VERSION).columns))
+    newest_first = Window.partitionBy(NAME, VERSION).orderBy(*map(F.desc_nulls_last, precedence))
     return uploads.withColumn("_position", F.row_number().over(newest_first)).where("_position = 1").drop("_position")
 
 
@@ -61,7 +65,7 @@ def package_dimension(uploads: DataFrame) -> DataFrame:
 
 def latest_file_value(uploads: DataFrame, column: str) -> DataFrame:
     """Take one column from the file that supplies each package's row of the package table."""
-    precedence = F.struct(UPLOADED_AT, VERSION, FILENAME, *RELEASE_DETAILS, column)
+    precedence = F.struct(*dict.fromkeys((UPLOADED_AT, VERSION, *FILE_PRECEDENCE, column)))
     return uploads.where(F.col(NAME).isNotNull()).groupBy(NAME).agg(F.max(precedence)[column].alias(column))
 
 

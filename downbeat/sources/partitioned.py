@@ -15,8 +15,12 @@ from downbeat.sources.filesystem import Location, escape_glob
 from downbeat.sources.schemas import BUCKET_OBJECTS, empty_table
 from downbeat.weeks import WeekRange
 
-# A write costs by the folder as well as by the byte, so small outputs still get every core.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_WRITE_SETTINGS = {
+    # Rebalancing needs adaptive execution, which Spark turns off inside a stream.
+    "spark.sql.adaptive.enabled": "true",
+    # A write costs by the folder as well as by the byte, so small outputs still get every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,9 @@ class PartitionedTable:
         """Replace the whole table."""
         self._write(rows, "static")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the folders for which `rows` has data and leave all others alone."""
-        self._write(rows, "dynamic")
+    def overwrite_partitions(self, rows: DataFrame) -> set[date]:
+        """Replace the folders for which `rows` has data, and return their dates. All others are left alone."""
+        return self._write(rows, "dynamic")
 
     def _folders(self) -> list[str]:
         return Location(self.spark, self.path).find(f"{self.partition}=*")
@@ -66,13 +70,16 @@ class PartitionedTable:
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.option("basePath", self.path).load(f"{escape_glob(self.path)}/{self.partition}=*")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> set[date]:
         self._check_columns(rows)
-        # Rebalancing gives each date one file, and splits a date that is too large for one task.
-        clustered = rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, NAME)
+        written = Observation()
+        dates = F.array_join(F.collect_set(self.partition).cast("array<string>"), " ").alias("dates")
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
-            writer.partitionBy(self.partition).parquet(self.path)
+            # Rebalancing gives each date one file, and splits a date that is too large for one task.
+            balanced = rows.hint("rebalance", self.partition).observe(written, dates)
+            writer = balanced.sortWithinPartitions(self.partition, NAME).write.partitionBy(self.partition)
+            writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        return set(map(date.fromisoformat, written.get["dates"].split()))
 
     def _check_columns(self, rows: DataFrame) -> None:
         """Refuse rows that would make the table unreadable, before any folder is touched."""
@@ -99,15 +106,9 @@ class WeeklyTable(PartitionedTable):
 
         The outcome does not depend on what the range held before, so a stopped call can be repeated.
         """
-        in_range = rows.where(day_within(self.partition, weeks))
         stored = {week for week in self.weeks() if week in weeks}
-        if not stored:
-            self.overwrite_partitions(in_range)
-            return
-        written = Observation()
-        seen = F.array_join(F.collect_set(F.col(self.partition).cast("string")), " ").alias("weeks")
-        self.overwrite_partitions(in_range.observe(written, seen))
+        written = self.overwrite_partitions(rows.where(day_within(self.partition, weeks)))
         # A dynamic overwrite skips the weeks without rows, which would keep their old data.
         nothing = empty_table(self.spark, self.schema).drop(self.partition)
-        for week in sorted(stored - set(map(date.fromisoformat, written.get["weeks"].split()))):
+        for week in sorted(stored - written):
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={week}")
