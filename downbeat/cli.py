@@ -70,6 +70,7 @@ ARGUMENTS = {
     "--limit": {"type": int, "help": "rows to sync in a trial run"},
     "--time-range": {"choices": presets.PRESETS, "default": presets.DEFAULT_PRESET},
     "--every": {"help": "keep running and poll at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of at most this many files"},
     "--root": {"required": True, "help": "folder of the stream's tables and checkpoint"},
     "--out": {"help": "write the whole result as Parquet to this new folder instead of showing its first rows"},
     "entity": {"choices": SYNC_ENTITIES},
@@ -91,7 +92,7 @@ COMMAND_ARGUMENTS = {
     "refresh": ("--data", *_WAREHOUSE, "--serving", "--store", "--public-base", *_DATES, "--out"),
     "compare": ("names", "--serving", "--time-range", "--out"),
     "search": ("term", "--serving", "--out"),
-    "stream": ("job", "--data", "--root", "--every", "--out"),
+    "stream": ("job", "--data", "--root", "--every", "--files-per-batch", "--out"),
     "query": ("query", "--data", "--out"),
     "list": (),
 }
@@ -144,8 +145,8 @@ class Commands:
 
     def compare(self) -> None:
         """Compare packages week by week from the serving tables."""
-        metrics = self._serving.metrics.read()
-        self._deliver(charts.compare_packages(metrics, self.args.names, self.now, self.args.time_range), "week", "package")
+        chart = charts.compare_packages(self._serving.metrics.read(), self.args.names, self.now, self.args.time_range)
+        self._deliver(chart.orderBy("week", "package"))
 
     def search(self) -> None:
         """Find the first ten served packages whose name starts with a term."""
@@ -156,7 +157,7 @@ class Commands:
         job_type = STREAMS[self.args.job]
         fixed_inputs = [self._data.packages] if job_type is WeeklyMetricsStream else []
         job = job_type(self._spark, self.args.root, *fixed_inputs)
-        job.start(self.args.data, self.args.every).awaitTermination()
+        job.start(self.args.data, self.args.every, self.args.files_per_batch).awaitTermination()
         self._deliver(job.read())
 
     def query(self) -> None:
@@ -190,11 +191,11 @@ class Commands:
     def _public(self) -> PublicDataset:
         return PublicDataset(self._spark, self.args.store, self.args.public_base)
 
-    def _deliver(self, result: DataFrame, *shown_order: str) -> None:
+    def _deliver(self, result: DataFrame) -> None:
         if self.args.out:
             result.write.parquet(self.args.out)
         else:
-            (result.orderBy(*shown_order) if shown_order else result).show(SHOWN_ROWS, truncate=60)
+            result.show(SHOWN_ROWS, truncate=60)
 
 
 def _show_checks(outcomes: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Reading and writing the query part of page URLs.
+"""Reading the query part of page URLs.
 
 Spark's `parse_url` finds only the first of a repeated key and gives up on a URL with a single
 malformed escape. Browsers send both, so values are picked out with regular expressions instead.
@@ -19,7 +19,8 @@ def decode_component(text: Column) -> Column:
     """Undo form encoding. Malformed escapes stay as written and bad UTF-8 becomes U+FFFD."""
     well_formed = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     # Java folds an encoded surrogate into one U+FFFD, where Unicode asks for one per byte.
-    return F.url_decode(F.regexp_replace(well_formed, "(?i)%ED(?=%[AB])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(well_formed, "(?i)%ED(?=%[AB])", "%FF"))
+    return F.when(text.contains("%") | text.contains("+"), decoded).otherwise(text)
 
 
 def _value_pattern(key: str) -> str:
@@ -34,5 +35,5 @@ def query_values(query: Column | str, key: str) -> Column:
 
 
 def first_query_value(query: Column | str, key: str) -> Column:
-    """The first non-empty value of `key`, decoded; the empty string if there is none."""
-    return decode_component(F.regexp_extract(query, _value_pattern(key), 1))
+    """The first non-empty value of `key`, decoded; null if there is none."""
+    return F.get(query_values(query, key), 0)

@@ -36,7 +36,9 @@ UPLOAD_RULES = (
     ("size", "positive"),
 )
 
-TEST_RESULTS = "model string, test_name string, rows_checked bigint, failures bigint, status string, checked_at timestamp"
+TEST_RESULTS = """
+    model string, test_name string, rows_checked bigint, failures bigint, status string, checked_at timestamp
+"""
 FRESHNESS_RESULTS = "source_name string, checked_at timestamp, newest_at timestamp, age_seconds double, status string"
 
 

@@ -36,7 +36,7 @@ class PublicDataset:
         if not store or not public_base:
             raise ValueError("publishing needs both a store and its public base URL")
         self.spark = spark
-        self.store = Location(spark, store).uri.rstrip("/")
+        self.store = Location(spark, store).uri
         self.public_base = public_base.rstrip("/")
         self.table = WeeklyTable(spark, f"{self.store}/{DATASET}", schemas.PUBLISHED_METRICS, partition="week")
 

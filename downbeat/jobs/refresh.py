@@ -61,7 +61,11 @@ def reconcile_outputs(
     weekly: DataFrame, serving: ServingStore, public: PublicDataset, rejected: DataFrame, weeks: WeekRange
 ) -> DataFrame:
     """Compare, for each loaded week of a range, the downloads that were loaded, served and published."""
-    outputs = {"loaded_downloads": weekly, "served_downloads": serving.metrics.read(), "published_downloads": public.read()}
+    outputs = {
+        "loaded_downloads": weekly,
+        "served_downloads": serving.metrics.read(),
+        "published_downloads": public.read(),
+    }
     facts = [rows.select(F.col(WEEK).alias("week"), F.col("downloads").alias(name)) for name, rows in outputs.items()]
     facts.append(rejected.select("week", F.lit(1).alias("rejected")))
     facts.append(public.manifest().select(F.col("week").try_cast("date").alias("week"), "url"))

@@ -38,7 +38,11 @@ class Warehouse:
     """The tables of one target, kept in `<root>/<target>` so that development never touches production."""
 
     def __init__(
-        self, spark: SparkSession, root: str, target: str = PRODUCTION, allowlist: Collection[str] = DEVELOPMENT_PACKAGES
+        self,
+        spark: SparkSession,
+        root: str,
+        target: str = PRODUCTION,
+        allowlist: Collection[str] = DEVELOPMENT_PACKAGES,
     ) -> None:
         if not re.fullmatch(r"\w[\w-]*", target):
             raise ValueError(f"{target!r} is not a target name")

@@ -35,9 +35,8 @@ def estimate_ci_traffic(downloads: DataFrame, cutoff: datetime) -> DataFrame:
         "unlabelled_downloads": later & flag.isNull(),
     }
     tallies = reported | {"positives": ~later & flag, "negatives": ~later & ~flag}
-    profiles = materialize(
-        downloads.withColumns(traits).groupBy(*traits).agg(*(F.count_if(rule).alias(name) for name, rule in tallies.items()))
-    )
+    counts = [F.count_if(rule).alias(name) for name, rule in tallies.items()]
+    profiles = materialize(downloads.withColumns(traits).groupBy(*traits).agg(*counts))
     probability = F.least(F.greatest("ci_probability", F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
     return (
         _score(profiles, list(traits))
@@ -54,7 +53,8 @@ def _score(profiles: DataFrame, traits: list[str]) -> DataFrame:
     encoded = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES).transform(profiles)
     examples = encoded.select("features", F.posexplode(F.array("negatives", "positives")).alias("label", "weight"))
     # This penalty is a standard normal prior on each weight, which keeps rare traits from extremes.
-    learner = LogisticRegression(weightCol="weight", regParam=1 / (positives + negatives), standardization=False, tol=1e-4)
+    penalty = 1 / (positives + negatives)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
     model = learner.fit(examples.where("weight > 0"))
     # The weights are applied as an expression. The model object carries its session along, which
     # Spark can no longer send to executors once any query in it has observed a metric.

@@ -81,10 +81,11 @@ def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     around = F.collect_list(F.log1p("downloads")).over(timeline.rowsBetween(-EXCURSION_WEEKS, EXCURSION_WEEKS))
     median = F.col("around")[F.floor(F.size("around") / 2).cast("int")]
     leeway = 3 * F.sqrt(_counting_variance(median))
+    tamed = F.least(F.greatest(F.log1p("downloads"), median - leeway), median + leeway)
     return (
         fill_gaps(series.withColumn("peak", peak).where(F.col("peak") >= SIZEABLE_WEEKLY_DOWNLOADS), today)
         .withColumns({"around": F.sort_array(around), "x": F.row_number().over(timeline).cast("double")})
-        .select(NAME, "week", "x", F.least(F.greatest(F.log1p("downloads"), median - leeway), median + leeway).alias("y"))
+        .select(NAME, "week", "x", tamed.alias("y"))
     )
 
 
@@ -93,19 +94,38 @@ def _counting_variance(level: Column) -> Column:
     return F.exp(-level) + BASE_NOISE**2
 
 
-def _fit_shifts(levels: DataFrame) -> DataFrame:
-    """Estimate for each week and `kind` the shift's `effect` on the log scale, and its standard `error`."""
+def _with_side_sums(levels: DataFrame) -> DataFrame:
+    """Add the sums that a regression needs, over `all` fitted weeks and over those from this one on (`after`).
+
+    They are differences of running totals, so their cost does not depend on how many weeks they span.
+    """
     x, y = F.col("x"), F.col("y")
-    timeline = Window.partitionBy(NAME).orderBy("week")
-    frames = {"all": timeline.rowsBetween(-SIDE_WEEKS, SIDE_WEEKS - 1), "after": timeline.rowsBetween(0, SIDE_WEEKS - 1)}
     terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
-    summed = levels.withColumns(
-        {
-            side: F.struct(*(F.sum(term).over(frame).alias(name) for name, term in terms.items()))
-            for side, frame in frames.items()
-        }
+    timeline = Window.partitionBy(NAME).orderBy("week")
+    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "at_start": F.lag("total", SIDE_WEEKS + 1).over(timeline),
+        "at_shift": F.lag("total").over(timeline),
+        "at_end": F.coalesce(F.lead("total", SIDE_WEEKS - 1).over(timeline), F.last("total").over(whole_timeline)),
+    }
+
+    def since(mark: str) -> Column:
+        return F.struct(*((F.col("at_end")[term] - F.zeroifnull(F.col(mark)[term])).alias(term) for term in terms))
+
+    return (
+        levels.withColumn("total", F.struct(*(F.sum(term).over(timeline).alias(name) for name, term in terms.items())))
+        .withColumns(totals)
+        .withColumns({"all": since("at_start"), "after": since("at_shift")})
     )
-    whole, after = F.col("all"), F.col("after")
+
+
+def _fit_shifts(levels: DataFrame) -> DataFrame:
+    """Estimate for each week and `kind` the shift's `effect` on the log scale, and its standard `error`.
+
+    The shift's shape is the regressor u: 0 before the week, and from then on either 1 or a ramp. A name
+    like 'ux' is the sum of that product over the fitted weeks.
+    """
+    x, whole, after = F.col("x"), F.col("all"), F.col("after")
     step = {"u": after.n, "uu": after.n, "ux": after.x, "uy": after.y}
     bend = {
         "u": (after.x - x * after.n) / SIDE_WEEKS,
@@ -118,7 +138,8 @@ def _fit_shifts(levels: DataFrame) -> DataFrame:
         for kind, sums in (("level", step), ("slope", bend))
     ]
     candidates = (
-        summed.where(F.least(after.n, whole.n - after.n) >= MIN_SIDE_WEEKS)
+        _with_side_sums(levels)
+        .where(F.least(after.n, whole.n - after.n) >= MIN_SIDE_WEEKS)
         .select(
             NAME,
             "week",

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downbeat.session import materialize
 from downbeat.sources.steps import Steps
 
+# Landmarks per node and direction in the search for cycles. More of them mean fewer but heavier passes.
+LANDMARKS = 8
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as it is (`forward`) and reversed."""
@@ -118,17 +121,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """Return `node`, `group_name` and `group_size` for every node that lies on a cycle.
 
-    Each node learns the least label that it reaches and the least that reaches it. Where the two are
-    equal, it is in the component of that label's node. Members of a component agree on both labels, so
-    all other edges are cut and the search repeats on what is left. Reachable pairs are never listed.
+    Each node picks landmarks among the nodes that it reaches and among those that reach it. A landmark on
+    both sides is in its component. Members of a component pick the same landmarks, so every edge whose
+    ends disagree is cut, and the search repeats on what is left. Reachable pairs are never listed.
     """
     with Steps(edges.sparkSession) as steps:
-        edges, found = steps.save(edges), []
+        edges, found = _trimmed(edges, steps), []
         while True:
-            labels = _least_reachable(edges, steps, seed=len(found))
-            settled = F.col("ahead") == F.col("behind")
-            found.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
-            sides = labels.where(~settled).select("node", F.struct("ahead", "behind"))
+            nodes = _landmarks(edges, steps, attempt=len(found))
+            label = F.array_min(F.array_intersect("ahead", "behind"))
+            found.append(nodes.where(label.isNotNull()).select("node", label.alias("label")))
+            sides = nodes.where(label.isNull()).select("node", F.struct("ahead", "behind"))
             undecided = (
                 edges.join(sides.toDF("source", "one"), "source")
                 .join(sides.toDF("target", "other"), "target")
@@ -137,43 +140,51 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             edges, remaining = steps.save_measuring(undecided.select("source", "target"), F.count("*"))
             if not remaining:
                 break
-        return _named_groups(materialize(reduce(DataFrame.unionByName, found))).where("group_size > 1")
+        return _named_groups(materialize(reduce(DataFrame.unionByName, found)))
+
+
+def _trimmed(edges: DataFrame, steps: Steps) -> DataFrame:
+    """Drop edges that nothing leads into or that lead nowhere, for as long as that halves the graph."""
+    edges, size = steps.save_measuring(edges, F.count("*"))
+    while True:
+        sides = _both_ways(edges).groupBy("source").agg((F.bool_or("forward") != F.bool_and("forward")).alias("both"))
+        inner = sides.where("both").select("source")
+        kept = edges.join(inner, "source", "left_semi").join(inner.toDF("target"), "target", "left_semi")
+        edges, remaining = steps.save_measuring(kept, F.count("*"))
+        if 2 * remaining >= size:
+            return edges
+        size = remaining
 
 
-def _least_reachable(edges: DataFrame, steps: Steps, seed: int) -> DataFrame:
-    """Return each `node` with the least label `ahead` of it and `behind` it, its own included.
+def _landmarks(edges: DataFrame, steps: Steps, attempt: int) -> DataFrame:
+    """Return each `node` with its landmarks `ahead` and `behind`: the first node under each of several hashes.
 
-    A label is a node's name behind its hash, so no naming scheme makes for slow progress. Besides its
-    edges each node follows one shortcut whose length doubles in every pass, which crosses long chains
-    and cycles in a logarithmic number of passes.
+    In every pass a node asks its neighbours for their landmarks, and also its own landmarks so far. Those
+    are spread at random over the stretch that it knows, so that stretch nearly doubles with each pass.
     """
+
+    def choose(candidates: Column) -> Column:
+        draws = [
+            F.struct(F.xxhash64(F.lit(attempt * LANDMARKS + slot), candidates[slot]), candidates[slot].alias("node"))
+            for slot in range(LANDMARKS)
+        ]
+        return F.array(*(F.min(draw)["node"] for draw in draws))
+
     links = _both_ways(edges)
-    node = F.col("node")
-    # Every node starts in both directions. One that has no edge in a direction is its own shortcut.
-    ends = links.select("forward", F.col("source").alias("node"), "target").unionByName(
-        links.select("forward", F.col("target").alias("node")), allowMissingColumns=True
-    )
-    state = ends.groupBy("forward", "node").agg(
-        F.concat_ws(" ", F.xxhash64(F.lit(seed), node), node).alias("label"),
-        F.coalesce(F.min("target"), node).alias("shortcut"),
-    )
+    known = links.groupBy("forward", "source").agg(choose(F.array_repeat("target", LANDMARKS)).alias("landmarks"))
+    chosen = choose(F.col("landmarks"))
+    former = F.first(F.when(F.col("source") == F.col("target"), F.col("landmarks")), ignorenulls=True)
+    itself_and_landmarks = F.explode(F.array_union(F.array("source"), "landmarks")).alias("target")
     changed = True
     while changed:
-        shortcuts = state.select(
-            "forward", node.alias("source"), F.col("shortcut").alias("target"), F.col("label").alias("own")
-        )
         heard = (
-            links.unionByName(shortcuts, allowMissingColumns=True)
-            .join(state.withColumnRenamed("node", "target"), ["forward", "target"])
-            .groupBy("forward", F.col("source").alias("node"))
-            .agg(
-                F.least(F.min("label"), F.min("own")).alias("label"),
-                F.min(F.when(F.col("own").isNotNull(), F.col("shortcut"))).alias("shortcut"),
-                (F.min("label") < F.min("own")).alias("changed"),
-            )
+            links.unionByName(known.select("forward", "source", itself_and_landmarks))
+            .join(known.withColumnRenamed("source", "target"), ["forward", "target"])
+            .groupBy("forward", "source")
+            .agg(chosen.alias("landmarks"), (chosen != former).alias("changed"))
         )
-        state, changed = steps.save_measuring(heard, F.count_if("changed"))
-    return state.groupBy("node").agg(
-        F.min(F.when(F.col("forward"), F.col("label"))).alias("ahead"),
-        F.min(F.when(~F.col("forward"), F.col("label"))).alias("behind"),
+        known, changed = steps.save_measuring(heard, F.count_if("changed"))
+    return known.groupBy(F.col("source").alias("node")).agg(
+        F.min(F.when(F.col("forward"), F.col("landmarks"))).alias("ahead"),
+        F.min(F.when(~F.col("forward"), F.col("landmarks"))).alias("behind"),
     )

@@ -113,11 +113,15 @@ def duplicate_uploads(raw_uploads: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of all columns, which keeps long descriptions out of the shuffle.
     """
-    # JSON would cut timestamps to milliseconds.
-    fields = [F.unix_micros(name).alias(name) if kind == "timestamp" else name for name, kind in raw_uploads.dtypes]
+    # JSON would cut the time to milliseconds, and be slow to escape a long description.
+    row = (
+        F.struct(*raw_uploads.columns)
+        .withField("upload_time", F.unix_micros("upload_time"))
+        .withField("description", F.sha2("description", 256))
+    )
     return (
         raw_uploads.where(F.col("filename").isNotNull())
-        .groupBy("filename", "upload_time", F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest"))
+        .groupBy("filename", "upload_time", F.unhex(F.sha2(F.to_json(row), 256)).alias("digest"))
         .count()
         .groupBy("filename")
         .agg(

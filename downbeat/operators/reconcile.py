@@ -31,7 +31,8 @@ def unmatched_downloads(downloads: DataFrame, packages: DataFrame) -> DataFrame:
             week_of(F.max(DOWNLOADED_AT)).alias("last_week"),
         )
     )
-    return unknown_packages(totals, packages).select("*", loose_name).join(guesses, "loose_name", "left").drop("loose_name")
+    unmatched = unknown_packages(totals, packages).select("*", loose_name)
+    return unmatched.join(guesses, "loose_name", "left").drop("loose_name")
 
 
 def metric_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def metric_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         for side, rows in (("old", old), ("new", new))
     )
     change_type = F.when(F.isnull("new"), "removed").when(F.isnull("old"), "added").otherwise("changed")
-    values = [F.col(side)[measure].alias(f"{side}_{measure}") for measure in COMPARED_MEASURES for side in ("old", "new")]
+    values = [F.col(side)[name].alias(f"{side}_{name}") for name in COMPARED_MEASURES for side in ("old", "new")]
     return (
         before.join(after, [NAME, "week"], "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))

@@ -13,41 +13,35 @@ from pyspark.sql import functions as F
 from downbeat.columns import DOWNLOADED_AT, FILE, FIRST_UPLOADED_AT, NAME, UPLOADED_AT, VERSION
 from downbeat.functions.dates import SECONDS_PER_DAY, shift_seconds, time_slot, week_of, weeks_between, whole_seconds
 from downbeat.operators.packages import package_dimension
-from downbeat.operators.skew import max_before, sum_before
+from downbeat.operators.skew import max_before, sum_before, with_bitmap
 from downbeat.operators.staging import attributable
 from downbeat.session import materialize
 
-# Size of the bitmap that marks eventful days: at most 2**20 rows of one 64-bit word each.
-BITMAP_BITS = 2**26
-
 
 def _day(timestamp: Column | str) -> Column:
     return time_slot(timestamp, SECONDS_PER_DAY)
 
 
-def _count_around(downloads: DataFrame, events: DataFrame, *groups: Column) -> DataFrame:
-    """Count downloads as coarsely as possible without changing their order against the `events`.
+def _count_between(downloads: DataFrame, events: DataFrame, *groups: Column) -> DataFrame:
+    """Count downloads in groups that no event divides, each dated `at` its first download.
 
-    `events` holds a package name and an instant `at`. In the result, `at` is exact on days on which the
-    package has an event and is the start of the day otherwise, so most of the log collapses before the
-    shuffle. Eventful days are marked in a fixed-size bitmap, which is safe to broadcast however many
-    events there are. A hash collision only keeps a day at more precision than it needs.
+    `events` holds a package name and an instant `at`. Downloads keep their exact time only on the days
+    on which their package has an event. The quiet stretches between those days collapse before the
+    shuffle. One word of a bitmap holds a package's eventful days for a block of 64 days.
     """
-
-    def bit(timestamp: str) -> dict[str, Column]:
-        number = F.pmod(F.xxhash64(NAME, _day(timestamp)), F.lit(BITMAP_BITS))
-        return {"word": F.shiftright(number, 6), "bit": (number % 64).cast("int")}
-
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    bitmap = events.withColumns(bit("at")).groupBy("word").agg(F.bit_or(mark).alias("marks"))
-    day_start = F.timestamp_seconds(_day(DOWNLOADED_AT) * SECONDS_PER_DAY)
-    at = F.when(F.getbit("marks", "bit") == 1, F.col(DOWNLOADED_AT)).otherwise(day_start)
+    block, day = F.shiftright(_day("at"), 6), F.pmod(_day("at"), F.lit(64)).cast("int")
+    cuts = {
+        "block": block,
+        "eventful_days_ahead": F.bit_count(F.call_function("shiftrightunsigned", F.col("marks"), day)),
+        "exact_time": F.when(F.getbit("marks", day) == 1, F.col("at")),
+    }
+    fetches = attributable(downloads).withColumnRenamed(DOWNLOADED_AT, "at")
     return (
-        attributable(downloads)
-        .withColumns(bit(DOWNLOADED_AT))
-        .join(F.broadcast(bitmap), "word", "left")
-        .groupBy(NAME, at.alias("at"), *groups)
-        .agg(F.count("*").alias("downloads"), F.min(DOWNLOADED_AT).alias("first_download_at"))
+        with_bitmap(fetches, events, F.xxhash64(NAME, block), day)
+        .withColumns(cuts)
+        .groupBy(NAME, *cuts, *groups)
+        .agg(F.min("at").alias("at"), F.count("*").alias("downloads"))
+        .drop(*cuts)
     )
 
 
@@ -103,14 +97,15 @@ def latest_version_share(downloads: DataFrame, uploads: DataFrame) -> DataFrame:
     Downloads from before a package's first release are left out.
     """
     releases = _releases(uploads).select(NAME, "at", F.struct("at", "version").alias("release"))
-    fetches = materialize(_count_around(downloads, releases, F.col(f"{FILE}.version").alias("fetched")).drop("first_download_at"))
+    groups = week_of("at").alias("week"), F.col(f"{FILE}.version").alias("fetched")
+    fetches = materialize(_count_between(downloads, releases, *groups))
     timeline = fetches.unionByName(releases, allowMissingColumns=True)
     # Releases have no count, so they sort before the downloads of the same instant.
     matched = max_before(timeline, "current", F.col("release"), [NAME], _day("at"), ["at", "downloads"])
     up_to_date = F.when(F.col("fetched") == F.col("current.version"), F.col("downloads")).otherwise(0)
     return (
         matched.where(F.isnotnull("downloads") & F.isnotnull("current"))
-        .groupBy(NAME, week_of("at").alias("week"))
+        .groupBy(NAME, "week")
         .agg(F.sum("downloads").alias("downloads"), F.sum(up_to_date).alias("latest_downloads"))
         .withColumn("latest_share", F.col("latest_downloads") / F.col("downloads"))
     )
@@ -128,7 +123,7 @@ def release_uplift(downloads: DataFrame, uploads: DataFrame, days: int = 14) ->
         .select(NAME, "version", F.col("at").alias("released_at"), F.explode(F.lit([-1, 0, 1])).alias("side"))
         .withColumn("at", shift_seconds("released_at", side * days * SECONDS_PER_DAY))
     )
-    fetches = materialize(_count_around(downloads, readings).drop("first_download_at"))
+    fetches = materialize(_count_between(downloads, readings))
     timeline = fetches.unionByName(readings, allowMissingColumns=True)
     # Readings have no count, so they sort before the downloads of the same instant.
     totals = sum_before(timeline, "total", F.col("downloads"), [NAME], _day("at"), ["at", "downloads"])
@@ -152,12 +147,12 @@ def downloads_before_release(downloads: DataFrame, uploads: DataFrame) -> DataFr
     events = starts.select(NAME, F.explode(F.array(FIRST_UPLOADED_AT, "earliest_file_at")).alias("at"))
     impossible = F.when(F.col("at") < F.col("earliest_file_at"), F.col("downloads")).otherwise(0)
     return (
-        _count_around(downloads, events)
+        _count_between(downloads, events)
         .join(starts, NAME)
         .where(F.col("at") < F.col(FIRST_UPLOADED_AT))
         .groupBy(NAME, FIRST_UPLOADED_AT, "earliest_file_at")
         .agg(
-            F.min("first_download_at").alias("first_download_at"),
+            F.min("at").alias("first_download_at"),
             F.sum("downloads").alias("early_downloads"),
             F.sum(impossible).alias("impossible_downloads"),
         )

@@ -36,35 +36,29 @@ def is_add_attempt() -> Column:
     return (F.col("route") == SELECTION_ROUTE) & (F.col("http_method") == "POST")
 
 
-def _page_settings() -> Column:
-    """The struct of packages, time_range, show_percentage and error that `page_url` holds."""
-    query = urls.query_string("page_url")
-    packages = F.transform(urls.query_values(query, "packages"), normalize_name)
+def with_page_settings(log: DataFrame) -> DataFrame:
+    """Return each request once, with the struct `page` of packages, time_range, show_percentage and error."""
     given = F.struct(
-        urls.first_query_value(query, "time_range").alias("preset"),
-        urls.first_query_value(query, "show_percentage").alias("flag"),
+        F.transform(urls.query_values("query", "packages"), normalize_name).alias("names"),
+        urls.first_query_value("query", "time_range").alias("preset"),
+        urls.first_query_value("query", "show_percentage").alias("flag"),
+    )
+    preset, flag = F.col("given.preset"), F.col("given.flag")
+    error = F.when(~preset.isin(*presets.PRESETS), "bad_time_range").when(flag != TICKED, "bad_show_percentage")
+    valid = error.isNull()
+    page = F.struct(
+        F.when(valid, F.col("given.names")).otherwise(F.array()).alias("packages"),
+        F.coalesce(F.when(valid, preset), F.lit(presets.DEFAULT_PRESET)).alias("time_range"),
+        (valid & flag.isNotNull()).alias("show_percentage"),
+        error.alias("error"),
+    )
+    return (
+        log.dropDuplicates(["log_id"])
+        .withColumn("query", urls.query_string("page_url"))
+        # Behind a generator, the optimizer cannot copy the parsing into every filter that uses it.
+        .withColumn("given", F.explode(F.array(given)))
+        .select(*log.columns, page.alias("page"))
     )
-
-    def validate(values: Column) -> Column:
-        error = F.when(~values.preset.isin("", *presets.PRESETS), "bad_time_range").when(
-            ~values.flag.isin("", TICKED), "bad_show_percentage"
-        )
-        valid = error.isNull()
-        return F.struct(
-            F.when(valid, packages).otherwise(F.array()).alias("packages"),
-            F.when(valid & (values.preset != ""), values.preset).otherwise(presets.DEFAULT_PRESET).alias("time_range"),
-            (valid & (values.flag == TICKED)).alias("show_percentage"),
-            error.alias("error"),
-        )
-
-    # The lambda names each setting once, and the generator keeps the optimizer from copying the
-    # parse into every filter and column that uses it.
-    return F.explode(F.transform(F.array(given), validate))
-
-
-def with_page_settings(log: DataFrame) -> DataFrame:
-    """Return each request once, with its page's settings as the struct `page`."""
-    return log.dropDuplicates(["log_id"]).withColumn("page", _page_settings())
 
 
 def parse_requests(log: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A bitmap has at most this many rows of one 64-bit word each, which is always safe to broadcast.
+BITMAP_WORDS = 2**20
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -36,6 +39,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequenc
     return left.join(right.hint("merge"), [key, "_slice"]).drop("_slice")
 
 
+def with_bitmap(rows: DataFrame, marked: DataFrame, word: Column, bit: Column) -> DataFrame:
+    """Add to each row the `marks` of its `word`: 64 bits, in which each `marked` row has set its `bit`.
+
+    This tells a large table about another of any size without a shuffle. Words are folded into a fixed
+    number, so a bit can be set by chance, but a marked one is never clear.
+    """
+    folded = F.pmod(word, F.lit(BITMAP_WORDS))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = marked.groupBy(folded.alias("_word")).agg(F.bit_or(mark).alias("marks"))
+    joined = rows.withColumn("_word", folded).join(F.broadcast(bitmap), "_word", "left")
+    return joined.drop("_word").fillna({"marks": 0})
+
+
+def likely_to_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, ahead of a join's shuffle, most of the rows that have no partner in `other` and none that has one."""
+    word, bit = F.xxhash64(*keys), F.pmod(F.hash(*keys), F.lit(64))
+    return with_bitmap(rows, other, word, bit).where(F.getbit("marks", bit) == 1).drop("marks")
+
+
 def sum_before(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], bucket: Column, order: Sequence[Column | str]
 ) -> DataFrame:

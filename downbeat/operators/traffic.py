@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,17 +57,41 @@ def python_version_share(downloads: DataFrame) -> DataFrame:
 def download_breakdown(downloads: DataFrame) -> DataFrame:
     """Break monthly downloads down by country, installer and system. Null stands for 'all' in subtotals.
 
-    The log is counted at the finest grain first, so the eightfold expansion never sees raw rows.
+    A cube with a distinct count would shuffle every package's rows eight times. Instead, one row of each
+    package is marked in each of its groups. The marks then add up like downloads do, and only a small
+    summary is expanded into the subtotals.
     """
     traits = ("country", "installer", "system_name")
-    subsets = [["month", *subset] for size in range(len(traits) + 1) for subset in combinations(traits, size)]
+    marks = {}
+    # Each subset of the traits leads one of their three rotations, so three sorts serve all eight.
+    for turn in range(len(traits)):
+        order = traits[turn:] + traits[:turn]
+        package_month = Window.partitionBy(NAME, "month").orderBy(*order)
+        opens_group = F.row_number().over(package_month) == 1
+        for size, trait in enumerate(order):
+            marks.setdefault(order[:size], opens_group)
+            opens_group |= F.col(trait) != F.lag(trait).over(package_month)
+    marks[traits] = F.lit(True)
+
+    counters = {subset: "_".join(("packages", *subset)) for subset in marks}
+    subtotals = [
+        F.struct(
+            *(F.when(F.lit(trait in subset), F.col(trait)).alias(trait) for trait in traits),
+            F.col(counter).alias("packages"),
+        )
+        for subset, counter in counters.items()
+    ]
     return (
         attributable(downloads)
         .withColumns(client_labels() | {"month": month_of(DOWNLOADED_AT)})
-        .groupBy("month", *traits, NAME)
+        .groupBy(NAME, "month", *traits)
         .count()
-        .groupingSets(subsets, "month", *traits)
-        .agg(F.sum("count").alias("downloads"), F.count_distinct(NAME).alias("packages"))
+        .withColumns({counters[subset]: mark for subset, mark in marks.items()})
+        .groupBy("month", *traits)
+        .agg(F.sum("count").alias("downloads"), *(F.count_if(counter).alias(counter) for counter in counters.values()))
+        .select("month", "downloads", F.inline(F.array(*subtotals)))
+        .groupBy("month", *traits)
+        .agg(F.sum("downloads").alias("downloads"), F.sum("packages").alias("packages"))
     )
 
 

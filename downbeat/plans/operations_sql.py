@@ -73,7 +73,7 @@ select week, started_at as last_loaded_at, count(object_path) as files,
     coalesce(sum(size_bytes), 0)::bigint as total_bytes, min(modified_at) as oldest_file_at,
     case when files = 0 then 'missing' when oldest_file_at < started_at then 'stale' else 'ok' end as status
 from ({LAST_LOADS})
-left join bucket_objects
-    on week::varchar = regexp_extract(object_path, '^store://open-data/weekly-downloads/week=([^/]+)/[^/]*\.parquet$', 1)
+left join bucket_objects on week::varchar
+    = regexp_extract(object_path, '^store://open-data/weekly-downloads/week=([^/]+)/[^/]*\.parquet$', 1)
 group by week, started_at
 """

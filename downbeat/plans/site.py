@@ -22,7 +22,11 @@ CHARTED_NAMES = ("velmoro", "oskelo", "pellith")
 
 
 def compare_packages(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = TYPED_NAMES, time_range: str = "1year", today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = TYPED_NAMES,
+    time_range: str = "1year",
+    today: date = TODAY,
 ) -> DataFrame:
     """Compare chosen packages week by week: downloads, share of the selection, running total and age."""
     return charts.compare_packages(Snapshot(spark, data_dir).metrics, names, today, time_range)

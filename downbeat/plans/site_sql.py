@@ -53,7 +53,8 @@ with chart as (
     from ({METRICS})
     where package_name in ('velmoro', 'oskelo', 'pellith')
 ),
-views as (select *, unnest([false, true]) as show_percentage from (select *, unnest({PRESETS}) as time_range from chart))
+ranges as (select *, unnest({PRESETS}) as time_range from chart),
+views as (select *, unnest([false, true]) as show_percentage from ranges)
 select time_range, show_percentage, package, week,
     if(time_range = 'allTimeCumulativeAlignTimeline', weeks_since_first_distribution, null) as x_age,
     if(time_range like '%Cumulative%', 'cumulative', if(show_percentage, 'share', 'downloads')) as measure,
@@ -75,7 +76,8 @@ REQUEST_LOG = "select distinct * from web_requests"
 
 PARSE_REQUESTS = f"""
 with queries as (
-    select log_id, string_split(regexp_extract(split_part(coalesce(page_url, ''), '#', 1), '(?s)[?](.*)', 1), '&') as pieces
+    select log_id,
+        string_split(regexp_extract(split_part(coalesce(page_url, ''), '#', 1), '(?s)[?](.*)', 1), '&') as pieces
     from ({REQUEST_LOG})
 ),
 pairs as (
@@ -88,11 +90,15 @@ settings as (
         list({_normalized("value")} order by place) filter (key = 'packages' and value is not null) as names,
         coalesce(arg_min(value, place) filter (key = 'time_range' and value is not null), '3months') as preset,
         arg_min(value, place) filter (key = 'show_percentage' and value is not null) as flag,
-        case when preset not in {PRESETS} then 'bad_time_range' when flag != 'on' then 'bad_show_percentage' end as error
+        case
+            when preset not in {PRESETS} then 'bad_time_range'
+            when flag != 'on' then 'bad_show_percentage'
+        end as error
     from pairs
     group by log_id
 )
-select log_id, if(error is null, coalesce(names, []), []) as packages, if(error is null, preset, '3months') as time_range,
+select log_id, if(error is null, coalesce(names, []), []) as packages,
+    if(error is null, preset, '3months') as time_range,
     error is null and flag is not null as show_percentage, error
 from settings
 """

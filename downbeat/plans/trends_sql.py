@@ -107,7 +107,8 @@ with changes as (
     from (select package_name, upload_time as valid_from, max(version) as version from ({DATED_FILES}) group by all)
     qualify version is distinct from lag(version) over (partition by package_name order by valid_from)
 )
-select package_name, valid_from, lead(valid_from) over (partition by package_name order by valid_from) as valid_to, version
+select package_name, valid_from,
+    lead(valid_from) over (partition by package_name order by valid_from) as valid_to, version
 from changes
 """
 
@@ -130,7 +131,8 @@ group by 1, 2
 
 RELEASE_UPLIFT = f"""
 select releases.package_name, version, released_at, count(*) filter (timestamp < released_at) as downloads_before,
-    count(*) filter (timestamp >= released_at) as downloads_after, downloads_after / nullif(downloads_before, 0) as uplift
+    count(*) filter (timestamp >= released_at) as downloads_after,
+    downloads_after / nullif(downloads_before, 0) as uplift
 from ({RELEASES}) releases
 left join file_downloads on project = package_name
     and timestamp >= released_at - interval 14 days and timestamp < released_at + interval 14 days
@@ -143,7 +145,8 @@ with parsed as (
     from ({DOWNLOADS})
 ),
 counts as (
-    select package_name, month, python.major::int as python_major, python.minor::int as python_minor, count(*) as downloads
+    select package_name, month, python.major::int as python_major, python.minor::int as python_minor,
+        count(*) as downloads
     from parsed
     where length(python.major) between 1 and 3 and length(python.minor) between 1 and 3
     group by all
@@ -156,7 +159,8 @@ window period as (partition by package_name, month)
 
 DOWNLOAD_BREAKDOWN = f"""
 with labelled as (
-    select month, coalesce(country_code, 'unknown') as country, coalesce(details.installer.name, 'unknown') as installer,
+    select month, coalesce(country_code, 'unknown') as country,
+        coalesce(details.installer.name, 'unknown') as installer,
         coalesce(details.system.name, 'unknown') as system_name, package_name
     from ({DOWNLOADS})
 )
@@ -178,7 +182,9 @@ group by 1, 2
 """
 
 BANDWIDTH_BY_PACKAGE = f"""
-with sizes as (select '/packages/' || path as url, max(size) as size from distribution_metadata where size > 0 group by all)
+with sizes as (
+    select '/packages/' || path as url, max(size) as size from distribution_metadata where size > 0 group by all
+)
 select package_name, month, count(*) as downloads, count(*) - count(size) as unsized_downloads,
     coalesce(sum(size), 0)::bigint as total_bytes
 from ({DOWNLOADS}) left join sizes using (url)

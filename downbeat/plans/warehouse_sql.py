@@ -47,14 +47,17 @@ outcomes (model, test_name, rows_checked, failures) as (
     select 'weekly_downloads', 'not_null', count(*), count(*) - count(package_name) from counts
     union all
     select 'weekly_downloads', 'unique_key', count(*),
-        (select count(*) from (select 1 from counts group by package_name, package_downloaded_week having count(*) > 1))
+        (select count(*) from (select 1 from counts group by package_name, package_downloaded_week
+            having count(*) > 1))
     from counts
     union all
     select 'weekly_metrics', 'unique_key', count(*),
-        (select count(*) from (select 1 from metrics group by package_name, package_downloaded_week having count(*) > 1))
+        (select count(*) from (select 1 from metrics group by package_name, package_downloaded_week
+            having count(*) > 1))
     from metrics
     union all
-    select 'weekly_metrics', 'positive_age', count(*), count(*) filter (weeks_since_first_distribution <= 0) from metrics
+    select 'weekly_metrics', 'positive_age', count(*), count(*) filter (weeks_since_first_distribution <= 0)
+    from metrics
 )
 select *, if(failures = 0, 'pass', 'fail') as status from outcomes
 """
@@ -66,7 +69,8 @@ with times (source_name, moment) as (
     select 'distribution_metadata', upload_time from distribution_metadata
 ),
 checks as (
-    select source_name, unnest(['2025-06-18 12:00:00', '2025-06-18 14:30:00', '2025-06-21']::timestamptz[]) as checked_at
+    select source_name,
+        unnest(['2025-06-18 12:00:00', '2025-06-18 14:30:00', '2025-06-21']::timestamptz[]) as checked_at
     from (values ('file_downloads'), ('distribution_metadata')) sources (source_name)
 ),
 newest as (

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Weekly counts compress so well that a megabyte of them, the default, is already much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are kept per week or per country; the default of 128 groups would sort the raw log.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,45 +18,45 @@ class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._spark = spark
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path(path)
+        self._path = self._hadoop("fs.Path")(path)
         self._files = self._path.getFileSystem(self._settings)
-
-    @property
-    def uri(self) -> str:
-        """The absolute path with its scheme."""
-        return self._files.makeQualified(self._path).toString()
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
+        self.uri: str = self._files.makeQualified(self._path).toString().rstrip("/")
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
     def find(self, pattern: str) -> list[str]:
         """List the paths below this folder that match a glob, relative to the folder."""
-        folder = self.uri
-        matches = self._files.globStatus(self._hadoop.Path(f"{escape_glob(folder)}/{pattern}")) or []
-        return sorted(match.getPath().toString()[len(folder) + 1 :] for match in matches)
+        matches = self._files.globStatus(self._hadoop("fs.Path")(f"{escape_glob(self.uri)}/{pattern}"))
+        if not matches:
+            return []
+        # The paths cross over from the JVM as one text, since each object would cost several calls.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.removeprefix(f"{self.uri}/") for path in listing.split("\n"))
 
     def replace_with_parquet(self, rows: DataFrame, *order: str) -> None:
         """Make this path one sorted Parquet file, for small indexes that need a fixed name.
 
-        The file is written aside and then renamed, so readers see the old or the new one, whole.
+        The file is written aside and then renamed, so readers never see a part of it.
         """
-        spark = rows.sparkSession
-        staging = OwnFolder(spark, self._path.getParent().toString(), "_staging")
+        staging = OwnFolder(self._spark, self._path.getParent().toString(), "_staging")
         try:
             rows.repartition(1).sortWithinPartitions(*order).write.parquet(staging.uri)
             (part,) = staging.find("part-*")
-            options = spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-            options[0] = self._hadoop.Options.Rename.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
-            context.rename(self._hadoop.Path(staging.uri, part), self._path, options)
+            rename_option = self._hadoop("fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
+            options[0] = rename_option.OVERWRITE
+            context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
+            context.rename(self._hadoop("fs.Path")(f"{staging.uri}/{part}"), self._path, options)
         finally:
             staging.remove()
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+
 
 class OwnFolder(Location):
     """A folder with a new, random name. Only this run can have written to it, so it is safe to remove."""

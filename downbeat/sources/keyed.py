@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downbeat.sources.filesystem import Location, OwnFolder, escape_glob
-from downbeat.sources.schemas import empty_table
+from downbeat.sources.schemas import column_types, empty_table
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
@@ -95,7 +95,7 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = OwnFolder(self.spark, self.path, f"{version:010d}-{kind}")
-        writer = rows.select(*empty_table(self.spark, self.schema).columns).write
+        writer = rows.select(*dict(column_types(self.schema))).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.uri)
         self._written.append((version, folder))
 

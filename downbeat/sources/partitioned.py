@@ -12,7 +12,7 @@ from downbeat.columns import NAME, WEEK
 from downbeat.functions.dates import day_within
 from downbeat.session import scoped_settings
 from downbeat.sources.filesystem import Location, escape_glob
-from downbeat.sources.schemas import BUCKET_OBJECTS, empty_table
+from downbeat.sources.schemas import BUCKET_OBJECTS, column_types, empty_table
 from downbeat.weeks import WeekRange
 
 _WRITE_SETTINGS = {
@@ -38,13 +38,12 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """Scan the table. One that was never written is empty."""
-        declared = empty_table(self.spark, self.schema)
         if not self._folders():
-            return declared
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.format("parquet")
         stored = self._load(reader.option("mergeSchema", True) if self.evolves else reader.schema(self.schema))
-        added = [column for column in stored.columns if column not in declared.columns]
-        return stored.withColumn(self.partition, F.col(self.partition).cast("date")).select(*declared.columns, *added)
+        columns = dict(column_types(self.schema)) | dict(stored.dtypes)
+        return stored.withColumn(self.partition, F.col(self.partition).cast("date")).select(*columns)
 
     def files(self) -> DataFrame:
         """List the table's files as `object_path`, `size_bytes` and `modified_at`, without opening them."""
@@ -83,7 +82,7 @@ class PartitionedTable:
 
     def _check_columns(self, rows: DataFrame) -> None:
         """Refuse rows that would make the table unreadable, before any folder is touched."""
-        given, expected = dict(rows.dtypes), dict(empty_table(self.spark, self.schema).dtypes)
+        given, expected = dict(rows.dtypes), dict(column_types(self.schema))
         if self.evolves and given.keys() - expected.keys():
             stored = dict(self.read().dtypes)
             expected |= {column: stored.get(column, kind) for column, kind in given.items()}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILE_DOWNLOADS = """
     timestamp timestamp,
@@ -71,6 +74,12 @@ PUBLISHED_METRICS = f"{_RUNNING_TOTALS}, weeks_since_first_distribution int, pub
 MANIFEST = "week string, url string"
 
 
+@cache
+def column_types(schema: str) -> tuple[tuple[str, str], ...]:
+    """The name and type of each declared column, as `DataFrame.dtypes` gives them."""
+    return tuple((field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, WEEK
-from downbeat.functions.dates import day_of, shift_seconds, week_of
+from downbeat.functions.dates import day_of, mondays, shift_seconds, week_of
 from downbeat.operators.metrics import weekly_downloads, weekly_metrics, weekly_series
 from downbeat.operators.quality import FRESHNESS_LIMIT
 from downbeat.operators.staging import attributable, stage_downloads
@@ -18,13 +18,18 @@ from downbeat.sources.logs import DOWNLOADS
 from downbeat.sources.partitioned import WeeklyTable
 from downbeat.streaming.base import StreamJob
 
-ROLLING_PERIODS = "package_name string, window_start date, window_end date, downloads bigint, last_download_at timestamp"
+TIMED_COUNTS = f"{schemas.WEEKLY_DOWNLOADS}, newest_at timestamp"
+PERIODS = "package_name string, window_start date, window_end date, downloads bigint, last_download_at timestamp"
 MILESTONES = "package_name string, milestone bigint, reached_week date, cumulative_downloads bigint, weeks_taken bigint"
 
 
-def _monday_window(weeks: int) -> Column:
-    """Periods of `weeks` that start every Monday. Without the offset they would start on Thursday."""
-    return F.window(DOWNLOADED_AT, f"{7 * weeks} days", "7 days", "4 days")
+def _timed_counts(downloads: DataFrame) -> DataFrame:
+    return weekly_downloads(downloads, [F.max(DOWNLOADED_AT).alias("newest_at")])
+
+
+def _first_changes(changes: DataFrame) -> DataFrame:
+    """Each changed package with the week `stale_from` which its counts changed."""
+    return changes.groupBy(NAME).agg(F.min(WEEK).alias("stale_from"))
 
 
 class WeeklyDownloadsStream(StreamJob):
@@ -38,11 +43,11 @@ class WeeklyDownloadsStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, delay: timedelta = FRESHNESS_LIMIT) -> None:
         super().__init__(spark, root)
         self.delay = delay
-        self.counts = self._table("counts", f"{schemas.WEEKLY_DOWNLOADS}, newest_at timestamp", [NAME, WEEK])
+        self.counts = self._table("counts", TIMED_COUNTS, [NAME, WEEK])
         self.delivered = WeeklyTable(spark, f"{root}/weekly_downloads", schemas.WEEKLY_DOWNLOADS)
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
-        return weekly_downloads(stage_downloads(downloads), [F.max(DOWNLOADED_AT).alias("newest_at")])
+        return _timed_counts(stage_downloads(downloads))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # Only sets of weeks are collected, and the calendar bounds those.
@@ -51,18 +56,14 @@ class WeeklyDownloadsStream(StreamJob):
         open_from = week_of(shift_seconds(F.max("newest_at"), -int(self.delay.total_seconds())))
         weeks, first_open = counts.agg(F.collect_set(WEEK), open_from).first()
         up_to_date = self.delivered.weeks() - touched
-        due = [week for week in weeks if week < first_open and week not in up_to_date]
+        due = ", ".join(f"date '{week}'" for week in weeks if week < first_open and week not in up_to_date)
         if due:
-            self.delivered.overwrite_partitions(counts.where(_one_of(due)).drop("newest_at"))
+            self.delivered.overwrite_partitions(counts.where(f"{WEEK} in ({due})").drop("newest_at"))
 
     def read(self) -> DataFrame:
         return self.delivered.read()
 
 
-def _one_of(weeks: list[date]) -> Column:
-    return F.expr(f"{WEEK} in ({', '.join(f'date {str(week)!r}' for week in weeks)})")
-
-
 class OnTimeWeeksStream(StreamJob):
     """Delivers each week once, as counted when it closed, and keeps state only for the open weeks.
 
@@ -83,7 +84,8 @@ class OnTimeWeeksStream(StreamJob):
             stage_downloads(downloads)
             .select(NAME, DOWNLOADED_AT)
             .withWatermark(DOWNLOADED_AT, f"{int(self.delay.total_seconds())} seconds")
-            .groupBy(NAME, _monday_window(1))
+            # Without the offset of four days, the windows would start on Thursday.
+            .groupBy(NAME, F.window(DOWNLOADED_AT, "7 days", startTime="4 days"))
             .agg(F.count("*").alias("downloads"))
             .select(NAME, day_of("window.start").alias(WEEK), "downloads")
         )
@@ -119,7 +121,7 @@ class WeeklyMetricsStream(StreamJob):
         history_start, first_change = counts.agg(F.min(WEEK), changes.agg(F.min(WEEK)).scalar()).first()
         metrics = weekly_metrics(counts, self.packages, F.lit(history_start).cast("date"))
         if first_change != history_start:
-            stale = changes.groupBy(NAME).agg(F.min(WEEK).alias("stale_from"))
+            stale = _first_changes(changes)
             touched = weekly_metrics(counts.join(stale, NAME, "left_semi"), self.packages, F.lit(history_start))
             metrics = touched.join(stale, NAME).where(F.col(WEEK) >= F.col("stale_from"))
         self.metrics.upsert(metrics, batch_id)
@@ -129,26 +131,36 @@ class WeeklyMetricsStream(StreamJob):
 
 
 class RollingDownloadsStream(StreamJob):
-    """Maintains each package's downloads over periods of `weeks`, one of which starts every Monday."""
+    """Maintains each package's downloads over periods of `weeks`, one of which starts every Monday.
+
+    A sliding window would copy every download into each of its periods. Here only weekly counts are copied.
+    """
 
     sources = (DOWNLOADS,)
 
     def __init__(self, spark: SparkSession, root: str, weeks: int = 4) -> None:
         super().__init__(spark, root)
         self.weeks = weeks
-        self.periods = self._table("rolling_downloads", ROLLING_PERIODS, [NAME, "window_start"])
+        self.counts = self._table("counts", TIMED_COUNTS, [NAME, WEEK])
+        self.periods = self._table("rolling_downloads", PERIODS, [NAME, "window_start"])
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
-        return (
-            attributable(stage_downloads(downloads))
-            .groupBy(NAME, _monday_window(self.weeks))
-            .agg(F.count("*").alias("downloads"), F.max(DOWNLOADED_AT).alias("last_download_at"))
-            .withColumns({"window_start": day_of("window.start"), "window_end": day_of("window.end")})
-            .drop("window")
-        )
+        return _timed_counts(attributable(stage_downloads(downloads)))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.periods.upsert(changes, batch_id)
+        stale = _first_changes(self.counts.upsert(changes, batch_id))
+        # The first period that holds both this week and a change.
+        first_start = F.date_sub(F.greatest(WEEK, "stale_from"), 7 * (self.weeks - 1))
+        periods = (
+            self.counts.read()
+            .join(stale, NAME)
+            .where(first_start <= F.col(WEEK))
+            .withColumn("window_start", F.explode(mondays(first_start, WEEK)))
+            .groupBy(NAME, "window_start")
+            .agg(F.sum("downloads").alias("downloads"), F.max("newest_at").alias("last_download_at"))
+            .withColumn("window_end", F.date_add("window_start", 7 * self.weeks))
+        )
+        self.periods.upsert(periods, batch_id)
 
     def read(self) -> DataFrame:
         return self.periods.read()

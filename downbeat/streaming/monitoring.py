@@ -31,9 +31,10 @@ class SourceGapsStream(StreamJob):
         self.slots = self._table("slots", SOURCE_SLOTS, ["source_name", "slot"])
 
     def summarize(self, downloads: DataFrame, uploads: DataFrame) -> DataFrame:
-        times = downloads.select(F.lit(DOWNLOADS.name), "timestamp").union(uploads.select(F.lit(UPLOADS.name), "upload_time"))
         return (
-            times.toDF("source_name", "at")
+            downloads.select(F.lit(DOWNLOADS.name), "timestamp")
+            .union(uploads.select(F.lit(UPLOADS.name), "upload_time"))
+            .toDF("source_name", "at")
             .where(F.isnotnull("at"))
             .groupBy("source_name", time_slot("at", self.limit_seconds).alias("slot"))
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))

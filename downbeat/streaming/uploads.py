@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, UPLOADED_AT, URL, VERSION
 from downbeat.operators.packages import summarize_versions, version_details
+from downbeat.operators.skew import likely_to_join
 from downbeat.operators.staging import stage_downloads, stage_uploads
 from downbeat.operators.traffic import URL_PREFIX
+from downbeat.session import scoped_settings
 from downbeat.sources import schemas
 from downbeat.sources.logs import DOWNLOADS, UPLOADS
 from downbeat.streaming.base import StreamJob
@@ -75,9 +77,10 @@ class ReleaseDownloadsStream(StreamJob):
         return fetches.union(files).toDF("path", "micros", "kind").dropna()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        # A replayed batch holds the same rows, so it rewrites its own folder.
-        by_time = changes.sortWithinPartitions("kind", "micros")
-        by_time.write.mode("overwrite").partitionBy("kind").parquet(f"{self.journal}/batch={batch_id}")
+        # With a writer per kind, rows stay in order of arrival, in which a search by time skips most files.
+        with scoped_settings(changes.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            # A replayed batch holds the same rows, so it rewrites its own folder.
+            changes.write.mode("overwrite").partitionBy("kind").parquet(f"{self.journal}/batch={batch_id}")
         journal = self.spark.read.schema(FILE_EVENTS).parquet(self.journal)
         fetches, files = (journal.where(F.col("kind") == kind) for kind in ("download", "upload"))
         arrived_now = F.col("batch") == batch_id
@@ -103,14 +106,15 @@ class ReleaseDownloadsStream(StreamJob):
     def _match(self, fetches: DataFrame, uploads: DataFrame) -> DataFrame:
         """Pair downloads with the uploads that they follow closely enough.
 
-        Time is cut into slots of one period, and an upload reaches into two. With the slot in the join
-        key, the later downloads of a popular file spread out and meet nothing.
+        Time is cut into slots of one period, and an upload reaches into two. Most downloads come
+        much later than that, and are dropped before the shuffle.
         """
         slot = F.expr(f"uploaded div {self.period_micros}")
         reach = uploads.select("path", "uploaded", F.explode(F.array(slot, slot + 1)).alias("slot"))
         slotted = fetches.select("path", "micros", F.expr(f"micros div {self.period_micros}").alias("slot"))
         elapsed = F.col("micros") - F.col("uploaded")
-        return slotted.join(reach, ["path", "slot"]).where((elapsed >= 0) & (elapsed < self.period_micros))
+        nearby = likely_to_join(slotted, reach, ["path", "slot"]).join(reach, ["path", "slot"])
+        return nearby.where((elapsed >= 0) & (elapsed < self.period_micros))
 
     def read(self) -> DataFrame:
         return self.totals.read()

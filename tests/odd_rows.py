@@ -5,14 +5,15 @@ from urllib.parse import quote
 from downbeat.sources import logs
 from tests.support import at, download, request, upload
 
-NAMES = ["", " padded", "padded", "padded ", "Ünï-CØDE", "ünï_cøde", "😀", "😁", "￿", "o'neil", "a\\b", "a\nb", "ab"]
+NAMES = ["", " padded", "padded", "padded ", "Ünï-CØDE", "ünï_cøde", "😀", "😁", "\uffff", "o'neil", "a\\b", "a\nb", "ab"]
 MOMENTS = ["2024-03-10 10:30", "2025-03-02 23:59:59.999999", "2025-03-03 00:00", "2025-06-16 00:00", None]
 STORE = "store://open-data/weekly-downloads"
 
 UPLOADS = [
     *(
         upload(name, "1", "2025-03-03 00:00", path=f"odd/{place}", size=place - 2, filename=f"{name}.whl", summary=name)
-        | {"keywords": f"odd, ROWS\tplanted,{name}", "requires_dist": [" Padded>=1", "ab; extra == 'x'", None, "(", name]}
+        | {"keywords": f"odd, ROWS\tplanted,{name}"}
+        | {"requires_dist": [" Padded>=1", "ab; extra == 'x'", None, "(", name]}
         for place, name in enumerate(NAMES)
     ),
     upload("ab", "2", "2025-03-03 00:00", summary="x" * 40_000, path="odd/12"),
@@ -52,7 +53,8 @@ TERMS = ["%", "_", "__%_", "%b", "a_b", "a\\", "Ü", "_%c_de", "[a-z]*", "%%a%%e
 
 REQUESTS = [
     *(
-        request(10**9 + 10 * place + visitor, query, route, "2025-03-31 23:59:59", visitor_id=visitor or None, request_id="")
+        request(10**9 + 10 * place + visitor, query, route, "2025-03-31 23:59:59")
+        | {"visitor_id": visitor or None, "request_id": ""}
         for place, query in enumerate(QUERIES)
         for visitor, route in enumerate(("/packages-graph", "/embed", "/packages-graph"))
     ),
@@ -76,7 +78,13 @@ JOB_RUNS = [
 
 BUCKET_OBJECTS = [
     (f"{STORE}/{path}", 1, at("2030-01-01"))
-    for path in ("/a.parquet", "week=/week=7-.parquet", "week=2024-01-01/.parquet", "week=2024-01-01/a.parquet\n", "a/b/c.parquet")
+    for path in (
+        "/a.parquet",
+        "a/b/c.parquet",
+        "week=/week=7-.parquet",
+        "week=2024-01-01/.parquet",
+        "week=2024-01-01/a.parquet\n",
+    )
 ]
 
 ODD_ROWS = {

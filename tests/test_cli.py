@@ -42,7 +42,8 @@ def test_queries_and_streams_can_write_their_result(spark, run, tmp_path):
     "command",
     [
         "build --data {0} --warehouse {0}/w --end 2024-02-05",
-        "refresh --data {0} --warehouse {0}/w --serving {0}/s --store {0}/p --public-base x --start 2024-01-04 --end 2024-01-03",
+        "refresh --data {0} --warehouse {0}/w --serving {0}/s --store {0}/p --public-base x"
+        " --start 2024-01-04 --end 2024-01-03",
         "publish --warehouse {0}/w --store {0}/p --public-base x --start 2024-01-01",
         "sync everything --warehouse {0}/w --serving {0}/s",
         "export --warehouse {0}/w",

@@ -40,10 +40,12 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
     exact = sql_rows(f"select week, list(downloads order by downloads) from ({SERIES}) group by week", tables)
-    for (week, count, *found), truth in zip(rows_of(estimates.approx_download_quantiles(spark, tables)), exact, strict=True):
-        assert (week, count) == (truth[0], len(truth[1]))
+    result = rows_of(estimates.approx_download_quantiles(spark, tables))
+    for (week, count, *found), (true_week, values) in zip(result, exact, strict=True):
+        assert (week, count) == (true_week, len(values))
         for value, quantile in zip(found, (0.5, 0.9, 0.99), strict=True):
-            assert value in truth[1][max(math.floor((quantile - 0.005) * count) - 1, 0) : math.ceil((quantile + 0.005) * count)]
+            first, last = math.floor((quantile - 0.005) * count), math.ceil((quantile + 0.005) * count)
+            assert value in values[max(first - 1, 0) : last]
 
 
 def test_top_packages_by_country_miss_no_heavy_hitter(spark, tables):
@@ -55,7 +57,8 @@ def test_top_packages_by_country_miss_no_heavy_hitter(spark, tables):
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_top_packages_by_country(spark, tables))}
     for country, name, count, total in exact:
         if (country, name) in found:
-            assert count >= 0.005 * total and found.pop((country, name)) == (pytest.approx(count, abs=0.005 * total), total)
+            assert count >= 0.005 * total
+            assert found.pop((country, name)) == (pytest.approx(count, abs=0.005 * total), total)
         else:
             assert count < 0.01 * total
     assert not found
@@ -68,7 +71,9 @@ def test_forecast_beats_repeating_the_last_week(spark, tables):
     rows = rows_of(estimates.forecast_weekly_downloads(spark, tables))
 
     assert [(*row[:2], *row[3:]) for row in rows] == [
-        (name, week, counts.get((name, day("2025-04-14")), 0), counts.get((name, week), 0)) for name in active for week in weeks
+        (name, week, counts.get((name, day("2025-04-14")), 0), counts.get((name, week), 0))
+        for name in active
+        for week in weeks
     ]
     forecast, naive, actual = np.log1p([row[2:] for row in rows]).T
     assert forecast.min() >= 0 and np.sum((forecast - actual) ** 2) <= 0.8 * np.sum((naive - actual) ** 2)
@@ -77,13 +82,15 @@ def test_forecast_beats_repeating_the_last_week(spark, tables):
 def test_forecast_never_sees_the_weeks_that_it_predicts(spark):
     series, start = Snapshot(spark, data_dir("sf0.001")).series(), day("2025-04-21")
     whole, blind = (
-        [row[2] for row in rows_of(growth.forecast_downloads(rows, start))] for rows in (series, series.where(F.col("week") < start))
+        [row[2] for row in rows_of(growth.forecast_downloads(rows, start))]
+        for rows in (series, series.where(F.col("week") < start))
     )
     assert whole == pytest.approx(blind)
 
 
 def test_a_package_with_one_week_of_history_is_forecast_to_stay_there(spark):
-    forecast = growth.forecast_downloads(frame(spark, SERIES_SCHEMA, [("new", day("2024-01-01"), 40)]), day("2024-01-08"), 2)
+    series = frame(spark, SERIES_SCHEMA, [("new", day("2024-01-01"), 40)])
+    forecast = growth.forecast_downloads(series, day("2024-01-08"), 2)
     assert rows_of(forecast, "forecast") == [(pytest.approx(40),)] * 2
 
 
@@ -122,12 +129,13 @@ def test_suggestions_beat_the_most_charted_names(spark, tables):
         suggested[name][suggestion] = score
 
     assert all(len(suggested[name].keys() - {name}) == 5 for name in demand) and len(suggested) == len(demand)
-    baseline = sum(other in [favourite for favourite in favourites[:6] if favourite != name][:5] for name, other in cases)
+    baseline = sum(other in [top for top in favourites[:6] if top != name][:5] for name, other in cases)
     assert sum(other in suggested[name] for name, other in cases) >= 1.5 * baseline
 
 
 def test_with_few_names_all_others_are_suggested(spark):
-    log = frame(spark, REQUESTS.schema, [request(1, "packages=a&packages=c"), request(2, "packages=b"), request(3, "packages=b")])
+    lines = [request(1, "packages=a&packages=c"), request(2, "packages=b"), request(3, "packages=b")]
+    log = frame(spark, REQUESTS.schema, lines)
     result = suggestions.recommend_comparisons(resolve_chart_requests(log))
     assert ["".join(map(str, row[:3])) for row in rows_of(result)] == ["a1c", "a2b", "b1a", "b2c", "c1a", "c2b"]
 
@@ -138,7 +146,8 @@ def test_build_server_model_beats_the_overall_rate(spark, tables):
         from file_downloads""",
         tables,
     )
-    labelled, flagged, unlabelled, chance = np.array([row[4:] for row in rows_of(estimates.estimate_ci_traffic(spark, tables))]).T
+    profiles = rows_of(estimates.estimate_ci_traffic(spark, tables))
+    labelled, flagged, unlabelled, chance = np.array([row[4:] for row in profiles]).T
 
     def loss(probability):
         return -np.sum(flagged * np.log(probability) + (labelled - flagged) * np.log(1 - probability))
@@ -148,7 +157,8 @@ def test_build_server_model_beats_the_overall_rate(spark, tables):
 
 
 def test_build_server_model_without_examples_is_undecided(spark):
-    result = build_servers.estimate_ci_traffic(staged_downloads(spark, [download(None, "2024-02-01")]), at("2024-01-01"))
+    downloads = staged_downloads(spark, [download(None, "2024-02-01")])
+    result = build_servers.estimate_ci_traffic(downloads, at("2024-01-01"))
     assert rows_of(result) == [("unknown", "unknown", "unknown", "unknown", 0, 0, 1, 0.5)]
 
 

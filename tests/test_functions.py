@@ -27,28 +27,34 @@ def random_texts(pieces: list[str], count: int, length: int) -> list[str]:
 @given(st.lists(INSTANTS, min_size=30, max_size=30))
 def test_calendar_buckets_are_in_utc(spark, moments):
     moments = sorted(moments + EDGES)
-    functions = (dates.day_of, dates.week_of, dates.month_of, dates.whole_seconds, dates.utc_wall_clock, dates.iso_instant)
-    result = frame(spark, "t timestamp", [(t,) for t in moments]).select("t", *(function("t") for function in functions))
-    assert rows_of(result) == [
-        (t, t.date(), monday_of(t), t.date().replace(day=1), t.replace(microsecond=0), t.replace(tzinfo=None), f"{t:%FT%TZ}")
-        for t in moments
-    ]
+    counterparts = {
+        dates.day_of: lambda t: t.date(),
+        dates.week_of: monday_of,
+        dates.month_of: lambda t: t.date().replace(day=1),
+        dates.whole_seconds: lambda t: t.replace(microsecond=0),
+        dates.utc_wall_clock: lambda t: t.replace(tzinfo=None),
+        dates.iso_instant: lambda t: f"{t:%FT%TZ}",
+    }
+    table = frame(spark, "t timestamp", [(t,) for t in moments])
+    result = table.select("t", *(function("t") for function in counterparts))
+    assert rows_of(result) == [(t, *(plain(t) for plain in counterparts.values())) for t in moments]
 
 
 def test_names_lose_any_outer_white_space_and_their_case(spark):
-    names = random_texts(["A", "é", "İ", "_", " ", "\t", "\n", "\x1f", "\xa0", "　", "​", "😀"], 500, 6)
+    names = random_texts(["A", "é", "İ", "_", " ", "\t", "\n", "\x1f", "\xa0", "\u3000", "\u200b", "😀"], 500, 6)
     result = frame(spark, "name string", [(name,) for name in names]).select("name", normalize_name("name"))
     assert rows_of(result) == [(name, name.strip().lower()) for name in names]
 
 
 def test_query_values_are_read_as_a_web_server_reads_them(spark):
     # Made-up query strings, full of broken escapes and invalid UTF-8.
-    pieces = ["&k=", "&%6B=", "&K=", "&", "=", "+", "%", "%2", "%26", "%ED", "%a0", "%80", "%E2%82", "%F0", "%9F", "é", "1"]
+    pieces = ["&k=", "&%6B=", "&K=", "&", "=", "+", "%", "%2", "%26"]
+    pieces += ["%ED", "%a0", "%80", "%E2%82", "%F0", "%9F", "é", "1"]
     queries = random_texts(pieces, 3000, 12)
     result = frame(spark, "q string", [(query,) for query in queries]).select(
         "q", urls.query_values("q", "k"), urls.first_query_value("q", "k")
     )
-    assert rows_of(result) == [(q, parse_qs(q).get("k", []), parse_qs(q).get("k", [""])[0]) for q in queries]
+    assert rows_of(result) == [(q, parse_qs(q).get("k", []), parse_qs(q).get("k", [None])[0]) for q in queries]
 
 
 def test_search_regex_means_like_with_only_two_wildcards(spark):
@@ -65,7 +71,8 @@ def test_many_percent_signs_do_not_backtrack(spark):
 
 def test_presets_start_on_the_monday_that_far_back(spark):
     starts = ["2023-12-15", "2023-10-15", "2023-07-15", "2023-01-15", "2022-01-15", "2019-01-15", *["2016-01-01"] * 3]
-    cases = [(preset, day("2024-01-15"), monday_of(start)) for preset, start in zip(presets.PRESETS, starts, strict=True)]
+    today = day("2024-01-15")
+    cases = [(preset, today, monday_of(start)) for preset, start in zip(presets.PRESETS, starts, strict=True)]
     cases.append(("1month", day("2021-03-31"), day("2021-02-22")))
     table = frame(spark, "preset string, today date, week date", cases)
     assert rows_of(table.withColumn("week", presets.preset_start_week(table.preset, table.today))) == sorted(cases)

@@ -15,8 +15,9 @@ def test_every_data_test_runs_and_is_stored_although_all_fail(spark, tmp_path):
     faulty = [(None, day("2024-01-01"), 1, 1, None, age) for age in (0, -1, None)]
     metrics = frame(spark, schemas.WEEKLY_METRICS, example.METRICS + faulty)
     history = CheckHistory(spark, str(tmp_path))
+    models = {"packages": names, "weekly_downloads": metrics, "weekly_metrics": metrics}
     for _ in range(2):
-        outcomes = history.run_data_tests({"packages": names, "weekly_downloads": metrics, "weekly_metrics": metrics}, example.NOW)
+        outcomes = history.run_data_tests(models, example.NOW)
 
     assert rows_of(outcomes) == [
         ("packages", "not_null", 5, 2, "fail"),
@@ -56,6 +57,8 @@ def test_screening_names_missing_columns_and_refuses_a_repeated_key(spark):
     incomplete = ("late", day("2024-01-01"), None, None, day("2024-01-01"), 1)
     screening = SERVED_METRICS.screen(frame(spark, schemas.WEEKLY_METRICS, [*example.METRICS, incomplete]))
     assert (screening.accepted_rows, screening.rejected_rows) == (7, 1)
-    assert rows_of(screening.rejected) == [("weekly_metrics", "late", day("2024-01-01"), ["cumulative_downloads", "downloads"])]
+    assert rows_of(screening.rejected) == [
+        ("weekly_metrics", "late", day("2024-01-01"), ["cumulative_downloads", "downloads"])
+    ]
     with pytest.raises(RepeatedKeyError):
         SERVED_METRICS.screen(frame(spark, schemas.WEEKLY_METRICS, example.METRICS + example.METRICS[:1]))

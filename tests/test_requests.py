@@ -109,5 +109,6 @@ def test_logged_searches_get_what_trying_every_name_finds(spark):
     for number, term in enumerate(terms):
         found = [name for name in names if fnmatchcase(name, term.replace("_", "?").replace("%", "*") + "*")][:10]
         expected += [(number, place, name) for place, name in enumerate(found, 1)] or [(number, 0, None)]
-    answers = search.answer_search_requests(log_of(spark, lines * 2), frame(spark, PACKAGES, [(n, None) for n in names]))
+    packages = frame(spark, PACKAGES, [(name, None) for name in names])
+    answers = search.answer_search_requests(log_of(spark, lines * 2), packages)
     assert rows_of(answers, "log_id", "position", "package_name") == expected

@@ -79,6 +79,7 @@ def test_bucketed_running_aggregates_equal_one_window(spark):
 
 def test_one_very_long_selection_is_expanded_by_many_tasks(spark):
     names = [f"{number:03}" for number in range(400)]
-    pairs = rivals.shared_selections(frame(spark, "names array<string>, visitor_id bigint, requests bigint", [(names, 1, 1)]))
+    selection = frame(spark, "names array<string>, visitor_id bigint, requests bigint", [(names, 1, 1)])
+    pairs = rivals.shared_selections(selection)
     assert pairs.distinct().count() == pairs.count() == 400 * 399 // 2
     assert largest_task_share(pairs) < 1 / 3

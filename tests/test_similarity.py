@@ -16,7 +16,8 @@ def one_edit_apart(left: str, right: str) -> bool:
 
 def test_lookalike_names(spark):
     chance = random.Random(11)
-    counts = {"".join(chance.choices("ab-é😀", k=chance.randrange(5))): chance.choice([0, 2, 3, 19, 20, 200]) for _ in range(400)}
+    names = ("".join(chance.choices("ab-é😀", k=chance.randrange(5))) for _ in range(400))
+    counts = {name: chance.choice([0, 2, 3, 19, 20, 200]) for name in names}
     table = frame(spark, "package_name string, downloads bigint", list(counts.items()))
     expected = [
         (popular, other, counts[popular], counts[other])
@@ -32,11 +33,12 @@ def test_similar_packages_of_all_sizes(spark):
     sizes = [chance.choice([2, 3, 3, 4, 5, 6, 9, 15, 16, 17, 18, 31, 32, 33, 34, 60]) for _ in range(300)]
     sets = {f"p{number:03}": set(chance.sample(range(size + size // 3), size)) for number, size in enumerate(sizes)}
     sets |= {f"q{size}": set(range(size)) for size in (16, 17, 32, 34)}
-    uploads = [upload(name, "1", "2024-01-01", keywords=", ".join(f"W{w} w{w}" for w in words)) for name, words in sets.items()]
+    keywords = {name: ", ".join(f"W{word} w{word}" for word in words) for name, words in sets.items()} | {"bare": None}
+    uploads = [upload(name, "1", "2024-01-01", keywords=text) for name, text in keywords.items()]
     scored = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations([name for name in sorted(sets) if len(sets[name]) >= 3], 2)
     ]
     expected = [pair for pair in scored if pair[2] >= 0.5]
     assert len(expected) > 1000
-    assert rows_of(similarity.similar_packages(staged_uploads(spark, [*uploads, upload("bare", "1", None)]))) == expected
+    assert rows_of(similarity.similar_packages(staged_uploads(spark, uploads))) == expected

@@ -19,6 +19,7 @@ from tests import example
 from tests.support import day, frame, rows_of
 
 PAIRS = "package_name string, note string"
+KEY = ["package_name"]
 
 
 @pytest.fixture
@@ -62,7 +63,7 @@ def test_a_new_column_is_null_in_old_weeks_and_keeps_its_type(spark, weekly):
 
 
 def test_upserts_replace_all_rows_of_a_key_and_old_versions_are_folded_away(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["package_name"], fold_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=2), {}
     for step, key in enumerate(["a", None, "a", "b", None, "c", "a", "b"]):
         expected[key] = [(key, f"{step}.{copy}") for copy in range(1 + step % 2)]
         table.upsert(frame(spark, PAIRS, expected[key]))
@@ -72,12 +73,12 @@ def test_upserts_replace_all_rows_of_a_key_and_old_versions_are_folded_away(spar
 
 def test_folders_of_an_earlier_writer_are_never_removed(spark, tmp_path):
     for note in "1234":
-        KeyedTable(spark, str(tmp_path), PAIRS, ["package_name"], fold_after=1).upsert(frame(spark, PAIRS, [("a", note)]))
+        KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=1).upsert(frame(spark, PAIRS, [("a", note)]))
     assert len(list(tmp_path.glob("*-changes-*"))) == 4
 
 
 def test_a_failed_or_replayed_upsert_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["package_name"])
+    table = KeyedTable(spark, str(tmp_path), PAIRS, KEY)
     table.upsert(frame(spark, PAIRS, [("a", "first")]), version=0)
     table.upsert(frame(spark, PAIRS, [("b", "second")]), version=1)
     with pytest.raises(SparkRuntimeException):
@@ -92,9 +93,9 @@ def test_the_database_returns_awkward_text_unchanged_and_enforces_its_key(spark)
     rows = [("", ""), ("a", None), ("a ", " padded "), ("zürich", "😀" * 40_000), ("😀", "it's")]
     with embedded_database(spark) as database:
         for _ in range(2):
-            database.replace_rows("notes", frame(spark, PAIRS, rows), ["package_name"], ["package_name"])
+            database.replace_rows("notes", frame(spark, PAIRS, rows), KEY, KEY)
         with pytest.raises(Py4JJavaError, match="duplicate key"):
-            database.replace_rows("notes", frame(spark, PAIRS, [("b", "1"), ("b", "2")]), ["package_name"], ["package_name"])
+            database.replace_rows("notes", frame(spark, PAIRS, [("b", "1"), ("b", "2")]), KEY, KEY)
         assert rows_of(database.read("notes")) == rows
 
 
@@ -107,7 +108,7 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, monkeypatch)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_once)
     with embedded_database(spark) as database:
-        database.replace_rows("notes", frame(spark, PAIRS, [("a", "once")]), ["package_name"], ["package_name"])
+        database.replace_rows("notes", frame(spark, PAIRS, [("a", "once")]), KEY, KEY)
         assert rows_of(database.read("notes")) == [("a", "once")]
 
 
@@ -121,6 +122,7 @@ def test_scoped_settings_are_given_back(spark):
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///x"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -80,7 +80,9 @@ def arrive(job, folder, source, rows):
     return rows_of(job.catch_up(str(folder)))
 
 
-@pytest.mark.parametrize(("job_type", "final_count"), [(downloads.WeeklyDownloadsStream, 2), (downloads.OnTimeWeeksStream, 1)])
+@pytest.mark.parametrize(
+    ("job_type", "final_count"), [(downloads.WeeklyDownloadsStream, 2), (downloads.OnTimeWeeksStream, 1)]
+)
 def test_a_week_closes_three_hours_after_its_end_and_only_one_job_repairs_it(spark, tmp_path, job_type, final_count):
     job, week = job_type(spark, f"{tmp_path}/job"), day("2024-01-01")
     assert arrive(job, tmp_path, DOWNLOADS, [download(None, "2024-01-01"), download("b", "2024-01-08 02:59:59")]) == []
@@ -89,7 +91,8 @@ def test_a_week_closes_three_hours_after_its_end_and_only_one_job_repairs_it(spa
 
 
 def test_late_downloads_correct_later_totals_and_origins(spark, tmp_path):
-    job = downloads.WeeklyMetricsStream(spark, f"{tmp_path}/job", package_dimension(staged_uploads(spark, example.UPLOADS)))
+    packages = package_dimension(staged_uploads(spark, example.UPLOADS))
+    job = downloads.WeeklyMetricsStream(spark, f"{tmp_path}/job", packages)
     assert arrive(job, tmp_path, DOWNLOADS, [download("alpha", None)]) == []
     arrive(job, tmp_path, DOWNLOADS, [row for row in example.DOWNLOADS if row["timestamp"] != at("2024-01-08")])
     assert arrive(job, tmp_path, DOWNLOADS, [download("gamma", "2024-01-08")]) == example.METRICS
@@ -109,7 +112,9 @@ def test_an_upload_may_arrive_after_its_downloads_and_again_later(spark, tmp_pat
 def test_a_late_request_joins_two_visits(spark, tmp_path):
     job = site.VisitsStream(spark, f"{tmp_path}/job")
     first, middle, last = (
-        request(number, when=f"2024-01-01 {time}", visitor_id=7) for number, time in enumerate(["10:00", "10:30", "11:00"])
+        request(number, when=f"2024-01-01 {time}", visitor_id=7)
+        for number, time in enumerate(["10:00", "10:30", "11:00"])
     )
     assert len(arrive(job, tmp_path, REQUESTS, [first, last])) == 2
-    assert arrive(job, tmp_path, REQUESTS, [middle, first]) == [(7, at("2024-01-01 10:00"), at("2024-01-01 11:00"), 3, 0, 0, 3)]
+    visits = arrive(job, tmp_path, REQUESTS, [middle, first])
+    assert visits == [(7, at("2024-01-01 10:00"), at("2024-01-01 11:00"), 3, 0, 0, 3)]
