@@ -19,8 +19,8 @@ from downbeat.jobs.warehouse import DEVELOPMENT_PACKAGES, PRODUCTION, Warehouse
 from downbeat.operators import charts, search
 from downbeat.operators.runs import SYNC_ENTITIES
 from downbeat.plans import delivery, estimates, operations, relations, site, streams, trends, warehouse
-from downbeat.plans.snapshot import Snapshot
-from downbeat.session import build_session
+from downbeat.plans.snapshot import WAREHOUSE_SETTING, Snapshot
+from downbeat.session import build_session, scoped_settings
 from downbeat.sources.database import Database
 from downbeat.streaming.downloads import (
     MilestonesStream,
@@ -32,7 +32,7 @@ from downbeat.streaming.downloads import (
 from downbeat.streaming.monitoring import SourceGapsStream
 from downbeat.streaming.site import UsageCountsStream, VisitsStream
 from downbeat.streaming.uploads import PackageDimensionStream, ReleaseDownloadsStream
-from downbeat.weeks import WeekRange, parse_date
+from downbeat.weeks import ALL_WEEKS, WeekRange, parse_date
 
 SHOWN_ROWS = 200
 
@@ -59,6 +59,7 @@ STREAMS = {
 ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the raw tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
+    "--from-warehouse": {"help": "take weekly counts and packages from this warehouse instead of the raw logs"},
     "--target": {"default": PRODUCTION, "help": "any target but prod has its own tables and counts few packages"},
     "--allow": {"nargs": "+", "default": DEVELOPMENT_PACKAGES, "help": "packages counted outside production"},
     "--serving": {"required": True, "help": "folder of the serving tables"},
@@ -93,7 +94,7 @@ COMMAND_ARGUMENTS = {
     "compare": ("names", "--serving", "--time-range", "--out"),
     "search": ("term", "--serving", "--out"),
     "stream": ("job", "--data", "--root", "--every", "--files-per-batch", "--out"),
-    "query": ("query", "--data", "--out"),
+    "query": ("query", "--data", "--from-warehouse", "--out"),
     "list": (),
 }
 
@@ -130,7 +131,7 @@ class Commands:
         url = args.url or self._spark.conf.get(delivery.DATABASE_SETTING, None)
         if not url:
             raise ValueError(f"give --url or set {delivery.DATABASE_SETTING}")
-        weeks = WeekRange.covering(args.start, args.end) if args.start or args.end else WeekRange()
+        weeks = WeekRange.covering(args.start, args.end) if args.start or args.end else ALL_WEEKS
         database, models = Database(self._spark, url), self._warehouse.models()
         _show_reports(export_to_database(database, models["packages"], models["weekly_metrics"], self.now, weeks))
 
@@ -164,7 +165,9 @@ class Commands:
         """Run a named query on the raw tables. Reports that depend on the date take it from the clock."""
         query = QUERIES[self.args.query]
         clock = {"today": parse_date(self.now)} if "today" in inspect.signature(query).parameters else {}
-        self._deliver(query(self._spark, self.args.data, **clock))
+        stored = {WAREHOUSE_SETTING: self.args.from_warehouse} if self.args.from_warehouse else {}
+        with scoped_settings(self._spark, stored):
+            self._deliver(query(self._spark, self.args.data, **clock))
 
     def list(self) -> None:
         """List the named queries."""

@@ -1,4 +1,4 @@
-"""Reading the query part of page URLs.
+"""Reading and writing the query part of page URLs.
 
 Spark's `parse_url` finds only the first of a repeated key and gives up on a URL with a single
 malformed escape. Browsers send both, so values are picked out with regular expressions instead.
@@ -23,6 +23,11 @@ def decode_component(text: Column) -> Column:
     return F.when(text.contains("%") | text.contains("+"), decoded).otherwise(text)
 
 
+def encode_component(text: Column) -> Column:
+    """Form-encode a value. Only letters, digits and '-._~' stay as they are, and a space becomes '+'."""
+    return F.replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
 def _value_pattern(key: str) -> str:
     """Match a non-empty value of `key`, any of whose letters may be percent-encoded."""
     spellings = "".join(f"(?:{letter}|(?i:%{ord(letter):02X}))" for letter in key)

@@ -16,7 +16,7 @@ from downbeat.weeks import WeekRange
 QUARTERS = 8
 WEEKS_PER_QUARTER = 13
 # k-means can settle in a poor local optimum, so it starts once from each seed and the best fit is kept.
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2)
 
 
 def adoption_curves(metrics: DataFrame, today: date, min_downloads: int = 10) -> DataFrame:

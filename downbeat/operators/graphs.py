@@ -16,6 +16,8 @@ from downbeat.sources.steps import Steps
 
 # Landmarks per node and direction in the search for cycles. More of them mean fewer but heavier passes.
 LANDMARKS = 8
+# PageRank extends its walks by this many edges between two saved steps.
+HOPS_PER_STEP = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,33 +58,47 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Return each `node` with its `in_degree` and PageRank `score`, starting from equal scores.
+    """Return each `node` with its `in_degree` and its PageRank `score` after one or more `iterations`.
 
-    A score is what a node receives along edges plus a floor that is the same for all. Scores sum to 1,
-    so the floor, which covers both random jumps and nodes without targets, follows from the total
-    received. That total is observed during each step, and only the last step touches the node table.
+    Each iteration gives every node the same floor, from random jumps and from nodes without targets, and
+    moves everything else one edge on. So a final score is the last floor plus, for each k, the floor of k
+    iterations ago times the weight of the walks of k edges that end at the node. Walks die out quickly,
+    which makes this far less work than moving every score along every edge each time.
     """
     with Steps(edges.sparkSession) as steps:
         edges = steps.save(edges)
-        degrees = _both_ways(edges).groupBy(F.col("source").alias("node"))
+        degrees = _both_ways(edges).groupBy("source")
         nodes, node_count = steps.save_measuring(
             degrees.agg(F.count_if("forward").alias("out_degree"), F.count_if(~F.col("forward")).alias("in_degree")),
             F.count("*"),
         )
-        links = steps.save(edges.join(nodes.select(F.col("node").alias("source"), "out_degree"), "source"))
-        received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-        floor = 1 / max(node_count, 1)
-        for _ in range(iterations if node_count else 0):
-            score = F.coalesce("received", F.lit(0.0)) + floor
-            passed = (
-                links.join(received.withColumnRenamed("node", "source"), "source", "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(damping * score / F.col("out_degree")).alias("received"))
-            )
-            received, total = steps.save_measuring(passed, F.sum("received"))
-            floor = (1 - total) / node_count
-        score = F.coalesce("received", F.lit(0.0)) + floor
-        return materialize(nodes.join(received, "node", "left").select("node", "in_degree", score.alias("score")))
+        links = edges.join(nodes, "source").select("source", "target", (damping / F.col("out_degree")).alias("share"))
+        walks = _walk_weights(steps.save(links), nodes.select("source"), iterations, steps)
+
+        # One total per iteration is collected. Each floor is what makes that iteration's scores sum to 1.
+        totals, floors = dict(walks.groupBy("hops").sum("weight").collect()), []
+        for _ in range(iterations + 1):
+            moved = sum(floor * totals.get(hops, 0) for hops, floor in enumerate(floors, start=1))
+            floors.insert(0, (1 - moved) / max(node_count, 1))
+
+        received = walks.groupBy("source").agg(F.sum(F.lit(floors)[F.col("hops")] * F.col("weight")).alias("received"))
+        score = F.zeroifnull("received") + floors[0]
+        scored = nodes.join(received, "source", "left")
+        return materialize(scored.select(F.col("source").alias("node"), "in_degree", score.alias("score")))
+
+
+def _walk_weights(links: DataFrame, starts: DataFrame, longest: int, steps: Steps) -> DataFrame:
+    """Sum, per end node and number of `hops`, the `weight` of all walks: the product of their links' shares."""
+    walks, saved = starts.withColumn("weight", F.lit(1.0)), []
+    for first in range(1, longest + 1, HOPS_PER_STEP):
+        unsaved = []
+        for hops in range(first, min(first + HOPS_PER_STEP, longest + 1)):
+            ends = links.join(walks, "source").groupBy(F.col("target").alias("source"))
+            walks = ends.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"), F.lit(hops).alias("hops"))
+            unsaved.append(walks)
+        saved.append(steps.save(reduce(DataFrame.union, unsaved)))
+        walks = saved[-1].where(F.col("hops") == hops)
+    return reduce(DataFrame.union, saved)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -104,9 +104,11 @@ def resolve_chart_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def classify_candidates(log: DataFrame, packages: DataFrame) -> DataFrame:
-    """Decide for each name that a visitor checked or tried to add whether the site accepts it."""
-    attempts = with_page_settings(log.where((F.col("route") == CHECK_NAME_ROUTE) | is_add_attempt()))
+def _with_outcome(attempts: DataFrame, packages: DataFrame) -> DataFrame:
+    """Add each request's `page`, the `candidate` name that it sent, and the `outcome` of adding that name.
+
+    The lookup yields one row per request, so adaptive execution splits a name that everyone asks for.
+    """
     candidate = F.col("candidate")
     refusal = (
         F.when(F.col("page.error").isNotNull(), "bad_request")
@@ -115,10 +117,53 @@ def classify_candidates(log: DataFrame, packages: DataFrame) -> DataFrame:
     )
     known = packages.select(F.col(NAME).alias("candidate"), F.lit("ok").alias("approval"))
     return (
-        attempts.withColumn("candidate", F.coalesce(normalize_name(NAME), F.lit("")))
-        .select("log_id", "candidate", refusal.alias("refusal"))
+        with_page_settings(attempts)
+        .withColumn("candidate", F.coalesce(normalize_name(NAME), F.lit("")))
+        .withColumn("refusal", refusal)
         .join(known, "candidate", "left")
-        .select("log_id", "candidate", F.coalesce("refusal", "approval", F.lit("not_found")).alias("outcome"))
+        .withColumn("outcome", F.coalesce("refusal", "approval", F.lit("not_found")))
+    )
+
+
+def classify_candidates(log: DataFrame, packages: DataFrame) -> DataFrame:
+    """Decide for each name that a visitor checked or tried to add whether the site accepts it."""
+    attempts = log.where((F.col("route") == CHECK_NAME_ROUTE) | is_add_attempt())
+    return _with_outcome(attempts, packages).select("log_id", "candidate", "outcome")
+
+
+def page_link(packages: Column, time_range: Column, show_percentage: Column) -> Column:
+    """The relative URL that restores a selection. Without packages it is the home page."""
+    settings = F.concat_ws(
+        "&",
+        F.transform(packages, lambda name: F.concat(F.lit("packages="), urls.encode_component(name))),
+        F.concat(F.lit("time_range="), time_range),
+        F.when(show_percentage, f"show_percentage={TICKED}"),
+    )
+    return F.when(F.size(packages) == 0, "/").otherwise(F.concat(F.lit("?"), settings))
+
+
+def apply_selection_edits(log: DataFrame, packages: DataFrame) -> DataFrame:
+    """Work out the selection and link with which each accepted addition or removal leaves its visitor.
+
+    An addition goes to the end of the list. A removal takes out the first copy of its name, if there is one.
+    A single remaining package ends the percentage view. Refused edits give no row.
+    """
+    edits = log.where((F.col("route") == SELECTION_ROUTE) & F.col("http_method").isin("POST", "DELETE"))
+    adds, before, candidate = is_add_attempt(), F.col("page.packages"), F.col("candidate")
+    without_first_copy = F.filter(before, lambda _, index: index + 1 != F.array_position(before, candidate))
+    after = F.when(adds, F.array_append(before, candidate)).otherwise(without_first_copy)
+    return (
+        _with_outcome(edits, packages)
+        .where(F.when(adds, F.col("outcome") == "ok").otherwise(F.col("page.error").isNull()))
+        .select(
+            "log_id",
+            F.when(adds, "add").otherwise("remove").alias("action"),
+            candidate.alias("package"),
+            after.alias("packages"),
+            "page.time_range",
+            (F.col("page.show_percentage") & (F.size(after) != 1)).alias("show_percentage"),
+        )
+        .withColumn("link", page_link(F.col("packages"), F.col("time_range"), F.col("show_percentage")))
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, WEEK
@@ -116,3 +116,21 @@ def find_stale_weeks(runs: DataFrame, downloads: DataFrame, today: date) -> Data
         )
         .where(F.col("packages_differing") > 0)
     )
+
+
+def plan_backfills(stale_weeks: DataFrame) -> DataFrame:
+    """Merge neighbouring `find_stale_weeks` into the fewest loads that repair them and read no other week."""
+    # This window has no partitions, but it sees at most one row per calendar week.
+    stretch = F.date_sub("week", 7 * F.row_number().over(Window.orderBy("week")))
+    return (
+        stale_weeks.withColumn("stretch", stretch)
+        .groupBy("stretch")
+        .agg(
+            F.min("week").alias("start_date"),
+            F.max("week").alias("end_date"),
+            F.count("*").alias("weeks"),
+            F.sum(F.col("actual_downloads") - F.col("stored_downloads")).alias("missing_downloads"),
+            F.sum("actual_downloads").alias("downloads_to_read"),
+        )
+        .drop("stretch")
+    )

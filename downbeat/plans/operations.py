@@ -32,6 +32,11 @@ def find_stale_weeks(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     return runs.find_stale_weeks(JOB_RUNS.read(spark, data_dir), Snapshot(spark, data_dir).downloads, today)
 
 
+def plan_backfills(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """List the date ranges to load again, with the downloads that each one recovers and has to read."""
+    return runs.plan_backfills(find_stale_weeks(spark, data_dir, today))
+
+
 def audit_published_weeks(spark: SparkSession, data_dir: str, store: str = PUBLIC_STORE) -> DataFrame:
     """Find the loaded weeks whose public files are missing or older than their last load."""
     last_loads = runs.last_loads(JOB_RUNS.read(spark, data_dir))

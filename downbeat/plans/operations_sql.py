@@ -68,6 +68,17 @@ group by week
 having packages_differing > 0
 """
 
+PLAN_BACKFILLS = f"""
+with stale as (
+    select *, if(week - lag(week) over (order by week) = 7, null, week) as opening from ({FIND_STALE_WEEKS})
+)
+select start_date, max(week) as end_date, count(*) as weeks,
+    sum(actual_downloads - stored_downloads)::bigint as missing_downloads,
+    sum(actual_downloads)::bigint as downloads_to_read
+from (select *, max(opening) over (order by week) as start_date from stale)
+group by start_date
+"""
+
 AUDIT_PUBLISHED_WEEKS = rf"""
 select week, started_at as last_loaded_at, count(object_path) as files,
     coalesce(sum(size_bytes), 0)::bigint as total_bytes, min(modified_at) as oldest_file_at,

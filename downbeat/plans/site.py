@@ -72,6 +72,11 @@ def classify_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.classify_candidates(REQUESTS.read(spark, data_dir), Snapshot(spark, data_dir).package_names)
 
 
+def apply_selection_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every logged addition and removal of a package, giving the new selection and its shareable link."""
+    return requests.apply_selection_edits(REQUESTS.read(spark, data_dir), Snapshot(spark, data_dir).package_names)
+
+
 def package_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one JSON usage event per package in each chart request, and read the events back."""
     folder = scratch_folder(spark, "events")

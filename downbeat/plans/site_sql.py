@@ -164,6 +164,27 @@ from ({REQUEST_LOG}) join ({PARSE_REQUESTS}) using (log_id)
 where route = '/package-search-input' or route = '/package-list' and http_method = 'POST'
 """
 
+APPLY_SELECTION_EDITS = f"""
+with edits as (
+    select log_id, if(http_method = 'POST', 'add', 'remove') as action,
+        coalesce({_normalized("package_name")}, '') as package,
+        case
+            when action = 'add' then list_append(packages, package)
+            when package not in packages then packages
+            else packages[:list_position(packages, package) - 1] || packages[list_position(packages, package) + 1:]
+        end as names,
+        page.time_range, page.show_percentage and len(names) != 1 as show_percentage
+    from ({REQUEST_LOG}) join ({PARSE_REQUESTS}) page using (log_id)
+    where route = '/package-list' and error is null
+        and (http_method = 'DELETE' or log_id in (select log_id from ({CLASSIFY_CANDIDATES}) where outcome = 'ok'))
+)
+select * rename (names as packages), if(names = [], '/', concat(
+    '?packages=', replace(array_to_string(list_transform(names, lambda n: url_encode(n)), '&packages='), '%20', '+'),
+    '&time_range=', time_range, if(show_percentage, '&show_percentage=on', '')
+)) as link
+from edits
+"""
+
 PACKAGE_REQUEST_EVENTS = f"""
 select log_id, 'package_requested' as event, 'server' as distinct_id, unnest(names) as package, names as packages,
     time_range, show_percentage, hx_trigger,

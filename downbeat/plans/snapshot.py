@@ -1,4 +1,4 @@
-"""A snapshot of the raw tables, and the models derived straight from it."""
+"""A snapshot of the raw tables, and the models over it."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from downbeat.columns import NAME, WEEK
+from downbeat.functions.dates import day_within
+from downbeat.jobs.warehouse import Warehouse
 from downbeat.operators import metrics, packages, staging
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.sources import logs
-from downbeat.weeks import WeekRange
+from downbeat.weeks import ALL_WEEKS, WeekRange
 
 # When the snapshot was taken. Queries use this as their clock, so their results never drift.
 TAKEN_AT = datetime(2025, 6, 18, 12, tzinfo=UTC)
@@ -21,14 +25,26 @@ TODAY = TAKEN_AT.date()
 PUBLIC_STORE = "store://open-data"
 PUBLIC_BASE = "https://data.example"
 
+# Session setting with the root of a production warehouse that is kept up to date.
+WAREHOUSE_SETTING = "spark.downbeat.warehouse"
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Lazy DataFrames over the tables in `data_dir`."""
+    """Lazy DataFrames over the tables in `data_dir`.
+
+    Weekly counts and packages are derived from the logs, unless `spark.downbeat.warehouse` names a
+    warehouse that stores them. A report that needs nothing else then never opens the logs.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        root = self.spark.conf.get(WAREHOUSE_SETTING, None)
+        return Warehouse(self.spark, root) if root else None
+
     @cached_property
     def downloads(self) -> DataFrame:
         """The staged download log."""
@@ -44,31 +60,35 @@ class Snapshot:
         """The valid chart and embed requests, resolved."""
         return resolve_chart_requests(logs.REQUESTS.read(self.spark, self.data_dir))
 
-    @property
+    @cached_property
     def packages(self) -> DataFrame:
         """The package table."""
-        return packages.package_dimension(self.uploads)
+        return self._warehouse.packages() if self._warehouse else packages.package_dimension(self.uploads)
 
     @property
     def package_names(self) -> DataFrame:
         """The names in the package table."""
-        return packages.package_names(self.uploads)
+        return packages.package_names(self.packages if self._warehouse else self.uploads)
 
-    @property
-    def weekly(self) -> DataFrame:
-        """The weekly counts over all of history."""
-        return metrics.weekly_downloads(self.downloads)
+    def weekly(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
+        """The weekly counts of a range. Nothing outside it is read."""
+        if self._warehouse:
+            return self._warehouse.weekly().where(day_within(WEEK, weeks))
+        return metrics.weekly_downloads(staging.downloads_in(self.downloads, weeks))
 
-    def series(self, weeks: WeekRange = WeekRange()) -> DataFrame:
-        """The weekly counts of named packages, as the reports take them. Only `weeks` of the log are read."""
-        return metrics.weekly_series(metrics.weekly_downloads(staging.downloads_in(self.downloads, weeks)))
+    def series(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
+        """The weekly counts of named packages, as the reports take them."""
+        return metrics.weekly_series(self.weekly(weeks))
 
     @property
     def totals(self) -> DataFrame:
         """Each package's downloads over all of history."""
+        if self._warehouse:
+            return self.weekly().groupBy(NAME).agg(F.sum("downloads").alias("downloads"))
         return metrics.total_downloads(self.downloads)
 
     @property
     def metrics(self) -> DataFrame:
-        """The weekly metrics. A filter on the package name reaches the scans of both logs."""
-        return metrics.weekly_metrics(self.weekly, self.packages, metrics.first_logged_week(self.downloads))
+        """The weekly metrics. A filter on the package name reaches the scans."""
+        history_start = None if self._warehouse else metrics.first_logged_week(self.downloads)
+        return metrics.weekly_metrics(self.weekly(), self.packages, history_start)

@@ -15,7 +15,7 @@ from downbeat.operators.traffic import is_build_server
 from downbeat.plans.snapshot import TAKEN_AT, Snapshot
 from downbeat.session import materialize, scratch_folder
 from downbeat.sources.logs import DOWNLOADS, UPLOADS
-from downbeat.weeks import WeekRange
+from downbeat.weeks import ALL_WEEKS, WeekRange
 
 
 def stage_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def build_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dev_metrics(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
     """Build a target's own tables and derive its metrics. Outside production only a few packages are counted."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"), target)
-    warehouse.recount(data.downloads, WeekRange())
+    warehouse.recount(data.downloads, ALL_WEEKS)
     warehouse.rebuild_packages(data.uploads)
     return warehouse.metrics()
 
@@ -69,7 +69,7 @@ def build_dev_metrics(spark: SparkSession, data_dir: str, target: str = "dev") -
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests on the three models, and store and report each outcome."""
     data = Snapshot(spark, data_dir)
-    weekly, dimension = materialize(data.weekly), materialize(data.packages)
+    weekly, dimension = materialize(data.weekly()), materialize(data.packages)
     models = {"weekly_downloads": weekly, "packages": dimension, "weekly_metrics": weekly_metrics(weekly, dimension)}
     return checks.CheckHistory(spark, scratch_folder(spark, "checks")).run_data_tests(models, TAKEN_AT)
 

@@ -40,28 +40,26 @@ class Database:
     url: str
     connections: int = 8
 
-    def replace_rows(
-        self, table: str, rows: DataFrame, key: Sequence[str], required: Sequence[str], scope: Sequence[str] = ()
-    ) -> None:
-        """Replace the rows that meet all SQL conditions in `scope`, creating the table if need be.
+    def create_table(self, table: str, like: DataFrame, key: Sequence[str], required: Sequence[str]) -> None:
+        """Create a table for the columns of `like`, unless it exists. Its `key` starts with the package name."""
+        with self._connect() as connection:
+            if not _table_exists(connection, table):
+                definitions = self._columns(like, required) + self._primary_key(key)
+                _execute(connection, f"CREATE TABLE {table} ({', '.join(definitions)})")
+
+    def replace_rows(self, table: str, rows: DataFrame, scope: Sequence[str] = ()) -> None:
+        """Replace the rows that meet all SQL conditions in `scope`.
 
         Executors fill a staging table in parallel. One transaction inside the database then deletes and
         inserts, so readers see all of the load or none of it, and a repeated load doubles nothing.
         """
         columns = ", ".join(rows.columns)
-        definitions = [
-            f"{column} {self._column_type(kind, column in key)}{' NOT NULL' if column in required else ''}"
-            for column, kind in rows.dtypes
-        ]
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
-            if not _table_exists(connection, table):
-                _execute(connection, f"CREATE TABLE {table} ({', '.join(definitions + self._primary_key(key))})")
-            with self._staged(connection, table, rows, definitions) as staging:
-                _execute(
-                    connection,
-                    f"DELETE FROM {table} WHERE {' AND '.join(scope) or '1 = 1'}",
-                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-                )
+        with self._connect() as connection, self._staged(connection, table, rows) as staging:
+            _execute(
+                connection,
+                f"DELETE FROM {table} WHERE {' AND '.join(scope) or '1 = 1'}",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+            )
 
     def read(self, table: str) -> DataFrame:
         """Scan a table over several connections."""
@@ -77,14 +75,23 @@ class Database:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _column_type(self, kind: str, in_key: bool) -> str:
+    def _connect(self) -> closing[JavaObject]:
+        return closing(getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url))
+
+    def _columns(self, rows: DataFrame, required: Sequence[str] = ()) -> list[str]:
+        return [
+            f"{column} {self._column_type(column, kind)}{' NOT NULL' if column in required else ''}"
+            for column, kind in rows.dtypes
+        ]
+
+    def _column_type(self, column: str, kind: str) -> str:
         if kind == "bigint":
             return "BIGINT"
         if not self._is_derby:
             return "TEXT"
         if kind != "string":
             return "VARCHAR(32)"
-        return "VARCHAR(32672)" if in_key else "CLOB"
+        return "VARCHAR(32672)" if column == NAME else "CLOB"
 
     def _primary_key(self, key: Sequence[str]) -> list[str]:
         if not self._is_derby:
@@ -96,7 +103,7 @@ class Database:
         ]
 
     @contextmanager
-    def _staged(self, connection: JavaObject, table: str, rows: DataFrame, definitions: list[str]) -> Iterator[str]:
+    def _staged(self, connection: JavaObject, table: str, rows: DataFrame) -> Iterator[str]:
         """Copy `rows` into a new table and yield its name.
 
         An executor that is lost just after its commit has its rows written again by the retry. The
@@ -104,7 +111,7 @@ class Database:
         """
         staging, expected = f"{table}_{uuid.uuid4().hex}", rows.count()
         writer = as_iso_text(rows).write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
-        _execute(connection, f"CREATE TABLE {staging} ({', '.join(definitions)})")
+        _execute(connection, f"CREATE TABLE {staging} ({', '.join(self._columns(rows))})")
         try:
             for _ in range(STAGING_ATTEMPTS):
                 writer.jdbc(self.url, staging, mode="append")

@@ -108,6 +108,9 @@ class WeeklyTable(PartitionedTable):
         stored = {week for week in self.weeks() if week in weeks}
         written = self.overwrite_partitions(rows.where(day_within(self.partition, weeks)))
         # A dynamic overwrite skips the weeks without rows, which would keep their old data.
-        nothing = empty_table(self.spark, self.schema).drop(self.partition)
-        for week in sorted(stored - written):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={week}")
+        emptied = stored - written
+        if not written and weeks.first:
+            # One empty file records the columns of a load that has no rows.
+            emptied.add(weeks.first)
+        for week in sorted(emptied):
+            rows.limit(0).drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{self.partition}={week}")

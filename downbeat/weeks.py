@@ -90,3 +90,6 @@ class WeekRange:
 
     def __str__(self) -> str:
         return f"weeks from {self.first or 'the first'} to {self.last or 'the last'}"
+
+
+ALL_WEEKS = WeekRange()

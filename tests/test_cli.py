@@ -38,6 +38,13 @@ def test_queries_and_streams_can_write_their_result(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == example.METRICS
 
 
+def test_reports_can_run_from_the_warehouse_without_the_logs(spark, run, tmp_path):
+    run("build --data {0} --warehouse {0}/w --start 2024-01-01 --end 2024-01-31")
+    assert run("query build_weekly_metrics --data {0}/gone --from-warehouse {0}/w --out {0}/metrics") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == example.METRICS
+    assert run("query lookalike_names --data {0}/gone --from-warehouse {0}/w") == 0
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -92,6 +92,28 @@ def test_the_first_reason_to_refuse_a_name_wins(spark):
     assert [row[2] for row in rows_of(outcomes)] == ["bad_request", "blank", "already_selected", "not_found", "ok"]
 
 
+def test_edits_change_the_selection_and_its_link(spark):
+    edits = [
+        ("POST", "packages=a&show_percentage=on", "É *~"),
+        ("POST", "packages=a", "unknown"),
+        ("DELETE", "packages=a&packages=b&packages=a", " A"),
+        ("DELETE", "packages=a&packages=b&time_range=1year&show_percentage=on", "b"),
+        ("DELETE", "packages=a", "a"),
+        ("DELETE", "packages=a&time_range=never", "a"),
+    ]
+    lines = [
+        request(number, query, "/package-list", http_method=method, package_name=name)
+        for number, (method, query, name) in enumerate(edits)
+    ]
+    result = requests.apply_selection_edits(log_of(spark, lines), frame(spark, PACKAGES, [("é *~", None)]))
+    assert rows_of(result, "log_id", "link") == [
+        (0, "?packages=a&packages=%C3%A9+%2A~&time_range=3months&show_percentage=on"),
+        (2, "?packages=b&packages=a&time_range=3months"),
+        (3, "?packages=a&time_range=1year"),
+        (4, "/"),
+    ]
+
+
 def test_search_orders_by_name_and_finds_nothing_for_a_blank_term(spark):
     packages = frame(spark, PACKAGES, [("zeta", None), ("beta", "second"), ("alpha", "first"), ("meta", "")])
     assert rows_of(search.search_packages(packages, " _E", limit=2)) == [(1, "beta", "second"), (2, "meta", "")]

@@ -62,6 +62,12 @@ def test_a_new_column_is_null_in_old_weeks_and_keeps_its_type(spark, weekly):
     assert rows_of(weekly.read()) == [*((*row, None) for row in example.WEEKLY), ("zeta", day("2024-02-05"), 2, 1)]
 
 
+def test_a_load_without_rows_still_adds_its_column(spark, weekly):
+    nothing = frame(spark, f"{schemas.WEEKLY_DOWNLOADS}, extra int", [])
+    weekly.replace_range(nothing, WeekRange(first=day("2025-01-06")))
+    assert rows_of(weekly.read()) == [(*row, None) for row in example.WEEKLY]
+
+
 def test_upserts_replace_all_rows_of_a_key_and_old_versions_are_folded_away(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=2), {}
     for step, key in enumerate(["a", None, "a", "b", None, "c", "a", "b"]):
@@ -89,17 +95,23 @@ def test_a_failed_or_replayed_upsert_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", "first"), ("b", "second")]
 
 
-def test_the_database_returns_awkward_text_unchanged_and_enforces_its_key(spark):
-    rows = [("", ""), ("a", None), ("a ", " padded "), ("zürich", "😀" * 40_000), ("😀", "it's")]
+@pytest.fixture
+def database(spark):
     with embedded_database(spark) as database:
-        for _ in range(2):
-            database.replace_rows("notes", frame(spark, PAIRS, rows), KEY, KEY)
-        with pytest.raises(Py4JJavaError, match="duplicate key"):
-            database.replace_rows("notes", frame(spark, PAIRS, [("b", "1"), ("b", "2")]), KEY, KEY)
-        assert rows_of(database.read("notes")) == rows
+        database.create_table("notes", frame(spark, PAIRS, []), KEY, required=KEY)
+        yield database
 
 
-def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, monkeypatch):
+def test_the_database_returns_awkward_text_unchanged_and_rolls_back_a_bad_load(spark, database):
+    rows = [("", ""), ("a", None), ("a ", " padded "), ("zürich", "😀" * 40_000), ("😀", "it's")]
+    for _ in range(2):
+        database.replace_rows("notes", frame(spark, PAIRS, rows))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace_rows("notes", frame(spark, PAIRS, [("b", "1"), ("b", "2")]))
+    assert rows_of(database.read("notes")) == rows
+
+
+def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, database, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, iter([2, 1])
 
     def write_again_once(*args, **kwargs):
@@ -107,9 +119,8 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, monkeypatch)
             write(*args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_once)
-    with embedded_database(spark) as database:
-        database.replace_rows("notes", frame(spark, PAIRS, [("a", "once")]), KEY, KEY)
-        assert rows_of(database.read("notes")) == [("a", "once")]
+    database.replace_rows("notes", frame(spark, PAIRS, [("a", "once")]))
+    assert rows_of(database.read("notes")) == [("a", "once")]
 
 
 def test_scoped_settings_are_given_back(spark):
