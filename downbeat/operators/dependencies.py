@@ -9,6 +9,7 @@ from downbeat.columns import NAME
 from downbeat.functions.names import canonical_name
 from downbeat.operators import graphs
 from downbeat.operators.packages import latest_file_value, package_names
+from downbeat.operators.skew import lookup_join
 
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
@@ -37,7 +38,7 @@ def dependency_edges(uploads: DataFrame) -> DataFrame:
     """List who depends on whom, whether it is optional, and whether the dependency was ever uploaded."""
     known = package_names(uploads.withColumn(NAME, canonical_name(NAME)))
     marks = known.select(F.col(NAME).alias("dependency"), F.lit(True).alias("is_known"))
-    edges = _declared(uploads).join(marks, "dependency", "left").fillna({"is_known": False})
+    edges = lookup_join(_declared(uploads), marks, "dependency", "left").fillna({"is_known": False})
     return edges.select(NAME, "dependency", "is_optional", "is_known")
 
 
@@ -45,7 +46,7 @@ def transitive_dependents(uploads: DataFrame, totals: DataFrame) -> DataFrame:
     """Count the packages that require each package, directly or not, and sum their total downloads."""
     return (
         graphs.shortest_paths(_required(uploads))
-        .join(totals.withColumnRenamed(NAME, "source"), "source", "left")
+        .transform(lookup_join, totals.withColumnRenamed(NAME, "source"), "source", "left")
         .groupBy(F.col("target").alias(NAME))
         .agg(
             F.count_if(F.col("distance") == 1).alias("direct_dependents"),

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from downbeat.operators.skew import lookup_join
 from downbeat.session import materialize
 from downbeat.sources.steps import Steps
 
@@ -32,7 +33,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _named_groups(members: DataFrame) -> DataFrame:
     """Turn `node` and `label` into `node`, `group_name` (its least node) and `group_size`."""
     groups = members.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    return members.join(groups, "label").drop("label")
+    return lookup_join(members, groups, "label").drop("label")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def _trimmed(edges: DataFrame, steps: Steps) -> DataFrame:
     while True:
         sides = _both_ways(edges).groupBy("source").agg((F.bool_or("forward") != F.bool_and("forward")).alias("both"))
         inner = sides.where("both").select("source")
-        kept = edges.join(inner, "source", "left_semi").join(inner.toDF("target"), "target", "left_semi")
+        kept = lookup_join(lookup_join(edges, inner, "source"), inner.toDF("target"), "target")
         edges, remaining = steps.save_measuring(kept, F.count("*"))
         if 2 * remaining >= size:
             return edges
@@ -195,7 +196,7 @@ def _landmarks(edges: DataFrame, steps: Steps, attempt: int) -> DataFrame:
     while changed:
         heard = (
             links.unionByName(known.select("forward", "source", itself_and_landmarks))
-            .join(known.withColumnRenamed("source", "target"), ["forward", "target"])
+            .transform(lookup_join, known.withColumnRenamed("source", "target"), ["forward", "target"])
             .groupBy("forward", "source")
             .agg(chosen.alias("landmarks"), (chosen != former).alias("changed"))
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import NAME
 from downbeat.functions import presets
 from downbeat.functions.dates import day_within
-from downbeat.operators.skew import sum_before
+from downbeat.operators.skew import lookup_join, sum_before
 from downbeat.session import materialize
 from downbeat.weeks import WeekRange, monday_of
 
@@ -77,7 +77,7 @@ def trending_packages(series: DataFrame, today: date, weeks: int = 13, min_previ
     )
     ties = established.groupBy(ratio).count()
     places = sum_before(ties, "ahead", F.col("count"), [], -F.floor(F.log1p(ratio) * RATIO_BUCKETS), [ratio.desc()])
-    return established.join(places, "growth_ratio").select(
+    return lookup_join(established, places, "growth_ratio").select(
         NAME,
         "recent_downloads",
         "previous_downloads",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import DOWNLOADED_AT, FILE, FIRST_UPLOADED_AT, NAME, UPLOADED_AT, VERSION
 from downbeat.functions.dates import SECONDS_PER_DAY, shift_seconds, time_slot, week_of, weeks_between, whole_seconds
 from downbeat.operators.packages import package_dimension
-from downbeat.operators.skew import max_before, sum_before, with_bitmap
+from downbeat.operators.skew import lookup_join, max_before, sum_before, with_bitmap
 from downbeat.operators.staging import attributable
 from downbeat.session import materialize
 
@@ -81,7 +81,7 @@ def version_adoption(downloads: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy(NAME, "week").agg(F.sum("downloads").alias("total"))
     first_seen = F.min("week").over(Window.partitionBy(NAME, "version"))
-    return counts.join(totals, [NAME, "week"]).select(
+    return lookup_join(counts, totals, [NAME, "week"]).select(
         NAME,
         "week",
         "version",

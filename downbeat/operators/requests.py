@@ -13,6 +13,7 @@ from downbeat.columns import NAME
 from downbeat.functions import presets, urls
 from downbeat.functions.dates import day_of, week_of
 from downbeat.functions.names import normalize_name
+from downbeat.operators.skew import lookup_join
 
 # The site's routes.
 CHART_ROUTE = "/packages-graph"
@@ -105,10 +106,7 @@ def resolve_chart_requests(log: DataFrame) -> DataFrame:
 
 
 def _with_outcome(attempts: DataFrame, packages: DataFrame) -> DataFrame:
-    """Add each request's `page`, the `candidate` name that it sent, and the `outcome` of adding that name.
-
-    The lookup yields one row per request, so adaptive execution splits a name that everyone asks for.
-    """
+    """Add each request's `page`, the `candidate` name that it sent, and the `outcome` of adding that name."""
     candidate = F.col("candidate")
     refusal = (
         F.when(F.col("page.error").isNotNull(), "bad_request")
@@ -120,7 +118,7 @@ def _with_outcome(attempts: DataFrame, packages: DataFrame) -> DataFrame:
         with_page_settings(attempts)
         .withColumn("candidate", F.coalesce(normalize_name(NAME), F.lit("")))
         .withColumn("refusal", refusal)
-        .join(known, "candidate", "left")
+        .transform(lookup_join, known, "candidate", "left")
         .withColumn("outcome", F.coalesce("refusal", "approval", F.lit("not_found")))
     )
 

@@ -15,7 +15,7 @@ from downbeat.functions.dates import month_of
 from downbeat.operators.graphs import connected_components
 from downbeat.operators.metrics import with_downloads
 from downbeat.operators.requests import charted_packages, selected_names
-from downbeat.operators.skew import salted_join, shuffle_width
+from downbeat.operators.skew import lookup_join, salted_join, shuffle_width
 from downbeat.session import materialize
 from downbeat.weeks import monday_of
 
@@ -89,8 +89,8 @@ def compared_together(requests: DataFrame) -> DataFrame:
         shared_selections(selections)
         .groupBy("package_a", "package_b")
         .agg(F.sum("requests").alias("requests"), F.count_distinct("visitor_id").alias("visitors"))
-        .join(demand.toDF("package_a", "requests_a"), "package_a")
-        .join(demand.toDF("package_b", "requests_b"), "package_b")
+        .transform(lookup_join, demand.toDF("package_a", "requests_a"), "package_a")
+        .transform(lookup_join, demand.toDF("package_b", "requests_b"), "package_b")
         .select("package_a", "package_b", "requests", "visitors", (F.col("requests") / either).alias("overlap"))
     )
 
@@ -138,4 +138,4 @@ def comparison_clusters(
     members = materialize(with_downloads(clusters.toDF(NAME, "cluster_name", "cluster_size"), totals))
     markets = members.groupBy("cluster_name").agg(F.sum("downloads").alias("market"))
     share = F.try_divide("downloads", "market").alias("cluster_share")
-    return members.join(markets, "cluster_name").select(*members.columns, share)
+    return lookup_join(members, markets, "cluster_name").select(*members.columns, share)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, WEEK
 from downbeat.functions.dates import monday_on_or_before, mondays, strict_date, week_of
+from downbeat.operators.skew import lookup_join
 from downbeat.operators.staging import downloads_in
 from downbeat.weeks import WeekRange
 
@@ -68,7 +69,7 @@ def _last_runs(weeks: DataFrame) -> DataFrame:
 def expand_run_weeks(runs: DataFrame) -> DataFrame:
     """List each run's weeks, whether they had ended yet, and whether it was their job's last write."""
     weeks = run_weeks(runs)
-    return weeks.join(_last_runs(weeks), ["job", "week"]).select(
+    return lookup_join(weeks, _last_runs(weeks), ["job", "week"]).select(
         "run_id",
         "week",
         "job",

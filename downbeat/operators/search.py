@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import NAME
 from downbeat.functions.names import normalize_name, search_regex
 from downbeat.operators.requests import SEARCH_ROUTE
+from downbeat.operators.skew import lookup_join
 from downbeat.session import materialize
 
 SUGGESTIONS = 10
@@ -120,6 +121,6 @@ def answer_search_requests(log: DataFrame, packages: DataFrame, limit: int = SUG
     return (
         searches.distinct()
         .withColumn("pattern", _pattern(F.col("term")))
-        .join(suggestions, "pattern", "left")
+        .transform(lookup_join, suggestions, "pattern", "left")
         .select("log_id", "term", F.coalesce("position", F.lit(0)).alias("position"), NAME, "package_summary")
     )

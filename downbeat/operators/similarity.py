@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import NAME
 from downbeat.operators.metrics import with_downloads
 from downbeat.operators.packages import latest_file_value
-from downbeat.operators.skew import salted_join
+from downbeat.operators.skew import lookup_join, salted_join
 from downbeat.session import materialize
 
 MIN_KEYWORDS = 3
@@ -48,7 +48,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     words = sets.select("set_id", F.explode("words").alias("word"))
     # Each group is the words of one input row, so it is no larger than that row.
     ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return words.join(words.groupBy("word").count(), "word").groupBy("set_id").agg(ordered.alias("words"))
+    return lookup_join(words, words.groupBy("word").count(), "word").groupBy("set_id").agg(ordered.alias("words"))
 
 
 def _signatures(sets: DataFrame, least_overlap: Column, by_pairs: Column, by_words: Column) -> DataFrame:

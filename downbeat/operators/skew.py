@@ -1,7 +1,8 @@
 """Joins and running aggregates that stay balanced when one key holds much of the data.
 
-Where a join yields about one row per input row, adaptive execution splits hot keys unaided. It
-judges by input bytes, though, so it misses joins that fan out, and it cannot split a window at all.
+Adaptive execution can split the hot keys of a join, and `lookup_join` makes sure that it may. It judges
+by input bytes, though, so a join that fans out needs `salted_join`. It cannot split a window at all,
+which is what `sum_before` and `max_before` are for.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
+
+    Spark broadcasts the lookup if it turns out small, and otherwise splits the hot keys. It can only do
+    so if both sides come straight from a shuffle, and an aggregate on the join key would skip its own.
+    Coalescing hides that partitioning and moves no data.
+    """
+    return rows.join(lookup.coalesce(shuffle_width(lookup)), on, how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Inner-join on `key`, cutting each key of `rows` into slices no larger than an average partition.
 

@@ -9,6 +9,7 @@ from downbeat.columns import CLIENT, COUNTRY, DOWNLOADED_AT, NAME, URL, WEEK
 from downbeat.functions.dates import month_of
 from downbeat.functions.names import or_unknown
 from downbeat.operators.metrics import weekly_downloads
+from downbeat.operators.skew import lookup_join
 from downbeat.operators.staging import attributable
 
 MIRROR_INSTALLER = "mirrorbot"
@@ -123,7 +124,7 @@ def bandwidth_by_package(downloads: DataFrame, uploads: DataFrame) -> DataFrame:
         attributable(downloads)
         .groupBy(NAME, month_of(DOWNLOADED_AT).alias("month"), URL)
         .count()
-        .join(sizes, URL, "left")
+        .transform(lookup_join, sizes, URL, "left")
         .groupBy(NAME, "month")
         .agg(
             F.sum("count").alias("downloads"),

@@ -28,6 +28,11 @@ def stage_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return packages.last_file_per_version(Snapshot(spark, data_dir).uploads)
 
 
+def weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the whole log per package and week, the unfinished week included, without storing anything."""
+    return Snapshot(spark, data_dir).weekly()
+
+
 def load_weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a new weekly table, then run the scheduled load of last week and repeat it."""
     downloads, warehouse = Snapshot(spark, data_dir).downloads, Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -15,6 +15,8 @@ select columns('(.*)') as 'package_\1'
 from (select * rename (upload_time as uploaded_at, size as size_bytes, packagetype as package_type) from ({LAST_FILES}))
 """
 
+WEEKLY_DOWNLOADS = WEEKLY
+
 LOAD_WEEKLY_DOWNLOADS = f"select * from ({WEEKLY}) where package_downloaded_week between '2015-11-30' and '2025-06-09'"
 
 ADD_WEEKLY_COLUMN = """

@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downbeat.columns import DOWNLOADED_AT, NAME, WEEK
+from downbeat.columns import DOWNLOADED_AT, FIRST_UPLOADED_AT, NAME, WEEK
 from downbeat.functions.dates import day_of, mondays, shift_seconds, week_of
 from downbeat.operators.metrics import weekly_downloads, weekly_metrics, weekly_series
 from downbeat.operators.quality import FRESHNESS_LIMIT
 from downbeat.operators.staging import attributable, stage_downloads
 from downbeat.operators.timeseries import download_milestones
+from downbeat.session import materialize
 from downbeat.sources import schemas
 from downbeat.sources.logs import DOWNLOADS
 from downbeat.sources.partitioned import WeeklyTable
@@ -108,7 +109,7 @@ class WeeklyMetricsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, packages: DataFrame) -> None:
         super().__init__(spark, root)
-        self.packages = packages
+        self.packages = materialize(packages.select(NAME, FIRST_UPLOADED_AT))
         self.counts = self._table("counts", schemas.WEEKLY_DOWNLOADS, [NAME, WEEK])
         self.metrics = self._table("weekly_metrics", schemas.WEEKLY_METRICS, [NAME, WEEK])
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from downbeat.cli import QUERIES
 from downbeat.functions.dates import day_of
 from downbeat.operators import rivals, skew
+from downbeat.plans import trends_sql
 from downbeat.plans.snapshot import Snapshot
 from downbeat.session import scoped_settings
 from downbeat.sources.logs import DOWNLOADS
 from downbeat.weeks import WeekRange
 from tests import example
-from tests.support import data_dir, day, frame, rows_of
+from tests.support import assert_matches_sql, data_dir, day, frame, rows_of
 
 
 def plan_of(rows) -> str:
@@ -68,6 +69,26 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_lookup_join_lets_spark_split_a_hot_key_against_an_aggregate(spark):
+    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with scoped_settings(spark, thresholds):
+        joined = skew.lookup_join(rows, rows.groupBy("key").count(), "key", "left")
+        assert joined.toArrow().num_rows == 60_000
+        assert "skew=true" in plan_of(joined)
+
+
+def test_the_bitmap_keeps_every_partner_and_few_other_rows(spark):
+    wanted = spark.range(0, 100_000, 100)
+    kept = set(rows_of(skew.likely_to_join(spark.range(100_000), wanted, ["id"])))
+    assert kept >= set(rows_of(wanted)) and len(kept) < 1100
+
+
 def test_bucketed_running_aggregates_equal_one_window(spark):
     value = F.when(F.col("id") % 7 > 2, F.hash("id") % 100)
     rows = spark.range(-200, 200).select("id", (F.col("id") % 3).alias("key"), value.alias("value"))
@@ -83,3 +104,10 @@ def test_one_very_long_selection_is_expanded_by_many_tasks(spark):
     pairs = rivals.shared_selections(selection)
     assert pairs.distinct().count() == pairs.count() == 400 * 399 // 2
     assert largest_task_share(pairs) < 1 / 3
+
+
+@pytest.mark.parametrize("name", ["latest_version_share", "release_uplift"])
+def test_collisions_in_a_tiny_bitmap_change_no_result(spark, monkeypatch, name):
+    monkeypatch.setattr(skew, "BITMAP_WORDS", 8)
+    folder = data_dir("sf0.001")
+    assert assert_matches_sql(QUERIES[name](spark, folder), getattr(trends_sql, name.upper()), folder) > 0

@@ -1,5 +1,6 @@
 """Every query that has SQL returns what the SQL does, on the shared tables with awkward rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow.parquet as pq
@@ -21,9 +22,22 @@ def tables(tmp_path_factory, pytestconfig):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, request):
+    """Run the selected comparisons side by side, each in a session of its own. One alone leaves most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark.newSession(), tables), SQL[name], tables)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_agrees_with_its_sql(spark, tables, name):
-    assert assert_matches_sql(QUERIES[name](spark, tables), SQL[name], tables) > 0
+def test_query_agrees_with_its_sql(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_only_estimates_lack_sql():
