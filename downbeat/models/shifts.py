@@ -1,12 +1,13 @@
 """Lasting changes in the level or slope of a package's downloads.
 
 For every package and week, a straight line is fitted to ln(1 + downloads) over the surrounding year,
-once with a step at that week and once with a bend. Three things keep passing events out:
+once with a step at that week and once with a bend. Four things keep passing events out:
 
 * Spikes, holidays and short outages are first pulled back towards a running median.
 * The typical step and bend of all sizeable packages in that week are subtracted, which removes whatever
   moved the whole index. This uses the median, so one giant package does not move it.
 * A shift must be large, must stand out from the noise, and must be the strongest one nearby.
+* Every launch levels off, so a bend in the first half year of regular downloads is not reported.
 
 All windows span one package's weeks, so the calendar bounds them.
 """
@@ -35,7 +36,7 @@ SIZEABLE_WEEKLY_DOWNLOADS = 5
 MIN_INDEX_PACKAGES = 3
 
 
-def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5, min_score: float = 6) -> DataFrame:
+def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5, min_score: float = 4.5) -> DataFrame:
     """Find the weeks in which a package's downloads shifted for good, relative to the whole index.
 
     For `kind` 'level', `factor` is what the weekly downloads were multiplied by from that week on. For
@@ -48,19 +49,25 @@ def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5,
     index = (
         fits.where(sizeable)
         .groupBy("week", "kind")
-        .agg(F.percentile_approx("effect", 0.5).alias("common"), F.count("*").alias("packages"))
+        .agg(
+            F.percentile_approx("effect", 0.5).alias("common"),
+            # The standard error of a median, which matters while an index is small.
+            F.sqrt(math.pi / 2 * F.avg(F.col("error") ** 2) / F.count("*")).alias("common_error"),
+            F.count("*").alias("packages"),
+        )
         .where(F.col("packages") >= MIN_INDEX_PACKAGES)
     )
-    own = F.col("effect") - F.coalesce("common", F.lit(0.0))
+    own = F.col("effect") - F.zeroifnull("common")
+    error = F.hypot("error", F.zeroifnull("common_error"))
     nearby = Window.partitionBy(NAME).orderBy(F.unix_date("week")).rangeBetween(-7 * SIDE_WEEKS, 7 * SIDE_WEEKS)
     strength = F.struct("score", "week", "kind")
     return (
         # The index has two rows per calendar week.
         fits.join(F.broadcast(index), ["week", "kind"], "left")
-        .withColumns({"factor": F.exp(own), "score": F.abs(own) / F.col("error")})
+        .withColumns({"factor": F.exp(own), "score": F.abs(own) / error})
         .where((F.col("score") >= min_score) & (F.abs(own) >= math.log(min_factor)))
         .withColumn("strongest", F.max(strength).over(nearby))
-        .where(strength == F.col("strongest"))
+        .where((strength == F.col("strongest")) & ~(F.col("launching") & (F.col("kind") == "slope")))
         .select(
             NAME,
             "week",
@@ -85,7 +92,8 @@ def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     return (
         fill_gaps(series.withColumn("peak", peak).where(F.col("peak") >= SIZEABLE_WEEKLY_DOWNLOADS), today)
         .withColumns({"around": F.sort_array(around), "x": F.row_number().over(timeline).cast("double")})
-        .select(NAME, "week", "x", tamed.alias("y"))
+        .withColumn("launching", F.count_if(median > 0).over(timeline) <= SIDE_WEEKS)
+        .select(NAME, "week", "launching", "x", tamed.alias("y"))
     )
 
 
@@ -143,6 +151,7 @@ def _fit_shifts(levels: DataFrame) -> DataFrame:
         .select(
             NAME,
             "week",
+            "launching",
             F.expm1((whole.y - after.y) / (whole.n - after.n)).alias("weekly_before"),
             F.expm1(after.y / after.n).alias("weekly_after"),
             "all.*",
@@ -154,9 +163,8 @@ def _fit_shifts(levels: DataFrame) -> DataFrame:
     residual = (_detrended("yy") - effect * _detrended("uy")) / (F.col("n") - 3)
     variance = F.greatest(residual, _counting_variance(F.col("y") / F.col("n")))
     error = F.sqrt(variance / _detrended("uu"))
-    return candidates.select(
-        NAME, "week", "kind", "weekly_before", "weekly_after", effect.alias("effect"), error.alias("error")
-    )
+    described = (NAME, "week", "kind", "launching", "weekly_before", "weekly_after")
+    return candidates.select(*described, effect.alias("effect"), error.alias("error"))
 
 
 def _centred(product: str) -> Column:
