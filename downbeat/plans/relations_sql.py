@@ -1,7 +1,7 @@
 """The results of the queries on relations between packages in DuckDB SQL."""
 
 from downbeat.plans.site_sql import CHART_REQUESTS
-from downbeat.plans.snapshot_sql import DOWNLOADS, LATEST_FILES, SERIES, TOTALS
+from downbeat.plans.snapshot_sql import DOWNLOADS, SERIES, TOTALS, comparable, latest_files
 
 SELECTED_NAMES = f"select *, unnest(list_distinct(names)) as package from ({CHART_REQUESTS})"
 
@@ -65,7 +65,10 @@ from clusters left join ({TOTALS}) totals using (package_name)
 """
 
 DEPENDENCY_EDGES = f"""
-with latest as (select regexp_replace(name, '[-_.]+', '-', 'g') as package_name, requires_dist from ({LATEST_FILES})),
+with latest as (
+    select regexp_replace(name, '[-_.]+', '-', 'g') as package_name, requires_dist
+    from ({latest_files(comparable("requires_dist"))})
+),
 entries as (select package_name, unnest(requires_dist) as entry from latest),
 edges as (
     select package_name,
@@ -147,7 +150,7 @@ where list_contains(popular.shortened, other.name) or list_contains(other.shorte
 SIMILAR_PACKAGES = rf"""
 with tagged as (
     select name, list_distinct(regexp_extract_all(lower(keywords), '[^, \t-\r]+')) as words
-    from ({LATEST_FILES})
+    from ({latest_files("keywords")})
     where len(words) >= 3
 ),
 words as (select name, len(words) as size, unnest(words) as word from tagged)

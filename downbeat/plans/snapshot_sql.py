@@ -22,27 +22,40 @@ SERIES = f"select package_name, week, count(*) as downloads from ({DOWNLOADS}) g
 
 TOTALS = f"select package_name, count(*) as downloads from ({DOWNLOADS}) group by all"
 
-LAST_FILES = """
-select distinct on (name, version) *
-from (select * replace (lower(name) as name) from distribution_metadata)
-order by upload_time desc, filename desc, summary desc, home_page desc, download_url desc, columns(*) desc
-"""
 
-LATEST_FILES = f"""
-select *,
-    case when bool_and(upload_time is not null) over package then min(upload_time) over package end as first_time
-from ({LAST_FILES})
-where name is not null
-window package as (partition by name)
-qualify row_number() over (partition by name order by upload_time desc, version desc) = 1
-"""
+def comparable(list_column: str) -> str:
+    """Return a list of text in a form that sorts null entries first, as Spark does."""
+    return f"list_transform({list_column}, lambda entry: coalesce('+' || entry, ''))"
+
+
+def last_files(*tie_breaks: str) -> str:
+    """Return SQL for each version's last file."""
+    precedence = ("upload_time", "filename", "summary", "home_page", "download_url", *tie_breaks)
+    return f"""
+    select * replace (lower(name) as name)
+    from distribution_metadata
+    qualify row_number() over (partition by lower(name), version order by {" desc, ".join(precedence)} desc) = 1
+    """
+
+
+def latest_files(*tie_breaks: str) -> str:
+    """Return SQL for the file that supplies each package's latest release, with the package's `first_time`."""
+    return f"""
+    select *,
+        case when bool_and(upload_time is not null) over package then min(upload_time) over package end as first_time
+    from ({last_files(*tie_breaks)})
+    where name is not null
+    window package as (partition by name)
+    qualify row_number() over (partition by name order by upload_time desc, version desc) = 1
+    """
+
 
 PACKAGES = f"""
 select name as package_name, version as latest_package_version, summary as package_summary,
     home_page as package_home_page, download_url as package_download_url,
     date_trunc('second', upload_time) as package_uploaded_at,
     date_trunc('second', first_time) as first_package_uploaded_at
-from ({LATEST_FILES})
+from ({latest_files()})
 """
 
 METRICS = f"""

@@ -1,6 +1,15 @@
 """The results of the warehouse queries in DuckDB SQL."""
 
-from downbeat.plans.snapshot_sql import DOWNLOADS, LAST_FILES, METRICS, PACKAGES, WEEKLY, restricted
+import re
+
+from downbeat.plans.snapshot_sql import DOWNLOADS, METRICS, PACKAGES, WEEKLY, comparable, last_files, restricted
+from downbeat.sources.schemas import DISTRIBUTION_METADATA
+
+_EVERY_UPLOAD_COLUMN = [
+    comparable(column) if kind == "array" else column
+    for column, kind in re.findall(r"(\w+) (\w+)", DISTRIBUTION_METADATA)
+    if column != "name"
+]
 
 STAGE_DOWNLOADS = """
 select timestamp as package_downloaded_at, country_code as package_download_country_code,
@@ -12,7 +21,10 @@ from file_downloads
 
 STAGE_DISTRIBUTIONS = rf"""
 select columns('(.*)') as 'package_\1'
-from (select * rename (upload_time as uploaded_at, size as size_bytes, packagetype as package_type) from ({LAST_FILES}))
+from (
+    select * rename (upload_time as uploaded_at, size as size_bytes, packagetype as package_type)
+    from ({last_files(*_EVERY_UPLOAD_COLUMN)})
+)
 """
 
 WEEKLY_DOWNLOADS = WEEKLY

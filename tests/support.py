@@ -88,7 +88,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the raw tables that `folder` holds."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
         connection.execute("set timezone = 'UTC'")
         for source in logs.SOURCES:
             path = Path(source.path(str(folder)))
