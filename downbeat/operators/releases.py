@@ -1,12 +1,14 @@
 """Releases on the timeline, and the downloads around them.
 
-Matching each download to a release by time would be a range join, which is quadratic for a package
-that releases often and is fetched often. Here both go onto one timeline per package, which is scanned
-a day at a time.
+Matching each download to a package's releases by time would be a range join, which is quadratic for a
+package that releases often and is fetched often. Everything here uses equi-joins and running totals
+instead, on downloads that are counted up before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,27 +24,36 @@ def _day(timestamp: Column | str) -> Column:
     return time_slot(timestamp, SECONDS_PER_DAY)
 
 
-def _count_between(downloads: DataFrame, events: DataFrame, *groups: Column) -> DataFrame:
-    """Count downloads in groups that no event divides, each dated `at` its first download.
+def _fetches(downloads: DataFrame) -> DataFrame:
+    version = F.col(f"{FILE}.version").alias("version")
+    return attributable(downloads).select(NAME, version, F.col(DOWNLOADED_AT).alias("at"))
+
+
+def _with_stretch(fetches: DataFrame, name: str, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Label fetches so that none of their key's `events` falls between two with the same label.
 
-    `events` holds a package name and an instant `at`. Downloads keep their exact time only on the days
-    on which their package has an event. The quiet stretches between those days collapse before the
-    shuffle. One word of a bitmap holds a package's eventful days for a block of 64 days.
+    A fetch keeps its exact time as its label only on a day with an event. Others are labelled by the
+    quiet stretch of days that they lie in, so that they collapse into few groups. One word of a bitmap
+    holds a key's eventful days for a block of 64 days.
     """
     block, day = F.shiftright(_day("at"), 6), F.pmod(_day("at"), F.lit(64)).cast("int")
-    cuts = {
-        "block": block,
-        "eventful_days_ahead": F.bit_count(F.call_function("shiftrightunsigned", F.col("marks"), day)),
-        "exact_time": F.when(F.getbit("marks", day) == 1, F.col("at")),
-    }
-    fetches = attributable(downloads).withColumnRenamed(DOWNLOADED_AT, "at")
-    return (
-        with_bitmap(fetches, events, F.xxhash64(NAME, block), day)
-        .withColumns(cuts)
-        .groupBy(NAME, *cuts, *groups)
-        .agg(F.min("at").alias("at"), F.count("*").alias("downloads"))
-        .drop(*cuts)
-    )
+    eventful_days_ahead = F.bit_count(F.call_function("shiftrightunsigned", F.col("marks"), day))
+    # Instants get the odd numbers and stretches the even ones.
+    exact, quiet = 2 * F.unix_micros("at") + 1, 2 * (64 * block + eventful_days_ahead)
+    marked = with_bitmap(fetches, events, F.xxhash64(*keys, block), day)
+    return marked.withColumn(name, F.when(F.getbit("marks", day) == 1, exact).otherwise(quiet)).drop("marks")
+
+
+def _tally(fetches: DataFrame, *groups: Column | str) -> DataFrame:
+    """Count each package's fetches per group, and date the group `at` its first one."""
+    return fetches.groupBy(NAME, *groups).agg(F.min("at").alias("at"), F.count("*").alias("downloads"))
+
+
+def _with_next(starts: DataFrame) -> DataFrame:
+    """Add to rows that differ in package or instant the package's `next_at` instant, if it has one."""
+    # With time reversed, the next instant is the greatest earlier value.
+    ended = max_before(starts, "next_at", -F.unix_micros("at"), [NAME], -_day("at"), [F.desc("at")])
+    return ended.withColumn("next_at", F.timestamp_micros(-F.col("next_at")))
 
 
 def _dated_files(uploads: DataFrame) -> DataFrame:
@@ -52,7 +63,12 @@ def _dated_files(uploads: DataFrame) -> DataFrame:
 
 def _releases(uploads: DataFrame) -> DataFrame:
     """Each version with the instant `at` which its first file appeared."""
-    return materialize(_dated_files(uploads).groupBy(NAME, "version").agg(F.min("at").alias("at")))
+    return _dated_files(uploads).groupBy(NAME, "version").agg(F.min("at").alias("at"))
+
+
+def _one_per_instant(versions: DataFrame) -> DataFrame:
+    """Of a package's versions at the same instant, keep the greatest."""
+    return materialize(versions.groupBy(NAME, "at").agg(F.max("version").alias("version")))
 
 
 def package_history(uploads: DataFrame) -> DataFrame:
@@ -60,53 +76,51 @@ def package_history(uploads: DataFrame) -> DataFrame:
 
     A backport, or a new file of an old version, makes that version the latest again.
     """
-    moments = materialize(_dated_files(uploads).groupBy(NAME, "at").agg(F.max("version").alias("version")))
+    moments = _one_per_instant(_dated_files(uploads))
     compared = max_before(moments, "previous", F.struct("at", "version"), [NAME], _day("at"), ["at"])
     starts = materialize(compared.where(~F.col("version").eqNullSafe(F.col("previous.version"))).drop("previous"))
-    # With time reversed, the next start is the greatest earlier value.
-    ended = max_before(starts, "next", -F.unix_micros("at"), [NAME], -_day("at"), [F.desc("at")])
-    valid_to = F.timestamp_micros(-F.col("next"))
-    return ended.select(NAME, F.col("at").alias("valid_from"), valid_to.alias("valid_to"), "version")
+    periods = _with_next(starts).withColumnsRenamed({"at": "valid_from", "next_at": "valid_to"})
+    return periods.select(NAME, "valid_from", "valid_to", "version")
 
 
 def version_adoption(downloads: DataFrame) -> DataFrame:
-    """Split each package's weekly downloads by version, to show how fast its users upgrade.
-
-    Nothing bounds a package's versions, so the weekly totals are joined back and not windowed.
-    """
-    counts = materialize(
-        attributable(downloads)
-        .groupBy(NAME, week_of(DOWNLOADED_AT).alias("week"), F.col(f"{FILE}.version").alias("version"))
-        .agg(F.count("*").alias("downloads"))
-    )
-    totals = counts.groupBy(NAME, "week").agg(F.sum("downloads").alias("total"))
+    """Split each package's weekly downloads by version, to show how fast its users upgrade."""
+    week_total = F.sum("downloads").over(Window.partitionBy(NAME, "week"))
     first_seen = F.min("week").over(Window.partitionBy(NAME, "version"))
-    return lookup_join(counts, totals, [NAME, "week"]).select(
-        NAME,
-        "week",
-        "version",
-        "downloads",
-        (F.col("downloads") / F.col("total")).alias("share"),
-        (weeks_between(first_seen, "week") + 1).alias("weeks_since_first_seen"),
+    return (
+        _fetches(downloads)
+        .groupBy(NAME, week_of("at").alias("week"), "version")
+        .agg(F.count("*").alias("downloads"))
+        .withColumn("share", F.col("downloads") / week_total)
+        .withColumn("weeks_since_first_seen", weeks_between(first_seen, "week") + 1)
     )
 
 
 def latest_version_share(downloads: DataFrame, uploads: DataFrame) -> DataFrame:
     """Measure per package and week how many downloads fetched the release that was newest at that moment.
 
-    Downloads from before a package's first release are left out.
+    A release is the newest for one period, so a download only has to be checked against the period of
+    the version that it fetched. Downloads from before a package's first release are left out.
     """
-    releases = _releases(uploads).select(NAME, "at", F.struct("at", "version").alias("release"))
-    groups = week_of("at").alias("week"), F.col(f"{FILE}.version").alias("fetched")
-    fetches = materialize(_count_between(downloads, releases, *groups))
-    timeline = fetches.unionByName(releases, allowMissingColumns=True)
-    # Releases have no count, so they sort before the downloads of the same instant.
-    matched = max_before(timeline, "current", F.col("release"), [NAME], _day("at"), ["at", "downloads"])
-    up_to_date = F.when(F.col("fetched") == F.col("current.version"), F.col("downloads")).otherwise(0)
+    starts = _one_per_instant(_releases(uploads))
+    debuts = starts.groupBy(NAME).agg(F.min("at").alias("at"))
+    periods = materialize(_with_next(starts).withColumnRenamed("at", "released_at"))
+    ends = periods.withColumn("at", F.explode(F.array_compact(F.array("released_at", "next_at"))))
+    at = F.col("at")
+    up_to_date = (at >= F.col("released_at")) & (F.isnull("next_at") | (at < F.col("next_at")))
     return (
-        matched.where(F.isnotnull("downloads") & F.isnotnull("current"))
+        _fetches(downloads)
+        .transform(_with_stretch, "package_stretch", debuts, [NAME])
+        .transform(_with_stretch, "version_stretch", ends, [NAME, "version"])
+        .transform(_tally, week_of(at).alias("week"), "version", "package_stretch", "version_stretch")
+        .transform(lookup_join, debuts.withColumnRenamed("at", "debut"), NAME)
+        .where(at >= F.col("debut"))
+        .transform(lookup_join, periods, [NAME, "version"], "left")
         .groupBy(NAME, "week")
-        .agg(F.sum("downloads").alias("downloads"), F.sum(up_to_date).alias("latest_downloads"))
+        .agg(
+            F.sum("downloads").alias("downloads"),
+            F.sum(F.when(up_to_date, F.col("downloads")).otherwise(0)).alias("latest_downloads"),
+        )
         .withColumn("latest_share", F.col("latest_downloads") / F.col("downloads"))
     )
 
@@ -119,12 +133,12 @@ def release_uplift(downloads: DataFrame, uploads: DataFrame, days: int = 14) ->
     """
     side = F.col("side")
     readings = (
-        _releases(uploads)
+        materialize(_releases(uploads))
         .select(NAME, "version", F.col("at").alias("released_at"), F.explode(F.lit([-1, 0, 1])).alias("side"))
         .withColumn("at", shift_seconds("released_at", side * days * SECONDS_PER_DAY))
     )
-    fetches = materialize(_count_between(downloads, readings))
-    timeline = fetches.unionByName(readings, allowMissingColumns=True)
+    counts = _tally(_with_stretch(_fetches(downloads), "stretch", readings, [NAME]), "stretch")
+    timeline = materialize(counts.drop("stretch")).unionByName(readings, allowMissingColumns=True)
     # Readings have no count, so they sort before the downloads of the same instant.
     totals = sum_before(timeline, "total", F.col("downloads"), [NAME], _day("at"), ["at", "downloads"])
     start, release, end = (F.max(F.when(side == offset, F.col("total"))) for offset in (-1, 0, 1))
@@ -147,7 +161,7 @@ def downloads_before_release(downloads: DataFrame, uploads: DataFrame) -> DataFr
     events = starts.select(NAME, F.explode(F.array(FIRST_UPLOADED_AT, "earliest_file_at")).alias("at"))
     impossible = F.when(F.col("at") < F.col("earliest_file_at"), F.col("downloads")).otherwise(0)
     return (
-        _count_between(downloads, events)
+        _tally(_with_stretch(_fetches(downloads), "stretch", events, [NAME]), "stretch")
         .join(starts, NAME)
         .where(F.col("at") < F.col(FIRST_UPLOADED_AT))
         .groupBy(NAME, FIRST_UPLOADED_AT, "earliest_file_at")

@@ -15,7 +15,7 @@ from downbeat.operators.staging import attributable
 MIRROR_INSTALLER = "mirrorbot"
 # A download's URL is this prefix followed by the uploaded file's path.
 URL_PREFIX = "/packages/"
-PYTHON_VERSION = r"\A([0-9]{1,3})\.([0-9]{1,3})(?![0-9])"
+PYTHON_VERSION = r"\A[0-9]{1,3}\.[0-9]{1,3}(?![0-9])"
 
 
 def is_mirror() -> Column:
@@ -43,15 +43,23 @@ def python_version_share(downloads: DataFrame) -> DataFrame:
 
     `share_up_to` is what the package would lose by dropping that version and all lower ones.
     """
-    major, minor = (F.regexp_extract(f"{CLIENT}.python", PYTHON_VERSION, part).try_cast("int") for part in (1, 2))
-    lower = Window.partitionBy(NAME, "month").orderBy("python_major", "python_minor")
-    total = F.sum("downloads").over(lower.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    version = F.regexp_extract(f"{CLIENT}.python", PYTHON_VERSION, 0)
+    numbers = {
+        "python_major": F.substring_index(version, ".", 1).try_cast("int"),
+        "python_minor": F.substring_index(version, ".", -1).try_cast("int"),
+    }
+    # Unreadable versions are dropped last. An earlier filter would match every download a second time.
+    readable = F.col("python_major").isNotNull()
+    lower = Window.partitionBy(NAME, "month").orderBy(*numbers)
+    kept = F.sum(F.when(readable, F.col("downloads")))
+    total = kept.over(lower.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         attributable(downloads)
-        .where(F.col(f"{CLIENT}.python").rlike(PYTHON_VERSION))
-        .groupBy(NAME, month_of(DOWNLOADED_AT).alias("month"), major.alias("python_major"), minor.alias("python_minor"))
+        .withColumns(numbers)
+        .groupBy(NAME, month_of(DOWNLOADED_AT).alias("month"), *numbers)
         .agg(F.count("*").alias("downloads"))
-        .withColumns({"share": F.col("downloads") / total, "share_up_to": F.sum("downloads").over(lower) / total})
+        .withColumns({"share": F.col("downloads") / total, "share_up_to": kept.over(lower) / total})
+        .where(readable)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, UPLOADED_AT, URL, VERSION
 from downbeat.operators.packages import summarize_versions, version_details
-from downbeat.operators.skew import likely_to_join, lookup_join
+from downbeat.operators.skew import likely_to_join
 from downbeat.operators.staging import stage_downloads, stage_uploads
 from downbeat.operators.traffic import URL_PREFIX
 from downbeat.session import scoped_settings
@@ -44,7 +44,7 @@ class PackageDimensionStream(StreamJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         touched = self.versions.upsert(changes, batch_id).select(NAME).distinct()
-        self.packages.upsert(summarize_versions(lookup_join(self.versions.read(), touched, NAME)), batch_id)
+        self.packages.upsert(summarize_versions(self.versions.read()).join(touched, NAME, "left_semi"), batch_id)
 
     def read(self) -> DataFrame:
         return self.packages.read()

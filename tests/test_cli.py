@@ -1,5 +1,7 @@
 """The command line, from raw logs to a comparison."""
 
+from pathlib import Path
+
 import pytest
 
 from downbeat import cli
@@ -63,6 +65,9 @@ def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, com
     assert not list(tmp_path.glob("[wsp]"))
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.QUERIES)
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert listed.keys() == cli.QUERIES.keys()
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in catalogue] == []
