@@ -1,4 +1,4 @@
-"""The command line. Exit status 1 means that a check failed, and 2 that the arguments were refused."""
+"""The command line. Exit status 1 means that a check or the job failed, and 2 that the arguments were refused."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from downbeat.plans import delivery, estimates, operations, relations, site, str
 from downbeat.plans.snapshot import WAREHOUSE_SETTING, Snapshot
 from downbeat.session import build_session, scoped_settings
 from downbeat.sources.database import Database
+from downbeat.sources.filesystem import Location
 from downbeat.streaming.downloads import (
     MilestonesStream,
     OnTimeWeeksStream,
@@ -146,12 +147,12 @@ class Commands:
 
     def compare(self) -> None:
         """Compare packages week by week from the serving tables."""
-        chart = charts.compare_packages(self._serving.metrics.read(), self.args.names, self.now, self.args.time_range)
+        chart = charts.compare_packages(self._synced.metrics.read(), self.args.names, self.now, self.args.time_range)
         self._deliver(chart.orderBy("week", "package"))
 
     def search(self) -> None:
         """Find the first ten served packages whose name starts with a term."""
-        self._deliver(search.search_packages(self._serving.packages.read(), self.args.term))
+        self._deliver(search.search_packages(self._synced.packages.read(), self.args.term))
 
     def stream(self) -> None:
         """Run or resume a streaming job until it has caught up, or for good."""
@@ -190,6 +191,12 @@ class Commands:
     def _serving(self) -> ServingStore:
         return ServingStore(self._spark, self.args.serving)
 
+    @cached_property
+    def _synced(self) -> ServingStore:
+        if not Location(self._spark, self.args.serving).exists():
+            raise ValueError(f"nothing has been synced to {self.args.serving}")
+        return self._serving
+
     @cached_property
     def _public(self) -> PublicDataset:
         return PublicDataset(self._spark, self.args.store, self.args.public_base)

@@ -78,11 +78,11 @@ class Warehouse:
 
     def weekly(self) -> DataFrame:
         """Read the weekly counts."""
-        return self.weekly_table.read()
+        return _read_built(self.weekly_table)
 
     def packages(self) -> DataFrame:
         """Read the package table."""
-        return self.package_table.read().drop(UPLOAD_MONTH)
+        return _read_built(self.package_table).drop(UPLOAD_MONTH)
 
     def metrics(self) -> DataFrame:
         """Derive the weekly metrics. They are a view, because a backfill can change any later total."""
@@ -93,3 +93,10 @@ class Warehouse:
         weekly, packages = self.weekly(), self.packages()
         metrics = expose_metrics(weekly_metrics(weekly, packages))
         return {"weekly_downloads": weekly, "packages": packages, "weekly_metrics": metrics}
+
+
+def _read_built(table: PartitionedTable) -> DataFrame:
+    """Read a table that must exist. As an empty one, a mistyped path would pass every test and sync nothing."""
+    if not table.exists():
+        raise ValueError(f"{table.path} has not been built")
+    return table.read()

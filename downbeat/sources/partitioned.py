@@ -36,20 +36,26 @@ class PartitionedTable:
     partition: str
     evolves: bool = False
 
+    def exists(self) -> bool:
+        """Tell whether the table was ever written, even if without rows."""
+        return Location(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
-        """Scan the table. One that was never written is empty."""
-        if not self._folders():
+        """Scan the dated folders and nothing else that lies beside them. Without any, the table is empty."""
+        folders = [escape_glob(f"{self.path}/{folder}") for folder in self._folders()]
+        if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format("parquet")
-        stored = self._load(reader.option("mergeSchema", True) if self.evolves else reader.schema(self.schema))
+        reader = self.spark.read.format("parquet").option("basePath", self.path)
+        stored = self._load(reader.option("mergeSchema", True) if self.evolves else reader.schema(self.schema), folders)
         columns = dict(column_types(self.schema)) | dict(stored.dtypes)
         return stored.withColumn(self.partition, F.col(self.partition).cast("date")).select(*columns)
 
     def files(self) -> DataFrame:
-        """List the table's files as `object_path`, `size_bytes` and `modified_at`, without opening them."""
-        if not self._folders():
+        """List all files under the table as `object_path`, `size_bytes` and `modified_at`, without opening them."""
+        if not self.exists():
             return empty_table(self.spark, BUCKET_OBJECTS)
-        listing = self._load(self.spark.read.format("binaryFile")).select("path", "length", "modificationTime")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = self._load(reader, [escape_glob(self.path)]).select("path", "length", "modificationTime")
         return listing.toDF("object_path", "size_bytes", "modified_at")
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -63,11 +69,11 @@ class PartitionedTable:
     def _folders(self) -> list[str]:
         return Location(self.spark, self.path).find(f"{self.partition}=*")
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         tasks = str(self.spark.sparkContext.defaultParallelism)
         # Left alone, Spark starts one task per folder merely to list it.
         with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.option("basePath", self.path).load(f"{escape_glob(self.path)}/{self.partition}=*")
+            return reader.load(paths)
 
     def _write(self, rows: DataFrame, mode: str) -> set[date]:
         self._check_columns(rows)

@@ -9,6 +9,8 @@ from downbeat.sources.logs import DOWNLOADS, UPLOADS
 from tests import example
 from tests.support import append_file, rows_of
 
+REFRESH = "refresh --data {0} --warehouse {0}/w --serving {0}/s --store {0}/p --public-base https://files.example"
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
@@ -48,20 +50,23 @@ def test_reports_can_run_from_the_warehouse_without_the_logs(spark, run, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "command",
+    ("command", "complaint"),
     [
-        "build --data {0} --warehouse {0}/w --end 2024-02-05",
-        "refresh --data {0} --warehouse {0}/w --serving {0}/s --store {0}/p --public-base x"
-        " --start 2024-01-04 --end 2024-01-03",
-        "publish --warehouse {0}/w --store {0}/p --public-base x --start 2024-01-01",
-        "sync everything --warehouse {0}/w --serving {0}/s",
-        "export --warehouse {0}/w",
-        "compare alpha --serving {0}/s --time-range never",
+        ("build --data {0} --warehouse {0}/w --end 2024-02-05", "after the current week"),
+        ("build --data {0} --warehouse {0}/w --target ../prod", "not a target name"),
+        (f"{REFRESH} --start 2024-01-04 --end 2024-01-03", "before start date"),
+        (f"{REFRESH} --start 2024-1-4", "not a date"),
+        ("sync everything --warehouse {0}/w --serving {0}/s", "invalid choice"),
+        ("export --warehouse {0}/w", "give --url"),
+        ("test --warehouse {0}/w", "has not been built"),
+        ("compare alpha --serving {0}/s --time-range never", "invalid choice"),
+        ("search alpha --serving {0}/s", "nothing has been synced"),
     ],
 )
-def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, command):
+def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path, capsys, command, complaint):
     with pytest.raises(SystemExit, match="2"):
         run(command)
+    assert complaint in capsys.readouterr().err
     assert not list(tmp_path.glob("[wsp]"))
 
 
