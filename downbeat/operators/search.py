@@ -87,6 +87,8 @@ def _matches(patterns: DataFrame, packages: DataFrame) -> DataFrame:
         F.filter(places, lambda place: F.substring(head, place, 1) == "_").alias("wildcards"),
     ).distinct()
     masked = F.aggregate("wildcards", F.left(NAME, "length"), lambda text, place: F.overlay(text, F.lit("_"), place))
+    # Checked first, so that a huge term which no name can hold is never compiled.
+    long_enough = F.length(NAME) >= F.length(F.translate(pattern, "%", ""))
     return (
         packages.select(NAME, F.explode(_index_keys(F.col(NAME))).alias("key"))
         .join(shapes, "key")
@@ -94,7 +96,7 @@ def _matches(patterns: DataFrame, packages: DataFrame) -> DataFrame:
         .select(NAME, "key", masked.alias("head"))
         .distinct()
         .join(described, ["key", "head"])
-        .where((head == pattern) | F.rlike(NAME, search_regex(pattern)))
+        .where((head == pattern) | (long_enough & F.rlike(NAME, search_regex(pattern))))
         .select("pattern", NAME)
     )
 

@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from downbeat.columns import COUNTRY, DOWNLOADED_AT, NAME, URL
 from downbeat.models import adoption, build_servers, growth, shifts, suggestions
+from downbeat.operators import sketches
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.plans import estimates
 from downbeat.plans.site_sql import CHART_REQUESTS
@@ -64,6 +66,20 @@ def test_top_packages_by_country_miss_no_heavy_hitter(spark, tables):
     assert not found
 
 
+def test_sketches_hold_with_far_more_packages_than_they_have_room_for(spark):
+    slot = F.pmod(F.hash("id"), F.lit(1000))
+    name = F.when(slot < 330, "giant").when(slot < 341, "").when(slot < 345, "minor").otherwise(F.hex("id"))
+    downloads = spark.range(400_000, numPartitions=16).withColumns(
+        {NAME: name, URL: F.hex("id"), COUNTRY: F.lit("NA"), DOWNLOADED_AT: F.lit(at("2024-01-01"))}
+    )
+    counts = dict(rows_of(downloads.groupBy(NAME).count()))
+    assert rows_of(sketches.top_packages_by_country(downloads)) == [
+        ("NA", heavy, pytest.approx(counts[heavy], abs=400), 400_000) for heavy in ("", "giant")
+    ]
+    active = sketches.active_packages(sketches.summarize_activity(downloads)).where("grain = 'all'")
+    assert rows_of(active, "active_packages", "active_files") == [pytest.approx((len(counts), 400_000), rel=0.03)]
+
+
 def test_forecast_beats_repeating_the_last_week(spark, tables):
     counts = {row[:2]: row[2] for row in sql_rows(SERIES, tables)}
     active = sorted({name for name, week in counts if day("2024-04-22") <= week < day("2025-04-21")})

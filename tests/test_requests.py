@@ -120,6 +120,12 @@ def test_search_orders_by_name_and_finds_nothing_for_a_blank_term(spark):
     assert search.search_packages(packages, " \t").isEmpty()
 
 
+def test_a_huge_term_finds_nothing_and_breaks_nothing(spark):
+    log = log_of(spark, [request(1, route=requests.SEARCH_ROUTE, package_name="%a" * 50_000)])
+    answers = search.answer_search_requests(log, frame(spark, PACKAGES, [("aaaa", None)]))
+    assert rows_of(answers, "position", "package_name") == [(0, None)]
+
+
 def test_logged_searches_get_what_trying_every_name_finds(spark):
     chance = random.Random(3)
     names = sorted({"".join(chance.choices("aab-😀", k=chance.randrange(14))) for _ in range(300)})

@@ -14,6 +14,8 @@ from downbeat.plans import trends_sql
 from downbeat.plans.snapshot import Snapshot
 from downbeat.session import scoped_settings
 from downbeat.sources.logs import DOWNLOADS
+from downbeat.sources.partitioned import WeeklyTable
+from downbeat.sources.schemas import WEEKLY_DOWNLOADS
 from downbeat.weeks import WeekRange
 from tests import example
 from tests.support import assert_matches_sql, data_dir, day, frame, rows_of
@@ -83,6 +85,14 @@ def test_a_lookup_join_lets_spark_split_a_hot_key_against_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_large_week_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(50_000, numPartitions=8).select(F.hex("id"), F.lit(day("2024-01-01")), "id")
+    table = WeeklyTable(spark, str(tmp_path), WEEKLY_DOWNLOADS)
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        table.overwrite_partitions(rows.toDF(*table.read().columns))
+    assert table.files().count() > 4 and table.read().count() == 50_000
+
+
 def test_the_bitmap_keeps_every_partner_and_few_other_rows(spark):
     wanted = spark.range(0, 100_000, 100)
     kept = set(rows_of(skew.likely_to_join(spark.range(100_000), wanted, ["id"])))
