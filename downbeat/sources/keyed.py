@@ -95,7 +95,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = OwnFolder(self.spark, self.path, f"{version:010d}-{kind}")
-        writer = rows.select(*dict(column_types(self.schema))).write
+        # Sorted files let a filter on the first key column skip most of their pages.
+        writer = rows.select(*dict(column_types(self.schema))).sortWithinPartitions(*self.key).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.uri)
         self._written.append((version, folder))
 

@@ -1,10 +1,9 @@
 """What the streaming jobs have in common.
 
-Log rows arrive up to weeks late and must all count, so these jobs set no watermark. Their state is a
-summary instead, such as one count per package and week, which is no larger than the table that they
-maintain. Each micro-batch emits the summary rows that changed, as whole values and not as increments,
-and is stored under its batch id. Arrival order, batch boundaries and replays therefore have no effect
-on the result.
+Log rows arrive up to weeks late, and a job that must count them all can set no watermark. Its state is a
+summary instead, such as one count per package and week. Each micro-batch emits the summary rows that
+changed, as whole values and not as increments, and is stored under its batch id. Arrival order, batch
+boundaries and replays therefore have no effect on the result.
 """
 
 from __future__ import annotations

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, FIRST_UPLOADED_AT, NAME, WEEK
 from downbeat.functions.dates import day_of, mondays, shift_seconds, week_of
-from downbeat.operators.metrics import weekly_downloads, weekly_metrics, weekly_series
+from downbeat.operators.metrics import first_stored_week, weekly_downloads, weekly_metrics, weekly_series
 from downbeat.operators.quality import FRESHNESS_LIMIT
 from downbeat.operators.staging import attributable, stage_downloads
 from downbeat.operators.timeseries import download_milestones
@@ -29,14 +29,15 @@ def _timed_counts(downloads: DataFrame) -> DataFrame:
 
 
 def _first_changes(changes: DataFrame) -> DataFrame:
-    """Each changed package with the week `stale_from` which its counts changed."""
+    """Each changed package with its earliest changed week, as `stale_from`."""
     return changes.groupBy(NAME).agg(F.min(WEEK).alias("stale_from"))
 
 
 class WeeklyDownloadsStream(StreamJob):
     """Delivers each week to a weekly table once it has closed, and repairs it when late rows arrive.
 
-    A week closes when the newest download seen is `delay` past its end.
+    A week closes when the newest download seen is `delay` past its end. A batch rewrites only the weeks
+    that it closes and the closed ones that it touches.
     """
 
     sources = (DOWNLOADS,)
@@ -44,22 +45,28 @@ class WeeklyDownloadsStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, delay: timedelta = FRESHNESS_LIMIT) -> None:
         super().__init__(spark, root)
         self.delay = delay
-        self.counts = self._table("counts", TIMED_COUNTS, [NAME, WEEK])
+        self.counts = self._table("counts", TIMED_COUNTS, [WEEK, NAME])
+        self.progress = self._table("progress", "batch bigint, open_from date", ["batch"])
         self.delivered = WeeklyTable(spark, f"{root}/weekly_downloads", schemas.WEEKLY_DOWNLOADS)
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
         return _timed_counts(stage_downloads(downloads))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        # Only sets of weeks are collected, and the calendar bounds those.
-        touched = set(self.counts.upsert(changes, batch_id).agg(F.collect_set(WEEK)).first()[0])
-        counts = self.counts.read()
+        changes = self.counts.upsert(changes, batch_id)
         open_from = week_of(shift_seconds(F.max("newest_at"), -int(self.delay.total_seconds())))
-        weeks, first_open = counts.agg(F.collect_set(WEEK), open_from).first()
-        up_to_date = self.delivered.weeks() - touched
-        due = ", ".join(f"date '{week}'" for week in weeks if week < first_open and week not in up_to_date)
+        self.progress.upsert(changes.agg(F.lit(batch_id).cast("long"), open_from).toDF("batch", "open_from"), batch_id)
+        due = ", ".join(f"date '{week}'" for week in self._due_weeks(changes, batch_id))
         if due:
-            self.delivered.overwrite_partitions(counts.where(f"{WEEK} in ({due})").drop("newest_at"))
+            self.delivered.overwrite_partitions(self.counts.read().where(f"{WEEK} in ({due})").drop("newest_at"))
+
+    def _due_weeks(self, changes: DataFrame, batch_id: int) -> list[date]:
+        """Collect the weeks that a batch has to deliver. The calendar bounds their number."""
+        earlier = F.when(F.col("batch") < batch_id, F.col("open_from"))
+        passed = F.coalesce(mondays(F.max(earlier), F.max("open_from")), F.array())
+        open_from, passed_weeks = self.progress.read().agg(F.max("open_from"), passed).first()
+        (touched_weeks,) = changes.agg(F.collect_set(WEEK)).first()
+        return sorted(week for week in {*passed_weeks, *touched_weeks} if week < open_from)
 
     def read(self) -> DataFrame:
         return self.delivered.read()
@@ -119,12 +126,13 @@ class WeeklyMetricsStream(StreamJob):
     def store(self, changes: DataFrame, batch_id: int) -> None:
         changes = self.counts.upsert(changes, batch_id)
         counts = self.counts.read()
-        history_start, first_change = counts.agg(F.min(WEEK), changes.agg(F.min(WEEK)).scalar()).first()
-        metrics = weekly_metrics(counts, self.packages, F.lit(history_start).cast("date"))
-        if first_change != history_start:
+        history_start = first_stored_week(counts)
+        if changes.where(F.col(WEEK) == history_start).isEmpty():
             stale = _first_changes(changes)
-            touched = weekly_metrics(counts.join(stale, NAME, "left_semi"), self.packages, F.lit(history_start))
+            touched = weekly_metrics(counts.join(stale, NAME, "left_semi"), self.packages, history_start)
             metrics = touched.join(stale, NAME).where(F.col(WEEK) >= F.col("stale_from"))
+        else:
+            metrics = weekly_metrics(counts, self.packages, history_start)
         self.metrics.upsert(metrics, batch_id)
 
     def read(self) -> DataFrame:
@@ -142,19 +150,20 @@ class RollingDownloadsStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, weeks: int = 4) -> None:
         super().__init__(spark, root)
         self.weeks = weeks
-        self.counts = self._table("counts", TIMED_COUNTS, [NAME, WEEK])
+        self.counts = self._table("counts", TIMED_COUNTS, [WEEK, NAME])
         self.periods = self._table("rolling_downloads", PERIODS, [NAME, "window_start"])
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
         return _timed_counts(attributable(stage_downloads(downloads)))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        stale = _first_changes(self.counts.upsert(changes, batch_id))
+        changes = self.counts.upsert(changes, batch_id)
         # The first period that holds both this week and a change.
         first_start = F.date_sub(F.greatest(WEEK, "stale_from"), 7 * (self.weeks - 1))
         periods = (
             self.counts.read()
-            .join(stale, NAME)
+            .where(F.col(WEEK) > changes.agg(F.date_sub(F.min(WEEK), 7 * self.weeks)).scalar())
+            .join(_first_changes(changes), NAME)
             .where(first_start <= F.col(WEEK))
             .withColumn("window_start", F.explode(mondays(first_start, WEEK)))
             .groupBy(NAME, "window_start")

@@ -77,32 +77,40 @@ class ReleaseDownloadsStream(StreamJob):
         return fetches.union(files).toDF("path", "micros", "kind").dropna()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        # With a writer per kind, rows stay in order of arrival, in which a search by time skips most files.
-        with scoped_settings(changes.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-            # A replayed batch holds the same rows, so it rewrites its own folder.
-            changes.write.mode("overwrite").partitionBy("kind").parquet(f"{self.journal}/batch={batch_id}")
-        journal = self.spark.read.schema(FILE_EVENTS).parquet(self.journal)
-        fetches, files = (journal.where(F.col("kind") == kind) for kind in ("download", "upload"))
-        arrived_now = F.col("batch") == batch_id
-
-        uploads = files.groupBy("path", F.col("micros").alias("uploaded")).agg(F.min("batch").alias("batch"))
-        matches = self._match(fetches.where(arrived_now), uploads)
-        if batch_id:
-            first, last = files.where(arrived_now).agg(F.min("micros"), F.max("micros") + self.period_micros).first()
-            reachable = fetches.where(~arrived_now & F.col("micros").between(first, last))
-            matches = matches.unionByName(self._match(reachable, uploads.where(arrived_now)))
-
-        gains = matches.groupBy("path", F.timestamp_micros("uploaded").alias("uploaded_at")).agg(
-            F.count("*").alias("gained"), F.timestamp_micros(F.min("micros")).alias("first_gained_at")
+        self._record(changes, batch_id)
+        gains = (
+            self._new_matches(batch_id)
+            .groupBy("path", F.timestamp_micros("uploaded").alias("uploaded_at"))
+            .agg(F.count("*").alias("gained"), F.timestamp_micros(F.min("micros")).alias("first_gained_at"))
         )
         totals = gains.join(self.totals.read(), self.totals.key, "left").withColumns(
             {
-                "downloads": F.col("gained") + F.coalesce("downloads", F.lit(0)),
+                "downloads": F.col("gained") + F.zeroifnull("downloads"),
                 "first_download_at": F.least("first_gained_at", "first_download_at"),
             }
         )
         self.totals.upsert(totals, batch_id)
 
+    def _record(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch to the journal. A replayed one holds the same rows, so it rewrites its own folder."""
+        # With a writer per kind, rows stay in order of arrival, in which a search by time skips most files.
+        with scoped_settings(changes.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            changes.write.mode("overwrite").partitionBy("kind").parquet(f"{self.journal}/batch={batch_id}")
+
+    def _new_matches(self, batch_id: int) -> DataFrame:
+        """Return the pairs of download and upload whose second half came with this batch."""
+        journal = self.spark.read.schema(FILE_EVENTS).parquet(self.journal)
+        fetches, files = (journal.where(F.col("kind") == kind) for kind in ("download", "upload"))
+        # A repeated upload counts for the batch that first brought it.
+        uploads = files.groupBy("path", F.col("micros").alias("uploaded")).agg(F.min("batch").alias("batch"))
+        arrived_now = F.col("batch") == batch_id
+        matches = self._match(fetches.where(arrived_now), uploads)
+        if batch_id == 0:
+            return matches
+        first, last = files.where(arrived_now).agg(F.min("micros"), F.max("micros") + self.period_micros).first()
+        reachable = fetches.where(~arrived_now & F.col("micros").between(first, last))
+        return matches.unionByName(self._match(reachable, uploads.where(arrived_now)))
+
     def _match(self, fetches: DataFrame, uploads: DataFrame) -> DataFrame:
         """Pair downloads with the uploads that they follow closely enough.
 

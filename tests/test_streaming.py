@@ -98,6 +98,7 @@ def test_late_downloads_correct_later_totals_and_origins(spark, tmp_path):
     assert arrive(job, tmp_path, DOWNLOADS, [download("gamma", "2024-01-08")]) == example.METRICS
     after = arrive(job, tmp_path, DOWNLOADS, [download(None, "2023-12-25")])
     assert after[0] == ("alpha", day("2024-01-01"), 2, 2, day("2023-12-25"), 2) and after[3:] == example.METRICS[3:]
+    assert arrive(job, tmp_path, DOWNLOADS, [download(None, "0001-01-01")])[0][4] == day("2023-05-29")
 
 
 def test_an_upload_may_arrive_after_its_downloads_and_again_later(spark, tmp_path):
