@@ -1,15 +1,16 @@
 """Lasting changes in the level or slope of a package's downloads.
 
 For every package and week, a straight line is fitted to ln(1 + downloads) over the surrounding year,
-once with a step at that week and once with a bend. Four things keep passing events out:
+once with a step at that week and once with a bend. Several things keep passing events out:
 
-* Spikes, holidays and short outages are first pulled back towards a running median.
+* Weeks in which most of the index's traffic is missing are outages and are left out.
+* Spikes and holidays are pulled back towards a running median.
 * The typical step and bend of all sizeable packages in that week are subtracted, which removes whatever
   moved the whole index. This uses the median, so one giant package does not move it.
 * A shift must be large, must stand out from the noise, and must be the strongest one nearby.
 * Every launch levels off, so a bend in the first half year of regular downloads is not reported.
 
-All windows span one package's weeks, so the calendar bounds them.
+No window holds more than two rows per week, so the calendar bounds them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ MIN_SIDE_WEEKS = 10
 EXCURSION_WEEKS = 4
 # Weekly variation, on the log scale, that is normal for a package of any size.
 BASE_NOISE = 0.03
-# The index's movement is judged from packages with this many weekly downloads, if there are enough.
+# A week is an outage if the index's activity falls below this share of a good week of the same year.
+OUTAGE_ACTIVITY = 0.4
+# The index's movement is measured on packages with this many weekly downloads, if there are enough.
 SIZEABLE_WEEKLY_DOWNLOADS = 5
 MIN_INDEX_PACKAGES = 3
 
@@ -42,7 +45,7 @@ def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5,
     For `kind` 'level', `factor` is what the weekly downloads were multiplied by from that week on. For
     'slope', it is how far they drift from the earlier trend in half a year. Either must reach `min_factor`
     or its inverse. `score` is the shift in standard errors. `weekly_before` and `weekly_after` are the
-    typical weekly downloads on each side.
+    typical weekly downloads on each side. `series` is read twice.
     """
     fits = materialize(_fit_shifts(_tamed_levels(series, today)))
     sizeable = F.least("weekly_before", "weekly_after") >= SIZEABLE_WEEKLY_DOWNLOADS
@@ -81,6 +84,13 @@ def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5,
     )
 
 
+def _working_weeks(series: DataFrame) -> DataFrame:
+    """List the weeks without an outage. Activity adds up square roots, so that no giant package decides it."""
+    good_week = F.percentile("activity", 0.75).over(Window.partitionBy(F.year("week")))
+    activity = series.groupBy("week").agg(F.sum(F.sqrt("downloads")).alias("activity")).withColumn("good", good_week)
+    return activity.where(F.col("activity") >= OUTAGE_ACTIVITY * F.col("good")).select("week")
+
+
 def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     """Number each package's weeks as `x`, with its log downloads as `y`, held near their running median."""
     peak = F.max("downloads").over(Window.partitionBy(NAME))
@@ -91,7 +101,10 @@ def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     tamed = F.least(F.greatest(F.log1p("downloads"), median - leeway), median + leeway)
     return (
         fill_gaps(series.withColumn("peak", peak).where(F.col("peak") >= SIZEABLE_WEEKLY_DOWNLOADS), today)
-        .withColumns({"around": F.sort_array(around), "x": F.row_number().over(timeline).cast("double")})
+        .withColumn("x", F.row_number().over(timeline).cast("double"))
+        # One row per calendar week.
+        .join(F.broadcast(_working_weeks(series)), "week")
+        .withColumn("around", F.sort_array(around))
         .withColumn("launching", F.count_if(median > 0).over(timeline) <= SIDE_WEEKS)
         .select(NAME, "week", "launching", "x", tamed.alias("y"))
     )

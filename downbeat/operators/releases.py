@@ -50,7 +50,7 @@ def _tally(fetches: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def _with_next(starts: DataFrame) -> DataFrame:
-    """Add to rows that differ in package or instant the package's `next_at` instant, if it has one."""
+    """Given one row per package and instant, add the package's next instant as `next_at`."""
     # With time reversed, the next instant is the greatest earlier value.
     ended = max_before(starts, "next_at", -F.unix_micros("at"), [NAME], -_day("at"), [F.desc("at")])
     return ended.withColumn("next_at", F.timestamp_micros(-F.col("next_at")))
@@ -162,7 +162,7 @@ def downloads_before_release(downloads: DataFrame, uploads: DataFrame) -> DataFr
     impossible = F.when(F.col("at") < F.col("earliest_file_at"), F.col("downloads")).otherwise(0)
     return (
         _tally(_with_stretch(_fetches(downloads), "stretch", events, [NAME]), "stretch")
-        .join(starts, NAME)
+        .transform(lookup_join, starts, NAME)
         .where(F.col("at") < F.col(FIRST_UPLOADED_AT))
         .groupBy(NAME, FIRST_UPLOADED_AT, "earliest_file_at")
         .agg(

@@ -1,6 +1,6 @@
 """Joins and running aggregates that stay balanced when one key holds much of the data.
 
-Adaptive execution can split the hot keys of a join, and `lookup_join` makes sure that it may. It judges
+Adaptive execution can split the hot keys of a join, and `lookup_join` makes sure that it may. It goes
 by input bytes, though, so a join that fans out needs `salted_join`. It cannot split a window at all,
 which is what `sum_before` and `max_before` are for.
 """

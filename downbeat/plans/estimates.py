@@ -11,7 +11,7 @@ from downbeat.models import adoption, build_servers, growth, shifts, suggestions
 from downbeat.operators import sketches
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.plans.snapshot import TODAY, Snapshot
-from downbeat.session import scratch_folder
+from downbeat.session import materialize, scratch_folder
 from downbeat.sources.keyed import KeyedTable
 from downbeat.sources.logs import REQUESTS
 from downbeat.weeks import WeekRange, midnight
@@ -46,7 +46,7 @@ def forecast_weekly_downloads(spark: SparkSession, data_dir: str, start: date =
 
 def detect_trend_shifts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Find the weeks in which a package's downloads shifted for good, in level or in slope."""
-    return shifts.detect_trend_shifts(Snapshot(spark, data_dir).series(), today)
+    return shifts.detect_trend_shifts(materialize(Snapshot(spark, data_dir).series()), today)
 
 
 def cluster_adoption_curves(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

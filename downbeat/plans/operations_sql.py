@@ -16,7 +16,7 @@ weeks as (
         date_trunc('week', days[2])::date as last_week, job = 'sync' and entity = 'packages' as dateless
     from parsed
 ),
-judged as (
+checked as (
     select *, case
         when job not in ('load', 'sync', 'publish') then 'bad_job'
         when job = 'sync' and coalesce(entity, '') not in ('packages', 'downloads', 'all') then 'bad_entity'
@@ -29,7 +29,7 @@ judged as (
     from weeks
 )
 select run_id, job, status, if(covers, first_week, null) as first_week, if(covers, last_week, null) as last_week
-from judged
+from checked
 """
 
 RUN_WEEKS = f"""

@@ -178,12 +178,13 @@ def test_build_server_model_without_examples_is_undecided(spark):
     assert rows_of(result) == [("unknown", "unknown", "unknown", "unknown", 0, 0, 1, 0.5)]
 
 
-def test_planted_shifts_are_found_and_passing_events_are_not(spark):
+@pytest.mark.parametrize(("outage_weeks", "surviving_share"), [(2, 0), (9, 0), (9, 0.01)])
+def test_planted_shifts_are_found_and_passing_events_are_not(spark, outage_weeks, surviving_share):
     weeks, start, chance = np.arange(160), day("2021-01-04"), np.random.default_rng(17)
-    # The whole index grows, doubles at week 50, dips for two holidays and has a two-week outage.
+    # The whole index grows, doubles at week 50, dips for two holidays and has an outage.
     index = 1.01**weeks * np.where(weeks >= 50, 2, 1)
     index[[51, 103]] *= 0.5
-    index[120:122] = 0
+    index[120 : 120 + outage_weeks] *= surviving_share
     shapes = {f"steady-{number}": np.full(160, 5.0 * 1.3**number) for number in range(25)} | {
         "giant-jumps": np.where(weeks >= 80, 3e6, 1e6),
         "drops": np.where(weeks >= 90, 20, 100),
