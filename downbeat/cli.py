@@ -89,6 +89,7 @@ COMMAND_ARGUMENTS = {
     "test": _WAREHOUSE,
     "freshness": ("--data", *_WAREHOUSE),
     "sync": ("entity", *_WAREHOUSE, "--serving", *_DATES, "--limit"),
+    "repair": (*_WAREHOUSE, "--serving"),
     "export": (*_WAREHOUSE, "--url", *_DATES),
     "publish": (*_WAREHOUSE, "--store", "--public-base", *_DATES),
     "refresh": ("--data", *_WAREHOUSE, "--serving", "--store", "--public-base", *_DATES, "--out"),
@@ -126,6 +127,10 @@ class Commands:
         packages, metrics = models["packages"], models["weekly_metrics"]
         _show_reports(self._serving.sync(args.entity, packages, metrics, self.now, args.start, args.end, args.limit))
 
+    def repair(self) -> None:
+        """Sync the packages that earlier syncs passed over, such as those with a late upload."""
+        _show_reports([self._serving.repair_packages(self._warehouse.packages(), self.now)])
+
     def export(self) -> None:
         """Load the packages and all weekly metrics, or a range of them, into a relational database."""
         args = self.args

@@ -39,6 +39,14 @@ select package_name, package_uploaded_at,
 from source
 """
 
+REPAIR_SERVED_PACKAGES = f"""
+with trial as (select package_name from ({SERVABLE_PACKAGES}) order by package_name limit 10)
+select * exclude (first_package_uploaded_at),
+    if(package_name in (from trial), '2025-06-17 08:00:00', '2025-06-18 12:00:00')::timestamptz as synced_at
+from ({PACKAGES})
+where latest_package_version is not null and package_uploaded_at is not null
+"""
+
 SYNC_METRICS_LIMITED = f"""
 with source as (
     select *, package_downloaded_week between '2024-11-18' and '2024-12-02' as in_trial

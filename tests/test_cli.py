@@ -27,6 +27,8 @@ def test_build_check_sync_publish_and_look_up(run, tmp_path, capsys):
     assert run("freshness --data {0} --warehouse {0}/w") == 1
     assert run("sync all --warehouse {0}/w --serving {0}/s" + dates) == 0
     assert "weekly_metrics: 7 rows written, 0 rejected" in capsys.readouterr().out
+    assert run("repair --warehouse {0}/w --serving {0}/s") == 0
+    assert "packages: 0 rows written" in capsys.readouterr().out
 
     assert run("publish --warehouse {0}/w --store {0}/p --public-base https://files.example" + dates) == 0
     assert (tmp_path / "p/weekly-downloads/manifest.parquet").is_file()
