@@ -34,8 +34,9 @@ def version_details(uploads: DataFrame) -> DataFrame:
     return (
         uploads.where(F.col(NAME).isNotNull())
         .groupBy(NAME, VERSION)
-        .agg(F.max(F.struct(*FILE_PRECEDENCE)).alias("last_file"))
-        .select(NAME, VERSION, "last_file.*")
+        # With the time as an aggregate of its own, a reader that needs no details never scans them.
+        .agg(F.max(UPLOADED_AT).alias(UPLOADED_AT), F.max(F.struct(*FILE_PRECEDENCE)).alias("last_file"))
+        .select(NAME, VERSION, UPLOADED_AT, *(f"last_file.{column}" for column in RELEASE_DETAILS))
     )
 
 

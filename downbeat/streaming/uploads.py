@@ -18,7 +18,7 @@ from downbeat.sources.logs import DOWNLOADS, UPLOADS
 from downbeat.streaming.base import StreamJob
 
 VERSION_DETAILS = """
-    package_name string, package_version string, package_uploaded_at timestamp, package_filename string,
+    package_name string, package_version string, package_uploaded_at timestamp,
     package_summary string, package_home_page string, package_download_url string
 """
 FILE_EVENTS = "path string, micros bigint, batch bigint, kind string"

@@ -47,6 +47,7 @@ def test_a_load_reads_two_columns_of_its_own_days_and_shuffles_once(spark, tmp_p
     ("name", "expected"),
     [
         ("compare_packages", r"PushedFilters: .*In\(project"),
+        ("build_weekly_metrics", r"ReadSchema: struct<name:string,version:string,upload_time:timestamp>"),
         ("fit_growth_trends", r"PushedFilters: .*GreaterThanOrEqual\(timestamp"),
         ("check_source_freshness", r"PushedFilters: .*GreaterThanOrEqual\(upload_time"),
         ("organic_weekly_downloads", r"details:struct<installer:struct<name:string>,ci:boolean>>"),
