@@ -103,36 +103,43 @@ def _walk_weights(links: DataFrame, starts: DataFrame, longest: int, steps: Step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return `node`, `group_name` and `group_size` for every node, ignoring the direction of edges.
+    """Return `node`, `group_name` and `group_size` for every node, ignoring the direction of edges."""
+    with Steps(edges.sparkSession) as steps:
+        return _named_groups(materialize(component_labels(edges, steps)))
+
+
+def component_labels(edges: DataFrame, steps: Steps) -> DataFrame:
+    """Return every `node` with a `label`: one node of its component, the same for all. The result reads `steps`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the member
-    of its neighbourhood with the least hash, under a new hash in every pass. The graph shrinks by a
-    constant factor each time, so even a long chain needs only a logarithmic number of passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020) under a new hash in every pass. Each node
+    turns to its neighbour of least hash, and merges into the least member of that one's neighbourhood. A star
+    collapses in one pass, and even a long chain needs only a logarithmic number.
     """
-    with Steps(edges.sparkSession) as steps:
-        edges, merges = steps.save(edges), []
-        while True:
-            candidates = [
-                F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("node"))
-                for end in ("source", "target")
-            ]
-            neighbourhoods = _both_ways(edges).groupBy(F.col("source").alias("node"))
-            merge = steps.save(neighbourhoods.agg(F.min(F.least(*candidates))["node"].alias("label")))
-            merges.append(merge)
-            contracted = (
-                edges.join(merge.toDF("source", "one"), "source")
-                .join(merge.toDF("target", "other"), "target")
-                .where("one != other")
-                .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-            )
-            edges, remaining = steps.save_measuring(contracted.distinct(), F.count("*"))
-            if not remaining:
-                break
-        members = merges.pop()
-        for merge in reversed(merges):
-            onward = merge.join(members.toDF("label", "final"), "label", "left")
-            members = onward.select("node", F.coalesce("final", "label").alias("label"))
-        return _named_groups(materialize(members))
+    edges, merges = steps.save(edges), []
+    while True:
+        itself, neighbour = (
+            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("node"))
+            for end in ("source", "target")
+        )
+        nearest = _both_ways(edges).groupBy("source").agg(F.min(neighbour).alias("nearest"))
+        centres = nearest.select(F.col("source").alias("via"), F.least(itself, "nearest")["node"].alias("label"))
+        turned = nearest.select(F.col("source").alias("node"), F.col("nearest.node").alias("via"))
+        merge = steps.save(lookup_join(turned, centres, "via").select("node", "label"))
+        merges.append(merge)
+        contracted = (
+            edges.join(merge.toDF("source", "one"), "source")
+            .join(merge.toDF("target", "other"), "target")
+            .where("one != other")
+            .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
+        )
+        edges, remaining = steps.save_measuring(contracted.distinct(), F.count("*"))
+        if not remaining:
+            break
+    members = merges.pop()
+    for merge in reversed(merges):
+        onward = merge.join(members.toDF("label", "final"), "label", "left")
+        members = onward.select("node", F.coalesce("final", "label").alias("label"))
+    return members
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:

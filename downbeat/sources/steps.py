@@ -6,10 +6,20 @@ from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from downbeat.session import shared_folder
 from downbeat.sources.filesystem import OwnFolder
 
+# A lookup is broadcast only if its rows, written as JSON, were measured to take no more than this.
+BROADCAST_BYTES = 32 << 20
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new folder and return a scan of them."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 class Steps:
     """Writes each step to shared storage, and removes them all when the block ends.
@@ -30,12 +40,15 @@ class Steps:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return a scan of them."""
-        path = f"{self._folder.uri}/{next(self._numbers)}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(rows, f"{self._folder.uri}/{next(self._numbers)}")
 
     def save_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like `save`, and also return an aggregate that is computed during the write."""
         observation = Observation()
         saved = self.save(rows.observe(observation, measure.alias("measure")))
         return saved, observation.get["measure"]
+
+    def save_lookup(self, rows: DataFrame) -> DataFrame:
+        """Like `save`, for the lookup side of a join: it is broadcast if it proves small, and shuffled otherwise."""
+        saved, size = self.save_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+        return F.broadcast(saved) if (size or 0) <= BROADCAST_BYTES else saved
