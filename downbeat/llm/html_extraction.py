@@ -1,8 +1,8 @@
 """The main text of web pages, found through a wrapper that is inferred from all pages of the same host.
 
 Every task folds its pages into one wrapper per host, and only wrappers are shuffled. A wrapper tells the template's
-own text from slots, how much prose each slot usually holds, and which blocks repeat. The article is the
-region with most of the prose, less boxes of literals or links and what the markup itself declares to be furniture.
+own text from slots, how much prose each slot usually holds, and which boxes repeat as records. The article is the
+region with most of the prose, less records, boxes of literals or links, and what the markup calls furniture.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ MERGE_WIDTHS = (1024, 32, 1)
 TEMPLATE_PAGES = 3
 # The search for the article narrows to a block that holds this share of the prose around it.
 DOMINANT_SHARE = 0.6
-# A block with the page's title and this many characters of prose is not furniture, whatever its name.
-LAYOUT_PROSE = 200
+# So many characters of prose can be an article, and fewer than so many are a field like a name or a date.
+ARTICLE_PROSE = 200
+FIELD_PROSE = 50
 
 _WRAPPERS = "host string, wrapper string"
 
@@ -95,6 +96,8 @@ def main_text(page: str, wrapper: Term | None) -> str:
     if wrapper and not any(each.prose for each in _declared_articles(matched) or [matched]):
         # Where a host's pages are all copies of one article, the wrapper takes it for a part of the template.
         matched = _match(root, None)
+    if matched.has_records and (rest := _without_records(matched)).prose > ARTICLE_PROSE:
+        matched = rest
     article = _find_article(matched)
     return "\n".join(_article_lines(article, article.prose))
 
@@ -110,6 +113,28 @@ class _Match:
     links: float
     has_title: bool = False
     has_article: bool = False
+    has_records: bool = False
+
+    @classmethod
+    def around(cls, block: Block, term: Term, children: list[_Match]) -> _Match:
+        match = cls(block, term, children, 0, 0, block.tag == "h1", block.is_article)
+        for child in children:
+            match.prose += child.prose
+            match.links += child.links
+            match.has_title |= child.has_title
+            match.has_article |= child.has_article
+            match.has_records |= child.has_records or child.is_record
+        return match
+
+    @property
+    def is_record(self) -> bool:
+        """A repeated box with a short, named field beside others, such as a comment with its author, or a teaser."""
+        if not self.term.repeated or self.block.tag not in ("div", "li") or self.has_title:
+            return False
+        fields = {child.term.key: child for child in self.children}
+        return len(fields) > 1 and any(
+            field.block.name and field.block.tag in ("div", "p") and field.prose < FIELD_PROSE for field in fields.values()
+        )
 
 
 def _match(block: Block, term: Term | None, in_article: bool = False, occurrences: int = 1) -> _Match:
@@ -117,36 +142,38 @@ def _match(block: Block, term: Term | None, in_article: bool = False, occurrence
     if block.tag == TEXT:
         term, occurrences = (term, occurrences) if term else (page_expression(block), 1)
         is_template = term.literal is not None and term.pages >= TEMPLATE_PAGES
-        share = 1 / (term.pages * occurrences)
-        return _Match(block, term, [], 0 if is_template else (term.chars - term.link_chars) * share, term.link_chars * share)
-    members, keys = term.members() if term else {}, list(map(key_of, block.children))
+        prose, runs = 0 if is_template else term.chars - term.link_chars, term.pages * occurrences
+        return _Match(block, term, [], prose / runs, term.link_chars / runs)
+    term = term or Term(key_of(block))
+    members, keys = term.members(), list(map(key_of, block.children))
     counts, in_article = Counter(keys), in_article or block.is_article
     children = [
         _match(child, members.get(key), in_article, occurrences * counts[key])
         for child, key in zip(block.children, keys, strict=True)
     ]
-    children = [kept for child in children for kept in _without_furniture(child, in_article)]
-    return _Match(
-        block,
-        term or Term(block.tag),
-        children,
-        prose=sum(child.prose for child in children),
-        links=sum(child.links for child in children),
-        has_title=block.tag == "h1" or any(child.has_title for child in children),
-        has_article=block.is_article or any(child.has_article for child in children),
-    )
+    return _Match.around(block, term, [kept for child in children for kept in _without_furniture(child, in_article)])
 
 
 def _without_furniture(match: _Match, in_article: bool) -> list[_Match]:
     block = match.block
     if block.tag not in FURNITURE_TAGS and not block.is_named_furniture:
         return [match]
-    if block.tag == "header" or "header" in block.name:
-        # An article's own header holds its title.
-        return _titles(match) if in_article else []
     # Whole pages are also wrapped in forms, or in blocks with names like "with-sidebar".
-    is_layout = block.tag not in ("aside", "footer", "nav") and match.has_title
-    return [match] if is_layout and (match.has_article or match.prose > LAYOUT_PROSE) else []
+    is_layout = block.tag == "form" or block.tag not in FURNITURE_TAGS
+    if is_layout and match.has_title and (match.has_article or match.prose > ARTICLE_PROSE):
+        return [match]
+    # An article's own header holds its title.
+    return _titles(match) if in_article and "header" in (block.tag, *block.name) else []
+
+
+def _without_records(match: _Match) -> _Match:
+    """Drop the records, and with them any box that holds little else, such as their heading."""
+    children = []
+    for child in match.children:
+        rest = _without_records(child) if child.has_records else child
+        if not child.is_record and (rest is child or rest.has_title or rest.prose >= FIELD_PROSE):
+            children.append(rest)
+    return _Match.around(match.block, match.term, children)
 
 
 def _titles(match: _Match) -> list[_Match]:
@@ -155,28 +182,38 @@ def _titles(match: _Match) -> list[_Match]:
 
 def _declared_articles(match: _Match) -> list[_Match]:
     """The outermost blocks inside this one that the markup calls an article or the main content."""
-    nested = ([child] if child.block.is_article else _declared_articles(child) for child in match.children if child.has_article)
-    return [article for articles in nested for article in articles]
+    holders = [child for child in match.children if child.has_article]
+    return [found for child in holders for found in ([child] if child.block.is_article else _declared_articles(child))]
 
 
 def _find_article(region: _Match) -> _Match:
     """Narrow a region down to a declared article, or else to the block that has its title and most of its prose."""
-    while declared := _declared_articles(region):
+    while region.block.tag != "article" and (declared := _declared_articles(region)):
         best = max(declared, key=lambda each: (each.has_title, each.prose))
-        if region.block.tag == "article" or region.has_title and not best.has_title and best.prose < region.prose / 2:
+        if _loses_title(region, best) and best.prose < region.prose / 2:
             break
         region = best
     while region.block.tag != "article":
-        containers = [child for child in region.children if child.block.tag in CONTAINER_TAGS or child.has_title]
-        best = max(containers, key=lambda each: each.prose, default=None)
-        if not best or best.term.repeated or best.block.tag == "h1" or best.prose <= DOMINANT_SHARE * region.prose:
-            break
-        if not best.has_title and any(title.prose for title in _titles(region)):
+        boxes = [child for child in region.children if child.block.tag in CONTAINER_TAGS or child.block.tag == "form"]
+        best = max(boxes, key=lambda each: each.prose, default=None)
+        if not best or best.prose <= DOMINANT_SHARE * region.prose or _loses_title(region, best) or _is_part(best, boxes):
             break
         region = best
     return region
 
 
+def _loses_title(region: _Match, inner: _Match) -> bool:
+    """Tell whether narrowing would leave out a title that varies, unlike the site's name."""
+    return region.has_title and not inner.has_title and any(title.prose for title in _titles(region))
+
+
+def _is_part(box: _Match, siblings: list[_Match]) -> bool:
+    """Tell whether a box is one of several sections of a text. The row of a layout table is not."""
+    if box.block.tag == "section":
+        return sum((other.block.tag, other.block.name) == ("section", box.block.name) for other in siblings) > 1
+    return box.term.repeated and not (box.block.tag == "tr" and box.has_title)
+
+
 def _article_lines(match: _Match, article_prose: float) -> Iterator[str]:
     for child in match.children:
         if child.block.tag == TEXT:
@@ -187,7 +224,7 @@ def _article_lines(match: _Match, article_prose: float) -> Iterator[str]:
 
 def _is_insert(match: _Match, article_prose: float) -> bool:
     """Tell whether a box within the article holds only the template's text, or mostly links. Plain prose never is."""
-    is_box = match.block.name or match.block.tag in ("div", "section", "ul")
-    if not is_box or match.has_title or match.prose > article_prose / 2:
+    if match.has_title or match.prose > article_prose / 2:
         return False
-    return not match.prose or match.links > match.prose
+    is_box = bool(match.block.name) or match.block.tag in ("div", "section")
+    return is_box and not match.prose or (is_box or match.block.tag == "ul") and match.links > match.prose

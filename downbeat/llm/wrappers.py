@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, fields
 from difflib import SequenceMatcher
+from itertools import groupby
 
 from downbeat.llm.html_blocks import CONTAINER_TAGS, TEXT, Block
 
@@ -106,11 +107,11 @@ def prune(wrapper: Term) -> Term:
 
 def _aligned(left: list[Term], right: list[Term], same_page: bool) -> list[Term]:
     """Merge the terms that two sequences have in common, and make the others optional."""
-    left_keys, right_keys = ([term.key for term in side] for side in (left, right))
-    if left_keys == right_keys:
+    if _keys(left) == _keys(right):
         return [generalize(*pair, same_page) for pair in zip(left, right, strict=True)]
-    terms = []
-    for relation, start, end, other_start, other_end in SequenceMatcher(None, left_keys, right_keys, False).get_opcodes():
+    left, right, terms = _grouped_like(left, right), _grouped_like(right, left), []
+    matcher = SequenceMatcher(a=_keys(left), b=_keys(right), autojunk=False)
+    for relation, start, end, other_start, other_end in matcher.get_opcodes():
         ours, theirs = left[start:end], right[other_start:other_end]
         if relation == "equal":
             terms += _aligned(ours, theirs, same_page)
@@ -121,11 +122,29 @@ def _aligned(left: list[Term], right: list[Term], same_page: bool) -> list[Term]
     return terms
 
 
+def _keys(terms: Iterable[Term]) -> list[str]:
+    return [term.key for term in terms]
+
+
+def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
+    """Read each stretch that the other sequence has as a repeated group as one round of that group."""
+    groups = {key: number for number, other in enumerate(others, 1) if other.key == GROUP for key in other.members()}
+    grouped = []
+    for number, stretch in groupby(terms, key=lambda term: groups.get(term.key)):
+        stretch = list(stretch)
+        grouped += [_group(stretch)] if number else stretch
+    return grouped
+
+
+def _group(members: list[Term]) -> Term:
+    return Term(GROUP, members, repeated=True, pages=max(member.pages for member in members))
+
+
 def _folded(terms: list[Term], same_page: bool) -> list[Term]:
     """Turn each stretch from a key's first occurrence to its last into one repeated term."""
     if len(terms) < 2:
         return terms
-    keys = [[member.key for member in _ungrouped([term])] for term in terms]
+    keys = [_keys(_ungrouped([term])) for term in terms]
     last = {key: index for index, own in enumerate(keys) for key in own}
     folded, start, end = [], 0, 0
     for index, own in enumerate(keys):
@@ -144,10 +163,10 @@ def _repetition(stretch: list[Term], same_page: bool) -> Term:
     if len(members) == 1:
         terms[0].repeated = True
         return terms[0]
-    is_regular = [term.key for term in terms] == list(members) * (len(terms) // len(members))
+    is_regular = _keys(terms) == list(members) * (len(terms) // len(members))
     for member in members.values():
         member.optional |= not is_regular or any(term.optional for term in stretch)
-    return Term(GROUP, list(members.values()), repeated=True, pages=max(term.pages for term in members.values()))
+    return _group(list(members.values()))
 
 
 def _ungrouped(terms: list[Term]) -> Iterator[Term]:
