@@ -20,6 +20,8 @@ from downbeat.sources import logs
 
 def data_dir(name: str) -> str:
     """The folder of one size of the shared test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -86,6 +88,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the raw tables that `folder` holds."""
     with duckdb.connect(config={"memory_limit": "2GB"}) as connection:

@@ -18,11 +18,7 @@ from downbeat.sources.partitioned import WeeklyTable
 from downbeat.sources.schemas import WEEKLY_DOWNLOADS
 from downbeat.weeks import WeekRange
 from tests import example
-from tests.support import assert_matches_sql, data_dir, day, frame, rows_of
-
-
-def plan_of(rows) -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.support import assert_matches_sql, data_dir, day, frame, plan_of, rows_of
 
 
 def largest_task_share(rows) -> float:
