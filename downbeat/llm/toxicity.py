@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downbeat.llm.batches import WordMemo, Words, map_column, offsets_of, owners_of, split_words
+from downbeat.llm.batches import WordMemo, Words, as_list, map_column, offsets_of, owners_of, split_words
 from downbeat.llm.corpus import text_of
 from downbeat.llm.subsequences import Nystroem, SubsequenceKernel, WordMachine
 from downbeat.sources.steps import Steps
@@ -127,7 +127,7 @@ def _windows(word: str) -> list[str]:
 
 def _join_spaced_letters(words: Words) -> tuple[list[str], np.ndarray]:
     """Replace the first of each run of single letters by the word that the run spells."""
-    distinct, codes = words.distinct.to_pylist(), words.codes.copy()
+    distinct, codes = as_list(words.distinct), words.codes.copy()
     single = (pc.utf8_length(words.distinct).to_numpy() == 1)[codes]
     continues = np.append(single, False) & np.append(False, single)
     continues[words.offsets] = False
@@ -172,7 +172,7 @@ class _Sentences(NamedTuple):
                 first_text.setdefault((sentence, is_toxic[number]), number)
         words = read_words(pa.array([sentence for sentence, _ in first_text], pa.string()))
         text_offsets = words.offsets[np.searchsorted(list(first_text.values()), np.arange(len(texts) + 1))]
-        distinct = np.array(words.distinct.to_pylist(), object)
+        distinct = np.array(as_list(words.distinct), object)
         return cls(distinct, words.codes, words.offsets, text_offsets, is_toxic[owners_of(text_offsets)])
 
 
@@ -249,7 +249,7 @@ def _worst_places(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _evidence(texts: pa.Array, margins_of: Callable[[list[str]], Sequence[float]]) -> np.ndarray:
     """Count each text's worst words: in full from a margin of a half up, and not at all from minus a half down."""
     words = read_words(texts)
-    shares = np.clip(np.array(margins_of(words.distinct.to_pylist())) + 0.5, 0, 1)[words.codes]
+    shares = np.clip(np.array(margins_of(as_list(words.distinct))) + 0.5, 0, 1)[words.codes]
     evidence = np.zeros(len(texts))
     for _ in range(WORST_WORDS):
         worst = _worst_places(shares, words.offsets)
