@@ -5,12 +5,12 @@ once with a step at that week and once with a bend. Several things keep passing
 
 * Weeks in which most of the index's traffic is missing are outages and are left out.
 * Spikes and holidays are pulled back towards a running median.
-* The typical step and bend of all sizeable packages in that week are subtracted, which removes whatever
-  moved the whole index. This uses the median, so one giant package does not move it.
+* The typical step and bend of all packages in that week are subtracted, which removes whatever moved the
+  whole index. This is a median weighted by precision, up to a limit, so that no giant package moves it.
 * A shift must be large, must stand out from the noise, and must be the strongest one nearby.
 * Every launch levels off, so a bend in the first half year of regular downloads is not reported.
 
-No window holds more than two rows per week, so the calendar bounds them.
+Every package is examined, whatever its size. The calendar and the range of the logarithm bound all windows.
 """
 
 from __future__ import annotations
@@ -25,48 +25,45 @@ from downbeat.columns import NAME
 from downbeat.operators.timeseries import fill_gaps
 from downbeat.session import materialize
 
-# Weeks fitted on each side of a shift, and the fewest that may be available there.
+# Weeks fitted on each side of a shift.
 SIDE_WEEKS = 26
-MIN_SIDE_WEEKS = 10
 # The running median looks this far each way, so it passes over excursions of up to as many weeks.
 EXCURSION_WEEKS = 4
 # Weekly variation, on the log scale, that is normal for a package of any size.
 BASE_NOISE = 0.03
 # A week is an outage if the index's activity falls below this share of a good week of the same year.
 OUTAGE_ACTIVITY = 0.4
-# The index's movement is measured on packages with this many weekly downloads, if there are enough.
-SIZEABLE_WEEKLY_DOWNLOADS = 5
-MIN_INDEX_PACKAGES = 3
+# Packages drift apart by this much on the log scale anyway, so no more precision counts in the index's movement.
+USUAL_DRIFT = 0.2
+# The index's movement is found to this precision.
+EFFECT_STEP = 0.01
+# A rarer package is given the noise of this level, since its few downloads are far from normally distributed.
+SPARSE_LEVEL = 0.3
 
 
-def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5, min_score: float = 4.5) -> DataFrame:
+def detect_trend_shifts(
+    series: DataFrame, today: date, min_factor: float = 1.5, min_score: float = 4.5, min_side_weeks: int = 10
+) -> DataFrame:
     """Find the weeks in which a package's downloads shifted for good, relative to the whole index.
 
     For `kind` 'level', `factor` is what the weekly downloads were multiplied by from that week on. For
     'slope', it is how far they drift from the earlier trend in half a year. Either must reach `min_factor`
     or its inverse. `score` is the shift in standard errors. `weekly_before` and `weekly_after` are the
-    typical weekly downloads on each side. `series` is read twice.
+    typical weekly downloads on each side.
+
+    A shift is lasting only if `min_side_weeks` weeks were seen before it and after it, so none is reported that
+    close to either end of a package's history. Lower it, to 3 at least, for earlier but less certain news.
+    `series` is read twice.
     """
-    fits = materialize(_fit_shifts(_tamed_levels(series, today)))
-    sizeable = F.least("weekly_before", "weekly_after") >= SIZEABLE_WEEKLY_DOWNLOADS
-    index = (
-        fits.where(sizeable)
-        .groupBy("week", "kind")
-        .agg(
-            F.percentile_approx("effect", 0.5).alias("common"),
-            # The standard error of a median, which matters while an index is small.
-            F.sqrt(math.pi / 2 * F.avg(F.col("error") ** 2) / F.count("*")).alias("common_error"),
-            F.count("*").alias("packages"),
-        )
-        .where(F.col("packages") >= MIN_INDEX_PACKAGES)
-    )
-    own = F.col("effect") - F.zeroifnull("common")
-    error = F.hypot("error", F.zeroifnull("common_error"))
+    if not 3 <= min_side_weeks <= SIDE_WEEKS:
+        raise ValueError(f"min_side_weeks must be 3 to {SIDE_WEEKS}")
+    fits = materialize(_fit_shifts(_tamed_levels(series, today), min_side_weeks))
+    own, error = F.col("effect") - F.col("common"), F.hypot("error", "common_error")
     nearby = Window.partitionBy(NAME).orderBy(F.unix_date("week")).rangeBetween(-7 * SIDE_WEEKS, 7 * SIDE_WEEKS)
     strength = F.struct("score", "week", "kind")
     return (
         # The index has two rows per calendar week.
-        fits.join(F.broadcast(index), ["week", "kind"], "left")
+        fits.join(F.broadcast(_index_movement(fits)), ["week", "kind"])
         .withColumns({"factor": F.exp(own), "score": F.abs(own) / error})
         .where((F.col("score") >= min_score) & (F.abs(own) >= math.log(min_factor)))
         .withColumn("strongest", F.max(strength).over(nearby))
@@ -84,6 +81,22 @@ def detect_trend_shifts(series: DataFrame, today: date, min_factor: float = 1.5,
     )
 
 
+def _index_movement(fits: DataFrame) -> DataFrame:
+    """Return per `week` and `kind` the weighted median of all effects as `common`, and its standard error."""
+    weight = 1 / (F.col("error") ** 2 + USUAL_DRIFT**2)
+    rounded = (F.round(F.col("effect") / EFFECT_STEP) * EFFECT_STEP).alias("effect")
+    histogram = fits.groupBy("week", "kind", rounded).agg(
+        F.sum(weight).alias("weight"), F.sum((weight * F.col("error")) ** 2).alias("noise")
+    )
+    together = Window.partitionBy("week", "kind")
+    past_half = 2 * F.sum("weight").over(together.orderBy("effect")) >= F.sum("weight").over(together)
+    return (
+        histogram.withColumn("upper", F.when(past_half, F.col("effect")))
+        .groupBy("week", "kind")
+        .agg(F.min("upper").alias("common"), (F.sqrt(math.pi / 2 * F.sum("noise")) / F.sum("weight")).alias("common_error"))
+    )
+
+
 def _working_weeks(series: DataFrame) -> DataFrame:
     """List the weeks without an outage. Activity adds up square roots, so that no giant package decides it."""
     good_week = F.percentile("activity", 0.75).over(Window.partitionBy(F.year("week")))
@@ -93,14 +106,13 @@ def _working_weeks(series: DataFrame) -> DataFrame:
 
 def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     """Number each package's weeks as `x`, with its log downloads as `y`, held near their running median."""
-    peak = F.max("downloads").over(Window.partitionBy(NAME))
     timeline = Window.partitionBy(NAME).orderBy("week")
     around = F.collect_list(F.log1p("downloads")).over(timeline.rowsBetween(-EXCURSION_WEEKS, EXCURSION_WEEKS))
     median = F.col("around")[F.floor(F.size("around") / 2).cast("int")]
     leeway = 3 * F.sqrt(_counting_variance(median))
     tamed = F.least(F.greatest(F.log1p("downloads"), median - leeway), median + leeway)
     return (
-        fill_gaps(series.withColumn("peak", peak).where(F.col("peak") >= SIZEABLE_WEEKLY_DOWNLOADS), today)
+        fill_gaps(series, today)
         .withColumn("x", F.row_number().over(timeline).cast("double"))
         # One row per calendar week.
         .join(F.broadcast(_working_weeks(series)), "week")
@@ -112,7 +124,8 @@ def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
 
 def _counting_variance(level: Column) -> Column:
     """The variance that chance alone gives a count, on the log scale."""
-    return F.exp(-level) + BASE_NOISE**2
+    rarity = F.exp(-F.greatest(level, F.lit(SPARSE_LEVEL)))
+    return rarity * (1 - rarity) + BASE_NOISE**2
 
 
 def _with_side_sums(levels: DataFrame) -> DataFrame:
@@ -140,7 +153,7 @@ def _with_side_sums(levels: DataFrame) -> DataFrame:
     )
 
 
-def _fit_shifts(levels: DataFrame) -> DataFrame:
+def _fit_shifts(levels: DataFrame, min_side_weeks: int) -> DataFrame:
     """Estimate for each week and `kind` the shift's `effect` on the log scale, and its standard `error`.
 
     The shift's shape is the regressor u: 0 before the week, and from then on either 1 or a ramp. A name
@@ -160,7 +173,7 @@ def _fit_shifts(levels: DataFrame) -> DataFrame:
     ]
     candidates = (
         _with_side_sums(levels)
-        .where(F.least(after.n, whole.n - after.n) >= MIN_SIDE_WEEKS)
+        .where(F.least(after.n, whole.n - after.n) >= min_side_weeks)
         .select(
             NAME,
             "week",
@@ -170,14 +183,17 @@ def _fit_shifts(levels: DataFrame) -> DataFrame:
             "all.*",
             F.inline(F.array(*shapes)),
         )
-        .where(F.greatest("weekly_before", "weekly_after") >= SIZEABLE_WEEKLY_DOWNLOADS)
+        # A year without any download has no level to compare with.
+        .where(F.col("y") > 0)
     )
     effect = _detrended("uy") / _detrended("uu")
     residual = (_detrended("yy") - effect * _detrended("uy")) / (F.col("n") - 3)
-    variance = F.greatest(residual, _counting_variance(F.col("y") / F.col("n")))
-    error = F.sqrt(variance / _detrended("uu"))
+    by_chance = sum(_counting_variance(F.log1p(side)) for side in ("weekly_before", "weekly_after")) / 2
+    error = F.sqrt(F.greatest(residual, by_chance) / _detrended("uu"))
+    # The mean of ln(1 + count) follows only this share of a change in the log of a small expected count.
+    response = F.tanh(F.col("y") / F.col("n"))
     described = (NAME, "week", "kind", "launching", "weekly_before", "weekly_after")
-    return candidates.select(*described, effect.alias("effect"), error.alias("error"))
+    return candidates.select(*described, (effect / response).alias("effect"), (error / response).alias("error"))
 
 
 def _centred(product: str) -> Column:
