@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.columns import NAME
-from downbeat.operators.rivals import name_demand, shared_selections, visitor_selections
+from downbeat.operators.rivals import name_demand, visitor_selections
 
 # The most that general popularity can add to a score. One visitor charting just the two names adds 1.
 POPULARITY_WEIGHT = 0.05
+# Random round trips through each selection.
+WALKS = 8
 
 
 def recommend_comparisons(requests: DataFrame, count: int = 5) -> DataFrame:
     """Suggest `count` other names for each name that occurs in the resolved chart `requests`.
 
-    Each visitor gives a pair one vote, worth 1 / (n - 1) for the shortest list of n names that held
-    both. Reloading a chart therefore adds nothing and a crawler's long lists add little. The most
-    charted names get a small bonus, which fills the list for names with few companions.
+    The model is a random walk. Each visitor votes for a step from one name to another with the share of walks
+    that take it, about 1 / (n - 1) in a list of n names, so the work is linear in the length of the lists. Only
+    a visitor's best vote for a step counts. Reloading a chart therefore adds nothing and a crawler's long lists
+    add little. The most charted names get a small bonus, which fills the list for names with few companions.
     """
     selections = visitor_selections(requests)
-    both_ways = [
-        F.struct(F.col(one).alias(NAME), F.col(other).alias("suggestion"))
-        for one, other in (("package_a", "package_b"), ("package_b", "package_a"))
-    ]
-    votes = (
-        shared_selections(selections)
-        .groupBy("package_a", "package_b", "visitor_id")
-        .agg((1 / (F.min("size") - 1)).alias("score"))
-        .select(F.inline(F.array(*both_ways)), "score")
-    )
+    votes = walk_steps(selections).groupBy(NAME, "suggestion", "visitor_id").agg(F.max("share").alias("score"))
     demand = name_demand(selections)
     # One more than `count`, since a name is never suggested for itself.
     favourites = demand.orderBy(F.desc("requests"), NAME).limit(count + 1)
@@ -42,10 +36,32 @@ def recommend_comparisons(requests: DataFrame, count: int = 5) -> DataFrame:
     )
     best_first = Window.partitionBy(NAME).orderBy(F.desc("score"), "suggestion")
     return (
-        votes.unionByName(bonuses)
+        votes.drop("visitor_id")
+        .unionByName(bonuses)
         .groupBy(NAME, "suggestion")
         # Decimals add up the same in any order, so ties break the same way in every run.
         .agg(F.sum(F.col("score").cast("decimal(8, 7)")).cast("double").alias("score"))
         .select(NAME, F.row_number().over(best_first).alias("rank"), "suggestion", "score")
         .where(F.col("rank") <= count)
     )
+
+
+def walk_steps(selections: DataFrame) -> DataFrame:
+    """Walk round each selection in `WALKS` hashed orders, both ways, and return the `share` of each step taken."""
+
+    def shuffled(walk: Column) -> Column:
+        draws = F.transform("names", lambda name: F.struct(F.xxhash64("selection", walk, name), name.alias("name")))
+        return F.sort_array(draws)["name"]
+
+    def steps_from(name: Column, place: Column) -> Column:
+        neighbours = (F.col("tour")[F.pmod(place + turn, F.size("tour"))] for turn in (-1, 1))
+        return F.array(*(F.struct(name.alias(NAME), other.alias("suggestion")) for other in neighbours))
+
+    return (
+        selections.where(F.size("names") > 1)
+        .withColumn("selection", F.xxhash64("names", "visitor_id"))
+        .select("selection", "visitor_id", F.explode(F.transform(F.lit(list(range(WALKS))), shuffled)).alias("tour"))
+        .select("selection", "visitor_id", F.inline(F.flatten(F.transform("tour", steps_from))))
+        .groupBy("selection", "visitor_id", NAME, "suggestion")
+        .agg((F.count("*") / (2 * WALKS)).alias("share"))
+    )

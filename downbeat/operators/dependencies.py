@@ -10,6 +10,7 @@ from downbeat.functions.names import canonical_name
 from downbeat.operators import graphs
 from downbeat.operators.packages import latest_file_value, package_names
 from downbeat.operators.skew import lookup_join
+from downbeat.session import materialize
 
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
@@ -44,19 +45,38 @@ def dependency_edges(uploads: DataFrame) -> DataFrame:
 
 def transitive_dependents(uploads: DataFrame, totals: DataFrame) -> DataFrame:
     """Count the packages that require each package, directly or not, and sum their total downloads."""
+    sources = materialize(_folded_sources(materialize(_required(uploads)), totals))
     return (
-        graphs.shortest_paths(_required(uploads))
-        .transform(lookup_join, totals.withColumnRenamed(NAME, "source"), "source", "left")
+        graphs.shortest_paths(sources.select("source", F.explode("targets").alias("target")))
+        .transform(lookup_join, sources.drop("targets"), "source")
         .groupBy(F.col("target").alias(NAME))
         .agg(
-            F.count_if(F.col("distance") == 1).alias("direct_dependents"),
-            F.count("*").alias("all_dependents"),
+            F.sum(F.when(F.col("distance") == 1, F.col("packages"))).alias("direct_dependents"),
+            F.sum("packages").alias("all_dependents"),
             F.max("distance").alias("max_depth"),
-            F.coalesce(F.sum("downloads"), F.lit(0)).alias("dependent_downloads"),
+            F.zeroifnull(F.sum("downloads")).alias("dependent_downloads"),
         )
     )
 
 
+def _folded_sources(edges: DataFrame, totals: DataFrame) -> DataFrame:
+    """Return each `source` with its `targets`, and the `packages` and `downloads` that it stands for.
+
+    Most packages have no dependents. Those among them with equal dependencies reach the same packages, so one
+    stands for all. A list of targets is no longer than the lists of requirements that it was read from.
+    """
+    required = edges.select(F.col("target").alias("source"), F.col("target").alias("itself")).distinct()
+    return (
+        edges.groupBy("source")
+        .agg(F.sort_array(F.collect_list("target")).alias("targets"))
+        .join(required, "source", "left")
+        .join(totals.withColumnRenamed(NAME, "source"), "source", "left")
+        .groupBy("targets", "itself")
+        .agg(F.min("source").alias("source"), F.count("*").alias("packages"), F.sum("downloads").alias("downloads"))
+        .drop("itself")
+    )
+
+
 def dependency_rank(uploads: DataFrame) -> DataFrame:
     """Score each package by PageRank over required dependencies, as a measure beside downloads."""
     return graphs.page_rank(_required(uploads), RANK_ITERATIONS, RANK_DAMPING).toDF(NAME, "direct_dependents", "score")

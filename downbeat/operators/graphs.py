@@ -1,7 +1,8 @@
 """Graph algorithms on a DataFrame of distinct `source` and `target` pairs without self-loops.
 
-All are built from equi-joins and aggregates that combine before the shuffle. No step gathers the
-neighbours of a node, so a hub with a third of all edges is spread like any other rows.
+All are built from equi-joins and aggregates that combine before the shuffle, and no step gathers the
+neighbours of a node. Joins against one row per node leave hubs to adaptive execution. The one join that
+multiplies a hub's edges, in `shortest_paths`, is salted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downbeat.operators.skew import lookup_join
+from downbeat.operators.skew import lookup_join, salted_join
 from downbeat.session import materialize
 from downbeat.sources.steps import Steps
 
@@ -40,24 +41,30 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Return the `distance` from every node to each other node that it can reach.
 
     Each pass doubles the covered distance. A longer shortest path starts with a shortest path of
-    exactly the covered length, so only those are extended.
+    exactly the covered length, so only those are extended, and a pass stores only the pairs that are new.
     """
     with Steps(edges.sparkSession) as steps:
         covered = 1
         paths, at_edge = steps.save_measuring(edges.withColumn("distance", F.lit(1)), F.count("*"))
+        newest = paths
         while at_edge:
-            longest = paths.where(F.col("distance") == covered).select("source", F.col("target").alias("via"))
-            extended = longest.join(paths.withColumnRenamed("source", "via"), "via").select(
-                "source", "target", (F.col("distance") + covered).alias("distance")
-            )
-            merged = paths.unionByName(extended.where("source != target")).groupBy("source", "target")
+            longest = newest.where(F.col("distance") == covered).select("source", F.col("target").alias("via"))
+            extended = _extended(longest, paths).groupBy("source", "target")
+            found = extended.agg((F.min("distance") + covered).alias("distance"))
             covered *= 2
-            paths, at_edge = steps.save_measuring(
-                merged.agg(F.min("distance").alias("distance")), F.count_if(F.col("distance") == covered)
+            newest, at_edge = steps.save_measuring(
+                found.join(paths, ["source", "target"], "left_anti"), F.count_if(F.col("distance") == covered)
             )
+            paths = paths.unionByName(newest)
         return materialize(paths)
 
 
+def _extended(starts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Continue each `source` from its `via` along all `paths`."""
+    onward = paths.withColumnRenamed("source", "via")
+    return salted_join(starts, onward, "via", spread_by=["source"]).where("source != target")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Return each `node` with its `in_degree` and its PageRank `score` after one or more `iterations`.
 

@@ -55,8 +55,7 @@ def visitor_selections(requests: DataFrame) -> DataFrame:
 def shared_selections(selections: DataFrame) -> DataFrame:
     """Return a row for each two names of a visitor's selection, with its `requests` and its `size`.
 
-    These pairs are the facts being reported, so none can be skipped. A long selection is cut into tiles
-    that go to different tasks, so that a crawler's list cannot hold one of them up.
+    A long selection is cut into tiles that go to different tasks, so that it cannot hold one of them up.
     """
     last_tile = F.floor((F.col("size") - 1) / TILE_NAMES).cast("int")
     sides = {side: F.slice("names", F.col(side) * TILE_NAMES + 1, TILE_NAMES) for side in ("rows", "columns")}
@@ -83,11 +82,59 @@ def name_demand(selections: DataFrame) -> DataFrame:
 def compared_together(requests: DataFrame) -> DataFrame:
     """Count how often each pair of names is charted together. `overlap` is their Jaccard index."""
     selections = visitor_selections(requests)
-    demand = name_demand(selections)
+    return _pair_totals(shared_selections(selections), name_demand(selections))
+
+
+def rival_pairs(requests: DataFrame, min_visitors: int = 2) -> DataFrame:
+    """Return the rows of `compared_together` with `min_visitors` or more, without listing most of the others."""
+    if min_visitors < 1:
+        raise ValueError("min_visitors must be positive")
+    selections = visitor_selections(requests)
+    expanded, looked_up = _split_by_weight(selections, min_visitors)
+    met = materialize(shared_selections(expanded).drop("size"))
+    confirmed = _selections_holding(met.select("package_a", "package_b").distinct(), looked_up)
+    totals = _pair_totals(met.unionByName(confirmed), name_demand(selections))
+    return totals.where(F.col("visitors") >= min_visitors)
+
+
+def _split_by_weight(selections: DataFrame, min_visitors: int) -> tuple[DataFrame, DataFrame]:
+    """Split selections into those that must be expanded into pairs and those in which pairs are only looked up.
+
+    A name with too few visitors is in no wanted pair. And every wanted pair has a known visitor who is not among
+    the `min_visitors - 1` heaviest, so a crawler's selections need not be expanded.
+    """
+    entries = selections.withColumn("selection", F.sha2(F.to_json("names"), 256))
+    entries = entries.select("selection", "visitor_id", "requests", F.explode("names").alias(NAME))
+    visited = entries.groupBy(NAME).agg(F.count_distinct("visitor_id").alias("visitors"))
+    trimmed = materialize(
+        lookup_join(entries, visited.where(F.col("visitors") >= min_visitors), NAME, "left_semi")
+        .groupBy("selection", "visitor_id", "requests")
+        .agg(F.sort_array(F.collect_list(NAME)).alias("names"))
+        .where(F.size("names") > 1)
+    )
+    weights = trimmed.dropna(subset="visitor_id").groupBy("visitor_id").agg(F.sum(F.size("names") ** 2).alias("pairs"))
+    heaviest = [row.visitor_id for row in weights.orderBy(F.desc("pairs"), "visitor_id").take(min_visitors - 1)]
+    aside = F.isnull("visitor_id") | F.col("visitor_id").isin(heaviest)
+    return trimmed.where(~aside), trimmed.where(aside)
+
+
+def _selections_holding(pairs: DataFrame, selections: DataFrame) -> DataFrame:
+    """Return each pair once per selection that holds both names. The search starts from the rarer name."""
+    entries = selections.select(F.struct("selection", "visitor_id", "requests").alias("of"), F.explode("names").alias(NAME))
+    counts, ends = entries.groupBy(NAME).count(), []
+    for side in ("package_a", "package_b"):
+        pairs = lookup_join(pairs, counts.toDF(side, f"{side}_count"), side)
+        ends.append(F.struct(F.col(f"{side}_count").alias("count"), F.col(side).alias("name")))
+    probes = pairs.select("package_a", "package_b", F.least(*ends)["name"].alias(NAME), F.greatest(*ends)["name"].alias("other"))
+    halves = salted_join(materialize(probes), entries, NAME, spread_by=["other"])
+    held = halves.join(entries.toDF("of", "other"), ["of", "other"])
+    return held.select("package_a", "package_b", "of.visitor_id", "of.requests")
+
+
+def _pair_totals(shared: DataFrame, demand: DataFrame) -> DataFrame:
     either = F.col("requests_a") + F.col("requests_b") - F.col("requests")
     return (
-        shared_selections(selections)
-        .groupBy("package_a", "package_b")
+        shared.groupBy("package_a", "package_b")
         .agg(F.sum("requests").alias("requests"), F.count_distinct("visitor_id").alias("visitors"))
         .transform(lookup_join, demand.toDF("package_a", "requests_a"), "package_a")
         .transform(lookup_join, demand.toDF("package_b", "requests_b"), "package_b")
@@ -95,13 +142,13 @@ def compared_together(requests: DataFrame) -> DataFrame:
     )
 
 
-def package_overtakes(pairs: DataFrame, series: DataFrame, today: date, min_visitors: int = 2) -> DataFrame:
-    """Find the weeks in which one of a `compared_together` pair passed the other in total downloads.
+def package_overtakes(pairs: DataFrame, series: DataFrame, today: date) -> DataFrame:
+    """Find the weeks in which one of two `rival_pairs` names passed the other in total downloads.
 
     A tie keeps the previous leader, and taking the first lead is no overtake.
     """
     pair = ["package_a", "package_b"]
-    sides = pairs.where(F.col("visitors") >= min_visitors).select(*pair, F.explode(F.array(*pair)).alias(NAME))
+    sides = pairs.select(*pair, F.explode(F.array(*pair)).alias(NAME))
     race = Window.partitionBy(*pair).orderBy("week")
     # A week in which both were downloaded has two rows. The frame gives both the same totals, so the
     # second never looks like a change.
@@ -129,11 +176,9 @@ def package_overtakes(pairs: DataFrame, series: DataFrame, today: date, min_visi
     )
 
 
-def comparison_clusters(
-    pairs: DataFrame, totals: DataFrame, min_visitors: int = 2, min_overlap: float = 0.1
-) -> DataFrame:
-    """Group the names that strong `compared_together` pairs connect, with each one's share of its market."""
-    links = pairs.where((F.col("visitors") >= min_visitors) & (F.col("overlap") >= min_overlap))
+def comparison_clusters(pairs: DataFrame, totals: DataFrame, min_overlap: float = 0.1) -> DataFrame:
+    """Group the names that strong `rival_pairs` connect, with each one's share of its market."""
+    links = pairs.where(F.col("overlap") >= min_overlap)
     clusters = connected_components(links.select("package_a", "package_b").toDF("source", "target"))
     members = materialize(with_downloads(clusters.toDF(NAME, "cluster_name", "cluster_size"), totals))
     markets = members.groupBy("cluster_name").agg(F.sum("downloads").alias("market"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import NAME
 from downbeat.functions.names import normalize_name, search_regex
 from downbeat.operators.requests import SEARCH_ROUTE
-from downbeat.operators.skew import lookup_join
+from downbeat.operators.skew import lookup_join, salted_join
 from downbeat.session import materialize
 
 SUGGESTIONS = 10
@@ -42,27 +42,23 @@ def search_packages(packages: DataFrame, term: str, limit: int = SUGGESTIONS) ->
     return numbered.select((F.col("index") + 1).alias("position"), "match.*")
 
 
+def _fragments(text: Column, size: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.concat(F.lit("~"), F.substring(text, start, size)))
+
+
 def _index_keys(name: Column) -> Column:
     """Every key under which a name can be found: '^' plus a prefix, or '~' plus a fragment."""
-    length = F.length(name)
-    lengths = F.sequence(F.lit(0), F.least(length, F.lit(PREFIX_KEY_LENGTH)))
+    lengths = F.sequence(F.lit(0), F.least(F.length(name), F.lit(PREFIX_KEY_LENGTH)))
     prefixes = F.transform(lengths, lambda size: F.concat(F.lit("^"), F.left(name, size)))
+    return F.array_distinct(F.concat(prefixes, *(_fragments(name, size) for size in range(1, FRAGMENT_KEY_LENGTH + 1))))
 
-    def fragments(size: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(length - size + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.concat(F.lit("~"), F.substring(name, start, size)))
-
-    return F.array_distinct(F.concat(prefixes, *map(fragments, range(1, FRAGMENT_KEY_LENGTH + 1))))
 
-
-def _lookup_key(pattern: Column) -> Column:
-    """The longest key that every match of a pattern is indexed under."""
-    prefix = F.left(_literal_prefix(pattern), F.lit(PREFIX_KEY_LENGTH))
-    runs = [F.regexp_extract(pattern, f"[^_%]{{{size}}}", 0) for size in range(FRAGMENT_KEY_LENGTH, 0, -1)]
-    fragment = F.coalesce(*(F.nullif(run, F.lit("")) for run in runs))
-    return F.when(F.length(fragment) > F.length(prefix), F.concat(F.lit("~"), fragment)).otherwise(
-        F.concat(F.lit("^"), prefix)
-    )
+def _lookup_keys(pattern: Column) -> Column:
+    """The keys that every match of a pattern is indexed under: its prefix, and the fragments between its wildcards."""
+    prefix = F.concat(F.lit("^"), F.left(_literal_prefix(pattern), F.lit(PREFIX_KEY_LENGTH)))
+    fragments = F.regexp_extract_all(pattern, F.lit(f"(?=([^_%]{{1,{FRAGMENT_KEY_LENGTH}}}))[^_%]"), 1)
+    return F.array_distinct(F.array_append(F.transform(fragments, lambda each: F.concat(F.lit("~"), each)), prefix))
 
 
 def _pattern(term: Column) -> Column:
@@ -73,13 +69,17 @@ def _pattern(term: Column) -> Column:
 def _matches(patterns: DataFrame, packages: DataFrame) -> DataFrame:
     """Pair patterns with the names that they match, by two equi-joins.
 
-    A pattern's head is its part before any '%', and its shape is the head's length and the places of
-    its '_'. A name first meets the few shapes that are filed under its keys, is masked by each, and
-    then meets only the patterns with exactly that head. So many terms and many names can share a
-    popular prefix without being compared pair by pair.
+    Each pattern is looked up under the one of its keys that the fewest names have. Its head is its part
+    before any '%', and its shape is the head's length and the places of its '_'. A name first meets the
+    shapes that are filed under its keys, is masked by each, and then meets only the patterns with exactly
+    that key and head. Where these are still common, the names are salted over many tasks.
     """
     pattern, head = F.col("pattern"), F.col("head")
-    described = patterns.withColumns({"key": _lookup_key(pattern), "head": F.substring_index(pattern, "%", 1)})
+    index = packages.select(NAME, F.explode(_index_keys(F.col(NAME))).alias("key"))
+    choices = patterns.withColumn("key", F.explode(_lookup_keys(pattern)))
+    rarest = F.min(F.struct("count", "key"))["key"].alias("key")
+    keyed = lookup_join(choices, index.groupBy("key").count(), "key", "left").groupBy("pattern").agg(rarest)
+    described = materialize(keyed.withColumn("head", F.substring_index(pattern, "%", 1)))
     places = F.sequence(F.lit(1), F.greatest(F.length(head), F.lit(1)))
     shapes = described.select(
         "key",
@@ -89,13 +89,10 @@ def _matches(patterns: DataFrame, packages: DataFrame) -> DataFrame:
     masked = F.aggregate("wildcards", F.left(NAME, "length"), lambda text, place: F.overlay(text, F.lit("_"), place))
     # Checked first, so that a huge term which no name can hold is never compiled.
     long_enough = F.length(NAME) >= F.length(F.translate(pattern, "%", ""))
+    heads = index.join(shapes, "key").where(F.length(NAME) >= F.col("length")).select(NAME, "key", masked.alias("head"))
     return (
-        packages.select(NAME, F.explode(_index_keys(F.col(NAME))).alias("key"))
-        .join(shapes, "key")
-        .where(F.length(NAME) >= F.col("length"))
-        .select(NAME, "key", masked.alias("head"))
-        .distinct()
-        .join(described, ["key", "head"])
+        # With a pattern's names side by side, its regular expression is compiled once for all of them.
+        salted_join(materialize(heads.distinct()), described, ["key", "head"], spread_by=[NAME], lookup_first=True)
         .where((head == pattern) | (long_enough & F.rlike(NAME, search_regex(pattern))))
         .select("pattern", NAME)
     )

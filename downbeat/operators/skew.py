@@ -31,23 +31,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(lookup.coalesce(shuffle_width(lookup)), on, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join on `key`, cutting each key of `rows` into slices no larger than an average partition.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], spread_by: Sequence[str], lookup_first: bool = False
+) -> DataFrame:
+    """Inner-join, cutting each key of `rows` into slices no larger than an average partition.
 
     `spread_by` names the columns that tell a key's rows apart; hashing them keeps retries repeatable.
-    Only the lookup rows of hot keys are copied, once per slice. `rows` is read twice.
+    Only the lookup rows of hot keys are copied, once per slice. `rows` is read twice. The matches of one row
+    come out together, or with `lookup_first` those of one lookup row.
     """
-    partitions = shuffle_width(rows)
-    counts = rows.groupBy(key).count()
-    slices = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+    key, partitions = [on] if isinstance(on, str) else on, shuffle_width(rows)
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    slices = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
     # Fewer keys than there are partitions can exceed the average, which bounds this broadcast.
-    hot = F.broadcast(counts.select(key, slices.alias("_slices")).where("_slices > 1"))
+    hot = F.broadcast(counts.select(*key, slices.alias("_slices")).where("_slices > 1"))
     width = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), width))
     copies = lookup.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), width - 1)))
     # A fixed partition count keeps Spark from merging slices whose input is small but whose output is not.
-    left, right = (side.drop("_slices").repartition(partitions, key, "_slice") for side in (sliced, copies))
-    return left.join(right.hint("merge"), [key, "_slice"]).drop("_slice")
+    sides = [side.drop("_slices").repartition(partitions, *key, "_slice") for side in (sliced, copies)]
+    left, right = reversed(sides) if lookup_first else sides
+    return left.join(right.hint("merge"), [*key, "_slice"]).drop("_slice")
 
 
 def with_bitmap(rows: DataFrame, marked: DataFrame, word: Column, bit: Column) -> DataFrame:

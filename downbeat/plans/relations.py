@@ -23,12 +23,14 @@ def compared_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_overtakes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Find the weeks in which a package overtook, in total downloads, a rival that visitors compare it with."""
-    return rivals.package_overtakes(compared_together(spark, data_dir), Snapshot(spark, data_dir).series(), today)
+    data = Snapshot(spark, data_dir)
+    return rivals.package_overtakes(rivals.rival_pairs(data.chart_requests), data.series(), today)
 
 
 def comparison_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group packages into markets of rivals from what visitors compare, with each one's share of its market."""
-    return rivals.comparison_clusters(compared_together(spark, data_dir), Snapshot(spark, data_dir).totals)
+    data = Snapshot(spark, data_dir)
+    return rivals.comparison_clusters(rivals.rival_pairs(data.chart_requests), data.totals)
 
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
