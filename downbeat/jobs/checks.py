@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,12 @@ from downbeat.sources.logs import DOWNLOADS, UPLOADS
 from downbeat.weeks import ONE_WEEK, WeekRange, monday_of
 
 DATA_TESTS = (
-    DataTest("packages", "not_null", partial(quality.null_rows, column=NAME)),
-    DataTest("packages", "unique", partial(quality.repeated_values, column=NAME)),
-    DataTest("weekly_downloads", "not_null", partial(quality.null_rows, column=NAME)),
-    DataTest("weekly_downloads", "unique_key", partial(quality.repeated_keys, key=[NAME, WEEK])),
-    DataTest("weekly_metrics", "unique_key", partial(quality.repeated_keys, key=[NAME, WEEK])),
-    DataTest("weekly_metrics", "positive_age", partial(quality.rows_below, column=AGE, minimum=0, inclusive=False)),
+    DataTest("packages", "not_null", f"{NAME} is null"),
+    DataTest("packages", "unique", f"{NAME} is not null", key=(NAME,)),
+    DataTest("weekly_downloads", "not_null", f"{NAME} is null"),
+    DataTest("weekly_downloads", "unique_key", key=(NAME, WEEK)),
+    DataTest("weekly_metrics", "unique_key", key=(NAME, WEEK)),
+    DataTest("weekly_metrics", "positive_age", f"{AGE} <= 0"),
 )
 
 DOWNLOAD_RULES = (("timestamp", "not_null"), ("project", "not_null"))

@@ -1,7 +1,8 @@
-"""Data-quality checks. Those that return offending rows pass when they return none."""
+"""Data-quality checks."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -22,51 +23,50 @@ COLUMN_RULES: Mapping[str, Callable[[Column], Column]] = {
 }
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """Return the rows without a value in `column`."""
-    return rows.where(F.col(column).isNull())
-
-
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return each key that has several rows, with their `count`. Null is a key like any other."""
-    return rows.groupBy(*key).count().where(F.col("count") > 1)
-
-
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """Return each non-null value that occurs in several rows, with their `count`."""
-    return repeated_keys(rows.where(F.col(column).isNotNull()), [column])
-
-
-def rows_below(rows: DataFrame, column: str, minimum: float, inclusive: bool = True) -> DataFrame:
-    """Return the rows under `minimum`, and those at it unless it is `inclusive`. Null passes."""
-    return rows.where(F.col(column) < minimum if inclusive else F.col(column) <= minimum)
-
-
 @dataclass(frozen=True)
 class DataTest:
-    """A named check of one model, given as the function that finds its offending rows."""
+    """A named check of one model. It fails on each row that meets the SQL `condition`.
+
+    With a `key`, it fails instead on each key that several such rows share. Null is a key like any other.
+    """
 
     model: str
     name: str
-    offenders: Callable[[DataFrame], DataFrame]
+    condition: str = "true"
+    key: tuple[str, ...] = ()
+
+    def offenders(self, rows: DataFrame) -> DataFrame:
+        """Return the failing rows, or the failing keys with their `count`."""
+        met = rows.where(self.condition)
+        return met.groupBy(*self.key).count().where("count > 1") if self.key else met
 
 
 def evaluate_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """Report every test's outcome as a row, so that one failure hides no other."""
-    sizes = {name: rows.agg(F.count("*")).scalar() for name, rows in models.items()}
+    """Report every test's outcome as a row, so that one failure hides no other.
+
+    A model is read once for each key that is tested, and its other tests share the first of those passes.
+    """
+    passes = defaultdict(list)
+    for test in tests:
+        first_key = next((other.key for other in tests if other.model == test.model and other.key), ())
+        passes[test.model, test.key or first_key].append(test)
+    outcomes = reduce(DataFrame.union, (_tally(models[model], key, own) for (model, key), own in passes.items()))
+    return outcomes.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def _tally(rows: DataFrame, key: Sequence[str], tests: Sequence[DataTest]) -> DataFrame:
+    met = F.array(*(F.count_if(F.expr(test.condition)) for test in tests))
     outcomes = [
-        test.offenders(models[test.model])
-        .agg(F.count("*").alias("failures"))
-        .select(
+        F.struct(
             F.lit(test.model).alias("model"),
             F.lit(test.name).alias("test_name"),
-            sizes[test.model].alias("rows_checked"),
-            "failures",
-            F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+            F.zeroifnull(F.sum("rows")).alias("rows_checked"),
+            (F.count_if(F.col("met")[index] > 1) if test.key else F.zeroifnull(F.sum(F.col("met")[index]))).alias("failures"),
         )
-        for test in tests
+        for index, test in enumerate(tests)
     ]
-    return reduce(DataFrame.unionByName, outcomes)
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("rows"), met.alias("met"))
+    return per_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def count_rule_failures(rows: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

@@ -30,9 +30,12 @@ def test_every_data_test_runs_and_is_stored_although_all_fail(spark, tmp_path):
     assert history.tests.read().count() == 6
 
 
-def test_a_minimum_may_be_inclusive(spark):
-    values = frame(spark, "value int", [(-1,), (0,), (1,), (None,)])
-    assert rows_of(quality.rows_below(values, "value", 0)) == [(-1,)]
+def test_a_data_test_lists_its_offenders_and_needs_no_key(spark):
+    values = frame(spark, "value int", [(-1,), (0,), (0,), (None,)])
+    negative, repeated = quality.DataTest("m", "range", "value < 0"), quality.DataTest("m", "unique", key=("value",))
+    assert (rows_of(negative.offenders(values)), rows_of(repeated.offenders(values))) == ([(-1,)], [(0, 2)])
+    assert rows_of(quality.evaluate_tests({"m": values}, [negative])) == [("m", "range", 4, 1, "fail")]
+    assert rows_of(quality.evaluate_tests({"m": values.limit(0)}, [repeated])) == [("m", "unique", 0, 0, "pass")]
 
 
 def test_freshness_allows_exactly_three_hours_and_looks_back_one_day(spark):
