@@ -12,16 +12,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from downbeat.functions import presets
+from downbeat.jobs.backfill import run_backfill
+from downbeat.jobs.mirror import DatasetCopy
 from downbeat.jobs.publish import PublicDataset
 from downbeat.jobs.refresh import run_refresh
-from downbeat.jobs.sync import ServingStore, SyncReport, export_to_database
+from downbeat.jobs.sync import REJECTED_TABLE, ServingDatabase, ServingStore, SyncReport
 from downbeat.jobs.warehouse import DEVELOPMENT_PACKAGES, PRODUCTION, Warehouse
 from downbeat.operators import charts, search
 from downbeat.operators.runs import SYNC_ENTITIES
 from downbeat.plans import delivery, estimates, operations, relations, site, streams, trends, warehouse
 from downbeat.plans.snapshot import WAREHOUSE_SETTING, Snapshot
 from downbeat.session import build_session, scoped_settings
-from downbeat.sources.database import Database
+from downbeat.sources.database import DATABASE_SETTING, Database
 from downbeat.sources.filesystem import Location
 from downbeat.streaming.downloads import (
     MilestonesStream,
@@ -30,12 +32,14 @@ from downbeat.streaming.downloads import (
     WeeklyDownloadsStream,
     WeeklyMetricsStream,
 )
+from downbeat.streaming.ingest import DownloadLogStream
 from downbeat.streaming.monitoring import SourceGapsStream
 from downbeat.streaming.site import UsageCountsStream, VisitsStream
 from downbeat.streaming.uploads import PackageDimensionStream, ReleaseDownloadsStream
 from downbeat.weeks import ALL_WEEKS, WeekRange, parse_date
 
-SHOWN_ROWS = 200
+# Streams and named queries can be as large as the logs, so without --out they only show a preview.
+PREVIEW_ROWS = 200
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -45,6 +49,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 STREAMS = {
+    "ingest": DownloadLogStream,
     "weekly-downloads": WeeklyDownloadsStream,
     "on-time-weeks": OnTimeWeeksStream,
     "weekly-metrics": WeeklyMetricsStream,
@@ -66,7 +71,8 @@ ARGUMENTS = {
     "--serving": {"required": True, "help": "folder of the serving tables"},
     "--store": {"required": True, "help": "folder or bucket of the public dataset"},
     "--public-base": {"required": True, "help": "URL under which the store is served"},
-    "--url": {"help": f"JDBC URL; one with a password belongs in the setting {delivery.DATABASE_SETTING}"},
+    "--url": {"help": f"JDBC URL; one with a password belongs in the setting {DATABASE_SETTING}"},
+    "--copy": {"required": True, "help": "folder of your copy of the public dataset"},
     "--start": {"help": "first day, as YYYY-MM-DD"},
     "--end": {"help": "last day, as YYYY-MM-DD"},
     "--limit": {"type": int, "help": "rows to sync in a trial run"},
@@ -74,7 +80,7 @@ ARGUMENTS = {
     "--every": {"help": "keep running and poll at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of at most this many files"},
     "--root": {"required": True, "help": "folder of the stream's tables and checkpoint"},
-    "--out": {"help": "write the whole result as Parquet to this new folder instead of showing its first rows"},
+    "--out": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "entity": {"choices": SYNC_ENTITIES},
     "names": {"nargs": "+", "help": "package names"},
     "term": {"help": "start of a package name; _ and %% are wildcards"},
@@ -91,8 +97,12 @@ COMMAND_ARGUMENTS = {
     "sync": ("entity", *_WAREHOUSE, "--serving", *_DATES, "--limit"),
     "repair": (*_WAREHOUSE, "--serving"),
     "export": (*_WAREHOUSE, "--url", *_DATES),
+    "upsert": (*_WAREHOUSE, "--url", "--limit"),
     "publish": (*_WAREHOUSE, "--store", "--public-base", *_DATES),
     "refresh": ("--data", *_WAREHOUSE, "--serving", "--store", "--public-base", *_DATES, "--out"),
+    "backfill": ("--data", *_WAREHOUSE, "--serving", "--store", "--public-base", *_DATES),
+    "mirror": ("--store", "--public-base", "--copy"),
+    "unused": (*_WAREHOUSE, "--serving"),
     "compare": ("names", "--serving", "--time-range", "--out"),
     "search": ("term", "--serving", "--out"),
     "stream": ("job", "--data", "--root", "--every", "--files-per-batch", "--out"),
@@ -134,12 +144,13 @@ class Commands:
     def export(self) -> None:
         """Load the packages and all weekly metrics, or a range of them, into a relational database."""
         args = self.args
-        url = args.url or self._spark.conf.get(delivery.DATABASE_SETTING, None)
-        if not url:
-            raise ValueError(f"give --url or set {delivery.DATABASE_SETTING}")
         weeks = WeekRange.covering(args.start, args.end) if args.start or args.end else ALL_WEEKS
-        database, models = Database(self._spark, url), self._warehouse.models()
-        _show_reports(export_to_database(database, models["packages"], models["weekly_metrics"], self.now, weeks))
+        database, models = self._database, self._warehouse.models()
+        _show_reports(database.export(models["packages"], models["weekly_metrics"], self.now, weeks))
+
+    def upsert(self) -> None:
+        """Upsert into a relational database the packages uploaded since the newest one that it holds."""
+        _show_reports([self._database.sync_packages(self._warehouse.packages(), self.now, self.args.limit)])
 
     def publish(self) -> None:
         """Publish a range of weekly metrics as open Parquet files and rebuild their manifest."""
@@ -150,6 +161,23 @@ class Commands:
         stores, dates = (self._warehouse, self._serving, self._public), (self.args.start, self.args.end)
         self._deliver(run_refresh(self._data.downloads, self._data.uploads, *stores, self.now, *dates))
 
+    def backfill(self) -> None:
+        """Recount a range after the log was corrected, then sync and publish every week that this changed."""
+        stores, dates = (self._warehouse, self._serving, self._public), (self.args.start, self.args.end)
+        print(f"Delivered {run_backfill(self._data.downloads, *stores, self.now, *dates) or 'nothing'}")
+
+    def mirror(self) -> None:
+        """Add to a copy of the public dataset the files that its manifest lists for the first time."""
+        public, copy = self._public, DatasetCopy(self._spark, self.args.copy)
+        print(f"Imported {copy.import_new_files(public.manifest(), public.public_base, public.store)} files")
+
+    def unused(self) -> None:
+        """List the folders of the package table and the serving tables that are no longer read and may be expired."""
+        serving = self._serving
+        for table in (self._warehouse.package_table, serving.packages, serving.metrics, serving.rejected):
+            for folder in table.unused_folders():
+                print(folder)
+
     def compare(self) -> None:
         """Compare packages week by week from the serving tables."""
         chart = charts.compare_packages(self._synced.metrics.read(), self.args.names, self.now, self.args.time_range)
@@ -162,10 +190,13 @@ class Commands:
     def stream(self) -> None:
         """Run or resume a streaming job until it has caught up, or for good."""
         job_type = STREAMS[self.args.job]
-        fixed_inputs = [self._data.packages] if job_type is WeeklyMetricsStream else []
-        job = job_type(self._spark, self.args.root, *fixed_inputs)
+        settings = {WeeklyMetricsStream: lambda: [self._data.packages], OnTimeWeeksStream: lambda: [self.args.now]}
+        job = job_type(self._spark, self.args.root, *settings.get(job_type, tuple)())
         job.start(self.args.data, self.args.every, self.args.files_per_batch).awaitTermination()
-        self._deliver(job.read())
+        self._deliver(job.read(), PREVIEW_ROWS)
+        if job_type is OnTimeWeeksStream:
+            for week, downloads in sorted(job.missed_weeks().collect()):
+                print(f"The week of {week} needs a backfill for {downloads} downloads")
 
     def query(self) -> None:
         """Run a named query on the raw tables. Reports that depend on the date take it from the clock."""
@@ -173,7 +204,7 @@ class Commands:
         clock = {"today": parse_date(self.now)} if "today" in inspect.signature(query).parameters else {}
         stored = {WAREHOUSE_SETTING: self.args.from_warehouse} if self.args.from_warehouse else {}
         with scoped_settings(self._spark, stored):
-            self._deliver(query(self._spark, self.args.data, **clock))
+            self._deliver(query(self._spark, self.args.data, **clock), PREVIEW_ROWS)
 
     def list(self) -> None:
         """List the named queries."""
@@ -206,11 +237,18 @@ class Commands:
     def _public(self) -> PublicDataset:
         return PublicDataset(self._spark, self.args.store, self.args.public_base)
 
-    def _deliver(self, result: DataFrame) -> None:
+    @cached_property
+    def _database(self) -> ServingDatabase:
+        url = self.args.url or self._spark.conf.get(DATABASE_SETTING, None)
+        if not url:
+            raise ValueError(f"give --url or set {DATABASE_SETTING}")
+        return ServingDatabase(Database(self._spark, url))
+
+    def _deliver(self, result: DataFrame, preview_rows: int | None = None) -> None:
         if self.args.out:
             result.write.parquet(self.args.out)
         else:
-            result.show(SHOWN_ROWS, truncate=60)
+            result.show(preview_rows or result.count(), truncate=60 if preview_rows else False)
 
 
 def _show_checks(outcomes: DataFrame) -> bool:
@@ -222,7 +260,7 @@ def _show_reports(reports: Sequence[SyncReport]) -> None:
     for report in reports:
         print(f"{report.table}: {report.written_rows} rows written, {report.rejected_rows} rejected")
         if report.rejected_rows:
-            report.rejected.show(truncate=False)
+            print(f"All rejected rows are in the table {REJECTED_TABLE}")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -15,5 +15,6 @@ COUNTRY = "package_download_country_code"
 FILE = "package_download_file_details"
 CLIENT = "package_download_details"
 
-# Optional partition column of the download log: the UTC date of each download.
+# Optional partition columns of the download log: the UTC date of each download, or the first day of its month.
 DOWNLOAD_DATE = "download_date"
+DOWNLOAD_MONTH = "download_month"

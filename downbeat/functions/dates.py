@@ -70,6 +70,11 @@ def day_within(day: str, weeks: WeekRange) -> Column:
     return inside
 
 
+def month_within(month: str, weeks: WeekRange) -> Column:
+    """Whether the month that starts on a date column overlaps a range of weeks, in a form that prunes partitions."""
+    return day_within(month, WeekRange(weeks.first and weeks.first.replace(day=1), weeks.last))
+
+
 def instant_within(timestamp: str, weeks: WeekRange) -> Column:
     """Whether a timestamp column lies in a range of weeks, in a form that reaches the scan."""
     inside = F.col(timestamp).isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def normalize_name(name: Column | str) -> Column:
     return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
+def is_among(name: str, typed_names: Iterable[str]) -> Column:
+    """Whether a column holds one of the names that a visitor typed, in a form that reaches the scan."""
+    return F.col(name).isin([normalize_name(F.lit(typed)) for typed in typed_names])
+
+
 def canonical_name(name: Column | str) -> Column:
     """The spelling that installers resolve: lower case, each run of '-', '_' and '.' as one '-'."""
     return F.regexp_replace(F.lower(name), "[-_.]+", "-")

@@ -21,7 +21,7 @@ MANIFEST_FILE = "manifest.parquet"
 
 def store_manifest(manifest: DataFrame, folder: str) -> None:
     """Replace a folder's manifest. It is one file, ordered by week, so that it has one lasting link."""
-    Location(manifest.sparkSession, f"{folder}/{MANIFEST_FILE}").replace_with_parquet(manifest, "week", "url")
+    Location(manifest.sparkSession, folder).write_file(MANIFEST_FILE, manifest, "week", "url")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,12 +30,17 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class PublicDataset:
-    """Week folders and their manifest in a `store`, which the public reaches at `public_base`."""
+    """Week folders and their manifest in a `store`, which the public reaches at `public_base`.
 
-    def __init__(self, spark: SparkSession, store: str, public_base: str) -> None:
+    A link stays valid for good, however often its week is published again. A week has one row per package, so
+    `files_per_week` only needs raising for an index of many millions.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, public_base: str, files_per_week: int = 1) -> None:
         if not store or not public_base:
             raise ValueError("publishing needs both a store and its public base URL")
         self.spark = spark
+        self.files_per_week = files_per_week
         self.store = Location(spark, store).uri
         self.public_base = public_base.rstrip("/")
         self.table = WeeklyTable(spark, f"{self.store}/{DATASET}", schemas.PUBLISHED_METRICS, partition="week")
@@ -48,7 +53,7 @@ class PublicDataset:
         """
         weeks = WeekRange.starting_between(start, end)
         if weeks.first <= weeks.last:
-            self.table.overwrite_partitions(rows_to_publish(metrics, weeks, now))
+            self.table.overwrite_files(rows_to_publish(metrics, weeks, now), self.files_per_week)
             log.info("Published %s to %s", weeks, self.table.path)
         self.rebuild_manifest()
         return weeks

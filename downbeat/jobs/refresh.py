@@ -44,8 +44,8 @@ def run_refresh(
     warehouse.recount(downloads, weeks)
     warehouse.rebuild_packages(uploads)
     models = warehouse.models()
-    metrics = models["weekly_metrics"] = materialize(models["weekly_metrics"])
     _warn_of_failures(warehouse.checks.run_data_tests(models, now))
+    metrics = materialize(models["weekly_metrics"].where(day_within(WEEK, weeks)))
     _, metrics_sync = serving.sync("all", models["packages"], metrics, now, start, end)
     public.publish(metrics, now, start, end)
     return reconcile_outputs(models["weekly_downloads"], serving, public, metrics_sync.rejected, weeks)
@@ -63,8 +63,8 @@ def reconcile_outputs(
     """Compare, for each loaded week of a range, the downloads that were loaded, served and published."""
     outputs = {
         "loaded_downloads": weekly,
-        "served_downloads": serving.metrics.read(),
-        "published_downloads": public.read(),
+        "served_downloads": serving.metrics.read(weeks),
+        "published_downloads": public.table.read(weeks),
     }
     facts = [rows.select(F.col(WEEK).alias("week"), F.col("downloads").alias(name)) for name, rows in outputs.items()]
     facts.append(rejected.select("week", F.lit(1).alias("rejected")))

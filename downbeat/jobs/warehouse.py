@@ -16,8 +16,10 @@ from downbeat.operators.metrics import weekly_downloads, weekly_metrics
 from downbeat.operators.packages import package_dimension
 from downbeat.operators.staging import downloads_in, keep_packages
 from downbeat.sources import schemas
-from downbeat.sources.partitioned import PartitionedTable, WeeklyTable
-from downbeat.weeks import DateArgument, WeekRange
+from downbeat.sources.keyed import KeyedTable
+from downbeat.sources.partitioned import WeeklyTable
+from downbeat.sources.versioned import VersionedTable
+from downbeat.weeks import ALL_WEEKS, DateArgument, WeekRange
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +51,11 @@ class Warehouse:
         folder = f"{root}/{target}"
         self.allowlist = None if target == PRODUCTION else allowlist
         self.weekly_table = WeeklyTable(spark, f"{folder}/weekly_downloads", schemas.WEEKLY_DOWNLOADS, evolves=True)
-        self.package_table = PartitionedTable(
+        self.package_table = VersionedTable(
             spark, f"{folder}/packages", f"{schemas.PACKAGES}, {UPLOAD_MONTH} date", UPLOAD_MONTH
         )
         self.checks = CheckHistory(spark, folder)
+        self.undelivered = KeyedTable(spark, f"{folder}/undelivered", "model string, changed_from date", ["model"])
 
     def load(
         self, downloads: DataFrame, now: datetime, start: DateArgument = None, end: DateArgument = None
@@ -67,22 +70,25 @@ class Warehouse:
 
         Each of the aliased `extra_measures` becomes a column of the table, which is null in other weeks.
         """
-        counted = downloads_in(keep_packages(downloads, self.allowlist), weeks)
-        self.weekly_table.replace_range(weekly_downloads(counted, extra_measures), weeks)
+        self.weekly_table.replace_range(self.count(downloads, weeks, extra_measures), weeks)
         log.info("Counted %s into %s", weeks, self.weekly_table.path)
 
+    def count(self, downloads: DataFrame, weeks: WeekRange, extra_measures: Sequence[Column] = ()) -> DataFrame:
+        """Return the rows that `recount` would store."""
+        return weekly_downloads(downloads_in(keep_packages(downloads, self.allowlist), weeks), extra_measures)
+
     def rebuild_packages(self, uploads: DataFrame) -> None:
-        """Replace the package table from the staged uploads. These are never filtered by target."""
-        self.package_table.overwrite(package_dimension(uploads).withColumn(UPLOAD_MONTH, month_of(UPLOADED_AT)))
+        """Replace the package table, all or nothing, from the staged uploads. These are never filtered by target."""
+        self.package_table.replace_range(package_dimension(uploads).withColumn(UPLOAD_MONTH, month_of(UPLOADED_AT)))
         log.info("Rebuilt %s", self.package_table.path)
 
-    def weekly(self) -> DataFrame:
-        """Read the weekly counts."""
-        return _read_built(self.weekly_table)
+    def weekly(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
+        """Read the weekly counts of a range."""
+        return _built(self.weekly_table).read(weeks)
 
     def packages(self) -> DataFrame:
         """Read the package table."""
-        return _read_built(self.package_table).drop(UPLOAD_MONTH)
+        return _built(self.package_table).read().drop(UPLOAD_MONTH)
 
     def metrics(self) -> DataFrame:
         """Derive the weekly metrics. They are a view, because a backfill can change any later total."""
@@ -95,8 +101,8 @@ class Warehouse:
         return {"weekly_downloads": weekly, "packages": packages, "weekly_metrics": metrics}
 
 
-def _read_built(table: PartitionedTable) -> DataFrame:
-    """Read a table that must exist. As an empty one, a mistyped path would pass every test and sync nothing."""
+def _built(table: WeeklyTable | VersionedTable) -> WeeklyTable | VersionedTable:
+    """Refuse a missing or unfinished table. Read as an empty one, it would pass every test and sync nothing."""
     if not table.exists():
         raise ValueError(f"{table.path} has not been built")
-    return table.read()
+    return table

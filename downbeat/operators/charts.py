@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from downbeat.columns import AGE, NAME, WEEK
 from downbeat.functions import presets
-from downbeat.functions.names import normalize_name
+from downbeat.functions.names import is_among
 from downbeat.operators.skew import salted_join
 from downbeat.session import materialize
 from downbeat.weeks import monday_of, parse_date
 
 SHARE = "percentage_of_total_downloads"
+SPAN_WEEKS = 26
 
 
 def _chart_columns(*selection: str) -> list[Column | str]:
@@ -40,9 +41,8 @@ def compare_packages(
     those of `metrics`, so they reflect all history whatever the range.
     """
     start_week = presets.preset_start_week(F.lit(presets.require_preset(time_range)), F.lit(parse_date(today)))
-    chosen = F.col(NAME).isin([normalize_name(F.lit(name)) for name in names])
     in_range = (F.col(WEEK) >= start_week) & (F.col(WEEK) < monday_of(today))
-    return metrics.where(chosen & in_range).select(*_chart_columns())
+    return metrics.where(is_among(NAME, names) & in_range).select(*_chart_columns())
 
 
 def trend_series(
@@ -59,9 +59,8 @@ def trend_series(
     ]
     preset, flag = F.col("time_range"), F.col("show_percentage")
     cumulative = preset.isin(presets.CUMULATIVE, presets.CUMULATIVE_BY_AGE)
-    chosen = F.col(NAME).isin([normalize_name(F.lit(name)) for name in names])
     return (
-        metrics.where(chosen & (F.col(WEEK) < monday_of(today)))
+        metrics.where(is_among(NAME, names) & (F.col(WEEK) < monday_of(today)))
         .select(*_chart_columns())
         .select("*", F.inline(F.array(*settings)))
         .where(F.col("week") >= presets.preset_start_week(preset, F.lit(parse_date(today))))
@@ -83,12 +82,17 @@ def trend_series(
 def answer_chart_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """Answer every resolved chart request in one job, with shares computed per request.
 
-    A favourite package appears in many requests and each of them fans out into its weeks, so the join
-    is salted by request.
+    A request meets only the half-years of a package that its range touches. A favourite package appears in
+    many requests and each of them fans out into its weeks, so the join is salted by request.
     """
     wanted = requests.select("log_id", "start_week", "end_week", F.explode(F.array_distinct("packages")).alias(NAME))
+    spans = materialize(wanted).withColumn("span", F.explode(F.sequence(_span("start_week"), _span("end_week"))))
     return (
-        salted_join(materialize(wanted), metrics, NAME, spread_by=["log_id"])
+        salted_join(spans, metrics.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["log_id"])
         .where((F.col(WEEK) >= F.col("start_week")) & (F.col(WEEK) < F.col("end_week")))
         .select("log_id", *_chart_columns("log_id"))
     )
+
+
+def _span(week: str) -> Column:
+    return F.floor(F.unix_date(week) / (7 * SPAN_WEEKS))

@@ -8,12 +8,15 @@ one row per calendar week, which bounds every window that is partitioned by pack
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.columns import AGE, DOWNLOADED_AT, FIRST_UPLOADED_AT, NAME, ORIGIN_WEEK, WEEK
-from downbeat.functions.dates import week_of, weeks_between
+from downbeat.functions.dates import monday_on_or_before, week_of, weeks_between
+from downbeat.operators.staging import downloads_in
+from downbeat.weeks import WeekRange
 
 
 def weekly_downloads(downloads: DataFrame, extra_measures: Sequence[Column] = ()) -> DataFrame:
@@ -34,6 +37,12 @@ def weekly_series(weekly: DataFrame) -> DataFrame:
     return weekly.where(F.col(NAME).isNotNull()).select(NAME, F.col(WEEK).alias("week"), "downloads")
 
 
+def reported_series(reports: DataFrame) -> DataFrame:
+    """Add up a caching proxy's daily reports into a weekly series. Those that lack a name, date or count are void."""
+    weeks = reports.dropna().where("downloads > 0").groupBy("project", monday_on_or_before("download_date"))
+    return weeks.sum("downloads").toDF(NAME, "week", "downloads")
+
+
 def total_downloads(downloads: DataFrame) -> DataFrame:
     """Count each package's dated downloads over the whole log."""
     return downloads.where(F.col(DOWNLOADED_AT).isNotNull()).groupBy(NAME).agg(F.count("*").alias("downloads"))
@@ -49,9 +58,10 @@ def first_stored_week(weekly: DataFrame) -> Column:
     return weekly.agg(F.min(WEEK)).scalar()
 
 
-def first_logged_week(downloads: DataFrame) -> Column:
-    """The start of history straight from the log, which reads one column and counts nothing."""
-    return downloads.agg(week_of(F.min(DOWNLOADED_AT))).scalar()
+def first_logged_week(downloads: DataFrame, no_later_than: date) -> Column:
+    """The start of history straight from the log, given a week with downloads. No later week is read."""
+    earlier = downloads_in(downloads, WeekRange(last=no_later_than))
+    return earlier.agg(week_of(F.min(DOWNLOADED_AT))).scalar()
 
 
 def weekly_metrics(weekly: DataFrame, packages: DataFrame, history_start: Column | None = None) -> DataFrame:

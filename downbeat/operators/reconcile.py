@@ -56,6 +56,10 @@ def backfill_impact(weekly: DataFrame, packages: DataFrame, corrected: DataFrame
     Running totals carry a change into all later weeks, and a moved origin reaches earlier ones, so these
     are the rows to sync and publish again. Only the backfilled range of the log is read.
     """
-    recount = materialize(weekly_downloads(downloads_in(corrected, weeks)))
+    return recount_impact(weekly, packages, materialize(weekly_downloads(downloads_in(corrected, weeks))), weeks)
+
+
+def recount_impact(weekly: DataFrame, packages: DataFrame, recount: DataFrame, weeks: WeekRange) -> DataFrame:
+    """List the metric rows that change if `recount` takes the place of the weekly counts of `weeks`."""
     backfilled = weekly.select(*recount.columns).where(~day_within(WEEK, weeks)).unionByName(recount)
     return metric_changes(weekly_metrics(weekly, packages), weekly_metrics(backfilled, packages))

@@ -22,9 +22,10 @@ SEARCH_ROUTE = "/package-search-results"
 CHECK_NAME_ROUTE = "/package-search-input"
 SELECTION_ROUTE = "/package-list"
 
-# What a ticked percentage box sends, and the trigger header that says the box was clicked.
+# What a ticked percentage box sends, and the trigger headers that say which setting was changed.
 TICKED = "on"
 PERCENTAGE_TRIGGER = "show-percentage"
+TIME_RANGE_TRIGGER = "time-range"
 
 # Fixed fields of a usage event.
 EVENT_NAME = "package_requested"
@@ -140,6 +141,13 @@ def page_link(packages: Column, time_range: Column, show_percentage: Column) ->
     return F.when(F.size(packages) == 0, "/").otherwise(F.concat(F.lit("?"), settings))
 
 
+def setting_links(requests: DataFrame) -> DataFrame:
+    """Return the resolved requests that changed a setting of the main chart, each with the link to its new state."""
+    changed = (F.col("route") == CHART_ROUTE) & F.col("hx_trigger").isin(TIME_RANGE_TRIGGER, PERCENTAGE_TRIGGER)
+    settings = list(map(F.col, ("packages", "time_range", "show_percentage")))
+    return requests.where(changed).select("log_id", *settings, page_link(*settings).alias("link"))
+
+
 def apply_selection_edits(log: DataFrame, packages: DataFrame) -> DataFrame:
     """Work out the selection and link with which each accepted addition or removal leaves its visitor.
 

@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downbeat.columns import CLIENT, COUNTRY, DOWNLOAD_DATE, DOWNLOADED_AT, FILE, NAME, UPLOADED_AT, URL
-from downbeat.functions.dates import day_within, instant_within
+from downbeat.columns import CLIENT, COUNTRY, DOWNLOAD_DATE, DOWNLOAD_MONTH, DOWNLOADED_AT, FILE, NAME, UPLOADED_AT, URL
+from downbeat.functions.dates import day_within, instant_within, month_within
 from downbeat.weeks import WeekRange
 
 # Staged names of the download log's columns.
@@ -48,9 +48,11 @@ def keep_packages(rows: DataFrame, allowlist: Collection[str] | None) -> DataFra
 
 
 def downloads_in(downloads: DataFrame, weeks: WeekRange) -> DataFrame:
-    """Keep the downloads of whole weeks. A log partitioned by date is not read outside them."""
+    """Keep the downloads of whole weeks. A log partitioned by date or month is not read outside them."""
     if DOWNLOAD_DATE in downloads.columns:
         downloads = downloads.where(day_within(DOWNLOAD_DATE, weeks))
+    if DOWNLOAD_MONTH in downloads.columns:
+        downloads = downloads.where(month_within(DOWNLOAD_MONTH, weeks))
     return downloads.where(instant_within(DOWNLOADED_AT, weeks))
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from downbeat.models import adoption, build_servers, growth, shifts, suggestions
 from downbeat.operators import sketches
+from downbeat.operators.metrics import reported_series
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.plans.snapshot import TODAY, Snapshot
 from downbeat.session import materialize, scratch_folder
 from downbeat.sources.keyed import KeyedTable
-from downbeat.sources.logs import REQUESTS
+from downbeat.sources.logs import PROXY_REPORTS, REQUESTS
 from downbeat.weeks import WeekRange, midnight
 
 
@@ -49,6 +50,11 @@ def detect_trend_shifts(spark: SparkSession, data_dir: str, today: date = TODAY)
     return shifts.detect_trend_shifts(materialize(Snapshot(spark, data_dir).series()), today)
 
 
+def detect_proxy_shifts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Find lasting shifts in the downloads that a caching proxy reports for each day."""
+    return shifts.detect_trend_shifts(materialize(reported_series(PROXY_REPORTS.read(spark, data_dir))), today)
+
+
 def cluster_adoption_curves(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Sort packages into four life-cycle types by the shape of their first two years."""
     return adoption.cluster_curves(adoption.adoption_curves(Snapshot(spark, data_dir).metrics, today))

@@ -29,14 +29,15 @@ def compare_packages(
     today: date = TODAY,
 ) -> DataFrame:
     """Compare chosen packages week by week: downloads, share of the selection, running total and age."""
-    return charts.compare_packages(Snapshot(spark, data_dir).metrics, names, today, time_range)
+    return charts.compare_packages(Snapshot(spark, data_dir).metrics_of(names), names, today, time_range)
 
 
 def trend_series(
     spark: SparkSession, data_dir: str, names: Sequence[str] = CHARTED_NAMES, today: date = TODAY
 ) -> DataFrame:
     """Produce the chart lines of one selection for every preset, with and without the percentage view."""
-    return charts.trend_series(Snapshot(spark, data_dir).metrics, names, today, list(product(PRESETS, (False, True))))
+    views = list(product(PRESETS, (False, True)))
+    return charts.trend_series(Snapshot(spark, data_dir).metrics_of(names), names, today, views)
 
 
 def search_packages(spark: SparkSession, data_dir: str, term: str = " Vel_oro") -> DataFrame:
@@ -77,6 +78,11 @@ def apply_selection_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.apply_selection_edits(REQUESTS.read(spark, data_dir), Snapshot(spark, data_dir).package_names)
 
 
+def chart_setting_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shareable link after every logged change of a chart's time range or percentage view."""
+    return requests.setting_links(Snapshot(spark, data_dir).chart_requests)
+
+
 def package_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one JSON usage event per package in each chart request, and read the events back."""
     folder = scratch_folder(spark, "events")

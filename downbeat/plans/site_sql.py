@@ -164,6 +164,13 @@ from ({REQUEST_LOG}) join ({PARSE_REQUESTS}) using (log_id)
 where route = '/package-search-input' or route = '/package-list' and http_method = 'POST'
 """
 
+_LINK = """
+if(names = [], '/', concat(
+    '?packages=', replace(array_to_string(list_transform(names, lambda n: url_encode(n)), '&packages='), '%20', '+'),
+    '&time_range=', time_range, if(show_percentage, '&show_percentage=on', '')
+))
+"""
+
 APPLY_SELECTION_EDITS = f"""
 with edits as (
     select log_id, if(http_method = 'POST', 'add', 'remove') as action,
@@ -178,13 +185,19 @@ with edits as (
     where route = '/package-list' and error is null
         and (http_method = 'DELETE' or log_id in (select log_id from ({CLASSIFY_CANDIDATES}) where outcome = 'ok'))
 )
-select * rename (names as packages), if(names = [], '/', concat(
-    '?packages=', replace(array_to_string(list_transform(names, lambda n: url_encode(n)), '&packages='), '%20', '+'),
-    '&time_range=', time_range, if(show_percentage, '&show_percentage=on', '')
-)) as link
+select * rename (names as packages), {_LINK} as link
 from edits
 """
 
+CHART_SETTING_LINKS = f"""
+select * rename (names as packages), {_LINK} as link
+from (
+    select log_id, packages as names, time_range, show_percentage
+    from ({CHART_REQUESTS})
+    where route = '/packages-graph' and hx_trigger in ('time-range', 'show-percentage')
+)
+"""
+
 PACKAGE_REQUEST_EVENTS = f"""
 select log_id, 'package_requested' as event, 'server' as distinct_id, unnest(names) as package, names as packages,
     time_range, show_percentage, hx_trigger,

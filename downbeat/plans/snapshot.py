@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from downbeat.columns import NAME, WEEK
-from downbeat.functions.dates import day_within
+from downbeat.functions.names import is_among
 from downbeat.jobs.warehouse import Warehouse
 from downbeat.operators import metrics, packages, staging
 from downbeat.operators.requests import resolve_chart_requests
+from downbeat.session import materialize
 from downbeat.sources import logs
-from downbeat.weeks import ALL_WEEKS, WeekRange
+from downbeat.weeks import ALL_WEEKS, ONE_WEEK, WeekRange
+
+log = logging.getLogger(__name__)
 
 # When the snapshot was taken. Queries use this as their clock, so their results never drift.
 TAKEN_AT = datetime(2025, 6, 18, 12, tzinfo=UTC)
@@ -73,7 +78,9 @@ class Snapshot:
     def weekly(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
         """The weekly counts of a range. Nothing outside it is read."""
         if self._warehouse:
-            return self._warehouse.weekly().where(day_within(WEEK, weeks))
+            stored = self._warehouse.weekly(weeks)
+            _warn_of_gaps(self._warehouse.weekly_table.weeks(), weeks)
+            return stored
         return metrics.weekly_downloads(staging.downloads_in(self.downloads, weeks))
 
     def series(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
@@ -89,6 +96,30 @@ class Snapshot:
 
     @property
     def metrics(self) -> DataFrame:
-        """The weekly metrics. A filter on the package name reaches the scans."""
-        history_start = None if self._warehouse else metrics.first_logged_week(self.downloads)
-        return metrics.weekly_metrics(self.weekly(), self.packages, history_start)
+        """The weekly metrics of all packages. The log is counted once, and those counts tell when history starts."""
+        return metrics.weekly_metrics(self.weekly() if self._warehouse else materialize(self.weekly()), self.packages)
+
+    def metrics_of(self, typed_names: Sequence[str]) -> DataFrame:
+        """The weekly metrics of a few packages. Other downloads are read only up to the first week of these."""
+        chosen = is_among(NAME, typed_names)
+        if self._warehouse:
+            return self.metrics.where(chosen)
+        counted = Observation()
+        weekly = materialize(self.weekly().where(chosen).observe(counted, F.min(WEEK).cast("string").alias("first")))
+        first = counted.get.get("first")
+        history_start = first and metrics.first_logged_week(self.downloads, date.fromisoformat(first))
+        # The calendar and the number of names bound this broadcast.
+        return metrics.weekly_metrics(F.broadcast(weekly), self.packages.where(chosen), history_start)
+
+
+def _warn_of_gaps(stored: set[date], wanted: WeekRange) -> None:
+    """Say which weeks a report lacks because the warehouse doesn't hold them."""
+    if not stored:
+        log.warning("The warehouse holds none of the %s", wanted)
+        return
+    first, last = wanted.first or min(stored), wanted.last or max(stored)
+    missing = sorted({first + number * ONE_WEEK for number in range((last - first) // ONE_WEEK + 1)} - stored)
+    if missing:
+        log.warning("The warehouse lacks %d of the %s, from %s to %s", len(missing), wanted, missing[0], missing[-1])
+    if not wanted.last:
+        log.warning("The warehouse ends with the week of %s, so later downloads are not counted", last)

@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downbeat.plans.snapshot import Snapshot
+from downbeat.columns import DOWNLOAD_DATE
+from downbeat.plans.snapshot import TAKEN_AT, Snapshot
 from downbeat.session import scratch_folder
-from downbeat.streaming import downloads, monitoring, site, uploads
+from downbeat.streaming import downloads, ingest, monitoring, site, uploads
+
+
+def ingest_download_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the download log in a table partitioned by date, and summarise each day from what was stored."""
+    stored = ingest.DownloadLogStream(spark, scratch_folder(spark, "stream")).catch_up(data_dir)
+    return stored.groupBy(DOWNLOAD_DATE).agg(
+        F.count("*").alias("downloads"),
+        F.count_distinct("project").alias("packages"),
+        F.count_if("details.ci").alias("ci_downloads"),
+        F.min("timestamp").alias("first_download_at"),
+        F.max("timestamp").alias("last_download_at"),
+    )
 
 
 def stream_weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +30,7 @@ def stream_weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_on_time_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count downloads per package and week behind a watermark, delivering each closed week once."""
-    return downloads.OnTimeWeeksStream(spark, scratch_folder(spark, "stream")).catch_up(data_dir)
+    return downloads.OnTimeWeeksStream(spark, scratch_folder(spark, "stream"), TAKEN_AT).catch_up(data_dir)
 
 
 def stream_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,15 @@
 """What each streaming job holds once it has caught up, as batch SQL for DuckDB."""
 
 from downbeat.plans.site_sql import CHART_REQUESTS, REQUEST_LOG
-from downbeat.plans.snapshot_sql import DOWNLOADS, METRICS, PACKAGES, SERIES, WEEKLY
+from downbeat.plans.snapshot_sql import DOWNLOADS, METRICS, PACKAGES, SERIES, WEEKLY, restricted
+
+INGEST_DOWNLOAD_LOG = """
+select timestamp::date as download_date, count(*) as downloads, count(distinct project) as packages,
+    count(*) filter (details.ci) as ci_downloads,
+    min(timestamp) as first_download_at, max(timestamp) as last_download_at
+from file_downloads
+group by all
+"""
 
 STREAM_WEEKLY_DOWNLOADS = f"""
 select *
@@ -10,7 +18,7 @@ where package_downloaded_week + interval '7 days 3 hours' <= (select max(timesta
 """
 
 # A log that is read in one batch has no late rows.
-STREAM_ON_TIME_WEEKS = STREAM_WEEKLY_DOWNLOADS
+STREAM_ON_TIME_WEEKS = restricted(STREAM_WEEKLY_DOWNLOADS, "file_downloads", "timestamp <= '2025-06-18 12:05:00'")
 
 STREAM_WEEKLY_METRICS = METRICS
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -17,13 +18,27 @@ from downbeat.columns import NAME
 from downbeat.functions.dates import iso_instant
 from downbeat.session import is_local
 
+# Session setting with the JDBC URL of the serving database.
+DATABASE_SETTING = "spark.downbeat.serving.url"
 BATCH_ROWS = 5_000
 STAGING_ATTEMPTS = 3
-# Reads are split into ranges of package name at these letters. The primary key's index serves them.
-READ_BOUNDARIES = "cfilpsv"
 # Derby confirms that it dropped a database by raising this SQL state.
 DERBY_DROPPED = "08006"
 
+# Scopes of a load. Lengths are compared too, since SQL may ignore trailing spaces.
+EVERY_ROW = "1 = 1"
+SAME_NAMES = f"""
+    EXISTS (SELECT 1 FROM {{staging}} s WHERE s.{NAME} = {{table}}.{NAME} AND LENGTH(s.{NAME}) = LENGTH({{table}}.{NAME}))
+"""
+
+
+class Load(NamedTuple):
+    """Rows for a table. They take the place of the stored rows that meet the SQL condition `scope`, if it is given."""
+
+    table: str
+    rows: DataFrame
+    scope: str | None = None
+
 
 def as_iso_text(rows: DataFrame) -> DataFrame:
     """Render dates and instants as the ISO text in which the database stores them."""
@@ -40,37 +55,58 @@ class Database:
     url: str
     connections: int = 8
 
-    def create_table(self, table: str, like: DataFrame, key: Sequence[str], required: Sequence[str]) -> None:
-        """Create a table for the columns of `like`, unless it exists. Its `key` starts with the package name."""
+    def create_table(self, table: str, like: DataFrame, key: Sequence[str] = (), required: Sequence[str] = ()) -> None:
+        """Create a table for the columns of `like`, unless it exists. Any `key` starts with the package name."""
         with self._connect() as connection:
             if not _table_exists(connection, table):
-                definitions = self._columns(like, required) + self._primary_key(key)
+                definitions = self._columns(like, required) + (self._primary_key(key) if key else [])
                 _execute(connection, f"CREATE TABLE {table} ({', '.join(definitions)})")
 
-    def replace_rows(self, table: str, rows: DataFrame, scope: Sequence[str] = ()) -> None:
-        """Replace the rows that meet all SQL conditions in `scope`.
+    def load(self, *loads: Load) -> None:
+        """Apply all loads or none.
 
-        Executors fill a staging table in parallel. One transaction inside the database then deletes and
-        inserts, so readers see all of the load or none of it, and a repeated load doubles nothing.
+        Executors fill staging tables in parallel. One transaction inside the database then deletes and
+        inserts, so readers never see a part of it.
         """
-        columns = ", ".join(rows.columns)
-        with self._connect() as connection, self._staged(connection, table, rows) as staging:
-            _execute(
-                connection,
-                f"DELETE FROM {table} WHERE {' AND '.join(scope) or '1 = 1'}",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            )
+        with self._connect() as connection, ExitStack() as staged:
+            statements = []
+            for table, rows, scope in loads:
+                staging, columns = staged.enter_context(self._staged(connection, table, rows)), ", ".join(rows.columns)
+                if scope == SAME_NAMES:
+                    _execute(connection, f"CREATE INDEX {staging}_names ON {staging} ({NAME})")
+                if scope:
+                    statements.append(f"DELETE FROM {table} WHERE {scope.format(table=table, staging=staging)}")
+                statements.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            _execute(connection, *statements)
+
+    def greatest(self, table: str, column: str) -> Any:
+        """Let the database find a column's greatest value, which is None in an empty table."""
+        with self._connect() as connection:
+            return _single_value(connection, f"SELECT MAX({column}) FROM {table}")
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table over several connections."""
-        ranges = [
-            f"{NAME} < '{READ_BOUNDARIES[0]}'",
-            *(f"{NAME} >= '{low}' AND {NAME} < '{high}'" for low, high in pairwise(READ_BOUNDARIES)),
-            f"{NAME} >= '{READ_BOUNDARIES[-1]}'",
-        ]
-        stored = self.spark.read.jdbc(self.url, table, predicates=ranges, properties={"fetchsize": str(BATCH_ROWS)})
+        """Scan a table over several connections, each reading a range of names with about as many rows."""
+        ranges = [EVERY_ROW]
+        if bounds := self._name_quantiles(table):
+            between = [f"{NAME} >= {low} AND {NAME} < {high}" for low, high in pairwise(bounds)]
+            ranges = [f"{NAME} < {bounds[0]} OR {NAME} IS NULL", *between, f"{NAME} >= {bounds[-1]}"]
+        # Derby cannot compare long text, so there Spark keeps its filters to itself.
+        options = {"fetchsize": str(BATCH_ROWS), "pushDownPredicate": str(not self._is_derby)}
+        stored = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         return stored.toDF(*map(str.lower, stored.columns)).drop("name_length")
 
+    def _name_quantiles(self, table: str) -> list[str]:
+        """The names that split a table evenly, as SQL literals in the database's own order."""
+        named = f"FROM {table} WHERE {NAME} IS NOT NULL"
+        with self._connect() as connection:
+            rows = _single_value(connection, f"SELECT COUNT(*) {named}")
+            names = [
+                _single_value(connection, f"SELECT {NAME} {named} ORDER BY 1 OFFSET {skip} ROWS FETCH FIRST 1 ROW ONLY")
+                for skip in sorted({rows * part // self.connections for part in range(self.connections)} - {0})
+            ]
+        # Databases disagree on what a backslash in a literal means, so a name with one is no boundary.
+        return ["'{}'".format(name.replace("'", "''")) for name in dict.fromkeys(names) if "\\" not in name]
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -115,7 +151,7 @@ class Database:
         try:
             for _ in range(STAGING_ATTEMPTS):
                 writer.jdbc(self.url, staging, mode="append")
-                if _row_count(connection, staging) == expected:
+                if _single_value(connection, f"SELECT COUNT(*) FROM {staging}") == expected:
                     yield staging
                     return
                 _execute(connection, f"DELETE FROM {staging}")
@@ -144,11 +180,17 @@ def _table_exists(connection: JavaObject, table: str) -> bool:
         return found.next()
 
 
-def _row_count(connection: JavaObject, table: str) -> int:
+def _single_value(connection: JavaObject, query: str) -> Any:
     with closing(connection.createStatement()) as cursor:
-        result = cursor.executeQuery(f"SELECT COUNT(*) FROM {table}")
+        result = cursor.executeQuery(query)
         result.next()
-        return result.getLong(1)
+        return result.getObject(1)
+
+
+def configured_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """Open the database that `spark.downbeat.serving.url` names, or else an embedded one."""
+    url = spark.conf.get(DATABASE_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)
 
 
 @contextmanager

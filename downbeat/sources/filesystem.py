@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
+from functools import cached_property
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,7 +22,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop("fs.Path")(path)
+        self._new_path = self._hadoop("fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(self._settings)
         self.uri: str = self._files.makeQualified(self._path).toString().rstrip("/")
 
@@ -32,7 +35,7 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """List the paths below this folder that match a glob, relative to the folder."""
-        matches = self._files.globStatus(self._hadoop("fs.Path")(f"{escape_glob(self.uri)}/{pattern}"))
+        matches = self._files.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}"))
         if not matches:
             return []
         # The paths cross over from the JVM as one text, since each object would cost several calls.
@@ -40,32 +43,68 @@ class Location:
         listing = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.removeprefix(f"{self.uri}/") for path in listing.split("\n"))
 
-    def replace_with_parquet(self, rows: DataFrame, *order: str) -> None:
-        """Make this path one sorted Parquet file, for small indexes that need a fixed name.
+    def touch(self, name: str) -> None:
+        """Create an empty file in this folder."""
+        self._files.create(self._child(name)).close()
 
-        The file is written aside and then renamed, so readers never see a part of it.
-        """
-        staging = OwnFolder(self._spark, self._path.getParent().toString(), "_staging")
-        try:
+    def move(self, source: str, target: str) -> None:
+        """Rename one path below this folder to another, in whose place it steps if that is a file."""
+        old, new = self._child(source), self._child(target)
+        if self._files.exists(new) or not self._files.rename(old, new):
+            self._context.rename(old, new, self._overwrite)
+
+    def write_file(self, name: str, rows: DataFrame, *order: str) -> None:
+        """Make `name` one sorted Parquet file. It is written aside and then renamed, so no reader sees a part of it."""
+        with OwnFolder(self._spark, self.uri, "_staging") as staging:
             rows.repartition(1).sortWithinPartitions(*order).write.parquet(staging.uri)
             (part,) = staging.find("part-*")
-            rename_option = self._hadoop("fs.Options$Rename")
-            options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
-            options[0] = rename_option.OVERWRITE
-            context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
-            context.rename(self._hadoop("fs.Path")(f"{staging.uri}/{part}"), self._path, options)
-        finally:
-            staging.remove()
+            self.move(f"{staging.name}/{part}", name)
+
+    def empty_files(self, names: Collection[str], like: DataFrame) -> None:
+        """Leave each of these Parquet files with the columns of `like` and no rows, at the cost of one Spark job."""
+        if not names:
+            return
+        with OwnFolder(self._spark, self.uri, "_staging") as staging:
+            like.limit(0).write.parquet(staging.uri)
+            (part,), copy = staging.find("part-*"), f"{staging.name}/copy"
+            for name in names:
+                arguments = (self._files, staging._child(part), self._files, self._child(copy), False, self._settings)
+                self._hadoop("fs.FileUtil").copy(*arguments)
+                self.move(copy, name)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(f"{self.uri}/{name}")
+
+    @cached_property
+    def _context(self) -> JavaObject:
+        return self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
+
+    @cached_property
+    def _overwrite(self) -> JavaObject:
+        rename_option = self._hadoop("fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        return options
 
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
 
 
 class OwnFolder(Location):
-    """A folder with a new, random name. Only this run can have written to it, so it is safe to remove."""
+    """A folder with a new, random name. Only this run can have written to it, so it is safe to remove.
+
+    As a context manager, it is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

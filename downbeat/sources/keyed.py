@@ -76,6 +76,11 @@ class KeyedTable:
             self._commit(rows, version, CHANGES)
         return self._scan(next(commit for commit in self._commits() if commit[:2] == (version, CHANGES)))
 
+    def unused_folders(self) -> list[str]:
+        """The commits that a later snapshot includes. They may be expired once their readers are done."""
+        chain = self._chain()
+        return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit.version < chain[0].version]
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in Location(self.spark, self.path).find("[0-9]*-*-*/_SUCCESS"):

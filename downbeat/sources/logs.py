@@ -44,5 +44,6 @@ UPLOADS = Source("distribution_metadata", schemas.DISTRIBUTION_METADATA)
 REQUESTS = Source("web_requests", schemas.WEB_REQUESTS)
 JOB_RUNS = Source("job_runs", schemas.JOB_RUNS)
 BUCKET_OBJECTS = Source("bucket_objects", schemas.BUCKET_OBJECTS)
+PROXY_REPORTS = Source("daily_downloads", schemas.DAILY_DOWNLOADS)
 
-SOURCES = (DOWNLOADS, UPLOADS, REQUESTS, JOB_RUNS, BUCKET_OBJECTS)
+SOURCES = (DOWNLOADS, UPLOADS, REQUESTS, JOB_RUNS, BUCKET_OBJECTS, PROXY_REPORTS)

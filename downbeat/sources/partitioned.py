@@ -1,9 +1,11 @@
-"""Plain Parquet tables with one folder per date, each clustered by package name."""
+"""Plain Parquet tables with one folder per week, each clustered by package name."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +13,62 @@ from pyspark.sql import functions as F
 from downbeat.columns import NAME, WEEK
 from downbeat.functions.dates import day_within
 from downbeat.session import scoped_settings
-from downbeat.sources.filesystem import Location, escape_glob
+from downbeat.sources.filesystem import Location, OwnFolder, escape_glob
 from downbeat.sources.schemas import BUCKET_OBJECTS, column_types, empty_table
-from downbeat.weeks import WeekRange
+from downbeat.weeks import ALL_WEEKS, WeekRange
 
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     # Rebalancing needs adaptive execution, which Spark turns off inside a stream.
     "spark.sql.adaptive.enabled": "true",
     # A write costs by the folder as well as by the byte, so small outputs still get every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# Beside its weeks, a table keeps files without rows in folders of this name, which record its columns.
+COLUMNS_FOLDER = "_columns"
+
+
+def folder_date(path: str) -> date:
+    """The date in a path like `week=2024-01-01` or `week=2024-01-01/part-0.parquet`."""
+    return date.fromisoformat(path.partition("/")[0].partition("=")[2])
+
+
+def load_paths(spark: SparkSession, reader: DataFrameReader, root: str, paths: Iterable[str]) -> DataFrame:
+    """Open some files or folders below `root`, and list nothing else."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    # Left alone, Spark starts one task per folder merely to list it.
+    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return reader.load([escape_glob(f"{root}/{path}") for path in paths])
+
+
+def read_folders(spark: SparkSession, root: str, folders: list[str], schema: str) -> DataFrame:
+    """Scan some partition folders of the table at `root`. Without any, the result is empty."""
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.format("parquet").option("basePath", root).schema(schema)
+    return load_paths(spark, reader, root, folders).select(*dict(column_types(schema)))
+
+
+def write_folders(rows: DataFrame, path: str, partition: str, mode: str = "errorifexists") -> set[date]:
+    """Write one folder per date and return the dates. To 'overwrite' leaves the folders of other dates alone."""
+    written = Observation()
+    dates = F.array_join(F.collect_set(partition).cast("array<string>"), " ").alias("dates")
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+        # Rebalancing gives each date one file, and splits a date that is too large for one task.
+        balanced = rows.hint("rebalance", partition).observe(written, dates)
+        writer = balanced.sortWithinPartitions(partition, NAME).write.partitionBy(partition)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    return set(map(date.fromisoformat, written.get["dates"].split()))
+
+
+def require_columns(rows: DataFrame, expected: dict[str, str], path: str) -> None:
+    """Refuse rows that would make a table unreadable, before any of its folders is touched."""
+    if dict(rows.dtypes) != expected:
+        raise ValueError(f"{path} needs the columns {expected}, not {dict(rows.dtypes)}")
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table in `<path>/<partition>=<date>/` folders, which any Parquet reader can use.
+class WeeklyTable:
+    """A table in `<path>/<partition>=<Monday>/` folders, which any Parquet reader can use.
 
     If it `evolves`, a write may bring new columns, and older folders read them as null.
     """
@@ -33,78 +76,42 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     schema: str
-    partition: str
+    partition: str = WEEK
     evolves: bool = False
 
     def exists(self) -> bool:
-        """Tell whether the table was ever written, even if without rows."""
-        return Location(self.spark, self.path).exists()
-
-    def read(self) -> DataFrame:
-        """Scan the dated folders and nothing else that lies beside them. Without any, the table is empty."""
-        folders = [escape_glob(f"{self.path}/{folder}") for folder in self._folders()]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format("parquet").option("basePath", self.path)
-        stored = self._load(reader.option("mergeSchema", True) if self.evolves else reader.schema(self.schema), folders)
-        columns = dict(column_types(self.schema)) | dict(stored.dtypes)
-        return stored.withColumn(self.partition, F.col(self.partition).cast("date")).select(*columns)
+        """Tell whether a write was ever finished, even one without rows."""
+        return bool(self.weeks() or self._column_records())
+
+    def weeks(self) -> set[date]:
+        """The weeks that have a folder."""
+        return set(map(folder_date, self._location.find(f"{self.partition}=*")))
+
+    def read(self, weeks: WeekRange = ALL_WEEKS) -> DataFrame:
+        """Scan a range of weeks. No folder outside it is opened."""
+        folders = [f"{self.partition}={week}" for week in sorted(self.weeks()) if week in weeks]
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in self._columns().items())
+        return read_folders(self.spark, self.path, folders, schema)
 
     def files(self) -> DataFrame:
         """List all files under the table as `object_path`, `size_bytes` and `modified_at`, without opening them."""
-        if not self.exists():
+        if not self._location.exists():
             return empty_table(self.spark, BUCKET_OBJECTS)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = self._load(reader, [escape_glob(self.path)]).select("path", "length", "modificationTime")
+        listing = load_paths(self.spark, reader, self.path, [""]).select("path", "length", "modificationTime")
         return listing.toDF("object_path", "size_bytes", "modified_at")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
-
     def overwrite_partitions(self, rows: DataFrame) -> set[date]:
-        """Replace the folders for which `rows` has data, and return their dates. All others are left alone."""
-        return self._write(rows, "dynamic")
-
-    def _folders(self) -> list[str]:
-        return Location(self.spark, self.path).find(f"{self.partition}=*")
-
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        # Left alone, Spark starts one task per folder merely to list it.
-        with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.load(paths)
-
-    def _write(self, rows: DataFrame, mode: str) -> set[date]:
-        self._check_columns(rows)
-        written = Observation()
-        dates = F.array_join(F.collect_set(self.partition).cast("array<string>"), " ").alias("dates")
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            # Rebalancing gives each date one file, and splits a date that is too large for one task.
-            balanced = rows.hint("rebalance", self.partition).observe(written, dates)
-            writer = balanced.sortWithinPartitions(self.partition, NAME).write.partitionBy(self.partition)
-            writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
-        return set(map(date.fromisoformat, written.get["dates"].split()))
-
-    def _check_columns(self, rows: DataFrame) -> None:
-        """Refuse rows that would make the table unreadable, before any folder is touched."""
-        given, expected = dict(rows.dtypes), dict(column_types(self.schema))
-        if self.evolves and given.keys() - expected.keys():
-            stored = dict(self.read().dtypes)
-            expected |= {column: stored.get(column, kind) for column, kind in given.items()}
-        if given != expected:
-            raise ValueError(f"{self.path} needs the columns {expected}, not {given}")
-
-
-@dataclass(frozen=True)
-class WeeklyTable(PartitionedTable):
-    """A table with one folder per week, which is maintained a range of weeks at a time."""
-
-    partition: str = WEEK
-
-    def weeks(self) -> set[date]:
-        """The weeks that have a folder."""
-        return {date.fromisoformat(folder.partition("=")[2]) for folder in self._folders()}
+        """Replace the weeks for which `rows` has data, and return them. All others are left alone."""
+        known = self._columns()
+        added = {column: kind for column, kind in rows.dtypes if self.evolves and column not in known}
+        require_columns(rows, dict(column_types(self.schema)) | {c: known.get(c) for c in rows.columns} | added, self.path)
+        if added:
+            self._record_columns(rows)
+        written = write_folders(rows, self.path, self.partition, "overwrite")
+        if not written and not self.exists():
+            self._record_columns(rows)
+        return written
 
     def replace_range(self, rows: DataFrame, weeks: WeekRange) -> None:
         """Make the table hold exactly `rows` within `weeks`, and touch nothing outside them.
@@ -113,10 +120,52 @@ class WeeklyTable(PartitionedTable):
         """
         stored = {week for week in self.weeks() if week in weeks}
         written = self.overwrite_partitions(rows.where(day_within(self.partition, weeks)))
-        # A dynamic overwrite skips the weeks without rows, which would keep their old data.
-        emptied = stored - written
-        if not written and weeks.first:
-            # One empty file records the columns of a load that has no rows.
-            emptied.add(weeks.first)
-        for week in sorted(emptied):
-            rows.limit(0).drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{self.partition}={week}")
+        # An overwrite skips the weeks without rows, which would keep their old data.
+        self._location.empty_files(self._data_files(stored - written), rows.drop(self.partition))
+
+    def overwrite_files(self, rows: DataFrame, files_per_week: int = 1) -> None:
+        """Like `overwrite_partitions`, but into files named `data_<n>.parquet` that never cease to exist.
+
+        A package always falls into the same file of its week. Files are written aside and then take the place of
+        the old ones, and an old one that gets no rows is emptied.
+        """
+        require_columns(rows, self._columns(), self.path)
+        tasks = self.spark.sparkContext.defaultParallelism * files_per_week
+        week_number = F.floor(F.unix_date(self.partition) / 7)
+        task = F.pmod(week_number * files_per_week + F.pmod(F.xxhash64(NAME), F.lit(files_per_week)), F.lit(tasks))
+        ordered = rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(self.partition, NAME)
+        table, stored, outdated = self._location, self.weeks(), set()
+        with OwnFolder(self.spark, self.path, "_staging") as staging:
+            ordered.write.partitionBy(self.partition).option("maxRecordsPerFile", 0).parquet(staging.uri)
+            for week, parts in groupby(staging.find("*/part-*"), key=folder_date):
+                folder = f"{self.partition}={week}"
+                # Spark names each file after the task that wrote it.
+                names = {part: f"{folder}/data_{int(part.split('/')[1].split('-')[1]) % files_per_week}.parquet" for part in parts}
+                for part, name in names.items():
+                    table.move(f"{staging.name}/{part}", name if week in stored else f"{staging.name}/{name}")
+                if week in stored:
+                    outdated |= set(self._data_files([week])) - set(names.values())
+                else:
+                    table.move(f"{staging.name}/{folder}", folder)
+        table.empty_files(outdated, rows.drop(self.partition))
+
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _data_files(self, weeks: Iterable[date]) -> list[str]:
+        return [file for week in weeks for file in self._location.find(f"{self.partition}={week}/*.parquet")]
+
+    def _columns(self) -> dict[str, str]:
+        columns = dict(column_types(self.schema))
+        if records := self.evolves and self._column_records():
+            reader = self.spark.read.format("parquet").option("mergeSchema", True)
+            columns |= load_paths(self.spark, reader, self.path, records).dtypes
+        return columns
+
+    def _column_records(self) -> list[str]:
+        return self._location.find(f"{COLUMNS_FOLDER}-*/part-*")
+
+    def _record_columns(self, rows: DataFrame) -> None:
+        number = len(self._column_records())
+        rows.limit(0).write.parquet(OwnFolder(self.spark, self.path, f"{COLUMNS_FOLDER}-{number:04d}").uri)

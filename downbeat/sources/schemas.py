@@ -52,6 +52,8 @@ JOB_RUNS = "run_id bigint, job string, entity string, start_date string, end_dat
 
 BUCKET_OBJECTS = "object_path string, size_bytes bigint, modified_at timestamp"
 
+DAILY_DOWNLOADS = "download_date date, project string, downloads bigint"
+
 _LATEST_RELEASE = """
     package_name string, latest_package_version string, package_summary string,
     package_home_page string, package_download_url string, package_uploaded_at timestamp
@@ -69,7 +71,9 @@ SERVING_PACKAGES = f"{_LATEST_RELEASE}, synced_at timestamp"
 
 SERVING_METRICS = f"{WEEKLY_METRICS}, synced_at timestamp"
 
-PUBLISHED_METRICS = f"{_RUNNING_TOTALS}, weeks_since_first_distribution int, published_at timestamp_ntz, week date"
+PUBLISHED_FILE = f"{_RUNNING_TOTALS}, weeks_since_first_distribution int, published_at timestamp_ntz"
+
+PUBLISHED_METRICS = f"{PUBLISHED_FILE}, week date"
 
 MANIFEST = "week string, url string"
 

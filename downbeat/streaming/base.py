@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from downbeat.session import scoped_settings
 from downbeat.sources.keyed import KeyedTable
@@ -29,7 +29,7 @@ STATE_SETTINGS = {
 }
 
 
-class StreamJob(ABC):
+class Stream(ABC):
     """A streaming job whose tables and checkpoint lie under `root`. Started again there, it resumes."""
 
     sources: tuple[Source, ...]
@@ -44,8 +44,8 @@ class StreamJob(ABC):
         """Turn the streams of the raw `sources` into the stream of changes."""
 
     @abstractmethod
-    def store(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the stored tables. After a failure it is called again with the same batch."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the changes go."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,12 +54,8 @@ class StreamJob(ABC):
     def start(self, data_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Follow the logs in `data_dir`, polling at an interval like '1 minute' or else stopping once caught up."""
         logs = [source.stream(self.spark, data_dir, files_per_batch) for source in self.sources]
-        writer = (
-            self.summarize(*logs)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.store)
-        )
+        changes = self.summarize(*logs).writeStream.outputMode(self.output_mode)
+        writer = self.sink(changes.option("checkpointLocation", f"{self.root}/checkpoint"))
         with scoped_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -68,5 +64,16 @@ class StreamJob(ABC):
         self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+
+class StreamJob(Stream):
+    """A stream that merges each micro-batch into its tables."""
+
+    @abstractmethod
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch to the stored tables. After a failure it is called again with the same batch."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.store)
+
     def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from downbeat.columns import DOWNLOADED_AT, FIRST_UPLOADED_AT, NAME, WEEK
-from downbeat.functions.dates import day_of, mondays, shift_seconds, week_of
+from downbeat.functions.dates import day_of, instant, mondays, shift_seconds, week_of
 from downbeat.operators.metrics import first_stored_week, weekly_downloads, weekly_metrics, weekly_series
 from downbeat.operators.quality import FRESHNESS_LIMIT
 from downbeat.operators.staging import attributable, stage_downloads
@@ -22,6 +23,11 @@ from downbeat.streaming.base import StreamJob
 TIMED_COUNTS = f"{schemas.WEEKLY_DOWNLOADS}, newest_at timestamp"
 PERIODS = "package_name string, window_start date, window_end date, downloads bigint, last_download_at timestamp"
 MILESTONES = "package_name string, milestone bigint, reached_week date, cumulative_downloads bigint, weeks_taken bigint"
+LEDGER = f"batch bigint, {WEEK} date, arrived bigint, postdated bigint, delivered bigint, newest_at timestamp"
+KNOWN_PACKAGES = f"{NAME} string, {FIRST_UPLOADED_AT} timestamp, known boolean"
+
+# The clocks of log servers may be ahead by this much.
+CLOCK_SKEW_SECONDS = 300
 
 
 def _timed_counts(downloads: DataFrame) -> DataFrame:
@@ -75,51 +81,101 @@ class WeeklyDownloadsStream(StreamJob):
 class OnTimeWeeksStream(StreamJob):
     """Delivers each week once, as counted when it closed, and keeps state only for the open weeks.
 
-    Rows that arrive more than `delay` behind the newest download miss their week. This is the cheaper
-    choice where a scheduled backfill recounts recent weeks anyway.
+    Rows that arrive more than `delay` behind the newest download miss their week. So do rows dated after their
+    file was written, or after `now` if that is given: they would move the watermark past everything still to come.
+    `missed_weeks` tells what to backfill. This is the cheaper choice where such a backfill runs anyway.
     """
 
     sources = (DOWNLOADS,)
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, delay: timedelta = FRESHNESS_LIMIT) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, now: datetime | None = None, delay: timedelta = FRESHNESS_LIMIT
+    ) -> None:
         super().__init__(spark, root)
-        self.delay = delay
+        self.now = now
+        self.delay_seconds = int(delay.total_seconds())
         self.delivered = WeeklyTable(spark, f"{root}/weekly_downloads", schemas.WEEKLY_DOWNLOADS)
+        self.ledger = self._table("ledger", LEDGER, ["batch"])
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
-        return (
-            stage_downloads(downloads)
-            .select(NAME, DOWNLOADED_AT)
-            .withWatermark(DOWNLOADED_AT, f"{int(self.delay.total_seconds())} seconds")
+        """Emit the counts of the weeks that close, and beside them each arrival, for the ledger."""
+        written_at = F.col("_metadata.file_modification_time")
+        clock = F.least(written_at, instant(self.now)) if self.now else written_at
+        flagged = downloads.withColumn("postdated", F.col("timestamp") > shift_seconds(clock, CLOCK_SKEW_SECONDS))
+        dated = stage_downloads(flagged).select(NAME, DOWNLOADED_AT, "postdated").dropna(subset=DOWNLOADED_AT)
+        closed = (
+            dated.where("not postdated")
+            .withWatermark(DOWNLOADED_AT, f"{self.delay_seconds} seconds")
             # Without the offset of four days, the windows would start on Thursday.
             .groupBy(NAME, F.window(DOWNLOADED_AT, "7 days", startTime="4 days"))
             .agg(F.count("*").alias("downloads"))
             .select(NAME, day_of("window.start").alias(WEEK), "downloads")
         )
+        arrivals = dated.select(week_of(DOWNLOADED_AT).alias(WEEK), DOWNLOADED_AT, "postdated")
+        return closed.unionByName(arrivals, allowMissingColumns=True)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.delivered.overwrite_partitions(changes)
+        batch = materialize(
+            changes.groupBy(NAME, WEEK, F.isnull("downloads").alias("is_arrival")).agg(
+                F.sum("downloads").alias("downloads"),
+                F.count(DOWNLOADED_AT).alias("arrived"),
+                F.count_if("postdated").alias("postdated"),
+                F.max(F.when(~F.col("postdated"), F.col(DOWNLOADED_AT))).alias("newest_at"),
+            )
+        )
+        self.delivered.overwrite_partitions(batch.where("not is_arrival").select(NAME, WEEK, "downloads"))
+        entries = batch.groupBy(F.lit(batch_id).cast("long").alias("batch"), WEEK).agg(
+            F.sum("arrived").alias("arrived"),
+            F.sum("postdated").alias("postdated"),
+            F.zeroifnull(F.sum("downloads")).alias("delivered"),
+            F.max("newest_at").alias("newest_at"),
+        )
+        self.ledger.upsert(entries, batch_id)
 
     def read(self) -> DataFrame:
         return self.delivered.read()
 
+    def missed_weeks(self) -> DataFrame:
+        """Return each `week` whose delivered counts lack rows, or will once it closes, with its `missed_downloads`."""
+        ledger = self.ledger.read()
+        # The newest batch has moved the watermark only for the one after it.
+        applied = ledger.where(F.col("batch") < ledger.agg(F.max("batch")).scalar())
+        (open_from,) = applied.agg(week_of(shift_seconds(F.max("newest_at"), -self.delay_seconds))).first()
+        missed = F.when(F.col(WEEK) < open_from, F.col("arrived") - F.col("delivered")).otherwise(F.col("postdated"))
+        weeks = ledger.groupBy(F.col(WEEK).alias("week")).agg(F.sum(missed).alias("missed_downloads"))
+        return weeks.where("missed_downloads > 0")
+
 
 class WeeklyMetricsStream(StreamJob):
-    """Keeps the weekly metrics of a fixed table of `packages` current, however late a download arrives.
+    """Keeps the weekly metrics of a table of `packages` current, however late a download arrives.
 
     A download changes its package's rows from its own week on, so only those are rewritten. One in the
-    first week of history may move the origin of any package, so then all are.
+    first week of history may move the origin of any package, so then all are. The packages are fixed while
+    the job runs. Resumed with others, it first recomputes those that differ.
     """
 
     sources = (DOWNLOADS,)
 
     def __init__(self, spark: SparkSession, root: str, packages: DataFrame) -> None:
         super().__init__(spark, root)
-        self.packages = materialize(packages.select(NAME, FIRST_UPLOADED_AT))
+        self.packages = materialize(packages.select(NAME, FIRST_UPLOADED_AT, F.lit(True).alias("known")))
+        self.used_packages = self._table("packages", KNOWN_PACKAGES, [NAME])
         self.counts = self._table("counts", schemas.WEEKLY_DOWNLOADS, [NAME, WEEK])
         self.metrics = self._table("weekly_metrics", schemas.WEEKLY_METRICS, [NAME, WEEK])
 
+    def start(self, data_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        self._adopt_packages()
+        return super().start(data_dir, every, files_per_batch)
+
+    def _adopt_packages(self) -> None:
+        used = self.used_packages.read().where("known")
+        gone = used.join(self.packages, NAME, "left_anti").withColumn("known", F.lit(False))
+        differing = materialize(self.packages.subtract(used).unionByName(gone))
+        if not differing.isEmpty():
+            self.metrics.upsert(weekly_metrics(self.counts.read(), differing.where("known")))
+            self.used_packages.upsert(differing)
+
     def summarize(self, downloads: DataFrame) -> DataFrame:
         return weekly_downloads(stage_downloads(downloads))
 
@@ -133,10 +189,11 @@ class WeeklyMetricsStream(StreamJob):
             metrics = touched.join(stale, NAME).where(F.col(WEEK) >= F.col("stale_from"))
         else:
             metrics = weekly_metrics(counts, self.packages, history_start)
-        self.metrics.upsert(metrics, batch_id)
+        # These are whole values, so a replayed batch may write them again.
+        self.metrics.upsert(metrics)
 
     def read(self) -> DataFrame:
-        return self.metrics.read()
+        return self.metrics.read().join(self.used_packages.read().where("not known"), NAME, "left_anti")
 
 
 class RollingDownloadsStream(StreamJob):

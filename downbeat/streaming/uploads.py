@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, NAME, UPLOADED_AT, URL, VERSION
 from downbeat.operators.packages import summarize_versions, version_details
-from downbeat.operators.skew import likely_to_join
+from downbeat.operators.skew import likely_to_join, salted_join
 from downbeat.operators.staging import stage_downloads, stage_uploads
 from downbeat.operators.traffic import URL_PREFIX
-from downbeat.session import scoped_settings
+from downbeat.session import materialize, scoped_settings
 from downbeat.sources import schemas
+from downbeat.sources.filesystem import Location
 from downbeat.sources.logs import DOWNLOADS, UPLOADS
+from downbeat.sources.partitioned import WRITE_SETTINGS, read_folders
 from downbeat.streaming.base import StreamJob
 
 VERSION_DETAILS = """
     package_name string, package_version string, package_uploaded_at timestamp,
     package_summary string, package_home_page string, package_download_url string
 """
-FILE_EVENTS = "path string, micros bigint, batch bigint, kind string"
+FILE_EVENTS = "path string, micros bigint, is_upload boolean, span bigint, batch bigint"
 EARLY_DOWNLOADS = "path string, uploaded_at timestamp, downloads bigint, first_download_at timestamp"
 
 
@@ -54,16 +57,20 @@ class ReleaseDownloadsStream(StreamJob):
     """Counts the downloads of each uploaded file within `period` of its upload. Either may arrive first.
 
     A stream-to-stream join without a watermark would hold the whole download log as state, with each
-    popular file in a single task. Both logs go to a narrow Parquet journal instead. A batch joins its new
-    downloads to all uploads, and its new uploads to the stretch of earlier downloads that they can reach.
+    popular file in a single task. Both logs go to a narrow Parquet journal instead, with one folder per span of
+    `span_periods` periods. A batch opens only the spans that its own rows can reach, so its cost does not grow
+    with history, and one old late row costs one or two old spans.
     """
 
     sources = (DOWNLOADS, UPLOADS)
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, period: timedelta = timedelta(hours=72)) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, period: timedelta = timedelta(hours=72), span_periods: int = 10
+    ) -> None:
         super().__init__(spark, root)
         self.period_micros = period // timedelta(microseconds=1)
+        self.span_periods = span_periods
         self.journal = f"{root}/journal"
         self.totals = self._table("release_downloads", EARLY_DOWNLOADS, ["path", "uploaded_at"])
 
@@ -71,15 +78,16 @@ class ReleaseDownloadsStream(StreamJob):
         fetches = (
             stage_downloads(downloads)
             .where(F.col(URL).startswith(URL_PREFIX))
-            .select(F.substr(URL, F.lit(len(URL_PREFIX) + 1)), F.unix_micros(DOWNLOADED_AT), F.lit("download"))
+            .select(F.substr(URL, F.lit(len(URL_PREFIX) + 1)), F.unix_micros(DOWNLOADED_AT), F.lit(False))
         )
-        files = stage_uploads(uploads).select("package_path", F.unix_micros(UPLOADED_AT), F.lit("upload"))
-        return fetches.union(files).toDF("path", "micros", "kind").dropna()
+        files = stage_uploads(uploads).select("package_path", F.unix_micros(UPLOADED_AT), F.lit(True))
+        return fetches.union(files).toDF("path", "micros", "is_upload").dropna()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self._record(changes, batch_id)
+        arrived = materialize(changes)
+        self._record(arrived, batch_id)
         gains = (
-            self._new_matches(batch_id)
+            self._new_matches(arrived, batch_id)
             .groupBy("path", F.timestamp_micros("uploaded").alias("uploaded_at"))
             .agg(F.count("*").alias("gained"), F.timestamp_micros(F.min("micros")).alias("first_gained_at"))
         )
@@ -91,38 +99,48 @@ class ReleaseDownloadsStream(StreamJob):
         )
         self.totals.upsert(totals, batch_id)
 
-    def _record(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch to the journal. A replayed one holds the same rows, so it rewrites its own folder."""
-        # With a writer per kind, rows stay in order of arrival, in which a search by time skips most files.
-        with scoped_settings(changes.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-            changes.write.mode("overwrite").partitionBy("kind").parquet(f"{self.journal}/batch={batch_id}")
+    def _record(self, arrived: DataFrame, batch_id: int) -> None:
+        """Add a batch to the journal. A replayed one holds the same rows, so it rewrites its own folders."""
+        placed = arrived.withColumns({"span": self._span(F.col("micros")), "batch": F.lit(batch_id)})
+        with scoped_settings(arrived.sparkSession, WRITE_SETTINGS):
+            # In sorted files, a search for uploads skips the downloads.
+            writer = placed.hint("rebalance", "span").sortWithinPartitions("span", "batch", "is_upload", "micros").write
+            writer.partitionBy("span", "batch").option("partitionOverwriteMode", "dynamic").parquet(self.journal, "overwrite")
 
-    def _new_matches(self, batch_id: int) -> DataFrame:
+    def _new_matches(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Return the pairs of download and upload whose second half came with this batch."""
-        journal = self.spark.read.schema(FILE_EVENTS).parquet(self.journal)
-        fetches, files = (journal.where(F.col("kind") == kind) for kind in ("download", "upload"))
+        micros, is_upload = F.col("micros"), F.col("is_upload")
+        far_end = F.when(is_upload, micros + self.period_micros).otherwise(micros - self.period_micros)
+        # The calendar bounds the number of spans.
+        reach = arrived.select(is_upload, F.explode(F.array(self._span(micros), self._span(far_end)))).distinct().collect()
         # A repeated upload counts for the batch that first brought it.
-        uploads = files.groupBy("path", F.col("micros").alias("uploaded")).agg(F.min("batch").alias("batch"))
-        arrived_now = F.col("batch") == batch_id
-        matches = self._match(fetches.where(arrived_now), uploads)
-        if batch_id == 0:
-            return matches
-        first, last = files.where(arrived_now).agg(F.min("micros"), F.max("micros") + self.period_micros).first()
-        reachable = fetches.where(~arrived_now & F.col("micros").between(first, last))
-        return matches.unionByName(self._match(reachable, uploads.where(arrived_now)))
+        files = self._read_spans(span for _, span in reach).where(is_upload)
+        uploads = materialize(files.groupBy("path", micros.alias("uploaded")).agg(F.min("batch").alias("batch")))
+        earlier = self._read_spans(span for of_upload, span in reach if of_upload).where(F.col("batch") < batch_id)
+        late = self._match(earlier.where(~is_upload), uploads.where(F.col("batch") == batch_id))
+        return late.union(self._match(arrived.where(~is_upload), uploads))
+
+    def _read_spans(self, spans: Iterable[int]) -> DataFrame:
+        stored = set(Location(self.spark, self.journal).find("span=*"))
+        return read_folders(self.spark, self.journal, sorted(stored & {f"span={span}" for span in spans}), FILE_EVENTS)
 
     def _match(self, fetches: DataFrame, uploads: DataFrame) -> DataFrame:
         """Pair downloads with the uploads that they follow closely enough.
 
-        Time is cut into slots of one period, and an upload reaches into two. Most downloads come
-        much later than that, and are dropped before the shuffle.
+        Time is cut into slots of one period, and an upload reaches into two. Most downloads come much later
+        than that, and are dropped before the shuffle. Those of a popular new file are salted.
         """
-        slot = F.expr(f"uploaded div {self.period_micros}")
+        slot, key = self._slot(F.col("uploaded")), ["path", "slot"]
         reach = uploads.select("path", "uploaded", F.explode(F.array(slot, slot + 1)).alias("slot"))
-        slotted = fetches.select("path", "micros", F.expr(f"micros div {self.period_micros}").alias("slot"))
+        nearby = likely_to_join(fetches.select("path", "micros", self._slot(F.col("micros")).alias("slot")), reach, key)
         elapsed = F.col("micros") - F.col("uploaded")
-        nearby = likely_to_join(slotted, reach, ["path", "slot"]).join(reach, ["path", "slot"])
-        return nearby.where((elapsed >= 0) & (elapsed < self.period_micros))
+        return salted_join(nearby, reach, key, spread_by=["micros"]).where((elapsed >= 0) & (elapsed < self.period_micros))
+
+    def _slot(self, micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(self.period_micros))
+
+    def _span(self, micros: Column) -> Column:
+        return F.floor(self._slot(micros) / self.span_periods)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -2,7 +2,10 @@
 
 import pytest
 
+from downbeat.cli import QUERIES
 from downbeat.session import build_session
+from downbeat.sources.logs import SOURCES
+from tests.support import append_file, rows_of
 
 
 def pytest_addoption(parser):
@@ -23,3 +26,16 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a named query on the given rows of each raw table, and returns its sorted rows."""
+
+    def run(query, **tables):
+        folder = tmp_path_factory.mktemp(query)
+        for source in SOURCES:
+            append_file(folder, source, tables.pop(source.name, []))
+        return rows_of(QUERIES[query](spark, str(folder), **tables))
+
+    return run

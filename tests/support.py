@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +94,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def task_sizes(rows: DataFrame) -> Counter:
+    """The number of rows that each task produces."""
+    return Counter(dict(rows.groupBy(F.spark_partition_id()).count().collect()))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = task_sizes(rows)
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the raw tables that `folder` holds."""
     with duckdb.connect(config={"memory_limit": "2GB"}) as connection:

@@ -1,13 +1,16 @@
 """The command line, from raw logs to a comparison."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from downbeat import cli
+from downbeat.jobs.sync import ServingStore
 from downbeat.sources.logs import DOWNLOADS, UPLOADS
+from downbeat.sources.schemas import WEEKLY_METRICS
 from tests import example
-from tests.support import append_file, rows_of
+from tests.support import append_file, day, download, frame, rows_of
 
 REFRESH = "refresh --data {0} --warehouse {0}/w --serving {0}/s --store {0}/p --public-base https://files.example"
 
@@ -36,6 +39,23 @@ def test_build_check_sync_publish_and_look_up(run, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "0.75" in shown and "A backport" in shown
 
+    append_file(tmp_path, DOWNLOADS, [download("beta", "2024-01-16")])
+    assert run(REFRESH.replace("refresh", "backfill") + dates) == 0
+    assert run("mirror --store {0}/p --public-base https://files.example --copy {0}/c") == 0
+    assert run("build --data {0} --warehouse {0}/w") == run("unused --warehouse {0}/w --serving {0}/s") == 0
+    delivered, imported, unused = capsys.readouterr().out.splitlines()
+    assert (delivered, imported) == ("Delivered weeks from 2024-01-15 to 2024-01-22", "Imported 5 files")
+    assert "packages/version=000000" in unused
+
+
+def test_a_comparison_is_shown_through_its_newest_week(spark, run, tmp_path, capsys):
+    weeks = [day("2024-01-22") - timedelta(weeks=back) for back in range(3)]
+    names = [f"p{number}" for number in range(80)]
+    metrics = frame(spark, WEEKLY_METRICS, [(name, week, 1, 1, week, 1) for name in names for week in weeks])
+    ServingStore(spark, f"{tmp_path}/s").sync_metrics(metrics, example.NOW, weeks[-1], weeks[0])
+    run(f"compare {' '.join(names)} --serving {{0}}/s")
+    assert capsys.readouterr().out.count("2024-01-22") == 80
+
 
 def test_queries_and_streams_can_write_their_result(spark, run, tmp_path):
     assert run("query weekly_leaderboard --data {0} --out {0}/board") == 0
@@ -44,11 +64,13 @@ def test_queries_and_streams_can_write_their_result(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == example.METRICS
 
 
-def test_reports_can_run_from_the_warehouse_without_the_logs(spark, run, tmp_path):
+def test_reports_can_run_from_the_warehouse_without_the_logs(spark, run, tmp_path, caplog):
     run("build --data {0} --warehouse {0}/w --start 2024-01-01 --end 2024-01-31")
     assert run("query build_weekly_metrics --data {0}/gone --from-warehouse {0}/w --out {0}/metrics") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/metrics")) == example.METRICS
     assert run("query lookalike_names --data {0}/gone --from-warehouse {0}/w") == 0
+    assert run("query trending_packages --data {0}/gone --from-warehouse {0}/w") == 0
+    assert "The warehouse lacks 22 of the weeks from 2023-07-31" in caplog.text
 
 
 @pytest.mark.parametrize(

@@ -205,3 +205,28 @@ def test_planted_shifts_are_found_and_passing_events_are_not(spark, outage_weeks
         ("giant-jumps", 80, "level", "up", pytest.approx(3, rel=0.2)),
         ("takes-off", pytest.approx(85, abs=4), "slope", "up", pytest.approx(1.05**26, rel=0.3)),
     ]
+
+
+@pytest.mark.parametrize("large", [1, 2, 3, 30])
+def test_a_doubling_of_the_whole_index_is_no_shift(spark, large):
+    start, chance = day("2022-01-03"), np.random.default_rng(large)
+    sizes = [*chance.uniform(0.2, 2, 300), *[500] * large]
+    rows = [
+        (str(package), start + timedelta(weeks=week), int(count))
+        for package, size in enumerate(sizes)
+        for week, count in enumerate(chance.poisson(size * np.repeat([1, 2], 50)))
+        if count
+    ]
+    assert rows_of(shifts.detect_trend_shifts(frame(spark, SERIES_SCHEMA, rows), start + timedelta(weeks=100))) == []
+
+
+def test_both_shift_queries_find_a_small_packages_shift_in_raw_rows(answer):
+    start, chance = day("2023-07-17"), np.random.default_rng(1)
+    counts = {f"steady-{size}": chance.poisson(size, 100) for size in range(1, 16)}
+    counts["small"] = [1, 0, 0, 0, 0] * 10 + [4, 5] * 25
+    reports = [(start + timedelta(weeks=week), name, n) for name, own in counts.items() for week, n in enumerate(own)]
+    logged = [download(name, str(date)) for date, name, n in reports for _ in range(n)]
+
+    found = answer("detect_trend_shifts", file_downloads=logged)
+    assert [row[:4] for row in found] == [("small", start + timedelta(weeks=50), "level", "up")]
+    assert answer("detect_proxy_shifts", daily_downloads=[*reports, (None, "a", 1), (start, None, 1)])[0][:5] == found[0][:5]

@@ -1,7 +1,8 @@
 """Plans push filters down, read few columns, and spread hot keys."""
 
+import random
 import re
-from collections import Counter
+from urllib.parse import urlencode
 
 import pytest
 from pyspark.sql import Window
@@ -9,21 +10,113 @@ from pyspark.sql import functions as F
 
 from downbeat.cli import QUERIES
 from downbeat.functions.dates import day_of
-from downbeat.operators import rivals, skew
-from downbeat.plans import trends_sql
+from downbeat.models import suggestions
+from downbeat.operators import graphs, rivals, search, skew
+from downbeat.operators.requests import resolve_chart_requests
+from downbeat.plans import snapshot, trends_sql
 from downbeat.plans.snapshot import Snapshot
-from downbeat.session import scoped_settings
-from downbeat.sources.logs import DOWNLOADS
+from downbeat.session import materialize, scoped_settings
+from downbeat.sources.logs import DOWNLOADS, REQUESTS
 from downbeat.sources.partitioned import WeeklyTable
 from downbeat.sources.schemas import WEEKLY_DOWNLOADS
 from downbeat.weeks import WeekRange
 from tests import example
-from tests.support import assert_matches_sql, data_dir, day, frame, plan_of, rows_of
+from tests.support import (
+    assert_matches_sql,
+    data_dir,
+    day,
+    download,
+    frame,
+    largest_task_share,
+    plan_of,
+    request,
+    rows_of,
+    task_sizes,
+    upload,
+)
+
+
+@pytest.fixture
+def wide_shuffles(spark):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def results_of(monkeypatch, module, function: str) -> list:
+    """Record what a module's function returns from now on."""
+    results, original = [], getattr(module, function)
+    monkeypatch.setattr(module, function, lambda *args, **more: results.append(original(*args, **more)) or results[-1])
+    return results
+
+
+def log_scan_filters(spark, monkeypatch, query: str) -> list[str]:
+    """The pushed filters of each scan of the download log in a query, also in its checkpoints."""
+    plans = []
+    monkeypatch.setattr(snapshot, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(QUERIES[query](spark, data_dir("sf0.001"))))
+    return re.findall(r"file_downloads\.parquet\]\n(.*)", "".join(plans))
+
+
+def test_the_metrics_of_all_packages_scan_the_log_once(spark, monkeypatch):
+    assert len(log_scan_filters(spark, monkeypatch, "build_weekly_metrics")) == 1
+
+
+@pytest.mark.parametrize("query", ["compare_packages", "trend_series"])
+def test_a_chart_never_scans_the_whole_log(spark, monkeypatch, query):
+    by_name, *by_time = log_scan_filters(spark, monkeypatch, query)
+    assert "In(project" in by_name and by_time and all("LessThan(timestamp" in pushed for pushed in by_time)
+
+
+def test_searches_with_a_popular_prefix_meet_few_names_in_many_tasks(spark, monkeypatch, wide_shuffles):
+    packages = frame(spark, "package_name string, package_summary string", [(f"py-z{n:04}", None) for n in range(8000)])
+    terms = [f"py-%z{number:04}" for number in range(2000)] + ["py-%z", "p%y-z"]
+    log = [request(number, route="/package-search-results", package_name=term) for number, term in enumerate(terms)]
+    joins = results_of(monkeypatch, search, "salted_join")
+    answers = search.answer_search_requests(frame(spark, REQUESTS.schema, log), packages)
+    compared = task_sizes(joins[0])
+
+    assert answers.where("position > 0").count() == 2000 + 2 * 10
+    assert compared.total() < 60_000 and max(compared.values()) < 0.15 * compared.total()
+
+
+def test_paths_through_a_hub_are_built_by_many_tasks(spark, monkeypatch, wide_shuffles):
+    edges = [(f"in{number}", "hub") for number in range(300)] + [("hub", f"out{number}") for number in range(300)]
+    joins = results_of(monkeypatch, graphs, "salted_join")
+    sizes, checkpoint = [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda rows: sizes.append(task_sizes(joins[0])) or checkpoint(rows))
+    assert graphs.shortest_paths(frame(spark, "source string, target string", edges)).count() == 600 + 300**2
+    assert sizes[0].total() == 300**2 and max(sizes[0].values()) < 0.3 * 300**2
+
+
+def test_packages_without_dependents_share_their_paths(spark, monkeypatch, answer):
+    apps = [upload(f"app{number}", "1", "2024-01-01", requires_dist=["hub"]) for number in range(200)]
+    hub = upload("hub", "1", "2024-01-01", requires_dist=[f"lib{number}" for number in range(200)])
+    paths = results_of(monkeypatch, graphs, "shortest_paths")
+    fetched = [download(name, "2024-01-01") for name in ("app3", "app4", "hub")]
+    dependents = answer("transitive_dependents", distribution_metadata=[*apps, hub], file_downloads=fetched)
+
+    assert dependents[:2] == [("hub", 200, 200, 1, 2), ("lib0", 1, 201, 2, 3)]
+    assert paths[0].count() == 200 + 201
+
+
+def test_rival_pairs_are_exact_without_expanding_a_crawlers_lists(spark, monkeypatch):
+    chance, names = random.Random(3), [f"p{number}" for number in range(200)]
+    visits = [(0, names), (0, names[50:]), (None, names[:150])]
+    visits += [(chance.randrange(1, 40), chance.sample(names[: chance.choice([8, 200])], 3)) for _ in range(150)]
+    log = [request(n, urlencode({"packages": own}, True), visitor_id=visitor) for n, (visitor, own) in enumerate(visits)]
+    requests = resolve_chart_requests(frame(spark, REQUESTS.schema, log))
+    all_pairs = rows_of(rivals.compared_together(requests))
+    expansions = results_of(monkeypatch, rivals, "shared_selections")
+    for least in (2, 3):
+        assert rows_of(rivals.rival_pairs(requests, least)) == [pair for pair in all_pairs if pair[3] >= least]
+    assert expansions[0].count() <= 3 * 150 < len(all_pairs) / 40
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+def test_suggestions_take_work_linear_in_a_selection(spark):
+    selection = frame(spark, "names array<string>, visitor_id bigint", [(list(map(str, range(1000))), 1)])
+    steps = suggestions.walk_steps(selection)
+    assert steps.count() <= 2 * suggestions.WALKS * 1000
+    assert set(rows_of(steps.groupBy("package_name").sum("share").drop("package_name"))) == {(1.0,)}
 
 
 def test_a_load_reads_two_columns_of_its_own_days_and_shuffles_once(spark, tmp_path):

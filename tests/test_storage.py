@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from downbeat.session import scoped_settings, shared_folder
 from downbeat.sources import schemas
-from downbeat.sources.database import embedded_database
+from downbeat.sources.database import EVERY_ROW, SAME_NAMES, Load, embedded_database
 from downbeat.sources.keyed import KeyedTable
 from downbeat.sources.partitioned import WeeklyTable
+from downbeat.sources.versioned import VersionedTable
 from downbeat.weeks import WeekRange
 from tests import example
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, largest_task_share, rows_of
 
 PAIRS = "package_name string, note string"
 KEY = ["package_name"]
@@ -68,6 +69,27 @@ def test_a_load_without_rows_still_adds_its_column(spark, weekly):
     assert rows_of(weekly.read()) == [(*row, None) for row in example.WEEKLY]
 
 
+def test_a_read_of_one_week_opens_one_folder(weekly, tmp_path):
+    for other in tmp_path.glob("*/*=2024-01-0?/*.parquet"):
+        other.write_text("Corrupted on purpose: opening this file would fail.")
+    week = weekly.read(WeekRange.covering("2024-01-15", "2024-01-15"))
+    assert len(week.inputFiles()) == 1 and rows_of(week) == [example.WEEKLY[1], example.WEEKLY[3]]
+
+
+def test_each_week_of_a_versioned_table_comes_from_the_newest_version_that_covers_it(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/a table", schemas.WEEKLY_DOWNLOADS, "package_downloaded_week")
+    new, middle = ("new", day("2024-01-08"), 9), WeekRange.covering("2024-01-08", "2024-01-15")
+    table.replace_range(frame(spark, table.schema, example.WEEKLY))
+    opened_earlier = table.read()
+    for rows, weeks in (([new], middle), ([new], middle), ([], WeekRange(first=day("2024-01-29")))):
+        table.replace_range(frame(spark, table.schema, rows), weeks)
+
+    kept = [row for row in example.WEEKLY if row[1] in (day("2024-01-01"), day("2024-01-22"))]
+    assert rows_of(table.read()) == [*kept, new] and rows_of(table.read(middle)) == [new]
+    assert rows_of(opened_earlier) == example.WEEKLY
+    assert table.unused_folders() == list(map(str, tmp_path.glob("*/version=000001_*")))
+
+
 def test_upserts_replace_all_rows_of_a_key_and_old_versions_are_folded_away(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=2), {}
     for step, key in enumerate(["a", None, "a", "b", None, "c", "a", "b"]):
@@ -81,6 +103,8 @@ def test_folders_of_an_earlier_writer_are_never_removed(spark, tmp_path):
     for note in "1234":
         KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=1).upsert(frame(spark, PAIRS, [("a", note)]))
     assert len(list(tmp_path.glob("*-changes-*"))) == 4
+    table = KeyedTable(spark, str(tmp_path), PAIRS, KEY)
+    assert table.unused_folders() and not any(folder in str(table.read().inputFiles()) for folder in table.unused_folders())
 
 
 def test_a_failed_or_replayed_upsert_changes_nothing(spark, tmp_path):
@@ -105,12 +129,24 @@ def database(spark):
 def test_the_database_returns_awkward_text_unchanged_and_rolls_back_a_bad_load(spark, database):
     rows = [("", ""), ("a", None), ("a ", " padded "), ("zürich", "😀" * 40_000), ("😀", "it's")]
     for _ in range(2):
-        database.replace_rows("notes", frame(spark, PAIRS, rows))
+        database.load(Load("notes", frame(spark, PAIRS, rows), EVERY_ROW))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.replace_rows("notes", frame(spark, PAIRS, [("b", "1"), ("b", "2")]))
+        database.load(*(Load("notes", frame(spark, PAIRS, [("b", "1")]), scope) for scope in (EVERY_ROW, None)))
     assert rows_of(database.read("notes")) == rows
 
 
+def test_an_upsert_replaces_only_exactly_equal_names(spark, database):
+    for rows in ([("a", "old"), ("a ", "old"), ("b", "old")], [("a", None), ("c", "new")]):
+        database.load(Load("notes", frame(spark, PAIRS, rows), SAME_NAMES))
+    assert rows_of(database.read("notes")) == [("a", None), ("a ", "old"), ("b", "old"), ("c", "new")]
+
+
+def test_names_with_one_prefix_are_read_in_even_ranges(spark, database):
+    rows = [(f"py-'{number:03}", None) for number in range(200)]
+    database.load(Load("notes", frame(spark, PAIRS, rows)))
+    assert rows_of(database.read("notes")) == rows and largest_task_share(database.read("notes")) == 1 / 8
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, database, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, iter([2, 1])
 
@@ -119,7 +155,7 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_loaded(spark, database, mo
             write(*args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_again_once)
-    database.replace_rows("notes", frame(spark, PAIRS, [("a", "once")]))
+    database.load(Load("notes", frame(spark, PAIRS, [("a", "once")])))
     assert rows_of(database.read("notes")) == [("a", "once")]
 
 

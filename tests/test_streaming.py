@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch boundaries or restarts."""
 
 import random
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ from downbeat.operators.packages import package_dimension
 from downbeat.plans import streams_sql
 from downbeat.plans.snapshot import Snapshot
 from downbeat.sources.logs import DOWNLOADS, REQUESTS, UPLOADS
-from downbeat.streaming import downloads, monitoring, site, uploads
+from downbeat.streaming import downloads, ingest, monitoring, site, uploads
+from downbeat.weeks import WeekRange
 from tests import example
 from tests.support import (
     append_file,
@@ -20,6 +22,7 @@ from tests.support import (
     data_dir,
     day,
     download,
+    plan_of,
     request,
     rows_of,
     staged_uploads,
@@ -90,6 +93,55 @@ def test_a_week_closes_three_hours_after_its_end_and_only_one_job_repairs_it(spa
     assert arrive(job, tmp_path, DOWNLOADS, [download(None, "2024-01-07")]) == [(None, week, final_count)]
 
 
+@pytest.mark.parametrize(("now", "future"), [(None, "2999-01-07"), (at("2024-02-01"), "2024-03-04")])
+def test_a_postdated_row_costs_no_other_and_every_missed_row_is_recorded(spark, tmp_path, now, future):
+    job = downloads.OnTimeWeeksStream(spark, f"{tmp_path}/job", now)
+    arrive(job, tmp_path, DOWNLOADS, [download("a", time) for time in ("2024-01-01", future, "1960-01-04", None)])
+    arrive(job, tmp_path, DOWNLOADS, [download("a", time) for time in ("2024-01-02", "2024-01-09", "2024-01-16")])
+    delivered = arrive(job, tmp_path, DOWNLOADS, [download("a", "2024-01-10")] * 2)
+
+    assert delivered == [("a", day("2024-01-01"), 2), ("a", day("2024-01-08"), 1)]
+    assert rows_of(job.missed_weeks()) == [(day("1960-01-04"), 1), (day("2024-01-08"), 2), (day(future), 1)]
+
+
+def test_metrics_resumed_with_other_packages_equal_the_batch_result(spark, tmp_path):
+    def resume(uploads, arrivals):
+        job = downloads.WeeklyMetricsStream(spark, f"{tmp_path}/job", package_dimension(staged_uploads(spark, uploads)))
+        return arrive(job, tmp_path, DOWNLOADS, arrivals)
+
+    # Later, gamma becomes known, beta's first upload moves and my-pkg is withdrawn.
+    resume([*example.UPLOADS[:4], upload("my-pkg", "1", "2024-01-01")], example.DOWNLOADS[:5] + example.DOWNLOADS[6:])
+    assert resume(example.UPLOADS, example.DOWNLOADS[5:6]) == example.METRICS
+
+
+def test_the_landed_log_keeps_every_row_and_a_load_opens_only_its_months(spark, tmp_path):
+    first = [download("a", "2024-01-31 23:59:59.999999", details={"ci": True})] * 2 + [download("a", "2024-04-01")]
+    late = [download("b", "2024-02-01"), download(None, "2024-01-01"), download("a", None)]
+    for rows in (first, late, []):
+        stored = arrive(ingest.DownloadLogStream(spark, f"{tmp_path}/landed"), tmp_path, DOWNLOADS, rows)
+    weekly = Snapshot(spark, f"{tmp_path}/landed").weekly(WeekRange.covering("2024-01-31", "2024-01-31"))
+
+    assert [row[:8] for row in stored] == rows_of(DOWNLOADS.read(spark, str(tmp_path)))
+    assert [row[8] for row in stored] == [row[0] and row[0].date() for row in stored]
+    assert rows_of(weekly) == [("a", day("2024-01-29"), 2), ("b", day("2024-01-29"), 1)]
+    assert re.search(r"PartitionFilters: .*>= 2024-01-01.*<= 2024-02-04", plan_of(weekly))
+
+
+def test_release_downloads_read_only_the_spans_that_a_batch_reaches(spark, tmp_path, monkeypatch):
+    opened, read_folders = [], uploads.read_folders
+    monkeypatch.setattr(uploads, "read_folders", lambda *args: opened.append(len(args[2])) or read_folders(*args))
+    for year in range(2016, 2021):
+        append_file(tmp_path, UPLOADS, [upload("a", "1", f"{year}-06-01", path=str(year))])
+        append_file(tmp_path, DOWNLOADS, [download("a", f"{year}-06-02", url=f"/packages/{path}") for path in (year, "old")])
+    job = uploads.ReleaseDownloadsStream(spark, f"{tmp_path}/job")
+    job.catch_up(str(tmp_path), files_per_batch=1)
+    opened.clear()
+    totals = arrive(job, tmp_path, UPLOADS, [upload("a", "1", time, path="old") for time in ("2016-06-01", "2025-01-01")])
+
+    assert [(row[0], row[2]) for row in totals] == [(str(path), 1) for path in (*range(2016, 2021), "old")]
+    assert max(opened) == 2 < len(list(tmp_path.glob("job/journal/span=*")))
+
+
 def test_late_downloads_correct_later_totals_and_origins(spark, tmp_path):
     packages = package_dimension(staged_uploads(spark, example.UPLOADS))
     job = downloads.WeeklyMetricsStream(spark, f"{tmp_path}/job", packages)
