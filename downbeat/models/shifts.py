@@ -93,7 +93,10 @@ def _index_movement(fits: DataFrame) -> DataFrame:
     return (
         histogram.withColumn("upper", F.when(past_half, F.col("effect")))
         .groupBy("week", "kind")
-        .agg(F.min("upper").alias("common"), (F.sqrt(math.pi / 2 * F.sum("noise")) / F.sum("weight")).alias("common_error"))
+        .agg(
+            F.min("upper").alias("common"),
+            (F.sqrt(math.pi / 2 * F.sum("noise")) / F.sum("weight")).alias("common_error"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from downbeat.operators.rivals import name_demand, visitor_selections
 
 # The most that general popularity can add to a score. One visitor charting just the two names adds 1.
 POPULARITY_WEIGHT = 0.05
-# Random round trips through each selection.
+# Random tours through each selection.
 WALKS = 8
 
 
@@ -47,7 +47,7 @@ def recommend_comparisons(requests: DataFrame, count: int = 5) -> DataFrame:
 
 
 def walk_steps(selections: DataFrame) -> DataFrame:
-    """Walk round each selection in `WALKS` hashed orders, both ways, and return the `share` of each step taken."""
+    """Tour each selection in `WALKS` hashed orders, both ways, and return the `share` of each step taken."""
 
     def shuffled(walk: Column) -> Column:
         draws = F.transform("names", lambda name: F.struct(F.xxhash64("selection", walk, name), name.alias("name")))

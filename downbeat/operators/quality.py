@@ -55,13 +55,16 @@ def evaluate_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
 
 
 def _tally(rows: DataFrame, key: Sequence[str], tests: Sequence[DataTest]) -> DataFrame:
+    def failures(test: DataTest, met: Column) -> Column:
+        return F.count_if(met > 1) if test.key else F.zeroifnull(F.sum(met))
+
     met = F.array(*(F.count_if(F.expr(test.condition)) for test in tests))
     outcomes = [
         F.struct(
             F.lit(test.model).alias("model"),
             F.lit(test.name).alias("test_name"),
             F.zeroifnull(F.sum("rows")).alias("rows_checked"),
-            (F.count_if(F.col("met")[index] > 1) if test.key else F.zeroifnull(F.sum(F.col("met")[index]))).alias("failures"),
+            failures(test, F.col("met")[index]).alias("failures"),
         )
         for index, test in enumerate(tests)
     ]

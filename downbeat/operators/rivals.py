@@ -120,12 +120,14 @@ def _split_by_weight(selections: DataFrame, min_visitors: int) -> tuple[DataFram
 
 def _selections_holding(pairs: DataFrame, selections: DataFrame) -> DataFrame:
     """Return each pair once per selection that holds both names. The search starts from the rarer name."""
-    entries = selections.select(F.struct("selection", "visitor_id", "requests").alias("of"), F.explode("names").alias(NAME))
+    holder = F.struct("selection", "visitor_id", "requests")
+    entries = selections.select(holder.alias("of"), F.explode("names").alias(NAME))
     counts, ends = entries.groupBy(NAME).count(), []
     for side in ("package_a", "package_b"):
         pairs = lookup_join(pairs, counts.toDF(side, f"{side}_count"), side)
         ends.append(F.struct(F.col(f"{side}_count").alias("count"), F.col(side).alias("name")))
-    probes = pairs.select("package_a", "package_b", F.least(*ends)["name"].alias(NAME), F.greatest(*ends)["name"].alias("other"))
+    rarer, other = F.least(*ends)["name"], F.greatest(*ends)["name"]
+    probes = pairs.select("package_a", "package_b", rarer.alias(NAME), other.alias("other"))
     halves = salted_join(materialize(probes), entries, NAME, spread_by=["other"])
     held = halves.join(entries.toDF("of", "other"), ["of", "other"])
     return held.select("package_a", "package_b", "of.visitor_id", "of.requests")

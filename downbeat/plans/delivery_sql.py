@@ -77,6 +77,11 @@ from ({METRICS})
 where package_downloaded_week between '2016-01-01' and '2025-06-11'
 """
 
+IMPORT_PUBLIC_DATASET = f"""
+select * exclude (week), if(week <= '2025-05-26', 1, 1 + (min(week) over () <= '2025-05-26')::int) as import_number
+from ({PUBLISH_WEEKLY_DATASET})
+"""
+
 REBUILD_MANIFEST = r"""
 select distinct regexp_extract(object_path, 'week=([0-9-]+)', 1) as week,
     replace(replace(object_path, 'store://open-data', 'https://data.example'), '=', '%3D') as url

@@ -28,7 +28,9 @@ DERBY_DROPPED = "08006"
 # Scopes of a load. Lengths are compared too, since SQL may ignore trailing spaces.
 EVERY_ROW = "1 = 1"
 SAME_NAMES = f"""
-    EXISTS (SELECT 1 FROM {{staging}} s WHERE s.{NAME} = {{table}}.{NAME} AND LENGTH(s.{NAME}) = LENGTH({{table}}.{NAME}))
+    EXISTS (
+        SELECT 1 FROM {{staging}} s WHERE s.{NAME} = {{table}}.{NAME} AND LENGTH(s.{NAME}) = LENGTH({{table}}.{NAME})
+    )
 """
 
 

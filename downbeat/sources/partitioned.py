@@ -105,7 +105,8 @@ class WeeklyTable:
         """Replace the weeks for which `rows` has data, and return them. All others are left alone."""
         known = self._columns()
         added = {column: kind for column, kind in rows.dtypes if self.evolves and column not in known}
-        require_columns(rows, dict(column_types(self.schema)) | {c: known.get(c) for c in rows.columns} | added, self.path)
+        given = {column: (known | added).get(column) for column in rows.columns}
+        require_columns(rows, dict(column_types(self.schema)) | given, self.path)
         if added:
             self._record_columns(rows)
         written = write_folders(rows, self.path, self.partition, "overwrite")
@@ -139,8 +140,7 @@ class WeeklyTable:
             ordered.write.partitionBy(self.partition).option("maxRecordsPerFile", 0).parquet(staging.uri)
             for week, parts in groupby(staging.find("*/part-*"), key=folder_date):
                 folder = f"{self.partition}={week}"
-                # Spark names each file after the task that wrote it.
-                names = {part: f"{folder}/data_{int(part.split('/')[1].split('-')[1]) % files_per_week}.parquet" for part in parts}
+                names = {part: f"{folder}/data_{_task_number(part) % files_per_week}.parquet" for part in parts}
                 for part, name in names.items():
                     table.move(f"{staging.name}/{part}", name if week in stored else f"{staging.name}/{name}")
                 if week in stored:
@@ -169,3 +169,8 @@ class WeeklyTable:
     def _record_columns(self, rows: DataFrame) -> None:
         number = len(self._column_records())
         rows.limit(0).write.parquet(OwnFolder(self.spark, self.path, f"{COLUMNS_FOLDER}-{number:04d}").uri)
+
+
+def _task_number(part: str) -> int:
+    """The number of the task that wrote a file like `week=2024-01-01/part-00007-1a2b.parquet`."""
+    return int(part.partition("/")[2].split("-")[1])

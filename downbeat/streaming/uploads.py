@@ -105,14 +105,15 @@ class ReleaseDownloadsStream(StreamJob):
         with scoped_settings(arrived.sparkSession, WRITE_SETTINGS):
             # In sorted files, a search for uploads skips the downloads.
             writer = placed.hint("rebalance", "span").sortWithinPartitions("span", "batch", "is_upload", "micros").write
-            writer.partitionBy("span", "batch").option("partitionOverwriteMode", "dynamic").parquet(self.journal, "overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.journal, "overwrite", ["span", "batch"])
 
     def _new_matches(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Return the pairs of download and upload whose second half came with this batch."""
         micros, is_upload = F.col("micros"), F.col("is_upload")
         far_end = F.when(is_upload, micros + self.period_micros).otherwise(micros - self.period_micros)
         # The calendar bounds the number of spans.
-        reach = arrived.select(is_upload, F.explode(F.array(self._span(micros), self._span(far_end)))).distinct().collect()
+        ends = F.explode(F.array(self._span(micros), self._span(far_end)))
+        reach = arrived.select(is_upload, ends).distinct().collect()
         # A repeated upload counts for the batch that first brought it.
         files = self._read_spans(span for _, span in reach).where(is_upload)
         uploads = materialize(files.groupBy("path", micros.alias("uploaded")).agg(F.min("batch").alias("batch")))
@@ -134,7 +135,8 @@ class ReleaseDownloadsStream(StreamJob):
         reach = uploads.select("path", "uploaded", F.explode(F.array(slot, slot + 1)).alias("slot"))
         nearby = likely_to_join(fetches.select("path", "micros", self._slot(F.col("micros")).alias("slot")), reach, key)
         elapsed = F.col("micros") - F.col("uploaded")
-        return salted_join(nearby, reach, key, spread_by=["micros"]).where((elapsed >= 0) & (elapsed < self.period_micros))
+        pairs = salted_join(nearby, reach, key, spread_by=["micros"])
+        return pairs.where((elapsed >= 0) & (elapsed < self.period_micros))
 
     def _slot(self, micros: Column) -> Column:
         return F.call_function("div", micros, F.lit(self.period_micros))

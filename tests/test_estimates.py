@@ -229,4 +229,5 @@ def test_both_shift_queries_find_a_small_packages_shift_in_raw_rows(answer):
 
     found = answer("detect_trend_shifts", file_downloads=logged)
     assert [row[:4] for row in found] == [("small", start + timedelta(weeks=50), "level", "up")]
-    assert answer("detect_proxy_shifts", daily_downloads=[*reports, (None, "a", 1), (start, None, 1)])[0][:5] == found[0][:5]
+    reported = answer("detect_proxy_shifts", daily_downloads=[*reports, (None, "a", 1), (start, None, 1)])
+    assert [row[:5] for row in reported] == [row[:5] for row in found]

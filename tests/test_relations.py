@@ -27,9 +27,11 @@ def test_each_request_is_answered_with_its_own_weeks_and_shares(answer):
 def test_answers_equal_single_comparisons_for_every_preset(answer):
     firsts = {"1month": "2023-12-25", "3months": "2023-10-30", "6months": "2023-07-31", "1year": "2023-01-30"}
     firsts |= {"2years": "2022-01-31", "5years": "2019-01-28", "allTime": "2015-12-28"}
-    tables = TABLES | {"file_downloads": [*example.DOWNLOADS, *(download("alpha", d) for d in [*firsts.values(), "2015-12-27"])]}
+    on_first_days = [download("alpha", first) for first in [*firsts.values(), "2015-12-27"]]
+    tables = TABLES | {"file_downloads": example.DOWNLOADS + on_first_days}
     names = ["alpha", "beta"]
-    answers = answer("answer_chart_requests", web_requests=[chart(n, names, each) for n, each in enumerate(firsts)], **tables)
+    log = [chart(number, names, preset) for number, preset in enumerate(firsts)]
+    answers = answer("answer_chart_requests", web_requests=log, **tables)
     for number, (preset, first) in enumerate(firsts.items()):
         single = answer("compare_packages", names=names, time_range=preset, today=day("2024-01-31"), **tables)
         assert [row[1:] for row in answers if row[0] == number] == single and single[0][1] == day(first)
@@ -57,7 +59,7 @@ def test_a_changed_setting_gives_the_link_to_the_new_chart(answer):
 
 def test_demand_is_ranked_by_visitors_then_requests_then_name(answer):
     log = [chart(1, ["z", "z", "y"], visitor_id=1), chart(2, ["z"], visitor_id=2), chart(3, ["y"]), chart(4, ["y"])]
-    log += [chart(5, [f"p{number:02}" for number in range(20)], visitor_id=1), chart(6, ["y"], route="/embed", visitor_id=9)]
+    log += [chart(5, [f"p{n:02}" for n in range(20)], visitor_id=1), chart(6, ["y"], route="/embed", visitor_id=9)]
     fetched = [download("z", time) for time in ("2024-01-01", "2024-01-31 23:59:59.999999", "2024-02-01")]
     assert answer("most_requested_packages", web_requests=log + log[:1], file_downloads=fetched) == [
         (day("2024-01-01"), 1, "z", 2, 2, 2),
@@ -77,7 +79,8 @@ def test_pairs_count_requests_and_known_visitors(answer):
 
 
 def test_dependencies_come_from_the_latest_file_under_canonical_names(answer):
-    entries = [" Some_.Lib[fast]>=1", "some-lib; extra == 'x'", "extras>=1", "tool ; extra == 'test'", "my_app", ">=1", None]
+    entries = [" Some_.Lib[fast]>=1", "some-lib; extra == 'x'", "extras>=1", "tool ; extra == 'test'"]
+    entries += ["my_app", ">=1", None]
     uploads = [upload("My.App", "2", "2024-01-02", requires_dist=entries), upload("some_lib", "1", None)]
     uploads += [upload("my.app", "3", "2024-01-01", requires_dist=["outdated"])]
     assert answer("dependency_edges", distribution_metadata=uploads) == [

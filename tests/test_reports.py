@@ -68,7 +68,8 @@ def test_index_totals_count_a_package_as_new_once(answer):
 def test_the_smoothed_series_fills_gaps_and_looks_back_52_weeks(answer):
     rows = weekly("a", "2024-06-03", [4, 0, 2, *[0] * 49, 6, 2, 9]) + [download("too-new", "2025-06-16")]
     series = [row[2:] for row in answer("smoothed_weekly_series", file_downloads=rows)]
-    assert series[:5] == [(4, 4.0, None, None), (0, 2.0, -4, None), (2, 2.0, 2, None), (0, 1.5, -2, None), (0, 0.5, 0, None)]
+    assert [row[:3] for row in series[:5]] == [(4, 4.0, None), (0, 2.0, -4), (2, 2.0, 2), (0, 1.5, -2), (0, 0.5, 0)]
+    assert {row[3] for row in series[:52]} == {None}
     assert series[52:] == [(6, 1.5, 6, 1.5), (2, 2.0, -4, None)]
 
 
@@ -94,7 +95,8 @@ def test_cohorts_carry_totals_through_idle_weeks(answer):
 
 
 def test_a_new_file_of_an_old_version_makes_it_the_latest_again(answer):
-    files = [("1", "01-01"), ("1", "01-02"), ("10", "02-01"), ("9", "02-01"), ("1", "03-01 00:00:00.5"), (None, "04-01")]
+    files = [("1", "01-01"), ("1", "01-02"), ("10", "02-01"), ("9", "02-01")]
+    files += [("1", "03-01 00:00:00.5"), (None, "04-01")]
     uploads = [upload(name, version, f"2024-{time}") for version, time in files for name in ("a", "A")]
     assert answer("package_history", distribution_metadata=[*uploads, upload("a", "5", None)]) == [
         ("a", at("2024-01-01"), at("2024-02-01"), "1"),
@@ -105,7 +107,8 @@ def test_a_new_file_of_an_old_version_makes_it_the_latest_again(answer):
 
 def test_adoption_counts_calendar_weeks_and_keeps_unknown_versions(answer):
     rows = [fetch("1", f"2024-01-07 {LAST_INSTANT}"), fetch("1", "2024-01-15"), fetch("2", "2024-01-15")]
-    assert answer("version_adoption", file_downloads=[*rows, fetch(None, "2024-01-16"), download("a", "2024-01-17")]) == [
+    rows += [fetch(None, "2024-01-16"), download("a", "2024-01-17")]
+    assert answer("version_adoption", file_downloads=rows) == [
         ("a", day("2024-01-01"), "1", 1, 1.0, 1),
         ("a", day("2024-01-15"), None, 2, 0.5, 1),
         ("a", day("2024-01-15"), "1", 1, 0.25, 3),
@@ -131,7 +134,8 @@ def test_uplift_periods_include_their_start_and_may_overlap(answer):
     uploads = [upload("a", "1", "2024-01-15 12:00"), upload("a", "1", "2024-03-01"), upload("a", "2", "2024-01-20")]
     edges = [f"2024-01-{date} {time}" for date in ("01", "15", "29") for time in ("11:59:59.999999", "12:00")]
     rows = [download("a", time) for place, time in enumerate(edges) for _ in range(2**place)]
-    assert answer("release_uplift", file_downloads=rows, distribution_metadata=[*uploads, upload("b", "1", "2010-01-01")]) == [
+    uploads.append(upload("b", "1", "2010-01-01"))
+    assert answer("release_uplift", file_downloads=rows, distribution_metadata=uploads) == [
         ("a", "1", at("2024-01-15 12:00"), 2 + 4, 8 + 16, 4.0),
         ("a", "2", at("2024-01-20"), 4 + 8, 16 + 32, 4.0),
         ("b", "1", at("2010-01-01"), 0, 0, None),
@@ -170,9 +174,10 @@ def test_a_mirror_on_a_build_server_counts_as_a_mirror(answer):
 
 
 def test_bandwidth_takes_each_files_greatest_positive_size_once(answer):
-    uploads = [upload(None, None, None, path=path, size=size) for path, size in [("x", 5), ("x", 7), ("x", 7), ("y", 0)]]
+    uploads = [upload(None, None, None, path=path, size=size) for path, size in zip("xxxy", [5, 7, 7, 0])]
     rows = [download("a", "2024-01-31", url=url) for url in ("/packages/x", "/packages/x", "/packages/y", "x", None)]
-    assert answer("bandwidth_by_package", file_downloads=[*rows, download("a", "2024-02-01")], distribution_metadata=uploads) == [
+    rows.append(download("a", "2024-02-01"))
+    assert answer("bandwidth_by_package", file_downloads=rows, distribution_metadata=uploads) == [
         ("a", day("2024-01-01"), 5, 3, 14),
         ("a", day("2024-02-01"), 1, 1, 0),
     ]
@@ -202,7 +207,8 @@ def test_staging_keeps_one_whole_file_per_version(answer):
 
 
 def test_duplicate_uploads_tell_copies_from_conflicts(answer):
-    uploads = [upload("a", "1", None, filename="lists", requires=own) for own in (None, None, [], ["x", "y"], ["y", "x"])]
+    lists = [None, None, [], ["x", "y"], ["y", "x"]]
+    uploads = [upload("a", "1", None, filename="lists", requires=requires) for requires in lists]
     uploads += [upload("a", "1", f"2024-01-01 00:00:00.00000{digit}", filename="times") for digit in "112"]
     uploads += [upload("a", "1", None, filename=name) for name in ("Lists", None, None)]
     assert answer("duplicate_uploads", distribution_metadata=uploads) == [

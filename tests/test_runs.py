@@ -75,7 +75,8 @@ def test_adjacent_stale_weeks_become_one_backfill(answer):
 def test_a_week_is_stale_if_any_of_its_files_precedes_its_last_load(answer):
     files = [("01/a.parquet", "09"), ("08/a.parquet", "09 23:59:59.999999"), ("08/b.parquet", "30")]
     files += [("22/a.PARQUET", "30"), ("22/_temporary/a.parquet", "30"), ("15/a.parquet", "30")]
-    objects = [(f"store://open-data/weekly-downloads/week=2024-01-{path}", 5, at(f"2024-01-{time}")) for path, time in files]
+    prefix = "store://open-data/weekly-downloads/week=2024-01-"
+    objects = [(prefix + path, 5, at(f"2024-01-{time}")) for path, time in files]
     assert answer("audit_published_weeks", job_runs=LOADS, bucket_objects=objects) == [
         (WEEKS[0], at("2024-01-09"), 1, 5, at("2024-01-09"), "ok"),
         (WEEKS[1], at("2024-01-10"), 2, 10, at("2024-01-09 23:59:59.999999"), "stale"),

@@ -103,7 +103,7 @@ def test_rival_pairs_are_exact_without_expanding_a_crawlers_lists(spark, monkeyp
     chance, names = random.Random(3), [f"p{number}" for number in range(200)]
     visits = [(0, names), (0, names[50:]), (None, names[:150])]
     visits += [(chance.randrange(1, 40), chance.sample(names[: chance.choice([8, 200])], 3)) for _ in range(150)]
-    log = [request(n, urlencode({"packages": own}, True), visitor_id=visitor) for n, (visitor, own) in enumerate(visits)]
+    log = [request(n, urlencode({"packages": own}, True), visitor_id=who) for n, (who, own) in enumerate(visits)]
     requests = resolve_chart_requests(frame(spark, REQUESTS.schema, log))
     all_pairs = rows_of(rivals.compared_together(requests))
     expansions = results_of(monkeypatch, rivals, "shared_selections")

@@ -104,7 +104,7 @@ def test_folders_of_an_earlier_writer_are_never_removed(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), PAIRS, KEY, fold_after=1).upsert(frame(spark, PAIRS, [("a", note)]))
     assert len(list(tmp_path.glob("*-changes-*"))) == 4
     table = KeyedTable(spark, str(tmp_path), PAIRS, KEY)
-    assert table.unused_folders() and not any(folder in str(table.read().inputFiles()) for folder in table.unused_folders())
+    assert {folder in str(table.read().inputFiles()) for folder in table.unused_folders()} == {False}
 
 
 def test_a_failed_or_replayed_upsert_changes_nothing(spark, tmp_path):

@@ -132,11 +132,13 @@ def test_release_downloads_read_only_the_spans_that_a_batch_reaches(spark, tmp_p
     monkeypatch.setattr(uploads, "read_folders", lambda *args: opened.append(len(args[2])) or read_folders(*args))
     for year in range(2016, 2021):
         append_file(tmp_path, UPLOADS, [upload("a", "1", f"{year}-06-01", path=str(year))])
-        append_file(tmp_path, DOWNLOADS, [download("a", f"{year}-06-02", url=f"/packages/{path}") for path in (year, "old")])
+        fetches = [download("a", f"{year}-06-02", url=f"/packages/{path}") for path in (year, "old")]
+        append_file(tmp_path, DOWNLOADS, fetches)
     job = uploads.ReleaseDownloadsStream(spark, f"{tmp_path}/job")
     job.catch_up(str(tmp_path), files_per_batch=1)
     opened.clear()
-    totals = arrive(job, tmp_path, UPLOADS, [upload("a", "1", time, path="old") for time in ("2016-06-01", "2025-01-01")])
+    far_apart = [upload("a", "1", time, path="old") for time in ("2016-06-01", "2025-01-01")]
+    totals = arrive(job, tmp_path, UPLOADS, far_apart)
 
     assert [(row[0], row[2]) for row in totals] == [(str(path), 1) for path in (*range(2016, 2021), "old")]
     assert max(opened) == 2 < len(list(tmp_path.glob("job/journal/span=*")))
