@@ -34,7 +34,9 @@ TOKENS_PER_SHARD = 1 << 20
 
 _BLOCKS = "doc_ids array<long>, in_target array<boolean>, tokens binary, sizes array<long>"
 _MESSAGES = "shard long, block long, grams binary, counts binary"
-_SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double, score double"
+_SCORES = """
+    doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double, score double
+"""
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,9 @@ class _Block(NamedTuple):
         return np.stack(keys)
 
 
-def cross_entropy_difference(docs: DataFrame, is_target: Column, settings: NgramSettings = NgramSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, is_target: Column, settings: NgramSettings = NgramSettings()
+) -> DataFrame:
     """Return each row's mean loss in bits under both models, and as `score` the target's less the background's.
 
     Lower scores are closer to the target. Words are split at ASCII white space with A to Z lower-cased, and
@@ -133,7 +137,8 @@ def _encode(vocabulary: Broadcast, batch: pa.RecordBatch) -> dict:
     tokens = np.insert(ids.astype(np.uint16)[words.codes], words.offsets[1:], END)
     in_target = batch["in_target"].to_numpy(zero_copy_only=False)
     sizes = [in_target.sum(), len(in_target), (np.diff(words.offsets) + 1)[in_target].sum(), len(tokens)]
-    return {"doc_ids": [batch["doc_id"].to_pylist()], "in_target": [in_target], "tokens": [tokens.tobytes()], "sizes": [sizes]}
+    doc_ids = batch["doc_id"].to_pylist()
+    return {"doc_ids": [doc_ids], "in_target": [in_target], "tokens": [tokens.tobytes()], "sizes": [sizes]}
 
 
 def _scrambled(keys: np.ndarray) -> np.ndarray:

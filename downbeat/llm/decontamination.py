@@ -34,7 +34,8 @@ def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
     items = benchmark.select("item_id", _terms().alias("terms")).where(F.size("terms") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - width + 1, F.lit(1)))
     windows = items.withColumn("start", F.explode(starts))
-    return windows.select("item_id", F.concat_ws(" ", F.slice("terms", F.col("start"), width)).alias("phrase")).distinct()
+    phrase = F.concat_ws(" ", F.slice("terms", F.col("start"), width))
+    return windows.select("item_id", phrase.alias("phrase")).distinct()
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -83,7 +84,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, s
 
     `n_hit` of its `n_words` lie in exact occurrences of windows of `width` words, and `item_ids` lists their items
     in order. `contaminated` tells whether there is any. `near_item_ids` lists the items that have proximity matches
-    only, for review.
+    only, such as a quotation with a word put in.
 
     A null text has no words. An item without words matches nothing, and one with a null id hits words but isn't
     listed. Rows with a null, reused or repeated id each get their own text's result. Other columns are ignored.
@@ -131,5 +132,6 @@ def _probe(probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """Join each probe to the postings of its `doc` and `term` within `slop` of its `expected` position."""
     first, last = (F.floor((F.col("expected") + reach) / STRETCH) for reach in (-slop, slop))
     stretches = probes.withColumn("stretch", F.explode(F.sequence(first, last)))
-    joined = stretches.join(postings.withColumn("stretch", F.floor(F.col("position") / STRETCH)), ["doc", "stretch", "term"])
+    filed = postings.withColumn("stretch", F.floor(F.col("position") / STRETCH))
+    joined = stretches.join(filed, ["doc", "stretch", "term"])
     return joined.where(F.abs(F.col("position") - F.col("expected")) <= slop)

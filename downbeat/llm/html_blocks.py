@@ -12,17 +12,28 @@ MAX_DEPTH = 100
 
 # HTML elements that hold running text, that hold other blocks, and that are never part of an article.
 PROSE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
-CONTAINER_TAGS = frozenset("address article center details div hgroup main section table tbody td tfoot th thead tr".split())
+CONTAINER_TAGS = frozenset(
+    "address article center details div hgroup main section table tbody td tfoot th thead tr".split()
+)
 FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 # Elements whose content is never shown as text, and those without an end tag.
-HIDDEN_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+HIDDEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words in a class, id or role that name page furniture.
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login masthead menu modal
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal
     nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
@@ -133,7 +144,8 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
 def _end_of(tag: str, page: str, position: int) -> int:
     """Where the element that is open at `position` ends. Unclosed, only a script or style hides the rest."""
     is_code, depth = tag in ("script", "style"), 1
-    for markup in re.compile(rf"<(/{'' if is_code else '?'}){re.escape(tag)}(?![^\s/>])[^>]*+>", re.I).finditer(page, position):
+    tags = re.compile(rf"<({'/' if is_code else '/?'}){re.escape(tag)}(?![^\s/>])[^>]*+>", re.I)
+    for markup in tags.finditer(page, position):
         depth += -1 if markup[1] else 1
         if not depth:
             return markup.end()

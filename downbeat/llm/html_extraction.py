@@ -58,7 +58,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     hosted = pages.select(
         F.col("page_id").cast("long"), "url", url_host(text_of("url")).alias("host"), text_of("html").alias("html")
     )
-    return map_slices(hosted.join(wrappers, "host", "left"), _extract, "page_id long, url string, text string", by="html")
+    # Nothing after this join needs a host's pages together, so Spark splits a large host if it has to shuffle.
+    wrapped = hosted.join(wrappers, "host", "left")
+    return map_slices(wrapped, _extract, "page_id long, url string, text string", by="html")
 
 
 def _wrap_pages(batch: pa.RecordBatch) -> dict:
@@ -133,7 +135,7 @@ class _Match:
             return False
         fields = {child.term.key: child for child in self.children}
         return len(fields) > 1 and any(
-            field.block.name and field.block.tag in ("div", "p") and field.prose < FIELD_PROSE for field in fields.values()
+            each.block.name and each.block.tag in ("div", "p") and each.prose < FIELD_PROSE for each in fields.values()
         )
 
 
@@ -196,7 +198,8 @@ def _find_article(region: _Match) -> _Match:
     while region.block.tag != "article":
         boxes = [child for child in region.children if child.block.tag in CONTAINER_TAGS or child.block.tag == "form"]
         best = max(boxes, key=lambda each: each.prose, default=None)
-        if not best or best.prose <= DOMINANT_SHARE * region.prose or _loses_title(region, best) or _is_part(best, boxes):
+        dominates = best and best.prose > DOMINANT_SHARE * region.prose
+        if not dominates or _loses_title(region, best) or _is_part(best, boxes):
             break
         region = best
     return region

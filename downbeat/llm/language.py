@@ -74,7 +74,7 @@ def fit_languages(
     """
     usable = labelled.select("lang", text_of().alias("text")).dropna().where(F.col("text").rlike(r"\p{L}"))
     start = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    drawn = usable.select("lang", F.xxhash64("text").alias("draw"), F.substring("text", start, excerpt_chars).alias("text"))
+    drawn = usable.withColumns({"draw": F.xxhash64("text"), "text": F.substring("text", start, excerpt_chars)})
     slots = drawn.groupBy("lang", F.pmod("draw", F.lit(sample_rows)).alias("slot"))
     sample = sorted(slots.agg(F.min_by("text", "draw").alias("text")).take(max_languages * sample_rows + 1))
     dictionaries = []

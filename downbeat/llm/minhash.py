@@ -22,7 +22,7 @@ SHINGLES_PER_STEP = 1024
 class CirculantMinHash:
     """Signatures of `bands * rows` coordinates from just two permutations of `dimension` positions.
 
-    The first permutation scatters a set's positions. The second ranks them, shifted round by one more place for
+    The first permutation scatters a set's positions. The second ranks them, rotated by one more place for
     each coordinate. Sets of similarity s share a band with probability 1 - (1 - s**rows)**bands, so by default
     about two in a million pairs at 0.75 share none.
     """

@@ -111,7 +111,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Linker:
-    """Connects the nodes of `texts`, a table of `node` and `text`. Nodes with equal `label` are known to be connected."""
+    """Connects the nodes of `texts`, a table of `node` and `text`. Nodes that are known to connect share a `label`."""
 
     steps: Steps
     texts: DataFrame
@@ -139,7 +139,8 @@ class _Linker:
         postings = self.steps.save(map_slices(texts, partial(_postings, self.scheme), schema))
         spread = postings.groupBy("shingle").agg(F.count("*").alias("count"), _several("label").alias("mixed"))
         common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        ranked = lookup_join(postings, spread.where("mixed"), "shingle").withColumn("rest", F.row_number().over(common_first))
+        shared = lookup_join(postings, spread.where("mixed"), "shingle")
+        ranked = shared.withColumn("rest", F.row_number().over(common_first))
         return ranked.where(100 * F.col("rest") >= self.min_percent * F.col("size")).drop("count", "mixed")
 
     def _search(self, entries: DataFrame, labels: DataFrame) -> DataFrame:

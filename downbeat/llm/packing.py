@@ -26,7 +26,9 @@ from downbeat.session import materialize, scratch_folder
 from downbeat.sources.steps import Steps, write_table
 
 ID_TYPE = np.dtype("<u4")
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, hilbert_key long, ids binary"
+_PIECES = """
+    doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, hilbert_key long, ids binary
+"""
 
 
 @dataclass(frozen=True)

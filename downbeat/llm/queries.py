@@ -127,7 +127,8 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Learn toxicity from the labels that are not held out. A document with both labels counts as toxic."""
-    labels = LABELS.read(spark, data_dir).where(~_toxicity_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = LABELS.read(spark, data_dir).where(~_toxicity_held_out())
+    labels = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with Steps(spark) as steps:
         return fit_toxicity(DOCUMENTS.read(spark, data_dir).join(steps.save_lookup(labels), "doc_id"))
 
@@ -136,7 +137,8 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents for the model in training, and add to each piece the CRC-32 of its ids."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "hilbert_key", "ids")
+    place = ["sequence_id", "offset", "hilbert_key"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def _language_held_out() -> Column:

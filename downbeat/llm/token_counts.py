@@ -25,7 +25,7 @@ from tokenizers import Encoding
 from downbeat.llm.batches import map_slices
 from downbeat.llm.corpus import text_of
 from downbeat.llm.encoding import load_encoder, share_tokenizer
-from downbeat.operators.skew import lookup_join, shuffle_width
+from downbeat.operators.skew import lookup_join
 from downbeat.session import materialize
 from downbeat.sources.steps import Steps
 
@@ -85,10 +85,10 @@ def _encoded_chunks(texts: DataFrame, definition: Broadcast, stride: int, overla
             chunks["text"] += [text[start : start + stride + overlap] for start in starts]
         return chunks
 
+    # This shuffle spreads one text's chunks over all tasks, and leaves one of each however often the text occurs.
     chunks = map_slices(texts, cut, "digest string, start long, text string").dropDuplicates(["digest", "start"])
-    spread = chunks.repartition(shuffle_width(chunks), "digest", "start")
     schema = "digest string, start long, n_tokens long, head map<long, long>, tail map<long, long>"
-    return map_slices(spread, partial(_encode_chunks, definition, stride, overlap), schema)
+    return map_slices(chunks, partial(_encode_chunks, definition, stride, overlap), schema)
 
 
 def _encode_chunks(definition: Broadcast, stride: int, overlap: int, batch: pa.RecordBatch) -> dict:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downbeat.llm.batches import WordMemo, Words, as_list, map_column, offsets_of, owners_of, split_words
+from downbeat.llm.batches import WordMemo, Words, as_list, map_column, owners_of, split_words
 from downbeat.llm.corpus import text_of
 from downbeat.llm.subsequences import Nystroem, SubsequenceKernel, WordMachine
 from downbeat.sources.steps import Steps
@@ -51,8 +51,8 @@ class Training:
     label_noise: float = 0.15
     sentences_per_text: int = 3
     landmarks: int = 768
-    rounds: int = 3
-    examples_per_round: int = 1500
+    passes: int = 3
+    examples_per_pass: int = 1500
     disguised_words: int = 32
     cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -94,7 +94,7 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     """Fit a model on a bounded sample of `text` and `toxic`, which is 0 or 1. Other labels are ignored.
 
     Texts may be sentences or whole documents. All sentences of a clean text are labelled clean. In a toxic text,
-    the worst few are labelled toxic, anew in each round. If a class has no text with words, no machine can be
+    the worst few are labelled toxic, anew in each pass. If a class has no text with words, no machine can be
     fitted, and every text scores the smoothed share of toxic labels.
     """
     toxic_texts, clean_texts = _sample(labelled, training)
@@ -143,7 +143,7 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[list[str], list[st
     drawn = labelled.select(F.col("toxic").cast("int"), text_of().alias("text")).withColumn("draw", F.xxhash64("text"))
     chosen = []
     with Steps(labelled.sparkSession) as steps:
-        sizes = steps.save(drawn.where("toxic in (0, 1)").select("toxic", "draw", F.length("text").alias("size")).distinct())
+        sizes = steps.save(drawn.select("toxic", "draw", F.length("text").alias("size")).dropna().distinct())
         for label in (1, 0):
             room = training.max_chars
             for row in sizes.where(F.col("toxic") == label).orderBy("draw").take(training.max_texts):
@@ -156,7 +156,7 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[list[str], list[st
 
 
 class _Sentences(NamedTuple):
-    """The different sentences of each class as runs of `codes` into `words`, grouped by the first text that has them."""
+    """Each class's different sentences as runs of `codes` into `words`, grouped by the first text that has them."""
 
     words: np.ndarray
     codes: np.ndarray
@@ -181,14 +181,14 @@ def _fit_machine(sentences: _Sentences, training: Training) -> WordMachine:
     words, codes, offsets, text_offsets, in_toxic_text = sentences
     margins = np.log(_toxic_ratios(sentences) / CUE_RATIO)
     clean_uses, clean = np.bincount(codes[~in_toxic_text], minlength=len(words)), np.zeros(0, np.int64)
-    for _ in range(training.rounds):
+    for _ in range(training.passes):
         worst = _worst_places(margins[codes], offsets)
         suspects = worst[in_toxic_text[worst]]
         flagged = _toxic_sentences(margins[codes[suspects]], np.searchsorted(suspects, text_offsets), training)
         toxic_uses = np.bincount(codes[suspects[flagged]], minlength=len(words))
-        toxic = _top(np.flatnonzero(toxic_uses), toxic_uses, training.examples_per_round)
+        toxic = _top(np.flatnonzero(toxic_uses), toxic_uses, training.examples_per_pass)
         unseen = np.setdiff1d(codes[worst[~in_toxic_text[worst]]], clean)
-        clean = np.union1d(clean, _top(unseen, margins, training.examples_per_round))
+        clean = np.union1d(clean, _top(unseen, margins, training.examples_per_pass))
 
         disguises = _disguises(words[toxic[: training.disguised_words]])
         landmarks = np.union1d(toxic[: training.landmarks // 2], _top(clean, margins, training.landmarks // 2))
@@ -203,7 +203,7 @@ def _fit_machine(sentences: _Sentences, training: Training) -> WordMachine:
 
 
 def _toxic_sentences(margins: np.ndarray, text_offsets: np.ndarray, training: Training) -> np.ndarray:
-    """Choose the sentences that account for each toxic text's label. More would implicate words that it has by chance."""
+    """Choose the sentences that account for each toxic text's label. More would implicate words it has by chance."""
     text = owners_of(text_offsets)
     order = np.lexsort((-margins, text))
     rank = np.arange(len(order)) - text_offsets[text]
@@ -218,7 +218,8 @@ def _toxic_ratios(sentences: _Sentences) -> np.ndarray:
     # A word's uses within one text count by their square root, since a text also repeats its harmless topic.
     _, first, uses = np.unique(owners_of(text_offsets) * len(words) + codes, return_index=True, return_counts=True)
     in_toxic, in_clean = (
-        np.bincount(codes[first], np.sqrt(uses) * (in_toxic_text[first] == label), len(words)) for label in (True, False)
+        np.bincount(codes[first], np.sqrt(uses) * (in_toxic_text[first] == label), len(words))
+        for label in (True, False)
     )
     expected = in_clean * in_toxic.sum() / in_clean.sum()
     ratios = np.full(len(words), 1 / CUE_RATIO)

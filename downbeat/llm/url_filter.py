@@ -139,7 +139,8 @@ def judge_urls(urls: DataFrame, model: NaiveBayes, rules: Sequence[Rule] = ()) -
     with Steps(urls.sparkSession) as steps:
         keyed = urls.withColumn("bag", F.md5(F.concat_ws(" ", _tokens())))
         tokens = keyed.dropDuplicates(["bag"]).select("bag", F.explode(_tokens()).alias("token"))
-        weighed = tokens.join(steps.save_lookup(model.weights), "token").groupBy("bag").agg(F.sum("weight").alias("weight"))
+        known = tokens.join(steps.save_lookup(model.weights), "token")
+        weighed = known.groupBy("bag").agg(F.sum("weight").alias("weight"))
         probability = 1 / (1 + F.exp(-model.prior - F.zeroifnull("weight")))
         rule = _fitting_rule(rules)
         judged = lookup_join(keyed, weighed, "bag", "left").select(

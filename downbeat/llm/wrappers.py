@@ -53,7 +53,8 @@ class Term:
 
 
 def dump_wrapper(wrapper: Term) -> str:
-    return json.dumps(wrapper, default=lambda term: [getattr(term, each.name) for each in fields(term)], separators=",:")
+    names = [each.name for each in fields(Term)]
+    return json.dumps(wrapper, default=lambda term: [getattr(term, name) for name in names], separators=",:")
 
 
 def load_wrapper(text: str) -> Term:
@@ -127,7 +128,7 @@ def _keys(terms: Iterable[Term]) -> list[str]:
 
 
 def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
-    """Read each stretch that the other sequence has as a repeated group as one round of that group."""
+    """Read each stretch that the other sequence has as a repeated group as one turn of that group."""
     groups = {key: number for number, other in enumerate(others, 1) if other.key == GROUP for key in other.members()}
     grouped = []
     for number, stretch in groupby(terms, key=lambda term: groups.get(term.key)):
@@ -156,7 +157,7 @@ def _folded(terms: list[Term], same_page: bool) -> list[Term]:
 
 
 def _repetition(stretch: list[Term], same_page: bool) -> Term:
-    """Align the rounds of a repeating stretch with each other. Unless all rounds are alike, its members are optional."""
+    """Align the turns of a repeating stretch with each other. Unless all are alike, its members are optional."""
     terms, members = list(_ungrouped(stretch)), {}
     for term in terms:
         members[term.key] = generalize(members[term.key], term, same_page) if term.key in members else term
