@@ -1,11 +1,14 @@
 """Language identification by compression.
 
-Sample text of each language serves as a raw-content Zstandard dictionary. A text compresses best against the
-language with which it shares the most strings, and the lead over the runner-up tells how sure that is.
+The frequent words of each language serve as a raw-content Zstandard dictionary. A text compresses best against the
+language with which it shares the most strings, and the lead over the runner-up tells how sure that is. Running text
+would make worse dictionaries: one that happened to hold a widely quoted passage would win every text that quotes it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -21,10 +24,14 @@ from downbeat.llm.batches import map_column
 from downbeat.llm.corpus import text_of
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.01
 COMPRESSION_LEVEL = 6
 # A text is compressed in segments of this size. In one piece, a long text would become its own dictionary.
 SEGMENT_BYTES = 2048
+# Zstandard stores a short segment as it is unless it saves enough. This tail makes sure that every match counts.
+PADDING = b" " * 32
+# A word that is this many times as frequent in another language is taken to be quoted from it.
+LOAN_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class LanguageModel:
         languages, margins = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if known.any():
             contents = _letters(texts.filter(known))
-            sizes = np.array([[_size(each, text) for text in contents] for each in _compressors(self)])
+            sizes = np.array([_sizes(compressor, contents) for compressor in _compressors(self)])
             best, second = np.sort(sizes, axis=0)[:2]
             winners = sizes[: len(self.dictionaries)].argmin(axis=0)
             languages[known] = [self.dictionaries[winner][0] for winner in winners]
@@ -63,7 +70,7 @@ def fit_languages(
     labelled: DataFrame,
     sample_rows: int = 512,
     excerpt_chars: int = 2048,
-    dictionary_bytes: int = 256 << 10,
+    dictionary_bytes: int = 128 << 10,
     max_languages: int = 256,
 ) -> LanguageModel:
     """Build a dictionary for each `lang` from a bounded sample of its `text`.
@@ -77,13 +84,14 @@ def fit_languages(
     drawn = usable.withColumns({"draw": F.xxhash64("text"), "text": F.substring("text", start, excerpt_chars)})
     slots = drawn.groupBy("lang", F.pmod("draw", F.lit(sample_rows)).alias("slot"))
     sample = sorted(slots.agg(F.min_by("text", "draw").alias("text")).take(max_languages * sample_rows + 1))
-    dictionaries = []
-    for language, rows in groupby(sample, key=lambda row: row.lang):
-        excerpts = _letters(pa.array([row.text for row in rows]))
-        dictionaries.append((language, b" ".join(excerpts)[:dictionary_bytes]))
-    if len(dictionaries) > max_languages:
+    counts = {
+        language: Counter(b" ".join(_letters(pa.array([row.text for row in rows]))).split())
+        for language, rows in groupby(sample, key=lambda row: row.lang)
+    }
+    if len(counts) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    return LanguageModel(tuple(dictionaries))
+    contents = (content[-dictionary_bytes:] for content in _word_lists(counts.values()))
+    return LanguageModel(tuple(zip(counts, contents, strict=True)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -94,6 +102,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     return docs.select("doc_id", model.identify(text_of(), min_margin).alias("guess")).select("doc_id", "guess.*")
 
 
+def _word_lists(languages: Collection[Counter]) -> list[bytes]:
+    """List each language's own words with the most frequent last, where a match is cheapest."""
+    shares, greatest = [], Counter()
+    for counts in languages:
+        total = counts.total()
+        shares.append({word: count / total for word, count in counts.most_common()})
+        greatest |= shares[-1]
+    return [
+        b"".join(b" " + word for word in reversed(own) if LOAN_RATIO * own[word] >= greatest[word]) + b" "
+        for own in shares
+    ]
+
+
 def _letters(texts: pa.Array) -> list[bytes]:
     """Lower-case words between single spaces, so that case, digits and decoration match no dictionary."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
@@ -113,6 +134,12 @@ def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
     return compressors
 
 
-def _size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
-    starts = range(0, len(text), SEGMENT_BYTES)
-    return sum(len(compressor.compress(text[start : start + SEGMENT_BYTES])) for start in starts)
+def _sizes(compressor: zstandard.ZstdCompressor, texts: list[bytes]) -> list[int]:
+    """The compressed size of each text, at least 1, without what a frame and its padding cost anyway."""
+    overhead = len(compressor.compress(b" " + PADDING))
+
+    def size(text: bytes) -> int:
+        segments = (text[start : start + SEGMENT_BYTES] for start in range(0, len(text), SEGMENT_BYTES))
+        return sum(len(compressor.compress(b" " + segment + PADDING)) - overhead for segment in segments)
+
+    return [max(size(text), 1) for text in texts]
