@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -104,7 +105,9 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     if sentences.in_toxic_text.all() or not sentences.in_toxic_text.any():
         return ToxicityModel(None, 0.0, math.log((len(toxic_texts) + 1) / (len(clean_texts) + 1)))
     machine = _fit_machine(sentences, training)
-    return ToxicityModel(machine, *_platt_scaling(_evidence(pa.array(texts), machine.margins), is_toxic))
+    margins = WordMemo(machine.margins)
+    evidence = np.concatenate([_evidence(pa.array(some), margins) for some in batched(texts, 256)])
+    return ToxicityModel(machine, *_platt_scaling(evidence, is_toxic))
 
 
 def read_words(texts: pa.Array) -> Words:
@@ -179,9 +182,10 @@ class _Sentences(NamedTuple):
 def _fit_machine(sentences: _Sentences, training: Training) -> WordMachine:
     """Alternate between labelling sentences by their worst words and fitting the machine to those words."""
     words, codes, offsets, text_offsets, in_toxic_text = sentences
-    margins = np.log(_toxic_ratios(sentences) / CUE_RATIO)
-    clean_uses, clean = np.bincount(codes[~in_toxic_text], minlength=len(words)), np.zeros(0, np.int64)
+    clean_uses = np.bincount(codes[~in_toxic_text], minlength=len(words))
+    machine, clean = None, np.zeros(0, np.int64)
     for _ in range(training.passes):
+        margins = machine.margins(words) if machine else np.log(_toxic_ratios(sentences) / CUE_RATIO)
         worst = _worst_places(margins[codes], offsets)
         suspects = worst[in_toxic_text[worst]]
         flagged = _toxic_sentences(margins[codes[suspects]], np.searchsorted(suspects, text_offsets), training)
@@ -198,7 +202,6 @@ def _fit_machine(sentences: _Sentences, training: Training) -> WordMachine:
             signs=np.repeat([1.0, -1.0], [len(toxic) + len(disguises), len(clean)]),
             costs=training.cost * np.sqrt(np.concatenate([toxic_uses[toxic], [1] * len(disguises), clean_uses[clean]])),
         )
-        margins = machine.margins(words)
     return machine
 
 
