@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from downbeat.llm.batches import WordMemo, pack, unpack
+from downbeat.llm.batches import WordMemo, as_list, pack, unpack
 
-WORDS_PER_CALL = 8192
-
-# Steps of a tokenizer file under which text up to a word's end is encoded regardless of the white space after it.
+# Steps of a tokenizer file under which text up to a word's end is encoded regardless of what follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORDWISE_SPLITTERS = (
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
+# A run of Latin-1 letters, which those steps keep together and change only letter by letter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,34 +61,57 @@ class Encoder:
         self.tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
         self._ids = WordMemo(self._encode_words)
+        if self._wordwise:
+            letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x100)))
+            self._spelling = {ord(letter): self._prepared(letter) for letter in letters}
+            self._spelling[ord(" ")] = self._prepared(" a").removesuffix("a")
+            reserved = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+            self._marks = set(punctuation) - set(reserved)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of each text's ids."""
         data, offsets = unpack(texts, np.uint8)
-        is_cut = _word_ends(data) if self._wordwise else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data, self._marks) if self._wordwise else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids(words.dictionary.cast(pa.string()).to_pylist()), pa.large_binary())
+        encoded = pa.array(self._ids(as_list(words.dictionary.cast(pa.string()))), pa.large_binary())
         ids, word_offsets = unpack(encoded.take(words.indices), np.uint32)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for some in batched(words, WORDS_PER_CALL):
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        """Plain words go straight to the tokenizer's model, which skips three quarters of the cost per word."""
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            if self._wordwise and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
+
+    def _prepared(self, word: str) -> str:
+        """What the tokenizer hands to its model for a plain word."""
+        normalized = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that follows a character which is certain not to be white space.
+def _word_ends(data: np.ndarray, marks: Container[str]) -> np.ndarray:
+    """Flag the places in UTF-8 text where a word is certain to end. Missing others only makes the words longer.
 
-    Those are visible ASCII and U+00C0 to U+07FF. Leaving other places unmarked only makes the words longer.
+    Those are a space or line feed after a letter or visible ASCII, and one of the punctuation `marks` after a letter.
     """
-    visible = np.zeros(len(data) + 1, bool)
-    visible[1:] = (data > 0x20) & (data < 0x7F)
-    visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    visible[:-1] &= (data == 0x20) | (data == 0x0A)
-    return visible
+    text = data.tobytes()
+
+    def is_among(characters: Container[str]) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    # Latin-1 letters start with the byte C3, as do only the signs for times and divided by.
+    letter = is_among(ascii_letters).copy()
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    visible = letter | (data > 0x20) & (data < 0x7F)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = visible[:-1] & is_among(" \n")[1:] | letter[:-1] & is_among(marks)[1:]
+    return ends
 
 
 def _is_wordwise(config: dict) -> bool:
@@ -100,10 +121,14 @@ def _is_wordwise(config: dict) -> bool:
     def among(step: dict, allowed: tuple[dict, ...]) -> bool:
         return any(all(step.get(name) == value for name, value in each.items()) for each in allowed)
 
+    def blurs_words(token: dict) -> bool:
+        content = token["content"]
+        return token["rstrip"] or token["single_word"] or content.isalpha() or any(map(str.isspace, content))
+
     first, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (
         all(among(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and among(first, _WORDWISE_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in config["added_tokens"])
+        and all(among(step, ({"type": "ByteLevel", "add_prefix_space": False},)) for step in later)
+        and not any(map(blurs_words, config["added_tokens"]))
     )
