@@ -85,10 +85,13 @@ def answer_chart_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     A request meets only the half-years of a package that its range touches. A favourite package appears in
     many requests and each of them fans out into its weeks, so the join is salted by request.
     """
-    wanted = requests.select("log_id", "start_week", "end_week", F.explode(F.array_distinct("packages")).alias(NAME))
-    spans = materialize(wanted).withColumn("span", F.explode(F.sequence(_span("start_week"), _span("end_week"))))
+    names = F.explode(F.array_distinct("packages")).alias(NAME)
+    wanted = materialize(requests.select("log_id", "start_week", "end_week", names))
+    spans = wanted.withColumn("span", F.explode(F.sequence(_span("start_week"), _span("end_week"))))
+    # Spark moves this join below the running totals, so none are derived for packages that nobody asked for.
+    charted = metrics.join(wanted.select(NAME).distinct(), NAME, "left_semi")
     return (
-        salted_join(spans, metrics.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["log_id"])
+        salted_join(spans, charted.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["log_id"])
         .where((F.col(WEEK) >= F.col("start_week")) & (F.col(WEEK) < F.col("end_week")))
         .select("log_id", *_chart_columns("log_id"))
     )

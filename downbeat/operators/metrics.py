@@ -76,10 +76,17 @@ def weekly_metrics(weekly: DataFrame, packages: DataFrame, history_start: Column
     if history_start is None:
         history_start = first_stored_week(weekly)
     so_far = Window.partitionBy(NAME).orderBy(WEEK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    releases = packages.select(NAME, week_of(FIRST_UPLOADED_AT).alias("release_week"))
-    running = weekly.join(releases, NAME).withColumns(
-        {"cumulative_downloads": F.sum("downloads").over(so_far), "first_week": F.min(WEEK).over(so_far)}
-    )
+    totals = {"cumulative_downloads": F.sum("downloads").over(so_far), "first_week": F.min(WEEK).over(so_far)}
+    return with_origin(with_release_week(weekly, packages).withColumns(totals), history_start)
+
+
+def with_release_week(weekly: DataFrame, packages: DataFrame) -> DataFrame:
+    """Keep the rows of known packages, and add the week of each one's first release."""
+    return weekly.join(packages.select(NAME, week_of(FIRST_UPLOADED_AT).alias("release_week")), NAME)
+
+
+def with_origin(running: DataFrame, history_start: Column) -> DataFrame:
+    """Finish the metrics of weekly counts that have `cumulative_downloads`, `first_week` and `release_week`."""
     origin = F.least(F.greatest(F.col("release_week"), history_start), F.col("first_week"))
     return running.select(
         NAME,

@@ -92,17 +92,16 @@ def release_cohort_curves(metrics: DataFrame, today: date) -> DataFrame:
     )
 
 
-def download_milestones(series: DataFrame) -> DataFrame:
-    """Find the week in which each package's total reached each power of ten, and how many weeks that took."""
-    so_far = Window.partitionBy(NAME).orderBy("week")
+def download_milestones(totals: DataFrame) -> DataFrame:
+    """Find the week in which each package's total reached each power of ten, and how many weeks that took.
+
+    `totals` is a weekly series with `cumulative_downloads` and each package's `first_week`.
+    """
     total = F.col("cumulative_downloads")
     # A total passes a power of ten exactly when it gains a digit.
     digits, digits_before = (F.length(value.cast("string")) for value in (total, total - F.col("downloads")))
     return (
-        series.withColumns(
-            {"cumulative_downloads": F.sum("downloads").over(so_far), "first_week": F.min("week").over(so_far)}
-        )
-        .where(digits > digits_before)
+        totals.where(digits > digits_before)
         .withColumn("zeros", F.explode(F.sequence(digits_before, digits - 1)))
         .select(
             NAME,

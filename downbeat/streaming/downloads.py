@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from downbeat.columns import DOWNLOADED_AT, FIRST_UPLOADED_AT, NAME, WEEK
 from downbeat.functions.dates import day_of, instant, mondays, shift_seconds, week_of
-from downbeat.operators.metrics import first_stored_week, weekly_downloads, weekly_metrics, weekly_series
+from downbeat.operators.metrics import weekly_downloads, weekly_metrics, with_origin, with_release_week
 from downbeat.operators.quality import FRESHNESS_LIMIT
 from downbeat.operators.staging import attributable, stage_downloads
 from downbeat.operators.timeseries import download_milestones
@@ -21,6 +21,7 @@ from downbeat.sources.partitioned import WeeklyTable
 from downbeat.streaming.base import StreamJob
 
 TIMED_COUNTS = f"{schemas.WEEKLY_DOWNLOADS}, newest_at timestamp"
+RUNNING_COUNTS = f"{schemas.WEEKLY_DOWNLOADS}, first_week date"
 PERIODS = "package_name string, window_start date, window_end date, downloads bigint, last_download_at timestamp"
 MILESTONES = "package_name string, milestone bigint, reached_week date, cumulative_downloads bigint, weeks_taken bigint"
 LEDGER = f"batch bigint, {WEEK} date, arrived bigint, postdated bigint, delivered bigint, newest_at timestamp"
@@ -39,6 +40,35 @@ def _first_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(NAME).agg(F.min(WEEK).alias("stale_from"))
 
 
+def _counts_and_totals(downloads: DataFrame) -> DataFrame:
+    """Count per package and week. One more row per package, with a null week, counts all of its history."""
+    dated = downloads.dropna(subset=DOWNLOADED_AT).select(NAME, week_of(DOWNLOADED_AT).alias("own_week"))
+    both = dated.withColumn(WEEK, F.explode(F.array("own_week", F.lit(None))))
+    return both.groupBy(NAME, WEEK).agg(F.count("*").alias("downloads"), F.min("own_week").alias("first_week"))
+
+
+def _changed_totals(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the weeks of `_counts_and_totals` whose running total a batch has changed, with that total.
+
+    Totals are counted back from a package's latest one, so no week before the batch's earliest is read.
+    """
+    changed = changes.groupBy(NAME).agg(
+        F.min(WEEK).alias("stale_from"), F.max("downloads").alias("total"), F.min("first_week").alias("first_week")
+    )
+    later = Window.partitionBy(NAME).orderBy(F.desc(WEEK)).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.where(F.col(WEEK) >= changes.agg(F.min(WEEK)).scalar())
+        .drop("first_week")
+        .join(changed, NAME)
+        .where(F.col(WEEK) >= F.col("stale_from"))
+        .withColumn("cumulative_downloads", F.col("total") - F.zeroifnull(F.sum("downloads").over(later)))
+    )
+
+
+def _history_start(counts: DataFrame) -> Column:
+    return counts.where(F.isnull(WEEK)).agg(F.min("first_week")).scalar()
+
+
 class WeeklyDownloadsStream(StreamJob):
     """Delivers each week to a weekly table once it has closed, and repairs it when late rows arrive.
 
@@ -161,7 +191,7 @@ class WeeklyMetricsStream(StreamJob):
         super().__init__(spark, root)
         self.packages = materialize(packages.select(NAME, FIRST_UPLOADED_AT, F.lit(True).alias("known")))
         self.used_packages = self._table("packages", KNOWN_PACKAGES, [NAME])
-        self.counts = self._table("counts", schemas.WEEKLY_DOWNLOADS, [NAME, WEEK])
+        self.counts = self._table("counts", RUNNING_COUNTS, [WEEK, NAME])
         self.metrics = self._table("weekly_metrics", schemas.WEEKLY_METRICS, [NAME, WEEK])
 
     def start(self, data_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
@@ -173,22 +203,20 @@ class WeeklyMetricsStream(StreamJob):
         gone = used.join(self.packages, NAME, "left_anti").withColumn("known", F.lit(False))
         differing = materialize(self.packages.subtract(used).unionByName(gone))
         if not differing.isEmpty():
-            self.metrics.upsert(weekly_metrics(self.counts.read(), differing.where("known")))
+            self.metrics.upsert(weekly_metrics(self.counts.read().dropna(subset=WEEK), differing.where("known")))
             self.used_packages.upsert(differing)
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
-        return weekly_downloads(stage_downloads(downloads))
+        return _counts_and_totals(stage_downloads(downloads))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         changes = self.counts.upsert(changes, batch_id)
         counts = self.counts.read()
-        history_start = first_stored_week(counts)
+        history_start = _history_start(counts)
         if changes.where(F.col(WEEK) == history_start).isEmpty():
-            stale = _first_changes(changes)
-            touched = weekly_metrics(counts.join(stale, NAME, "left_semi"), self.packages, history_start)
-            metrics = touched.join(stale, NAME).where(F.col(WEEK) >= F.col("stale_from"))
+            metrics = with_origin(with_release_week(_changed_totals(counts, changes), self.packages), history_start)
         else:
-            metrics = weekly_metrics(counts, self.packages, history_start)
+            metrics = weekly_metrics(counts.dropna(subset=WEEK), self.packages, history_start)
         # These are whole values, so a replayed batch may write them again.
         self.metrics.upsert(metrics)
 
@@ -240,16 +268,16 @@ class MilestonesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.counts = self._table("counts", schemas.WEEKLY_DOWNLOADS, [NAME, WEEK])
+        self.counts = self._table("counts", RUNNING_COUNTS, [WEEK, NAME])
         self.milestones = self._table("milestones", MILESTONES, [NAME, "milestone"])
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
-        return weekly_downloads(attributable(stage_downloads(downloads)))
+        return _counts_and_totals(attributable(stage_downloads(downloads)))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.counts.upsert(changes, batch_id).select(NAME).distinct()
-        series = weekly_series(self.counts.read().join(touched, NAME, "left_semi"))
-        self.milestones.upsert(download_milestones(series), batch_id)
+        changes = self.counts.upsert(changes, batch_id)
+        totals = _changed_totals(self.counts.read(), changes).withColumnRenamed(WEEK, "week")
+        self.milestones.upsert(download_milestones(totals), batch_id)
 
     def read(self) -> DataFrame:
         return self.milestones.read()
