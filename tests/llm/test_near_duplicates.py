@@ -83,7 +83,7 @@ def test_thresholds_chains_and_odd_rows(spark):
 
 
 def test_a_crowd_around_the_threshold_is_searched_exactly(spark, monkeypatch, comparisons):
-    monkeypatch.setattr(near_duplicates, "PROBES", 8)
+    monkeypatch.setattr(near_duplicates, "PROBES", 2)
     rows = [(number, edited(words(44, "crowd"), 2 + number % 2, number, stock=2)) for number in range(250)]
     assert bag(find_near_duplicates(documents(spark, rows))) == all_pairs_groups(rows)
     assert len(comparisons) > 2
