@@ -5,8 +5,9 @@ once with a step at that week and once with a bend. Several things keep passing
 
 * Weeks in which most of the index's traffic is missing are outages and are left out.
 * Spikes and holidays are pulled back towards a running median.
-* The typical step and bend of all packages in that week are subtracted, which removes whatever moved the
-  whole index. This is a median weighted by precision, up to a limit, so that no giant package moves it.
+* Whatever moved the whole index is subtracted: before the fit each week's typical departure from the year around
+  it, and after the fit the typical step and bend. Both are medians over all packages, weighted by precision up to
+  a limit, so that no giant package moves them.
 * A shift must be large, must stand out from the noise, and must be the strongest one nearby.
 * Every launch levels off, so a bend in the first half year of regular downloads is not reported.
 
@@ -49,7 +50,7 @@ def detect_trend_shifts(
     For `kind` 'level', `factor` is what the weekly downloads were multiplied by from that week on. For
     'slope', it is how far they drift from the earlier trend in half a year. Either must reach `min_factor`
     or its inverse. `score` is the shift in standard errors. `weekly_before` and `weekly_after` are the
-    typical weekly downloads on each side.
+    typical weekly downloads on each side, apart from the index's swings.
 
     A shift is lasting only if `min_side_weeks` weeks were seen before it and after it, so none is reported that
     close to either end of a package's history. Lower it, to 3 at least, for earlier but less certain news.
@@ -57,13 +58,14 @@ def detect_trend_shifts(
     """
     if not 3 <= min_side_weeks <= SIDE_WEEKS:
         raise ValueError(f"min_side_weeks must be 3 to {SIDE_WEEKS}")
-    fits = materialize(_fit_shifts(_tamed_levels(series, today), min_side_weeks))
+    levels = _without_common_swings(_tamed_levels(series, today))
+    fits = materialize(_fit_shifts(levels, min_side_weeks))
     own, error = F.col("effect") - F.col("common"), F.hypot("error", "common_error")
     nearby = Window.partitionBy(NAME).orderBy(F.unix_date("week")).rangeBetween(-7 * SIDE_WEEKS, 7 * SIDE_WEEKS)
     strength = F.struct("score", "week", "kind")
     return (
         # The index has two rows per calendar week.
-        fits.join(F.broadcast(_index_movement(fits)), ["week", "kind"])
+        fits.join(F.broadcast(_index_movement(fits, "week", "kind")), ["week", "kind"])
         .withColumns({"factor": F.exp(own), "score": F.abs(own) / error})
         .where((F.col("score") >= min_score) & (F.abs(own) >= math.log(min_factor)))
         .withColumn("strongest", F.max(strength).over(nearby))
@@ -81,18 +83,18 @@ def detect_trend_shifts(
     )
 
 
-def _index_movement(fits: DataFrame) -> DataFrame:
-    """Return per `week` and `kind` the weighted median of all effects as `common`, and its standard error."""
+def _index_movement(effects: DataFrame, *key: str) -> DataFrame:
+    """Return per key the weighted median of all packages' `effect` as `common`, and its standard error."""
     weight = 1 / (F.col("error") ** 2 + USUAL_DRIFT**2)
     rounded = (F.round(F.col("effect") / EFFECT_STEP) * EFFECT_STEP).alias("effect")
-    histogram = fits.groupBy("week", "kind", rounded).agg(
+    histogram = effects.groupBy(*key, rounded).agg(
         F.sum(weight).alias("weight"), F.sum((weight * F.col("error")) ** 2).alias("noise")
     )
-    together = Window.partitionBy("week", "kind")
+    together = Window.partitionBy(*key)
     past_half = 2 * F.sum("weight").over(together.orderBy("effect")) >= F.sum("weight").over(together)
     return (
         histogram.withColumn("upper", F.when(past_half, F.col("effect")))
-        .groupBy("week", "kind")
+        .groupBy(*key)
         .agg(
             F.min("upper").alias("common"),
             (F.sqrt(math.pi / 2 * F.sum("noise")) / F.sum("weight")).alias("common_error"),
@@ -125,6 +127,25 @@ def _tamed_levels(series: DataFrame, today: date) -> DataFrame:
     )
 
 
+def _without_common_swings(levels: DataFrame) -> DataFrame:
+    """Take the index's jumps and dips out of each `y`, where they would blur a package's own shift nearby."""
+    year = Window.partitionBy(NAME).orderBy("week").rowsBetween(-SIDE_WEEKS, SIDE_WEEKS)
+    usual = F.col("usual")
+    placed = materialize(levels.withColumn("usual", F.avg("y").over(year)))
+    measures = {"effect": F.col("y") - usual, "error": F.sqrt(_counting_variance(usual))}
+    swings = placed.where(usual > 0).withColumns({name: value / _response(usual) for name, value in measures.items()})
+    # One row per calendar week.
+    indexed = placed.join(F.broadcast(_index_movement(swings, "week")), "week", "left")
+    # Only as much of a swing counts as chance cannot explain.
+    certain = F.signum("common") * F.greatest(F.abs("common") - 2 * F.col("common_error"), F.lit(0))
+    return indexed.withColumn("y", F.col("y") - F.zeroifnull(certain) * _response(F.col("y"))).select(*levels.columns)
+
+
+def _response(level: Column) -> Column:
+    """The share of a change in the log of the expected count that ln(1 + count) follows, on average."""
+    return F.tanh(level)
+
+
 def _counting_variance(level: Column) -> Column:
     """The variance that chance alone gives a count, on the log scale."""
     rarity = F.exp(-F.greatest(level, F.lit(SPARSE_LEVEL)))
@@ -193,8 +214,7 @@ def _fit_shifts(levels: DataFrame, min_side_weeks: int) -> DataFrame:
     residual = (_detrended("yy") - effect * _detrended("uy")) / (F.col("n") - 3)
     by_chance = sum(_counting_variance(F.log1p(side)) for side in ("weekly_before", "weekly_after")) / 2
     error = F.sqrt(F.greatest(residual, by_chance) / _detrended("uu"))
-    # The mean of ln(1 + count) follows only this share of a change in the log of a small expected count.
-    response = F.tanh(F.col("y") / F.col("n"))
+    response = _response(F.col("y") / F.col("n"))
     described = (NAME, "week", "kind", "launching", "weekly_before", "weekly_after")
     return candidates.select(*described, (effect / response).alias("effect"), (error / response).alias("error"))
 

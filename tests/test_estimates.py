@@ -188,6 +188,7 @@ def test_planted_shifts_are_found_and_passing_events_are_not(spark, outage_weeks
     shapes = {f"steady-{number}": np.full(160, 5.0 * 1.3**number) for number in range(25)} | {
         "giant-jumps": np.where(weeks >= 80, 3e6, 1e6),
         "drops": np.where(weeks >= 90, 20, 100),
+        "drops-before-the-doubling": np.where(weeks >= 42, 400, 1000),
         "takes-off": 100 * 1.05 ** np.maximum(weeks - 85, 0),
         "spikes": np.where(np.isin(weeks, [30, 70, 71, 72, 140]), 3000, 100),
         "grows-steadily": 20 * 1.03**weeks,
@@ -202,6 +203,7 @@ def test_planted_shifts_are_found_and_passing_events_are_not(spark, outage_weeks
     found = shifts.detect_trend_shifts(frame(spark, SERIES_SCHEMA, rows), start + timedelta(weeks=160))
     assert [(row[0], (row[1] - start).days / 7, *row[2:5]) for row in rows_of(found)] == [
         ("drops", 90, "level", "down", pytest.approx(0.2, rel=0.2)),
+        ("drops-before-the-doubling", 42, "level", "down", pytest.approx(0.4, rel=0.2)),
         ("giant-jumps", 80, "level", "up", pytest.approx(3, rel=0.2)),
         ("takes-off", pytest.approx(85, abs=4), "slope", "up", pytest.approx(1.05**26, rel=0.3)),
     ]
