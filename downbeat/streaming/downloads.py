@@ -111,8 +111,8 @@ class WeeklyDownloadsStream(StreamJob):
 class OnTimeWeeksStream(StreamJob):
     """Delivers each week once, as counted when it closed, and keeps state only for the open weeks.
 
-    Rows that arrive more than `delay` behind the newest download miss their week. So do rows dated after their
-    file was written, or after `now` if that is given: they would move the watermark past everything still to come.
+    Rows that arrive more than `delay` behind the newest download miss their week. So do rows dated after
+    `now`, by default the time of their arrival: they would move the watermark past everything still to come.
     `missed_weeks` tells what to backfill. This is the cheaper choice where such a backfill runs anyway.
     """
 
@@ -130,8 +130,8 @@ class OnTimeWeeksStream(StreamJob):
 
     def summarize(self, downloads: DataFrame) -> DataFrame:
         """Emit the counts of the weeks that close, and beside them each arrival, for the ledger."""
-        written_at = F.col("_metadata.file_modification_time")
-        clock = F.least(written_at, instant(self.now)) if self.now else written_at
+        # In a stream, the current time is that of the batch, which a replay keeps.
+        clock = instant(self.now) if self.now else F.current_timestamp()
         flagged = downloads.withColumn("postdated", F.col("timestamp") > shift_seconds(clock, CLOCK_SKEW_SECONDS))
         dated = stage_downloads(flagged).select(NAME, DOWNLOADED_AT, "postdated").dropna(subset=DOWNLOADED_AT)
         closed = (
