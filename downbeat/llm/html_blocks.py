@@ -42,7 +42,8 @@ _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words and numbers, except serial numbers like that in "post-1234".
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+|(?<!\d)\d\d?(?!\d)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -132,7 +133,7 @@ def _is_block(tag: str) -> bool:
 
 
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words that name an element, without the digits that vary from page to page, and whether it is hidden."""
+    """The words that name an element, and whether it is hidden."""
     if not attributes:
         return (), False
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}

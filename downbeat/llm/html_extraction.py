@@ -195,14 +195,28 @@ def _find_article(region: _Match) -> _Match:
         if _loses_title(region, best) and best.prose < region.prose / 2:
             break
         region = best
-    while region.block.tag != "article":
-        boxes = [child for child in region.children if child.block.tag in CONTAINER_TAGS or child.block.tag == "form"]
-        best = max(boxes, key=lambda each: each.prose, default=None)
-        dominates = best and best.prose > DOMINANT_SHARE * region.prose
-        if not dominates or _loses_title(region, best) or _is_part(best, boxes):
-            break
-        region = best
-    return region
+    return _narrowed(region)
+
+
+def _narrowed(region: _Match) -> _Match:
+    boxes = [child for child in region.children if child.block.tag in CONTAINER_TAGS or child.block.tag == "form"]
+    if region.block.tag == "article" or not boxes:
+        return region
+    best = max(boxes, key=lambda box: (_is_titled_text(box), box.prose))
+    if _is_part(best, region) or not (_is_titled_text(best) or best.prose > DOMINANT_SHARE * region.prose):
+        return region
+    if not _loses_title(region, best):
+        return _narrowed(best)
+    if region.block.tag != "html":
+        return region
+    # Nothing but the page itself holds both title and text, so its other boxes are no part of the article.
+    kept = [child for child in region.children if child is best or child.has_title or child.block.tag != "div"]
+    return _Match.around(region.block, region.term, kept)
+
+
+def _is_titled_text(box: _Match) -> bool:
+    """A title with a run of paragraphs is the article, even beside a longer discussion."""
+    return box.has_title and box.prose > ARTICLE_PROSE and any(term.repeated for term in box.term.parts)
 
 
 def _loses_title(region: _Match, inner: _Match) -> bool:
@@ -210,11 +224,11 @@ def _loses_title(region: _Match, inner: _Match) -> bool:
     return region.has_title and not inner.has_title and any(title.prose for title in _titles(region))
 
 
-def _is_part(box: _Match, siblings: list[_Match]) -> bool:
-    """Tell whether a box is one of several sections of a text. The row of a layout table is not."""
+def _is_part(box: _Match, region: _Match) -> bool:
+    """Tell whether a box is one of several sections of a text, and not a row or panel of the page's layout."""
     if box.block.tag == "section":
-        return sum((other.block.tag, other.block.name) == ("section", box.block.name) for other in siblings) > 1
-    return box.term.repeated and not (box.block.tag == "tr" and box.has_title)
+        return sum((other.block.tag, other.block.name) == ("section", box.block.name) for other in region.children) > 1
+    return box.term.repeated and not (box.has_title and (box.block.tag == "tr" or region.block.tag == "html"))
 
 
 def _article_lines(match: _Match, article_prose: float) -> Iterator[str]:

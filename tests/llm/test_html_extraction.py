@@ -29,6 +29,11 @@ TEMPLATES = {
     + "<div class=v><div class=w>Name</div><p>OTHER</div>" * 30,
     "discussion inside": "<div class=r><h1>TITLE</h1>BODY<div class=u><h3>Your views</h3>"
     + "<div class=v><div class=w>Name</div><p>OTHER</div>" * 3,
+    "numbered names": f"<div class=c0><div class=c1>{MENU}</div><div class=c2 id=post-1234><h1>TITLE</h1>BODY</div>"
+    + "<div class=c3><p>OTHER</div>" * 20,
+    "equal names": "<div class=box>OTHER</div><div class=box><h1>TITLE</h1>BODY</div><div class=box>OTHER</div>",
+    "title apart": "<div class=a>OTHER</div><h1>TITLE</h1><div class=b>BODY</div><div class=c><p>OTHER</div>",
+    "sections": "<div class=a><section><h1>TITLE</h1></section><section>BODY</section></div><div class=b>OTHER</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>TITLE</h1>BODY<td><p>OTHER<tr><td>All rights kept</table>",
     "one form": "<form><div class=menu>OTHER</div><div><h1>TITLE</h1>BODY</div><button>Send</button></form>",
     "site name as heading": "<h1>Site</h1><div class=r><h2>TITLE</h2>BODY</div><div class=u>OTHER</div>",
