@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 # A slice ends with the row that takes it past either limit, so no row is ever cut.
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 4096
-# A worker remembers results for this many words of up to this many characters.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_LENGTH = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A worker remembers results for words up to this size, words included.
+MEMO_BYTES = 24 << 20
 
 
 def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, by: str = "text") -> DataFrame:
@@ -32,8 +32,10 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
         for batch in batches:
             for part in _slices(batch[by]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), arrow_schema)
+        # The worker lives on between tasks, and Arrow would keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
-    share_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, spark_schema)
 
 
@@ -43,12 +45,17 @@ def map_column(text: Column, function: Callable[[pa.Array], pa.Array], result_ty
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in _slices(texts)])
 
-    share_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text)
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where this process found it, as in an uninstalled checkout."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have Spark send batches no larger than two slices, unless the session names its own limit.
+
+    Workers also get to look for this package where this process found it, as in an uninstalled checkout.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -113,16 +120,22 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordMemo:
-    """Wraps a function of many words at once. It keeps the first words it meets, among which are the frequent ones."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable]) -> None:
-        self._compute, self._known = compute, {}
-
-    def __call__(self, words: list[str]) -> list:
-        results = list(map(self._known.get, words))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([words[index] for index in missing]), strict=True):
-            results[index] = result
-            if len(self._known) < REMEMBERED_WORDS and len(words[index]) <= REMEMBERED_LENGTH:
-                self._known[words[index]] = result
-        return results
+    """Wraps a function of many distinct words. It keeps the first words it meets, among which are the frequent ones.
+
+    They are held in two Arrow arrays, which take a fifth of the memory of a dict and give it back when dropped.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType) -> None:
+        self._compute = compute
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        words, places = words.cast(pa.string()), np.full(len(words), -1)
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, pa.array(self._compute(as_list(new)), self._results.type)])
+        if self._words.nbytes + new.nbytes + results.nbytes <= MEMO_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(places)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from downbeat.llm.batches import WordMemo, as_list, pack, unpack
+from downbeat.llm.batches import WordMemo, pack, unpack
 
 # Steps of a tokenizer file under which text up to a word's end is encoded regardless of what follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,7 +60,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
-        self._ids = WordMemo(self._encode_words)
+        self._ids = WordMemo(self._encode_words, pa.binary())
         if self._wordwise:
             letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x100)))
             self._spelling = {ord(letter): self._prepared(letter) for letter in letters}
@@ -75,8 +75,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids(as_list(words.dictionary.cast(pa.string()))), pa.large_binary())
-        ids, word_offsets = unpack(encoded.take(words.indices), np.uint32)
+        ids, word_offsets = unpack(self._ids(words.dictionary).take(words.indices), np.uint32)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:

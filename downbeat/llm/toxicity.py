@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -78,7 +77,7 @@ class ToxicityModel:
 
     @cached_property
     def _margins(self) -> WordMemo:
-        return WordMemo(self.machine.margins)
+        return WordMemo(self.machine.margins, pa.float64())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -105,7 +104,7 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     if sentences.in_toxic_text.all() or not sentences.in_toxic_text.any():
         return ToxicityModel(None, 0.0, math.log((len(toxic_texts) + 1) / (len(clean_texts) + 1)))
     machine = _fit_machine(sentences, training)
-    margins = WordMemo(machine.margins)
+    margins = WordMemo(machine.margins, pa.float64())
     evidence = np.concatenate([_evidence(pa.array(some), margins) for some in batched(texts, 256)])
     return ToxicityModel(machine, *_platt_scaling(evidence, is_toxic))
 
@@ -250,10 +249,10 @@ def _worst_places(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return places[np.searchsorted(places, starts[:-1])]
 
 
-def _evidence(texts: pa.Array, margins_of: Callable[[list[str]], Sequence[float]]) -> np.ndarray:
+def _evidence(texts: pa.Array, margins_of: WordMemo) -> np.ndarray:
     """Count each text's worst words: in full from a margin of a half up, and not at all from minus a half down."""
     words = read_words(texts)
-    shares = np.clip(np.array(margins_of(as_list(words.distinct))) + 0.5, 0, 1)[words.codes]
+    shares = np.clip(margins_of(words.distinct).to_numpy() + 0.5, 0, 1)[words.codes]
     evidence = np.zeros(len(texts))
     for _ in range(WORST_WORDS):
         worst = _worst_places(shares, words.offsets)
