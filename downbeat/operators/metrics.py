@@ -75,9 +75,14 @@ def weekly_metrics(weekly: DataFrame, packages: DataFrame, history_start: Column
     """
     if history_start is None:
         history_start = first_stored_week(weekly)
+    return with_origin(running_totals(weekly, packages), history_start)
+
+
+def running_totals(weekly: DataFrame, packages: DataFrame) -> DataFrame:
+    """The part of the weekly metrics that each package's own rows decide."""
     so_far = Window.partitionBy(NAME).orderBy(WEEK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {"cumulative_downloads": F.sum("downloads").over(so_far), "first_week": F.min(WEEK).over(so_far)}
-    return with_origin(with_release_week(weekly, packages).withColumns(totals), history_start)
+    return with_release_week(weekly, packages).withColumns(totals)
 
 
 def with_release_week(weekly: DataFrame, packages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from downbeat.operators import metrics, packages, staging
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.session import materialize
 from downbeat.sources import logs
-from downbeat.weeks import ALL_WEEKS, ONE_WEEK, WeekRange
+from downbeat.weeks import ALL_WEEKS, ONE_WEEK, WeekRange, monday_of
 
 log = logging.getLogger(__name__)
 
@@ -97,19 +97,29 @@ class Snapshot:
     @property
     def metrics(self) -> DataFrame:
         """The weekly metrics of all packages. The log is counted once, and those counts tell when history starts."""
-        return metrics.weekly_metrics(self.weekly() if self._warehouse else materialize(self.weekly()), self.packages)
+        if self._warehouse:
+            return metrics.weekly_metrics(self.weekly(), self.packages)
+        running, first_week = _count_once(self.weekly(), self.packages)
+        return metrics.with_origin(running, F.lit(first_week))
 
     def metrics_of(self, typed_names: Sequence[str]) -> DataFrame:
         """The weekly metrics of a few packages. Other downloads are read only up to the first week of these."""
         chosen = is_among(NAME, typed_names)
         if self._warehouse:
             return self.metrics.where(chosen)
-        counted = Observation()
-        weekly = materialize(self.weekly().where(chosen).observe(counted, F.min(WEEK).cast("string").alias("first")))
-        first = counted.get.get("first")
-        history_start = first and metrics.first_logged_week(self.downloads, date.fromisoformat(first))
-        # The calendar and the number of names bound this broadcast.
-        return metrics.weekly_metrics(F.broadcast(weekly), self.packages.where(chosen), history_start)
+        # The number of names and the calendar bound both sides, so they need no further shuffle.
+        weekly, releases = self.weekly().where(chosen).coalesce(1), F.broadcast(self.packages.where(chosen))
+        running, first_week = _count_once(weekly, releases)
+        return metrics.with_origin(running.coalesce(1), metrics.first_logged_week(self.downloads, first_week))
+
+
+def _count_once(weekly: DataFrame, releases: DataFrame) -> tuple[DataFrame, date]:
+    """Store the running totals, and note in passing the first week counted, whether its package is known or not."""
+    counted = Observation()
+    observed = weekly.observe(counted, F.min(WEEK).cast("string").alias("first"))
+    running = materialize(metrics.running_totals(observed, releases))
+    # Spark skips the counting if it sees that nothing joins. Then there are no totals, and any week will do.
+    return running, monday_of(TODAY if running.isEmpty() else counted.get["first"])
 
 
 def _warn_of_gaps(stored: set[date], wanted: WeekRange) -> None:

@@ -23,6 +23,15 @@ def fetch(version: str | None, time: str, name: str = "a") -> dict:
     return download(name, time, file={"version": version})
 
 
+@pytest.mark.parametrize(("query", "settings"), [("build_weekly_metrics", {}), ("compare_packages", {"names": ["a"]})])
+def test_a_download_without_a_name_still_starts_history(answer, query, settings):
+    uploads = [upload("a", "1", "2020-01-01")]
+    rows = [download(None, f"2025-05-25 {LAST_INSTANT}"), download("a", "2025-06-09")]
+    assert [row[-1] for row in answer(query, file_downloads=rows, distribution_metadata=uploads, **settings)] == [4]
+    assert answer(query, file_downloads=rows, **settings) == []
+    assert answer(query, distribution_metadata=uploads, **settings) == []
+
+
 def test_the_leaderboard_breaks_ties_by_name_and_knows_ranks_beyond_its_end(answer):
     rows = [download(f"p{number:02}", "2025-06-02") for number in range(22)] + UNUSABLE
     rows += weekly("p21", "2025-06-09", [3, 9]) + weekly("paused", "2025-05-26", [1, 0, 1])

@@ -49,12 +49,17 @@ def results_of(monkeypatch, module, function: str) -> list:
     return results
 
 
-def log_scan_filters(spark, monkeypatch, query: str) -> list[str]:
-    """The pushed filters of each scan of the download log in a query, also in its checkpoints."""
+def whole_plan(spark, monkeypatch, query: str) -> str:
+    """The plan of a query, after those of the checkpoints that it makes of the logs."""
     plans = []
     monkeypatch.setattr(snapshot, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
     plans.append(plan_of(QUERIES[query](spark, data_dir("sf0.001"))))
-    return re.findall(r"file_downloads\.parquet\]\n(.*)", "".join(plans))
+    return "".join(plans)
+
+
+def log_scan_filters(spark, monkeypatch, query: str) -> list[str]:
+    """The pushed filters of each scan of the download log in a query."""
+    return re.findall(r"file_downloads\.parquet\]\n(.*)", whole_plan(spark, monkeypatch, query))
 
 
 def test_the_metrics_of_all_packages_scan_the_log_once(spark, monkeypatch):
@@ -146,8 +151,8 @@ def test_a_load_reads_two_columns_of_its_own_days_and_shuffles_once(spark, tmp_p
         ("search_packages", r"TakeOrderedAndProject"),
     ],
 )
-def test_plans_cut_their_input_early(spark, name, expected):
-    plan = plan_of(QUERIES[name](spark, data_dir("sf0.001")))
+def test_plans_cut_their_input_early(spark, monkeypatch, name, expected):
+    plan = whole_plan(spark, monkeypatch, name)
     assert re.search(expected, plan)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
