@@ -101,6 +101,8 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     texts = toxic_texts + clean_texts
     is_toxic = np.arange(len(texts)) < len(toxic_texts)
     sentences = _Sentences.of(texts, is_toxic)
+    # Arrow would hold on to what reading the sample took, while the fit needs as much again.
+    pa.default_memory_pool().release_unused()
     if sentences.in_toxic_text.all() or not sentences.in_toxic_text.any():
         return ToxicityModel(None, 0.0, math.log((len(toxic_texts) + 1) / (len(clean_texts) + 1)))
     machine = _fit_machine(sentences, training)
@@ -226,13 +228,21 @@ def _toxic_ratios(sentences: _Sentences) -> np.ndarray:
     expected = in_clean * in_toxic.sum() / in_clean.sum()
     ratios = np.full(len(words), 1 / CUE_RATIO)
     for length in CUE_LENGTHS:
-        owner, keys, _ = map(np.concatenate, zip(*SubsequenceKernel(length, max_gap=0).expand(words), strict=True))
-        substring = pa.array(keys).dictionary_encode().indices.to_numpy()
+        owner, substring = _substrings(words, length)
         ratio = np.bincount(substring, in_toxic[owner]) / (np.bincount(substring, expected[owner]) + 1)
         np.maximum.at(ratios, owner, ratio[substring])
     return ratios
 
 
+def _substrings(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pair the number of each word with a number for each of its substrings of one length."""
+    parts = SubsequenceKernel(length, max_gap=0).expand(words)
+    owners, keys = map(np.concatenate, zip(*((owner.astype(np.int32), key) for owner, key, _ in parts), strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    return owners[order], np.cumsum(np.append(False, keys[1:] != keys[:-1]), dtype=np.int32)
+
+
 def _disguises(words: np.ndarray) -> list[str]:
     """Each word with a stray character at each inner place, which teaches the machine to rely on gapped matches."""
     return [f"{word[:place]}_{word[place:]}" for word in words for place in range(1, len(word))]
