@@ -15,6 +15,7 @@ PAGES = Source("pages", "page_id long, url string, html string")
 LABELS = Source("labels", "doc_id long, quality int, toxic int")
 BENCHMARK = Source("benchmark", "item_id long, text string")
 
+DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -25,7 +26,8 @@ def text_of(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """Identify a document by its id and its text, so that joins also work where ids are null or reused."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
+    # With exactly the type of a stored key, joins need no cast, which would cost them an existing partitioning.
+    return F.struct("doc_id", F.xxhash64(text_of())).cast(DOCUMENT_KEY)
 
 
 def lower_ascii(text: Column) -> Column:

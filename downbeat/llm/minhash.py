@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from downbeat.llm.batches import split_words
+from downbeat.llm.batches import as_list, split_words
 
 # A signature takes in this many shingles at a time, which bounds the memory for a long text.
 SHINGLES_PER_STEP = 1024
@@ -41,7 +41,7 @@ class CirculantMinHash:
     def hashed_shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text, the 64-bit hashes of its `shingles` in ascending order."""
         words = split_words(texts)
-        distinct = words.distinct.cast(pa.large_binary()).to_pylist()
+        distinct = as_list(words.distinct.cast(pa.large_binary()))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes]
         runs = _run_hashes(hashes, min(self.shingle_words, len(hashes)))
         for start, end in pairwise(words.offsets.tolist()):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.llm.batches import map_slices, offsets_of
-from downbeat.llm.corpus import document_key, text_of
+from downbeat.llm.corpus import DOCUMENT_KEY, document_key, text_of
 from downbeat.llm.minhash import CirculantMinHash
 from downbeat.operators.graphs import component_labels
 from downbeat.operators.skew import likely_to_join, lookup_join, salted_join
@@ -64,7 +64,7 @@ def _group_documents(docs: DataFrame, min_percent: int, scheme: CirculantMinHash
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be 1 to 100")
     texts = docs.select(document_key().alias("doc"), text_of().alias("text"))
-    schema = "doc struct<doc_id: long, text_hash: long>, n_shingles long, set_digest binary, buckets array<long>"
+    schema = f"doc {DOCUMENT_KEY}, n_shingles long, set_digest binary, buckets array<long>"
     with Steps(docs.sparkSession) as steps:
         sketches = steps.save(map_slices(texts, partial(_sketch, scheme), schema))
         first = F.min(F.struct(F.isnull("doc.doc_id").alias("no_id"), "doc")).alias("first")
