@@ -31,8 +31,9 @@ def document_key() -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower-case A to Z and nothing else. For plain ASCII, `lower` does just that and is far faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def url_host(url: Column) -> Column:

@@ -18,6 +18,8 @@ from downbeat.sources.steps import Steps, write_table
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Lists are joined on stretches of this many positions, which bounds a key even in a text that repeats one word.
 STRETCH = 16
+# A phrase's seed is its two rarest terms and the distance between them.
+SEED = ["rarest", "second", "gap"]
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Return every match of each `phrase`, a text of terms between single spaces: `doc`, `start` and `exact`.
+    """Return every match of each `phrase`, terms between single spaces: `doc`, `start`, `n_terms` and `exact`.
 
     The phrase's rarest term fixes `start`. In a proximity match, every other term lies within `slop` positions of
     where the phrase puts it. In an `exact` match, all lie right there.
@@ -49,34 +51,44 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     with Steps(postings.sparkSession) as steps:
         slots = phrases.select("phrase").distinct()
         slots = slots.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
-
-        def lists_of(terms: DataFrame) -> DataFrame:
-            return postings.join(steps.save_lookup(terms.toDF("term").distinct()), "term", "left_semi")
-
-        frequencies = lists_of(slots.select("term")).groupBy("term").count()
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
-        ranked = lookup_join(slots, frequencies, "term", "left").groupBy("phrase").agg(by_rarity.alias("slots"))
-        rarest, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
-        seed = {"rarest": rarest["term"], "second": second["term"], "gap": second["offset"] - rarest["offset"]}
-        plans = steps.save_lookup(ranked.where(rarest["count"].isNotNull()).withColumns(seed))
-
-        # Overlapping phrases mostly share their two rarest terms, and that intersection is made once for all.
-        seeds = steps.save_lookup(plans.select(*seed).distinct())
-        anchors = postings.select("doc", F.col("position").alias("anchor"), F.col("term").alias("rarest"))
-        wanted = {"term": F.col("second"), "expected": F.col("anchor") + F.col("gap")}
-        paired = _probe(anchors.join(seeds, "rarest").withColumns(wanted), lists_of(seeds.select("second")), slop)
-        survivors = steps.save(paired.select("doc", "anchor", *seed).distinct())
-
-        candidates = survivors.join(plans, list(seed)).withColumn("start", F.col("anchor") - rarest["offset"])
-        probes = candidates.select("doc", "phrase", "start", F.size("slots").alias("n_terms"), F.inline("slots"))
-        probes = probes.withColumn("expected", F.col("start") + F.col("offset"))
-        hits = _probe(probes, likely_to_join(lists_of(slots.select("term")), survivors, ["doc"]), slop)
-        in_place = F.when(F.col("position") == F.col("expected"), F.col("offset"))
-        matches = hits.groupBy("doc", "phrase", "start", "n_terms").agg(
-            (F.size(F.collect_set("offset")) == F.col("n_terms")).alias("complete"),
-            (F.size(F.collect_set(in_place)) == F.col("n_terms")).alias("exact"),
-        )
-        return materialize(matches.where("complete").drop("complete"))
+        lists = postings.join(steps.save_lookup(slots.select("term").distinct()), "term", "left_semi")
+        plans = steps.save_lookup(_search_plans(slots, lists.groupBy("term").count()))
+        places = steps.save(_seed_places(postings, plans, slop, steps))
+        matches = _complete_matches(places.join(plans, SEED), likely_to_join(lists, places, ["doc"]), slop)
+        return materialize(matches.join(plans.select("plan", "phrase"), "plan").drop("plan"))
+
+
+def _search_plans(slots: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Order each phrase's `slots` by rarity and name its seed. A phrase with a term that never occurs needs no plan."""
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    ranked = lookup_join(slots, frequencies, "term", "left").groupBy("phrase").agg(by_rarity.alias("slots"))
+    rarest = F.col("slots")[0]
+    second = F.coalesce(F.get("slots", 1), rarest)
+    seed = {"rarest": rarest["term"], "second": second["term"], "gap": second["offset"] - rarest["offset"]}
+    return ranked.where(rarest["count"].isNotNull()).withColumns(seed | {"plan": F.monotonically_increasing_id()})
+
+
+def _seed_places(postings: DataFrame, plans: DataFrame, slop: int, steps: Steps) -> DataFrame:
+    """Intersect the two lists of each seed, once for all the overlapping phrases that share it."""
+    seeds = steps.save_lookup(plans.select(*SEED).distinct())
+    terms = steps.save_lookup(seeds.select(F.explode(F.array("rarest", "second")).alias("term")).distinct())
+    lists = steps.save(postings.join(terms, "term", "left_semi"))
+    anchors = lists.withColumnsRenamed({"position": "anchor", "term": "rarest"}).join(seeds, "rarest")
+    probes = anchors.withColumns({"term": F.col("second"), "expected": F.col("anchor") + F.col("gap")})
+    return _probe(probes, lists, slop, "left_semi").select("doc", "anchor", *SEED).distinct()
+
+
+def _complete_matches(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Keep the places of a seed at which all terms of a plan are found."""
+    start = (F.col("anchor") - F.col("slots")[0]["offset"]).alias("start")
+    probes = candidates.select("doc", "plan", start, F.size("slots").alias("n_terms"), F.inline("slots"))
+    hits = _probe(probes.withColumn("expected", F.col("start") + F.col("offset")), postings, slop)
+    in_place = F.when(F.col("position") == F.col("expected"), F.col("offset"))
+    matches = hits.groupBy("doc", "plan", "start", "n_terms").agg(
+        (F.size(F.collect_set("offset")) == F.col("n_terms")).alias("complete"),
+        (F.size(F.collect_set(in_place)) == F.col("n_terms")).alias("exact"),
+    )
+    return matches.where("complete").drop("complete")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 2) -> DataFrame:
@@ -128,10 +140,15 @@ def _terms() -> Column:
     return F.regexp_extract_all(lower_ascii(text_of()), F.lit(TERM), 0)
 
 
-def _probe(probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+def _probe(probes: DataFrame, postings: DataFrame, slop: int, how: str = "inner") -> DataFrame:
     """Join each probe to the postings of its `doc` and `term` within `slop` of its `expected` position."""
-    first, last = (F.floor((F.col("expected") + reach) / STRETCH) for reach in (-slop, slop))
-    stretches = probes.withColumn("stretch", F.explode(F.sequence(first, last)))
-    filed = postings.withColumn("stretch", F.floor(F.col("position") / STRETCH))
-    joined = stretches.join(filed, ["doc", "stretch", "term"])
-    return joined.where(F.abs(F.col("position") - F.col("expected")) <= slop)
+    expected, position = F.col("expected"), F.col("position")
+    stretches = F.sequence(F.floor((expected - slop) / STRETCH), F.floor((expected + slop) / STRETCH))
+    meets = [
+        F.col("doc") == F.col("posted_doc"),
+        F.col("term") == F.col("posted_term"),
+        F.col("stretch") == F.floor(position / STRETCH),
+        F.abs(position - expected) <= slop,
+    ]
+    posted = postings.withColumnsRenamed({"doc": "posted_doc", "term": "posted_term"})
+    return probes.withColumn("stretch", F.explode(stretches)).join(posted, meets, how)
