@@ -145,16 +145,19 @@ def _join_spaced_letters(words: Words) -> tuple[list[str], np.ndarray]:
 def _sample(labelled: DataFrame, training: Training) -> tuple[list[str], list[str]]:
     """Draw different toxic and clean texts in the order of their hashes, as far as the bounds allow."""
     drawn = labelled.select(F.col("toxic").cast("int"), text_of().alias("text")).withColumn("draw", F.xxhash64("text"))
-    chosen = []
+    chosen = {"toxic": [], "draw": []}
     with Steps(labelled.sparkSession) as steps:
         sizes = steps.save(drawn.select("toxic", "draw", F.length("text").alias("size")).dropna().distinct())
         for label in (1, 0):
             room = training.max_chars
             for row in sizes.where(F.col("toxic") == label).orderBy("draw").take(training.max_texts):
                 if row.size <= room:
-                    chosen.append((label, row.draw))
+                    chosen["toxic"].append(label)
+                    chosen["draw"].append(row.draw)
                     room -= row.size
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(chosen, "toxic int, draw long"))
+    # Made from a list, this table would start a second pool of Python workers on every executor.
+    keys = pa.table(chosen, schema=pa.schema({"toxic": pa.int32(), "draw": pa.int64()}))
+    wanted = F.broadcast(labelled.sparkSession.createDataFrame(keys))
     sample = sorted(drawn.join(wanted, ["toxic", "draw"]).dropDuplicates(["toxic", "draw"]).collect())
     return [row.text for row in sample if row.toxic], [row.text for row in sample if not row.toxic]
 
