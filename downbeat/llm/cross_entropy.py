@@ -4,12 +4,13 @@ One n-gram model is counted from the target documents and one from all documents
 and smoothing, so the difference of their losses tells how much more a text resembles the target than the corpus.
 
 The n-gram tables grow with the corpus and are never gathered in one place. Documents travel in blocks. Each block
-sends its own counts to the shards that own those n-grams, and gets the totals of the corpus back. However frequent
-an n-gram is, its shard hears of it once per block.
+sends its own counts to the shards that own those n-grams, and gets the totals of the corpus back. A frequent n-gram
+is in every block, so the counts are added up in a tree, in which no task hears from more than some thousand senders.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -31,9 +32,12 @@ from downbeat.sources.steps import Steps
 ID_BITS = 16
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
 TOKENS_PER_SHARD = 1 << 20
+# Senders per node of the tree. With blocks of 4 MB, two levels reach beyond 100 TB.
+FAN_IN = 8192
 
 _BLOCKS = "doc_ids array<long>, in_target array<boolean>, tokens binary, sizes array<long>"
-_MESSAGES = "shard long, block long, grams binary, counts binary"
+_MESSAGES = "shard long, sender long, grams binary, counts binary"
+_REPLIES = "shard long, sender long, totals binary"
 _SCORES = """
     doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double, score double
 """
@@ -103,20 +107,18 @@ def cross_entropy_difference(
     words = _vocabulary(texts.where("in_target"), settings)
     encoded = map_slices(texts, partial(_encode, spark.sparkContext.broadcast(words)), _BLOCKS)
     with Steps(spark) as steps:
-        sums = F.array(*(F.zeroifnull(F.sum(F.col("sizes")[index])) for index in range(4)))
-        blocks, sizes = steps.save_measuring(encoded.withColumn("block", F.monotonically_increasing_id()), sums)
+        sums = F.array(F.count("*"), *(F.zeroifnull(F.sum(F.col("sizes")[index])) for index in range(4)))
+        numbered = encoded.withColumn("block", F.monotonically_increasing_id())
+        blocks, (n_blocks, *sizes) = steps.save_measuring(numbered, sums)
         documents, tokens = np.reshape(sizes, (2, 2, 1))
         shards = max(shuffle_width(docs), int(tokens.max()) // TOKENS_PER_SHARD)
-        messages = map_slices(blocks, partial(_count_grams, settings, shards), _MESSAGES, by="tokens")
-
-        def add_up(shard: pa.Table) -> pa.Table:
-            return _corpus_totals(settings, shard)
+        level = _Level(settings.key_type, np.dtype(np.uint32), shards, relays=max(math.ceil(n_blocks / FAN_IN), 1))
+        totals = level.answer(map_slices(blocks, partial(_count_grams, settings, level), _MESSAGES, by="tokens"))
 
         def score(block: pa.Table, replies: pa.Table) -> pa.Table:
             return _score_block(settings, len(words) + 2, documents, tokens, block, replies)
 
-        totals = messages.groupBy("shard").applyInArrow(add_up, "shard long, block long, totals binary")
-        return materialize(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES))
+        return materialize(blocks.groupBy("block").cogroup(totals.groupBy("sender")).applyInArrow(score, _SCORES))
 
 
 def _vocabulary(texts: DataFrame, settings: NgramSettings) -> pa.Array:
@@ -146,33 +148,78 @@ def _scrambled(keys: np.ndarray) -> np.ndarray:
     return keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - 8 * keys.itemsize) | 1)
 
 
-def _count_grams(settings: NgramSettings, shards: int, blocks: pa.RecordBatch) -> dict:
-    """Count each block's n-grams. A shard owns a range of scrambled keys, so sorting also groups them by shard."""
-    messages = {"shard": [], "block": [], "grams": [], "counts": []}
+def _count_grams(settings: NgramSettings, level: _Level, blocks: pa.RecordBatch) -> dict:
+    """Count each block's n-grams, in its target documents and in all, and address the counts to their shards."""
+    messages = []
     for row, number in enumerate(blocks["block"].to_pylist()):
         block = _Block.at(blocks, row)
         keys = _scrambled(block.grams(settings))
         grams, everywhere = np.unique(keys, return_counts=True)
         target_grams, in_target = np.unique(keys[:, block.in_target[owners_of(block.offsets)]], return_counts=True)
-        counts = np.zeros(len(grams), "u4, u4")
-        counts["f0"][np.searchsorted(grams, target_grams)] = in_target
-        counts["f1"] = everywhere
-        owners, lengths = np.unique((grams / 256.0**grams.itemsize * shards).astype(np.int64), return_counts=True)
-        messages["shard"].append(pa.array(owners))
-        messages["block"].append(pa.array(np.full(len(owners), number)))
-        messages["grams"].append(pack(grams, offsets_of(lengths)))
-        messages["counts"].append(pack(counts, offsets_of(lengths)))
-    return {name: pa.concat_arrays(parts) for name, parts in messages.items()}
-
-
-def _corpus_totals(settings: NgramSettings, shard: pa.Table) -> pa.Table:
-    """Answer each message of a shard with the totals of its n-grams, in the order in which it named them."""
-    grams, offsets = unpack(shard["grams"], settings.key_type)
-    counts, _ = unpack(shard["counts"], "u4, u4")
-    _, which = np.unique(grams, return_inverse=True)
-    totals = np.stack([np.bincount(which, counts[model])[which] for model in counts.dtype.names]).astype(np.uint64)
-    replies = [_narrowed(totals[:, start:end]) for start, end in zip(offsets, offsets[1:], strict=False)]
-    return pa.table({"shard": shard["shard"], "block": shard["block"], "totals": pa.array(replies, pa.binary())})
+        counts = np.stack([np.zeros_like(everywhere), everywhere])
+        counts[0, np.searchsorted(grams, target_grams)] = in_target
+        messages.append(level.address(number, grams, counts))
+    joined = pa.concat_batches(messages)
+    return dict(zip(joined.column_names, joined.columns, strict=True))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One level of the tree that adds up counts. Its senders are dealt over `relays`, each cut into shards.
+
+    A lone relay hears from everyone, and so knows the totals of the corpus. Where there are several, each shard of
+    each relay sends its sums to the level above, and hands the answer back down.
+    """
+
+    key_type: np.dtype
+    count_type: np.dtype
+    corpus_shards: int
+    relays: int
+
+    @property
+    def shards(self) -> int:
+        return math.ceil(self.corpus_shards / self.relays)
+
+    def address(self, sender: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Cut sorted n-grams into one message per shard, each of which owns a range of scrambled keys."""
+        shards, lengths = np.unique((grams / 256.0**grams.itemsize * self.shards).astype(np.int64), return_counts=True)
+        offsets, pairs = offsets_of(lengths), counts.T.astype(self.count_type).ravel()
+        columns = [shards, np.full(len(shards), sender), pack(grams, offsets), pack(pairs, 2 * offsets)]
+        return pa.record_batch(columns, names=["shard", "sender", "grams", "counts"])
+
+    def answer(self, messages: DataFrame) -> DataFrame:
+        """Reply to each message with the corpus totals of its n-grams, in the order in which it named them."""
+        if self.relays == 1:
+            return messages.groupBy("shard").applyInArrow(lambda heard: self._reply(heard), _REPLIES)
+        above = _Level(self.key_type, np.dtype(np.uint64), self.corpus_shards, math.ceil(self.relays / FAN_IN))
+
+        def send_up(heard: pa.Table) -> pa.Table:
+            grams, sums, _ = self._add_up(heard)
+            return pa.table(above.address(heard["node"][0].as_py(), grams, sums))
+
+        def hand_down(heard: pa.Table, replies: pa.Table) -> pa.Table:
+            return self._reply(heard, _read_totals(replies))
+
+        relay = F.pmod(F.xxhash64("sender"), F.lit(self.relays))
+        nodes = messages.withColumn("node", F.col("shard") * self.relays + relay)
+        replies = above.answer(nodes.groupBy("node").applyInArrow(send_up, _MESSAGES))
+        heard = nodes.toDF(*nodes.columns).groupBy("node")
+        return heard.cogroup(replies.groupBy("sender")).applyInArrow(hand_down, _REPLIES)
+
+    def _add_up(self, heard: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The distinct n-grams of some messages, their summed counts, and which of them each message names."""
+        named, offsets = unpack(heard["grams"], self.key_type)
+        counts = unpack(heard["counts"], self.count_type)[0].reshape(-1, 2).T
+        grams, which = np.unique(named, return_inverse=True)
+        sums = np.stack([np.bincount(which, of_model) for of_model in counts]).astype(np.uint64)
+        return grams, sums, np.split(which, offsets[1:-1])
+
+    def _reply(self, heard: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
+        """Answer messages from the `totals` of their distinct n-grams, which by default are their own sums."""
+        _, sums, asked = self._add_up(heard)
+        totals = sums if totals is None else totals
+        replies = pa.array([_narrowed(totals.take(which, axis=1)) for which in asked], pa.binary())
+        return pa.table({"shard": heard["shard"], "sender": heard["sender"], "totals": replies})
 
 
 def _narrowed(counts: np.ndarray) -> bytes:
@@ -181,14 +228,19 @@ def _narrowed(counts: np.ndarray) -> bytes:
     return bytes([narrow.itemsize]) + narrow.tobytes()
 
 
+def _read_totals(replies: pa.Table) -> np.ndarray:
+    """Join the replies to one sender into the totals of all its n-grams, in the order of their keys."""
+    answers = replies.sort_by("shard")["totals"].to_pylist()
+    return np.hstack([np.frombuffer(each[1:], f"u{each[0]}").reshape(2, -1) for each in answers])
+
+
 def _score_block(
     settings: NgramSettings, outcomes: int, documents: np.ndarray, tokens: np.ndarray, rows: pa.Table, replies: pa.Table
 ) -> pa.Table:
     """Score a block. Arrays of counts and probabilities have a row for the target and one for the background."""
     block = _Block.at(rows, 0)
     owner, lengths, firsts = owners_of(block.offsets), np.diff(block.offsets), block.offsets[:-1]
-    answers = replies.sort_by("shard")["totals"].to_pylist()
-    totals = np.hstack([np.frombuffer(each[1:], f"u{each[0]}").reshape(2, -1) for each in answers])
+    totals = _read_totals(replies)
     distinct, which = np.unique(_scrambled(block.grams(settings)), return_inverse=True)
     member = np.stack([block.in_target, np.ones_like(block.in_target)])
     scale = np.maximum(tokens, 1) / max(tokens.min(), 1)

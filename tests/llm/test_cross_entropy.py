@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from downbeat.llm import queries
+from downbeat.llm import cross_entropy, queries
 from downbeat.llm.corpus import DOCUMENTS, LABELS
 from downbeat.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
@@ -82,3 +82,16 @@ def test_good_documents_outside_the_target_score_below_junk(spark):
 
 def test_the_query_scores_every_document(spark):
     assert queries.cross_entropy_scores(spark, data_dir("sf0.001")).dropna().count() == 200
+
+
+@pytest.mark.parametrize(("fan_in", "order", "levels"), [(4, 2, 2), (2, 4, 3)])
+def test_scores_are_the_same_however_deep_the_tree_of_counts_is(spark, monkeypatch, fan_in, order, levels):
+    rows = [*ODD_DOCUMENTS, *((number, f"of the {prose(40, number % 50)}") for number in range(120))]
+    docs, is_target = documents(spark, rows).repartition(7, "doc_id"), F.col("doc_id") < 40
+    flat = rows_of(cross_entropy_difference(docs, is_target, NgramSettings(order)))
+
+    relays, answer = [], cross_entropy._Level.answer
+    monkeypatch.setattr(cross_entropy, "FAN_IN", fan_in)
+    monkeypatch.setattr(cross_entropy._Level, "answer", lambda *args: relays.append(args[0].relays) or answer(*args))
+    assert rows_of(cross_entropy_difference(docs, is_target, NgramSettings(order))) == flat
+    assert len(relays) == levels and relays[-1] == 1
