@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downbeat.sources.filesystem import Location, OwnFolder, escape_glob
@@ -39,15 +39,19 @@ class KeyedTable:
         self.fold_after = fold_after
         self._written: list[tuple[int, OwnFolder]] = []
 
-    def read(self) -> DataFrame:
-        """Return the current rows. A table that was never written is empty."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """Return the current rows. A table that was never written is empty.
+
+        `keys` is a condition on key columns alone. Unlike a filter on the result, it reaches every scan.
+        """
         chain = self._chain()
         if not chain:
             return empty_table(self.spark, self.schema)
-        base = self._scan(chain[0])
-        if len(chain) == 1:
+        base, *later = (self._scan(commit).where(F.lit(True) if keys is None else keys) for commit in chain)
+        if not later:
             return base
-        batches = [self._scan(commit).withColumn("_version", F.lit(commit.version)) for commit in chain[1:]]
+        versions = (F.lit(commit.version) for commit in chain[1:])
+        batches = [batch.withColumn("_version", version) for batch, version in zip(later, versions, strict=True)]
         changes = reduce(DataFrame.unionByName, batches)
         if len(batches) > 1:
             recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))

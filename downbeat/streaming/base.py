@@ -2,7 +2,7 @@
 
 Log rows arrive up to weeks late, and a job that must count them all can set no watermark. Its state is a
 summary instead, such as one count per package and week. Each micro-batch emits the summary rows that
-changed, as whole values and not as increments, and is stored under its batch id. Arrival order, batch
+changed, or the log rows that are new, and is stored just once under its batch id. Arrival order, batch
 boundaries and replays therefore have no effect on the result.
 """
 

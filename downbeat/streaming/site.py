@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downbeat.functions.dates import MICROS_PER_SECOND, day_of, micros_between, time_slot
 from downbeat.operators import requests
+from downbeat.session import materialize
 from downbeat.sources.logs import REQUESTS
 from downbeat.streaming.base import StreamJob
 
@@ -54,53 +55,58 @@ class UsageCountsStream(StreamJob):
 class VisitsStream(StreamJob):
     """Groups each known visitor's requests into visits, which end after a pause longer than `pause`.
 
-    Spark's session windows need a watermark, which would drop late rows. Requests are summed per slot of
-    one `pause` instead, since a slot can never span two visits. Visits are then joined up from the slots,
-    so even a crawler costs only one row per slot.
+    Spark's session windows need a watermark, which would drop late rows. A batch's requests are summed per slot
+    of one `pause` instead, since a slot can never span two visits, so even a crawler costs only one row per slot.
+    Those rows are merged into the stored visits. These are keyed by the slot in which they end, so a batch skips
+    all visits that were over before its earliest request, however long the history is.
     """
 
     sources = (REQUESTS,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str, pause: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, root)
         self.pause_seconds = int(pause.total_seconds())
-        self.slots = self._table("slots", f"{VISITS}, slot bigint", ["visitor_id", "slot"])
-        # A late row can merge two visits, so all of a visitor's visits are replaced together.
-        self.visits = self._table("visits", VISITS, ["visitor_id"])
+        self.visits = self._table("visits", f"{VISITS}, last_slot bigint", ["last_slot", "visitor_id"])
 
     def summarize(self, log: DataFrame) -> DataFrame:
         route = F.col("route")
-        return (
-            log.where(F.isnotnull("visitor_id"))
-            .dropDuplicates(["log_id"])
-            .groupBy("visitor_id", time_slot("requested_at", self.pause_seconds).alias("slot"))
-            .agg(
-                F.min("requested_at").alias("started_at"),
-                F.max("requested_at").alias("ended_at"),
-                F.count("*").alias("requests"),
-                F.count_if(route == requests.SEARCH_ROUTE).alias("searches"),
-                F.count_if(requests.is_add_attempt()).alias("add_attempts"),
-                F.count_if(route.isin(requests.CHART_ROUTE, requests.EMBED_ROUTE)).alias("charts"),
-            )
-        )
+        kinds = {
+            "requests": F.lit(True),
+            "searches": route == requests.SEARCH_ROUTE,
+            "add_attempts": requests.is_add_attempt(),
+            "charts": route.isin(requests.CHART_ROUTE, requests.EMBED_ROUTE),
+        }
+        times = [F.col("requested_at").alias(name) for name in ("started_at", "ended_at")]
+        counts = [F.when(kinds[name], 1).otherwise(0).alias(name) for name in VISIT_COUNTS]
+        return log.where(F.isnotnull("visitor_id")).dropDuplicates(["log_id"]).select("visitor_id", *times, *counts)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.slots.upsert(changes, batch_id).select("visitor_id").distinct()
-        timeline = Window.partitionBy("visitor_id").orderBy("slot")
-        paused = micros_between(F.lag("ended_at").over(timeline), "started_at") > self.pause_seconds * MICROS_PER_SECOND
-        visits = (
-            self.slots.read()
-            .join(touched, "visitor_id", "left_semi")
-            .withColumn("paused", paused)
-            .withColumn("visit", F.count_if("paused").over(timeline))
-            .groupBy("visitor_id", "visit")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                *(F.sum(column).alias(column) for column in VISIT_COUNTS),
-            )
+        arrived = materialize(self._summed(changes, time_slot("ended_at", self.pause_seconds)))
+        reopened = self._within_reach(arrived)
+        timeline = Window.partitionBy("visitor_id").orderBy("started_at", "ended_at")
+        busy_until = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        paused = micros_between(busy_until, "started_at") > self.pause_seconds * MICROS_PER_SECOND
+        parts = reopened.unionByName(arrived).withColumn("paused", paused)
+        visits = self._summed(parts.withColumn("visit", F.count_if("paused").over(timeline)), F.col("visit"))
+        # A visit that now ends later leaves its old key behind, which a row without counts marks as vacant.
+        vacated = reopened.select(*self.visits.key).join(visits, self.visits.key, "left_anti")
+        self.visits.upsert(visits.unionByName(vacated, allowMissingColumns=True), batch_id)
+
+    def _within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored visits that end no earlier than the slot before their visitor's first new request."""
+        reach = arrived.groupBy("visitor_id").agg((F.min("last_slot") - 1).alias("from_slot"))
+        recent = self.visits.read(F.col("last_slot") >= F.lit(arrived.agg(F.min("last_slot")).first()[0]) - 1)
+        own = recent.dropna(subset="requests").join(reach, "visitor_id")
+        return own.where("last_slot >= from_slot").drop("from_slot")
+
+    def _summed(self, parts: DataFrame, group: Column) -> DataFrame:
+        visits = parts.groupBy("visitor_id", group.alias("group")).agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *(F.sum(column).alias(column) for column in VISIT_COUNTS),
         )
-        self.visits.upsert(visits, batch_id)
+        return visits.drop("group").withColumn("last_slot", time_slot("ended_at", self.pause_seconds))
 
     def read(self) -> DataFrame:
-        return self.visits.read()
+        return self.visits.read().dropna(subset="requests").drop("last_slot")

@@ -25,7 +25,7 @@ VERSION_DETAILS = """
     package_summary string, package_home_page string, package_download_url string
 """
 FILE_EVENTS = "path string, micros bigint, is_upload boolean, span bigint, batch bigint"
-EARLY_DOWNLOADS = "path string, uploaded_at timestamp, downloads bigint, first_download_at timestamp"
+EARLY_DOWNLOADS = "path string, uploaded_at timestamp, downloads bigint, first_download_at timestamp, span bigint"
 
 
 class PackageDimensionStream(StreamJob):
@@ -72,7 +72,7 @@ class ReleaseDownloadsStream(StreamJob):
         self.period_micros = period // timedelta(microseconds=1)
         self.span_periods = span_periods
         self.journal = f"{root}/journal"
-        self.totals = self._table("release_downloads", EARLY_DOWNLOADS, ["path", "uploaded_at"])
+        self.totals = self._table("release_downloads", EARLY_DOWNLOADS, ["span", "path", "uploaded_at"])
 
     def summarize(self, downloads: DataFrame, uploads: DataFrame) -> DataFrame:
         fetches = (
@@ -86,12 +86,15 @@ class ReleaseDownloadsStream(StreamJob):
     def store(self, changes: DataFrame, batch_id: int) -> None:
         arrived = materialize(changes)
         self._record(arrived, batch_id)
+        reach = self._reach(arrived)
         gains = (
-            self._new_matches(arrived, batch_id)
-            .groupBy("path", F.timestamp_micros("uploaded").alias("uploaded_at"))
+            self._new_matches(arrived, reach, batch_id)
+            .withColumns({"span": self._span(F.col("uploaded")), "uploaded_at": F.timestamp_micros("uploaded")})
+            .groupBy(*self.totals.key)
             .agg(F.count("*").alias("gained"), F.timestamp_micros(F.min("micros")).alias("first_gained_at"))
         )
-        totals = gains.join(self.totals.read(), self.totals.key, "left").withColumns(
+        stored = self.totals.read(F.col("span").isin([span for _, span in reach]))
+        totals = gains.join(stored, self.totals.key, "left").withColumns(
             {
                 "downloads": F.col("gained") + F.zeroifnull("downloads"),
                 "first_download_at": F.least("first_gained_at", "first_download_at"),
@@ -107,13 +110,19 @@ class ReleaseDownloadsStream(StreamJob):
             writer = placed.hint("rebalance", "span").sortWithinPartitions("span", "batch", "is_upload", "micros").write
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.journal, "overwrite", ["span", "batch"])
 
-    def _new_matches(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Return the pairs of download and upload whose second half came with this batch."""
+    def _reach(self, arrived: DataFrame) -> list[tuple[bool, int]]:
+        """The spans that can hold a partner of a new row, and whether that row is an upload.
+
+        The calendar bounds their number.
+        """
         micros, is_upload = F.col("micros"), F.col("is_upload")
         far_end = F.when(is_upload, micros + self.period_micros).otherwise(micros - self.period_micros)
-        # The calendar bounds the number of spans.
         ends = F.explode(F.array(self._span(micros), self._span(far_end)))
-        reach = arrived.select(is_upload, ends).distinct().collect()
+        return arrived.select(is_upload, ends).distinct().collect()
+
+    def _new_matches(self, arrived: DataFrame, reach: list[tuple[bool, int]], batch_id: int) -> DataFrame:
+        """Return the pairs of download and upload whose second half came with this batch."""
+        micros, is_upload = F.col("micros"), F.col("is_upload")
         # A repeated upload counts for the batch that first brought it.
         files = self._read_spans(span for _, span in reach).where(is_upload)
         uploads = materialize(files.groupBy("path", micros.alias("uploaded")).agg(F.min("batch").alias("batch")))
@@ -145,4 +154,4 @@ class ReleaseDownloadsStream(StreamJob):
         return F.floor(self._slot(micros) / self.span_periods)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("span")

@@ -173,3 +173,25 @@ def test_a_late_request_joins_two_visits(spark, tmp_path):
     assert len(arrive(job, tmp_path, REQUESTS, [first, last])) == 2
     visits = arrive(job, tmp_path, REQUESTS, [middle, first])
     assert visits == [(7, at("2024-01-01 10:00"), at("2024-01-01 11:00"), 3, 0, 0, 3)]
+
+
+def test_visits_grow_at_both_ends_and_inside_without_rewriting_earlier_ones(spark, tmp_path):
+    job, numbers = site.VisitsStream(spark, f"{tmp_path}/job"), iter(range(100))
+
+    def visit(*times):
+        return arrive(job, tmp_path, REQUESTS, [request(next(numbers), when=time, visitor_id=7) for time in times])
+
+    visit("2020-01-01", "2024-01-01 10:00", "2024-01-01 10:30", "2024-01-01 11:00")
+    visits = visit("2024-01-01 09:30", "2024-01-01 10:01", "2024-01-01 11:30", "2024-01-01 12:00:00.000001")
+    assert [row[1:4] for row in visits] == [
+        (at("2020-01-01"), at("2020-01-01"), 1),
+        (at("2024-01-01 09:30"), at("2024-01-01 11:30"), 6),
+        (at("2024-01-01 12:00:00.000001"), at("2024-01-01 12:00:00.000001"), 1),
+    ]
+    written = pq.read_table(max(tmp_path.glob("job/visits/*-changes-*")))
+    assert sorted(written["requests"].drop_null().to_pylist()) == [1, 6]
+
+    plan = plan_of(job._within_reach(spark.sql("select 7L as visitor_id, 1000L as last_slot")))
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert len(pushed) == plan.count("ReadSchema") > 0
+    assert all("GreaterThanOrEqual(last_slot,999)" in filters for filters in pushed)
