@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from downbeat.columns import AGE, NAME, WEEK
 from downbeat.functions import presets
 from downbeat.functions.names import is_among
-from downbeat.operators.skew import salted_join
+from downbeat.operators.skew import salted_join, shuffle_width
 from downbeat.session import materialize
 from downbeat.weeks import monday_of, parse_date
 
 SHARE = "percentage_of_total_downloads"
 SPAN_WEEKS = 26
+# One chart is copied to at most this many requests, which bounds the work of a task.
+BUNDLE_REQUESTS = 1024
 
 
 def _chart_columns(*selection: str) -> list[Column | str]:
@@ -82,18 +84,38 @@ def trend_series(
 def answer_chart_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """Answer every resolved chart request in one job, with shares computed per request.
 
-    A request meets only the half-years of a package that its range touches. A favourite package appears in
-    many requests and each of them fans out into its weeks, so the join is salted by request.
+    Requests with equal names and bounds share one chart, which is worked out once and copied to them last, so
+    the copies are never shuffled.
     """
-    names = F.explode(F.array_distinct("packages")).alias(NAME)
-    wanted = materialize(requests.select("log_id", "start_week", "end_week", names))
+    bundles = materialize(_bundles(requests))
+    answers = _draw_charts(bundles, metrics).join(bundles.select("chart", "log_ids").hint("merge"), "chart")
+    return answers.select(F.explode("log_ids").alias("log_id"), "*").drop("chart", "log_ids")
+
+
+def _bundles(requests: DataFrame) -> DataFrame:
+    """Gather equal requests as the `log_ids` of one `chart`. A much shared link makes many, of bounded size."""
+    question = ["packages", "start_week", "end_week"]
+    named = requests.select("log_id", *question).withColumn("packages", F.sort_array(F.array_distinct("packages")))
+    # The order is total, so a repeated task cuts the same runs.
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(BUNDLE_REQUESTS))
+    runs = named.sortWithinPartitions(*question, "log_id").withColumn("run", run).groupBy(*question, "run")
+    return runs.agg(F.min("log_id").alias("chart"), F.collect_list("log_id").alias("log_ids")).drop("run")
+
+
+def _draw_charts(charts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Return the rows of each `chart`, which meets only the half-years of its packages that its range touches.
+
+    A favourite package appears in many charts and each of them fans out into its weeks, so the join is salted.
+    """
+    wanted = charts.select("chart", "start_week", "end_week", F.explode("packages").alias(NAME))
     spans = wanted.withColumn("span", F.explode(F.sequence(_span("start_week"), _span("end_week"))))
     # Spark moves this join below the running totals, so none are derived for packages that nobody asked for.
     charted = metrics.join(wanted.select(NAME).distinct(), NAME, "left_semi")
     return (
-        salted_join(spans, charted.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["log_id"])
+        salted_join(spans, charted.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["chart"])
         .where((F.col(WEEK) >= F.col("start_week")) & (F.col(WEEK) < F.col("end_week")))
-        .select("log_id", *_chart_columns("log_id"))
+        .repartition(shuffle_width(charts), "chart")
+        .select("chart", *_chart_columns("chart"))
     )
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from downbeat.cli import QUERIES
 from downbeat.functions.dates import day_of
 from downbeat.models import suggestions
-from downbeat.operators import graphs, rivals, search, skew
+from downbeat.operators import charts, graphs, rivals, search, skew
 from downbeat.operators.requests import resolve_chart_requests
 from downbeat.plans import snapshot, trends_sql
 from downbeat.plans.snapshot import Snapshot
 from downbeat.session import materialize, scoped_settings
 from downbeat.sources.logs import DOWNLOADS, REQUESTS
 from downbeat.sources.partitioned import WeeklyTable
-from downbeat.sources.schemas import WEEKLY_DOWNLOADS
+from downbeat.sources.schemas import WEEKLY_DOWNLOADS, WEEKLY_METRICS
 from downbeat.weeks import WeekRange
 from tests import example
 from tests.support import (
@@ -84,6 +84,25 @@ def test_searches_with_a_popular_prefix_meet_few_names_in_many_tasks(spark, monk
     assert compared.total() < 60_000 and max(compared.values()) < 0.15 * compared.total()
 
 
+def test_a_much_shared_chart_is_drawn_once_per_bundle_and_copied_by_many_tasks(spark, monkeypatch, wide_shuffles):
+    spellings = ["packages=alpha&packages=beta", "packages=beta&packages=alpha&packages=beta"]
+    log = [request(number, spellings[number % 2]) for number in range(5000)] + [request(-1, "packages=beta")]
+    monkeypatch.setattr(charts, "BUNDLE_REQUESTS", 50)
+    drawn = results_of(monkeypatch, charts, "_draw_charts")
+    resolved = resolve_chart_requests(frame(spark, REQUESTS.schema, log))
+    answers = charts.answer_chart_requests(resolved, frame(spark, WEEKLY_METRICS, example.METRICS))
+
+    copies = answers.groupBy("package", "week", charts.SHARE).agg(F.count("*"), F.count_distinct("log_id"))
+    assert rows_of(copies) == [
+        ("alpha", day("2024-01-01"), 1.0, 5000, 5000),
+        ("alpha", day("2024-01-15"), 0.75, 5000, 5000),
+        ("beta", day("2024-01-15"), 1.0, 1, 1),
+        ("beta", day("2024-01-15"), 0.25, 5000, 5000),
+        ("beta", day("2024-01-22"), 1.0, 5001, 5001),
+    ]
+    assert drawn[0].count() < 500 and largest_task_share(answers) < 0.15
+
+
 def test_paths_through_a_hub_are_built_by_many_tasks(spark, monkeypatch, wide_shuffles):
     edges = [(f"in{number}", "hub") for number in range(300)] + [("hub", f"out{number}") for number in range(300)]
     joins = results_of(monkeypatch, graphs, "salted_join")
