@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -104,11 +105,11 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def run_sql(sql: str, folder: str | Path) -> pa.Table:
+def run_sql(sql: str, folder: str | Path, sources: Sequence[logs.Source] = logs.SOURCES) -> pa.Table:
     """Run DuckDB SQL over the raw tables that `folder` holds."""
     with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
         connection.execute("set timezone = 'UTC'")
-        for source in logs.SOURCES:
+        for source in sources:
             path = Path(source.path(str(folder)))
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(source.name)
@@ -125,9 +126,11 @@ def _same(left: object, right: object) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str | Path, sources: Sequence[logs.Source] = logs.SOURCES
+) -> int:
     """Assert that a result has the columns and rows of the SQL, and return how many rows those are."""
-    expected_table = run_sql(sql, folder)
+    expected_table = run_sql(sql, folder, sources)
     assert result.columns == expected_table.column_names, f"{result.columns} != {expected_table.column_names}"
     actual, expected = rows_of(result), _sorted_tuples(expected_table)
     for got, wanted in zip(actual, expected, strict=False):
