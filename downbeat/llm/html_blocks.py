@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Words and numbers, except serial numbers like that in "post-1234".
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+|(?<!\d)\d\d?(?!\d)")
+# Classes like "has-comments" or "tag-social" tell something about a box, and don't name it.
+_REMARK = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*", re.I)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -137,7 +139,7 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     if not attributes:
         return (), False
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join(values.get(key, "") for key in ("role", "class", "id")))
+    words = _NAME_WORD.findall(_REMARK.sub("", " ".join(values.get(key, "") for key in ("role", "class", "id"))))
     name = tuple(dict.fromkeys(map(str.lower, words))) + ("role=main",) * (values.get("role") == "main")
     return name, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from downbeat.llm.batches import map_slices
 from downbeat.llm.corpus import text_of, url_host
-from downbeat.llm.html_blocks import CONTAINER_TAGS, FURNITURE_TAGS, TEXT, Block, parse_blocks
+from downbeat.llm.html_blocks import CONTAINER_TAGS, FURNITURE_TAGS, FURNITURE_WORDS, TEXT, Block, parse_blocks
 from downbeat.llm.wrappers import Term, dump_wrapper, generalize, key_of, load_wrapper, page_expression, prune
 from downbeat.session import scratch_folder
 from downbeat.sources.steps import write_table
@@ -116,6 +116,7 @@ class _Match:
     has_title: bool = False
     has_article: bool = False
     has_records: bool = False
+    is_inner_article: bool = False
 
     @classmethod
     def around(cls, block: Block, term: Term, children: list[_Match]) -> _Match:
@@ -130,17 +131,28 @@ class _Match:
 
     @property
     def is_record(self) -> bool:
-        """A repeated box with a short, named field beside others, such as a comment with its author, or a teaser."""
-        if not self.term.repeated or self.block.tag not in ("div", "li") or self.has_title:
+        """A comment or teaser: an article within another, or a repeated box with a short field such as an author."""
+        if self.has_title or not (self.is_inner_article or self.term.repeated and self.block.tag in ("div", "li")):
             return False
         fields = {child.term.key: child for child in self.children}
-        return len(fields) > 1 and any(
-            each.block.name and each.block.tag in ("div", "p") and each.prose < FIELD_PROSE for each in fields.values()
-        )
+        return self.is_inner_article or len(fields) > 1 and any(map(self._is_short_field, fields.values()))
 
+    def _is_short_field(self, child: _Match) -> bool:
+        is_named = bool(child.block.name) and child.block.tag in ("div", "p")
+        is_byline = bool(self.block.name) and child.block.tag == TEXT and child is self.children[0]
+        return (is_named or is_byline and self.children[1].block.tag in ("div", "p")) and child.prose < FIELD_PROSE
 
-def _match(block: Block, term: Term | None, in_article: bool = False, occurrences: int = 1) -> _Match:
-    """Pair each block with its term, leaving furniture out. A block that the wrapper lacks describes itself."""
+    def walk(self) -> Iterator[_Match]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
+
+def _match(block: Block, term: Term | None, article: Block | None = None, occurrences: int = 1) -> _Match:
+    """Pair each block with its term, leaving furniture out. A block that the wrapper lacks describes itself.
+
+    `article` is the nearest block around this one that the markup calls an article or the main content.
+    """
     if block.tag == TEXT:
         term, occurrences = (term, occurrences) if term else (page_expression(block), 1)
         is_template = term.literal is not None and term.pages >= TEMPLATE_PAGES
@@ -148,24 +160,46 @@ def _match(block: Block, term: Term | None, in_article: bool = False, occurrence
         return _Match(block, term, [], prose / runs, term.link_chars / runs)
     term = term or Term(key_of(block))
     members, keys = term.members(), list(map(key_of, block.children))
-    counts, in_article = Counter(keys), in_article or block.is_article
+    counts, nearest = Counter(keys), block if block.is_article else article
     children = [
-        _match(child, members.get(key), in_article, occurrences * counts[key])
+        _match(child, members.get(key), nearest, occurrences * counts[key])
         for child, key in zip(block.children, keys, strict=True)
     ]
-    return _Match.around(block, term, [kept for child in children for kept in _without_furniture(child, in_article)])
+    match = _Match.around(block, term, _without_furniture(block, children, nearest is not None))
+    match.is_inner_article = article is not None and block.tag == article.tag == "article"
+    return match
 
 
-def _without_furniture(match: _Match, in_article: bool) -> list[_Match]:
+def _without_furniture(parent: Block, children: list[_Match], in_article: bool) -> list[_Match]:
+    """Drop the furniture among a block's children, but for the title in an article's own header."""
+    is_furniture = list(map(_is_furniture, children))
+    has_title = any(child.has_title and not dropped for child, dropped in zip(children, is_furniture, strict=True))
+    kept = []
+    for child, dropped in zip(children, is_furniture, strict=True):
+        if not dropped:
+            kept.append(child)
+        elif "header" in (child.block.tag, *child.block.name):
+            kept += _header_titles(child, parent, in_article, has_title)
+    return kept
+
+
+def _is_furniture(match: _Match) -> bool:
     block = match.block
     if block.tag not in FURNITURE_TAGS and not block.is_named_furniture:
-        return [match]
-    # Whole pages are also wrapped in forms, or in blocks with names like "with-sidebar".
+        return False
+    # Whole pages are also wrapped in forms, or in blocks with names like "sidebar-left".
     is_layout = block.tag == "form" or block.tag not in FURNITURE_TAGS
-    if is_layout and match.has_title and (match.has_article or match.prose > ARTICLE_PROSE):
-        return [match]
-    # An article's own header holds its title.
-    return _titles(match) if in_article and "header" in (block.tag, *block.name) else []
+    return not (is_layout and match.has_title and (match.has_article or match.prose > ARTICLE_PROSE))
+
+
+def _header_titles(header: _Match, parent: Block, in_article: bool, parent_has_title: bool) -> list[_Match]:
+    """Where no article is declared, only the wrapper tells its header from the site's: the title varies."""
+    if parent.tag == "article" and not parent_has_title and not header.has_title:
+        return [each for each in header.walk() if each.block.tag in ("h2", "h3")][:1]
+    if in_article:
+        return _titles(header)
+    is_own = parent.tag != "html" and not parent_has_title and not header.links
+    return [title for title in _titles(header) if is_own and title.prose and title.term.pages >= TEMPLATE_PAGES]
 
 
 def _without_records(match: _Match) -> _Match:
@@ -233,15 +267,33 @@ def _is_part(box: _Match, region: _Match) -> bool:
 
 def _article_lines(match: _Match, article_prose: float) -> Iterator[str]:
     for child in match.children:
+        if match.block.tag == "html" and _is_menu(child):
+            continue
         if child.block.tag == TEXT:
             yield child.block.text
         elif not _is_insert(child, article_prose):
             yield from _article_lines(child, article_prose)
 
 
+def _is_menu(match: _Match) -> bool:
+    """On a page without boxes, a menu shares its term with the paragraphs, so only its own links give it away."""
+    blocks = [each.block for each in match.walk()]
+    links, chars = sum(block.link_chars for block in blocks), sum(len(block.text) for block in blocks)
+    return not match.has_title and links > DOMINANT_SHARE * chars
+
+
 def _is_insert(match: _Match, article_prose: float) -> bool:
-    """Tell whether a box within the article holds only the template's text, or mostly links. Plain prose never is."""
+    """Tell whether a box within the article is the template's own, or mostly links. Plain prose never is."""
+    is_box = bool(match.block.name) or match.block.tag in ("div", "section")
     if match.has_title or match.prose > article_prose / 2:
         return False
-    is_box = bool(match.block.name) or match.block.tag in ("div", "section")
-    return is_box and not match.prose or (is_box or match.block.tag == "ul") and match.links > match.prose
+    if is_box and (not match.prose or _has_furniture_label(match)):
+        return True
+    return (is_box or match.block.tag == "ul") and match.links > match.prose
+
+
+def _has_furniture_label(box: _Match) -> bool:
+    """Tell whether a box starts on every page with the same word or two, like "Advertisement" or "Related posts"."""
+    first = next(each for each in box.walk() if each.block.tag == TEXT)
+    words = [] if first.prose or first.links else first.block.text.lower().rstrip(":").split()
+    return len(words) <= 2 and not FURNITURE_WORDS.isdisjoint(words)

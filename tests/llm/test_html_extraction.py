@@ -37,6 +37,15 @@ TEMPLATES = {
     "table": f"<table><tr><td>{MENU}<td><h1>TITLE</h1>BODY<td><p>OTHER<tr><td>All rights kept</table>",
     "one form": "<form><div class=menu>OTHER</div><div><h1>TITLE</h1>BODY</div><button>Send</button></form>",
     "site name as heading": "<h1>Site</h1><div class=r><h2>TITLE</h2>BODY</div><div class=u>OTHER</div>",
+    "bylines": "<article><h1>TITLE</h1>BODY<section class=k>" + "<div class=q><b>Name</b><p>OTHER</div>" * 9,
+    "replies as articles": "<article><h1>TITLE</h1>BODY<section><h2>Views</h2>" + "<article><p>OTHER</article>" * 9,
+    "labelled advert": "<div class=m><h1>TITLE</h1><div class=z><i>Advertisement</i><p>OTHER</div>BODY</div>",
+    "no boxes": f"<p>{MENU}<h1>TITLE</h1>BODY<p class=f>All rights kept",
+    "remarks in classes": "<div class='post has-comments tag-social'><div class=entry-header><h1>TITLE</h1></div>"
+    "<div class=entry>BODY</div></div><div id=comments><p>OTHER</div>",
+    "no heading": "<div class='page with-sidebar'><div class=c><p>TITLE</p>BODY</div><div class=sidebar>OTHER</div>",
+    "two headers": "<div><header><h1>Site</h1></header><div class=post><header><h1>TITLE</h1></header>BODY</div></div>",
+    "lesser heading": "<header><h1>Site</h1></header><article><header><h2>TITLE</h2><p>OTHER</header>BODY</article>",
 }
 
 
@@ -84,8 +93,9 @@ def test_the_article_is_found_in_each_kind_of_template(name):
         ("<nav>a</nav><article></article><p>b", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href='", "cut off"),
+        ("<article><article><p>a</article><p><a>b</a></article>", "a\nb"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_leniently(page, expected):
     assert main_text(page, None) == expected
