@@ -18,23 +18,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downbeat.llm.batches import map_slices, offsets_of, owners_of, pack, split_words, unpack
-from downbeat.llm.corpus import most_frequent, text_of
+from downbeat.llm.batches import Words, map_slices, owners_of, split_words
+from downbeat.llm.corpus import text_of
 from downbeat.operators.skew import shuffle_width
 from downbeat.session import materialize
-from downbeat.sources.steps import Steps
+from downbeat.sources.steps import BROADCAST_BYTES, Steps
 
-# Ids take 16 bits, and an n-gram's key is its ids side by side. No id is 0, so keys of different orders differ.
-ID_BITS = 16
+# An n-gram's key is its ids side by side. No id is 0, so keys of different orders differ.
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
 TOKENS_PER_SHARD = 1 << 20
 # Senders per node of the tree. With blocks of 4 MB, two levels reach beyond 100 TB.
 FAN_IN = 8192
 
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "doc_ids array<long>, in_target array<boolean>, tokens binary, sizes array<long>"
 _MESSAGES = "shard long, sender long, grams binary, counts binary"
 _REPLIES = "shard long, sender long, totals binary"
@@ -47,23 +48,56 @@ _SCORES = """
 class NgramSettings:
     """What both models share.
 
-    The vocabulary is the `vocabulary_size` most frequent words that the target has `min_count` times or more; any
-    other word is one unknown token. `prior` is the weight, in target tokens, with which each order leans on the one
-    below. For the background it is scaled by the ratio of the sizes, which matches the models without sampling.
+    The vocabulary is every word that the target has `min_count` times or more, unless a `vocabulary_size` asks for
+    only the most frequent of them; any other word is one unknown token. `prior` is the weight, in target tokens, with
+    which each order leans on the one below. For the background it is scaled by the ratio of the sizes, which matches
+    the models without sampling.
     """
 
     order: int = 2
-    vocabulary_size: int = 65_000
+    vocabulary_size: int | None = None
     min_count: int = 2
     prior: float = 500.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 64 // ID_BITS or not 0 < self.vocabulary_size <= 2**ID_BITS - FIRST_WORD:
-            raise ValueError(f"order must be 1 to {64 // ID_BITS}, vocabulary_size 1 to {2**ID_BITS - FIRST_WORD}")
+        if self.order < 1 or self.vocabulary_size is not None and self.vocabulary_size < 1:
+            raise ValueError("order and vocabulary_size must be positive")
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """Keys that are spread evenly over their range, and as wide as it takes for no two n-grams to share one.
+
+    Ids that fit in 64 bits together are multiplied by an odd factor, which maps no two numbers to the same one.
+    Longer ones stand in a byte string behind their hash.
+    """
+
+    order: int
+    id_bits: int
 
     @property
-    def key_type(self) -> np.dtype:
-        return np.min_scalar_type(2 ** (ID_BITS * self.order) - 1)
+    def bits(self) -> int:
+        return self.order * self.id_bits
+
+    def of(self, block: _Block) -> np.ndarray:
+        """The key of the n-gram that ends at each token, with one row per order."""
+        words = [block.tokens.astype(np.uint64)]
+        for _ in range(1, self.order):
+            words.append(np.roll(words[-1], 1))
+            words[-1][block.offsets[:-1]] = START
+        if self.bits <= 64:
+            keys = np.cumsum([word << self.id_bits * back for back, word in enumerate(words)], axis=0)
+            return keys * (_ODD_FACTOR >> np.uint64(64 - self.bits) | np.uint64(1)) & np.uint64(2**self.bits - 1)
+        keys = np.zeros((self.order, len(block.tokens), 1 + self.order), ">u8")
+        for back, word in enumerate(words):
+            keys[back:, :, 0] = (keys[back, :, 0] + word) * _ODD_FACTOR
+            keys[back:, :, 1 + back] = word
+        return keys.view(f"S{8 * (1 + self.order)}")[..., 0]
+
+    def shards_of(self, keys: np.ndarray, shards: int) -> np.ndarray:
+        """Tell in which of so many equal ranges each key lies."""
+        leading = keys if self.bits <= 64 else keys.view(">u8")[:: 1 + self.order]
+        return np.minimum(leading / 2.0 ** min(self.bits, 64) * shards, shards - 1).astype(np.int64)
 
 
 class _Block(NamedTuple):
@@ -73,19 +107,18 @@ class _Block(NamedTuple):
 
     @classmethod
     def at(cls, blocks: pa.RecordBatch | pa.Table, row: int) -> _Block:
-        tokens = np.frombuffer(blocks["tokens"][row].as_buffer(), np.uint16)
+        tokens = _unpacked(blocks["tokens"][row].as_py())
         offsets = np.concatenate([[0], np.flatnonzero(tokens == END) + 1])
         return cls(tokens, offsets, np.array(blocks["in_target"][row].as_py()))
 
-    def grams(self, settings: NgramSettings) -> np.ndarray:
-        """The key of the n-gram that ends at each token, with one row per order."""
-        word = self.tokens.astype(settings.key_type)
-        keys = [word]
-        for back in range(1, settings.order):
-            word = np.roll(word, 1)
-            word[self.offsets[:-1]] = START
-            keys.append(keys[-1] | word << (ID_BITS * back))
-        return np.stack(keys)
+
+class _Vocabulary(NamedTuple):
+    """A table of each `word` and its `id`, with what was measured of it."""
+
+    table: DataFrame
+    words: int
+    last_id: int
+    n_bytes: int
 
 
 def cross_entropy_difference(
@@ -104,56 +137,97 @@ def cross_entropy_difference(
     spark = docs.sparkSession
     in_target = F.coalesce(is_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"), in_target)
-    words = _vocabulary(texts.where("in_target"), settings)
-    encoded = map_slices(texts, partial(_encode, spark.sparkContext.broadcast(words)), _BLOCKS)
     with Steps(spark) as steps:
+        vocabulary = _vocabulary(texts.where("in_target"), settings, steps)
+        encoded = _encode(texts, vocabulary, steps)
         sums = F.array(F.count("*"), *(F.zeroifnull(F.sum(F.col("sizes")[index])) for index in range(4)))
         numbered = encoded.withColumn("block", F.monotonically_increasing_id())
         blocks, (n_blocks, *sizes) = steps.save_measuring(numbered, sums)
         documents, tokens = np.reshape(sizes, (2, 2, 1))
         shards = max(shuffle_width(docs), int(tokens.max()) // TOKENS_PER_SHARD)
-        level = _Level(settings.key_type, np.dtype(np.uint32), shards, relays=max(math.ceil(n_blocks / FAN_IN), 1))
-        totals = level.answer(map_slices(blocks, partial(_count_grams, settings, level), _MESSAGES, by="tokens"))
+        keys = _Keys(settings.order, vocabulary.last_id.bit_length())
+        level = _Level(keys, shards, relays=max(math.ceil(n_blocks / FAN_IN), 1))
+        totals = level.answer(map_slices(blocks, partial(_count_grams, level), _MESSAGES, by="tokens"))
+        outcomes = vocabulary.words + 2
 
         def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-            return _score_block(settings, len(words) + 2, documents, tokens, block, replies)
+            return _score_block(settings, keys, outcomes, documents, tokens, block, replies)
 
         return materialize(blocks.groupBy("block").cogroup(totals.groupBy("sender")).applyInArrow(score, _SCORES))
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> pa.Array:
+def _vocabulary(texts: DataFrame, settings: NgramSettings, steps: Steps) -> _Vocabulary:
+    """Number the words in hashed buckets that take turns, which leaves few gaps and needs no global sort."""
+
     def count_words(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])
         return {"word": words.distinct, "count": np.bincount(words.codes)}
 
     partial_counts = map_slices(texts.select("text"), count_words, "word string, count long")
     counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = most_frequent(counts.where(F.col("count") >= settings.min_count), settings.vocabulary_size)
-    return pa.array(list(frequent), pa.string())
+    frequent = counts.where(F.col("count") >= settings.min_count)
+    if settings.vocabulary_size:
+        frequent = frequent.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size)
+    buckets = shuffle_width(texts)
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
+    turn = F.row_number().over(Window.partitionBy(bucket).orderBy(F.desc("count"), "word")).cast("long") - 1
+    numbered = frequent.select("word", (FIRST_WORD + turn * buckets + bucket).alias("id"))
+    # In Arrow, a word's offset and id take 12 bytes.
+    sizes = F.count("*"), F.coalesce(F.max("id"), F.lit(UNKNOWN)), F.zeroifnull(F.sum(F.octet_length("word") + 12))
+    table, measured = steps.save_measuring(numbered, F.array(*sizes))
+    return _Vocabulary(table, *measured)
+
+
+def _encode(texts: DataFrame, vocabulary: _Vocabulary, steps: Steps) -> DataFrame:
+    """Make blocks of ids. A vocabulary that is too large to broadcast is joined to each block's distinct words."""
+    if vocabulary.n_bytes <= BROADCAST_BYTES:
+        shared = texts.sparkSession.sparkContext.broadcast(vocabulary.table.toArrow())
+        return map_slices(texts, partial(_look_up, shared), _BLOCKS)
+    drafts = map_slices(texts, _draft, f"{_BLOCKS}, words array<string>")
+    drafts = steps.save(drafts.withColumn("draft", F.monotonically_increasing_id()))
+    asked = drafts.select(F.col("draft").alias("asker"), F.posexplode("words").alias("place", "word"))
+    found = asked.join(vocabulary.table.hint("merge"), "word").drop("word")
+    return drafts.drop("words").groupBy("draft").cogroup(found.groupBy("asker")).applyInArrow(_renumber, _BLOCKS)
+
+
+def _look_up(vocabulary: Broadcast, batch: pa.RecordBatch) -> dict:
+    words = split_words(batch["text"])
+    places = pc.index_in(vocabulary.value["word"], words.distinct)
+    ids = np.full(len(words.distinct), UNKNOWN)
+    ids[places.drop_null().to_numpy()] = vocabulary.value["id"].filter(places.is_valid()).to_numpy()
+    return _block_of(batch, words, ids)
 
 
-def _encode(vocabulary: Broadcast, batch: pa.RecordBatch) -> dict:
-    """Make one block of a slice. Its `sizes` are documents and then tokens, each of the target and of all."""
+def _draft(batch: pa.RecordBatch) -> dict:
+    """Make a block whose ids count through its own `words`."""
     words = split_words(batch["text"])
-    ids = pc.index_in(words.distinct, vocabulary.value).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-    tokens = np.insert(ids.astype(np.uint16)[words.codes], words.offsets[1:], END)
+    listed = pa.ListArray.from_arrays([0, len(words.distinct)], words.distinct)
+    return _block_of(batch, words, FIRST_WORD + np.arange(len(words.distinct))) | {"words": listed}
+
+
+def _renumber(draft: pa.Table, found: pa.Table) -> pa.Table:
+    """Give a draft the ids that were `found` for its words in the vocabulary."""
+    tokens = _unpacked(draft["tokens"][0].as_py())
+    ids = np.minimum(np.arange(int(tokens.max()) + 1), UNKNOWN)
+    ids[FIRST_WORD + found["place"].to_numpy()] = found["id"].to_numpy()
+    return draft.select(["doc_ids", "in_target", "sizes"]).add_column(2, "tokens", pa.array([_narrowed(ids[tokens])]))
+
+
+def _block_of(batch: pa.RecordBatch, words: Words, ids: np.ndarray) -> dict:
+    """Make one block of a slice. Its `sizes` are documents and then tokens, each of the target and of all."""
+    tokens = np.insert(ids[words.codes], words.offsets[1:], END)
     in_target = batch["in_target"].to_numpy(zero_copy_only=False)
     sizes = [in_target.sum(), len(in_target), (np.diff(words.offsets) + 1)[in_target].sum(), len(tokens)]
     doc_ids = batch["doc_id"].to_pylist()
-    return {"doc_ids": [doc_ids], "in_target": [in_target], "tokens": [tokens.tobytes()], "sizes": [sizes]}
-
-
-def _scrambled(keys: np.ndarray) -> np.ndarray:
-    """Spread keys evenly over their type's range. An odd factor maps no two keys to the same value."""
-    return keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - 8 * keys.itemsize) | 1)
+    return {"doc_ids": [doc_ids], "in_target": [in_target], "tokens": [_narrowed(tokens)], "sizes": [sizes]}
 
 
-def _count_grams(settings: NgramSettings, level: _Level, blocks: pa.RecordBatch) -> dict:
+def _count_grams(level: _Level, blocks: pa.RecordBatch) -> dict:
     """Count each block's n-grams, in its target documents and in all, and address the counts to their shards."""
     messages = []
     for row, number in enumerate(blocks["block"].to_pylist()):
         block = _Block.at(blocks, row)
-        keys = _scrambled(block.grams(settings))
+        keys = level.keys.of(block)
         grams, everywhere = np.unique(keys, return_counts=True)
         target_grams, in_target = np.unique(keys[:, block.in_target[owners_of(block.offsets)]], return_counts=True)
         counts = np.stack([np.zeros_like(everywhere), everywhere])
@@ -171,8 +245,7 @@ class _Level:
     each relay sends its sums to the level above, and hands the answer back down.
     """
 
-    key_type: np.dtype
-    count_type: np.dtype
+    keys: _Keys
     corpus_shards: int
     relays: int
 
@@ -181,17 +254,17 @@ class _Level:
         return math.ceil(self.corpus_shards / self.relays)
 
     def address(self, sender: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Cut sorted n-grams into one message per shard, each of which owns a range of scrambled keys."""
-        shards, lengths = np.unique((grams / 256.0**grams.itemsize * self.shards).astype(np.int64), return_counts=True)
-        offsets, pairs = offsets_of(lengths), counts.T.astype(self.count_type).ravel()
-        columns = [shards, np.full(len(shards), sender), pack(grams, offsets), pack(pairs, 2 * offsets)]
+        """Cut sorted n-grams into one message per shard, each of which owns a range of keys."""
+        shards, starts = np.unique(self.keys.shards_of(grams, self.shards), return_index=True)
+        named, counted = np.split(grams, starts[1:]), np.split(counts, starts[1:], axis=1)
+        columns = [shards, np.full(len(shards), sender), list(map(_packed, named)), list(map(_narrowed, counted))]
         return pa.record_batch(columns, names=["shard", "sender", "grams", "counts"])
 
     def answer(self, messages: DataFrame) -> DataFrame:
         """Reply to each message with the corpus totals of its n-grams, in the order in which it named them."""
         if self.relays == 1:
             return messages.groupBy("shard").applyInArrow(lambda heard: self._reply(heard), _REPLIES)
-        above = _Level(self.key_type, np.dtype(np.uint64), self.corpus_shards, math.ceil(self.relays / FAN_IN))
+        above = _Level(self.keys, self.corpus_shards, math.ceil(self.relays / FAN_IN))
 
         def send_up(heard: pa.Table) -> pa.Table:
             grams, sums, _ = self._add_up(heard)
@@ -208,11 +281,11 @@ class _Level:
 
     def _add_up(self, heard: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The distinct n-grams of some messages, their summed counts, and which of them each message names."""
-        named, offsets = unpack(heard["grams"], self.key_type)
-        counts = unpack(heard["counts"], self.count_type)[0].reshape(-1, 2).T
-        grams, which = np.unique(named, return_inverse=True)
+        named = list(map(_unpacked, heard["grams"].to_pylist()))
+        counts = _read_counts(heard["counts"])
+        grams, which = np.unique(np.concatenate(named), return_inverse=True)
         sums = np.stack([np.bincount(which, of_model) for of_model in counts]).astype(np.uint64)
-        return grams, sums, np.split(which, offsets[1:-1])
+        return grams, sums, np.split(which, np.cumsum(list(map(len, named)))[:-1])
 
     def _reply(self, heard: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
         """Answer messages from the `totals` of their distinct n-grams, which by default are their own sums."""
@@ -222,26 +295,46 @@ class _Level:
         return pa.table({"shard": heard["shard"], "sender": heard["sender"], "totals": replies})
 
 
-def _narrowed(counts: np.ndarray) -> bytes:
-    """Write counts in the narrowest type that holds them, after one byte that gives its width."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Write the width of the values and then, compressed, all their first bytes, all their second bytes and so on."""
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    return values.itemsize.to_bytes(2) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    width = int.from_bytes(packed[:2])
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"u{width}" if width <= 8 else f"S{width}").ravel()
+
+
+def _narrowed(numbers: np.ndarray) -> bytes:
+    """Pack ids or counts in the narrowest type that holds them."""
+    return _packed(numbers.astype(np.min_scalar_type(numbers.max())))
+
+
+def _read_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.hstack([_unpacked(each).reshape(2, -1) for each in packed.to_pylist()])
 
 
 def _read_totals(replies: pa.Table) -> np.ndarray:
     """Join the replies to one sender into the totals of all its n-grams, in the order of their keys."""
-    answers = replies.sort_by("shard")["totals"].to_pylist()
-    return np.hstack([np.frombuffer(each[1:], f"u{each[0]}").reshape(2, -1) for each in answers])
+    return _read_counts(replies.sort_by("shard")["totals"])
 
 
 def _score_block(
-    settings: NgramSettings, outcomes: int, documents: np.ndarray, tokens: np.ndarray, rows: pa.Table, replies: pa.Table
+    settings: NgramSettings,
+    keys: _Keys,
+    outcomes: int,
+    documents: np.ndarray,
+    tokens: np.ndarray,
+    rows: pa.Table,
+    replies: pa.Table,
 ) -> pa.Table:
     """Score a block. Arrays of counts and probabilities have a row for the target and one for the background."""
     block = _Block.at(rows, 0)
     owner, lengths, firsts = owners_of(block.offsets), np.diff(block.offsets), block.offsets[:-1]
     totals = _read_totals(replies)
-    distinct, which = np.unique(_scrambled(block.grams(settings)), return_inverse=True)
+    distinct, which = np.unique(keys.of(block), return_inverse=True)
     member = np.stack([block.in_target, np.ones_like(block.in_target)])
     scale = np.maximum(tokens, 1) / max(tokens.min(), 1)
 

@@ -62,6 +62,28 @@ def test_losses_equal_those_of_plain_models(spark, order):
     assert found == plain_entropies(ROWS, lambda doc_id: doc_id is not None and doc_id % 2 == 0, settings)
 
 
+def rounded_entropies(scores):
+    rows = rows_of(scores, "doc_id", "n_tokens", "target_entropy", "background_entropy")
+    return Counter((*row[:2], round(row[2], 6), round(row[3], 6)) for row in rows)
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_every_word_that_is_frequent_enough_is_in_the_vocabulary(spark, order):
+    texts = [" ".join(f"w{number}" for number in range(start, 70_000, 5)) for start in range(5)]
+    rows = list(enumerate([*texts, *texts, "w9999 w9998 other", "w9 w9 w99"]))
+    scores = cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 10, NgramSettings(order))
+    assert rounded_entropies(scores) == plain_entropies(rows, lambda doc_id: doc_id < 10, NgramSettings(order, 70_000))
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_joined(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "BROADCAST_BYTES", 0)
+    monkeypatch.delattr(cross_entropy, "_look_up")
+    unknown = [(1001, "unheard"), (1003, None)]
+    docs = documents(spark, ROWS).union(documents(spark, unknown))
+    expected = plain_entropies(ROWS + unknown, lambda doc_id: doc_id is not None and doc_id % 2 == 0, NgramSettings())
+    assert rounded_entropies(cross_entropy_difference(docs, F.col("doc_id") % 2 == 0)) == expected
+
+
 def test_without_a_target_its_model_is_uniform(spark):
     scores = cross_entropy_difference(documents(spark, ROWS[:3]), F.lit(None).cast("boolean"))
     assert rows_of(scores, "target_entropy") == [(1.0,)] * 3
