@@ -1,16 +1,16 @@
 """The main text of web pages, found through a wrapper that is inferred from all pages of the same host.
 
-Every task folds its pages into one wrapper per host, and only wrappers are shuffled. A wrapper tells the template's
-own text from slots, how much prose each slot usually holds, and which boxes repeat as records. The article is the
-region with most of the prose, less records, boxes of literals or links, and what the markup calls furniture.
+Every task folds its pages into one wrapper per host, and these are merged without losing a term. A wrapper tells the
+template's own text from slots, how much prose each slot usually holds, and which boxes repeat as records. The article
+is the region with most of the prose, less records, boxes of literals or links, and what the markup calls furniture.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache, reduce
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -21,12 +21,24 @@ from pyspark.sql import functions as F
 from downbeat.llm.batches import map_slices
 from downbeat.llm.corpus import text_of, url_host
 from downbeat.llm.html_blocks import CONTAINER_TAGS, FURNITURE_TAGS, FURNITURE_WORDS, TEXT, Block, parse_blocks
-from downbeat.llm.wrappers import Term, dump_wrapper, generalize, key_of, load_wrapper, page_expression, prune
+from downbeat.llm.wrappers import (
+    FinishedTerm,
+    Term,
+    dump_wrapper,
+    generalize_all,
+    key_of,
+    load_wrapper,
+    page_expression,
+)
+from downbeat.operators.skew import shuffle_width
 from downbeat.session import scratch_folder
 from downbeat.sources.steps import write_table
 
 # A host's wrappers are merged by so many tasks in one step after another, which bounds the work of each.
 MERGE_WIDTHS = (1024, 32, 1)
+# A wrapper up to this size is copied to each of its pages. A larger one is sent once to each share of them.
+INLINE_BYTES = 64 << 10
+PAGES_PER_SHARE = 256
 # Text that is equal on this many pages, and on all that have it, belongs to the template.
 TEMPLATE_PAGES = 3
 # The search for the article narrows to a block that holds this share of the prose around it.
@@ -36,6 +48,7 @@ ARTICLE_PROSE = 200
 FIELD_PROSE = 50
 
 _WRAPPERS = "host string, wrapper string"
+_TEXTS = "page_id long, url string, text string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -58,9 +71,28 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     hosted = pages.select(
         F.col("page_id").cast("long"), "url", url_host(text_of("url")).alias("host"), text_of("html").alias("html")
     )
+    is_large = F.octet_length("wrapper") > INLINE_BYTES
+    large = wrappers.where(is_large)
+    if large.isEmpty():
+        return _extract_inline(hosted, wrappers)
+    inline = _extract_inline(hosted.join(large.select("host"), "host", "left_anti"), wrappers.where(~is_large))
+    return inline.union(_extract_in_shares(hosted, large))
+
+
+def _extract_inline(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
     # Nothing after this join needs a host's pages together, so Spark splits a large host if it has to shuffle.
-    wrapped = hosted.join(wrappers, "host", "left")
-    return map_slices(wrapped, _extract, "page_id long, url string, text string", by="html")
+    return map_slices(hosted.join(wrappers, "host", "left"), _extract, _TEXTS, by="html")
+
+
+def _extract_in_shares(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each wrapper's pages into shares, each of which streams past one copy of the whole wrapper."""
+    width = shuffle_width(hosted)
+    wanted = F.least(F.ceil(F.count("*") / PAGES_PER_SHARE), F.lit(width)).alias("shares")
+    hosts = hosted.groupBy("host").agg(wanted).join(wrappers.select("host"), "host", "left_semi")
+    pages = hosted.join(hosts, "host").withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.col("shares")))
+    copies = wrappers.join(hosts, "host").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    dealt = pages.unionByName(copies, allowMissingColumns=True).repartition(width, "host", "share")
+    return dealt.sortWithinPartitions("host", "share", F.isnull("wrapper")).mapInArrow(_extract_shares, _TEXTS)
 
 
 def _wrap_pages(batch: pa.RecordBatch) -> dict:
@@ -76,21 +108,34 @@ def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _merged(expressions: Iterable[tuple[str, Term]]) -> Iterator[tuple[str, str]]:
-    """Fold expressions that are sorted by host, holding one wrapper at a time."""
+    """Fold expressions that are sorted by host, one host at a time."""
     for host, rows in groupby(expressions, key=itemgetter(0)):
-        wrapper = reduce(lambda merged, other: prune(generalize(merged, other)), map(itemgetter(1), rows))
-        yield host, dump_wrapper(prune(wrapper))
+        yield host, dump_wrapper(generalize_all(map(itemgetter(1), rows)))
 
 
 def _extract(batch: pa.RecordBatch) -> dict:
     load = lru_cache(maxsize=256)(load_wrapper)
     texts = [
-        main_text(page.as_py(), load(wrapper.as_py()) if wrapper.is_valid else None)
+        main_text(page.as_py(), load(wrapper.as_py(), FinishedTerm) if wrapper.is_valid else None)
         for page, wrapper in zip(batch["html"], batch["wrapper"], strict=True)
     ]
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
 
+def _extract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match each page against the last wrapper that came before it."""
+    wrapper = None
+    for batch in batches:
+        texts = []
+        for page, dumped in zip(batch["html"], batch["wrapper"], strict=True):
+            if dumped.is_valid:
+                wrapper = load_wrapper(dumped.as_py(), FinishedTerm)
+            else:
+                texts.append(main_text(page.as_py(), wrapper))
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))
+
+
 def main_text(page: str, wrapper: Term | None) -> str:
     """Match one page against a wrapper and return its article."""
     root = parse_blocks(page)
@@ -149,20 +194,21 @@ class _Match:
 
 
 def _match(block: Block, term: Term | None, article: Block | None = None, occurrences: int = 1) -> _Match:
-    """Pair each block with its term, leaving furniture out. A block that the wrapper lacks describes itself.
+    """Pair each block with its term, leaving furniture out. Blocks that the wrapper lacks describe themselves.
 
     `article` is the nearest block around this one that the markup calls an article or the main content.
     """
+    term = term or page_expression(block)
     if block.tag == TEXT:
-        term, occurrences = (term, occurrences) if term else (page_expression(block), 1)
         is_template = term.literal is not None and term.pages >= TEMPLATE_PAGES
         prose, runs = 0 if is_template else term.chars - term.link_chars, term.pages * occurrences
         return _Match(block, term, [], prose / runs, term.link_chars / runs)
-    term = term or Term(key_of(block))
     members, keys = term.members(), list(map(key_of, block.children))
+    unknown = [child for child, key in zip(block.children, keys, strict=True) if key not in members]
+    own = page_expression(replace(block, children=unknown)).members() if unknown else {}
     counts, nearest = Counter(keys), block if block.is_article else article
     children = [
-        _match(child, members.get(key), nearest, occurrences * counts[key])
+        _match(child, own.get(key) or members[key], nearest, counts[key] * (1 if key in own else occurrences))
         for child, key in zip(block.children, keys, strict=True)
     ]
     match = _Match.around(block, term, _without_furniture(block, children, nearest is not None))
@@ -250,7 +296,7 @@ def _narrowed(region: _Match) -> _Match:
 
 def _is_titled_text(box: _Match) -> bool:
     """A title with a run of paragraphs is the article, even beside a longer discussion."""
-    return box.has_title and box.prose > ARTICLE_PROSE and any(term.repeated for term in box.term.parts)
+    return box.has_title and box.prose > ARTICLE_PROSE and box.term.has_repeats()
 
 
 def _loses_title(region: _Match, inner: _Match) -> bool:

@@ -12,13 +12,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, fields
 from difflib import SequenceMatcher
+from functools import cached_property, reduce
 from itertools import groupby
 
 from downbeat.llm.html_blocks import CONTAINER_TAGS, TEXT, Block
 
 GROUP = "#group"
-# A wrapper keeps about this many of its most often seen terms. Text outside them is judged by its own page.
-MAX_TERMS = 1000
 
 
 @dataclass(slots=True)
@@ -41,6 +40,9 @@ class Term:
         """The terms directly inside this one, by key. A key occurs once, so matching a page never backtracks."""
         return {member.key: member for member in _ungrouped(self.parts)}
 
+    def has_repeats(self) -> bool:
+        return any(part.repeated for part in self.parts)
+
     def walk(self) -> Iterator[Term]:
         yield self
         for part in self.parts:
@@ -52,14 +54,28 @@ class Term:
         return shapes.get(self.key, f"<{self.key} {inside}>") + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
 
 
+class FinishedTerm(Term):
+    """A term that is widened no more. It reads its parts once, so matching a page takes no longer if they are many."""
+
+    @cached_property
+    def _summary(self) -> tuple[dict[str, Term], bool]:
+        return super().members(), super().has_repeats()
+
+    def members(self) -> dict[str, Term]:
+        return self._summary[0]
+
+    def has_repeats(self) -> bool:
+        return self._summary[1]
+
+
 def dump_wrapper(wrapper: Term) -> str:
     names = [each.name for each in fields(Term)]
     return json.dumps(wrapper, default=lambda term: [getattr(term, name) for name in names], separators=",:")
 
 
-def load_wrapper(text: str) -> Term:
+def load_wrapper(text: str, kind: type[Term] = Term) -> Term:
     def build(key: str, parts: list, *rest: object) -> Term:
-        return Term(key, [build(*part) for part in parts], *rest)
+        return kind(key, [build(*part) for part in parts], *rest)
 
     return build(*json.loads(text))
 
@@ -96,14 +112,14 @@ def generalize(one: Term, other: Term, same_page: bool = False) -> Term:
     return one
 
 
-def prune(wrapper: Term) -> Term:
-    """Forget the terms seen on the fewest pages, so that a host of any size has a wrapper of bounded size."""
-    # The sort is stable and no term is on more pages than the one around it, so kept terms keep their ancestors.
-    ranked = sorted(wrapper.walk(), key=lambda term: -term.pages)
-    if forgotten := set(map(id, ranked[MAX_TERMS:])):
-        for term in ranked[:MAX_TERMS]:
-            term.parts = [part for part in term.parts if id(part) not in forgotten]
-    return wrapper
+def generalize_all(expressions: Iterable[Term]) -> Term:
+    """Merge expressions in pairs, then pairs of those and so on, so that a large wrapper is seldom aligned again."""
+    pending = []
+    for count, term in enumerate(expressions, 1):
+        while count % 2 == 0:
+            term, count = generalize(pending.pop(), term), count // 2
+        pending.append(term)
+    return reduce(lambda later, earlier: generalize(earlier, later), reversed(pending))
 
 
 def _aligned(left: list[Term], right: list[Term], same_page: bool) -> list[Term]:

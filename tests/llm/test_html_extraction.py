@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from downbeat.llm import queries
+from downbeat.llm import html_extraction, queries
 from downbeat.llm.corpus import PAGES
 from downbeat.llm.html_blocks import parse_blocks
 from downbeat.llm.html_extraction import extract_main_text, infer_wrappers, main_text
-from downbeat.llm.wrappers import MAX_TERMS, dump_wrapper, generalize, load_wrapper, page_expression
+from downbeat.llm.wrappers import dump_wrapper, generalize, load_wrapper, page_expression
 from tests.llm.support import documents, prose
 from tests.support import data_dir, rows_of
 
@@ -119,7 +119,7 @@ def test_a_wrapper_accounts_for_all_text_in_any_order_of_pages(pages):
     assert sum(slots(wrapper_of(*pages)).values()) == len(re.sub("<.*?>", "", "".join(pages)))
 
 
-def test_hosts_get_their_own_bounded_wrappers_and_odd_rows_a_result(spark):
+def test_hosts_get_their_own_whole_wrappers_and_odd_rows_a_result(spark):
     rows = [(seed, f"http://big.test/{seed}", render(TEMPLATES["nameless"], seed)) for seed in range(60)]
     rows += [(seed, "http://SMALL.test", render(TEMPLATES["table"], seed)) for seed in (60, 61, 62, 62)]
     expected = [(page_id, url, "\n".join(article(page_id))) for page_id, url, _ in rows]
@@ -132,10 +132,32 @@ def test_hosts_get_their_own_bounded_wrappers_and_odd_rows_a_result(spark):
     loaded = {host: load_wrapper(wrapper) for host, wrapper in rows_of(wrappers)}
 
     assert {host: root.pages for host, root in loaded.items()} == {"big.test": 61, "small.test": 4, "wide.test": 1}
-    assert len(list(loaded["wide.test"].walk())) <= MAX_TERMS
+    assert len(list(loaded["wide.test"].walk())) == 2 + 2 * len(lines)
     assert rows_of(extract_main_text(pages, wrappers)) == expected
 
 
+def test_a_host_of_many_templates_loses_its_comments_and_notices_in_each(spark, monkeypatch):
+    def template(number):
+        notice = f"<div class=t>{prose(12, f'notice {number}')}</div>"
+        return TEMPLATES["discussion inside"].replace("class=r", f"class=r{number}").replace("BODY", f"BODY{notice}")
+
+    rows = [(seed, f"http://many.test/{seed}", render(template(seed % 300), seed)) for seed in range(900)]
+    rows += [(seed, "http://small.test/", render(template(0), seed)) for seed in range(900, 903)]
+    pages = documents(spark, [*rows, (903, None, "<p>a")], PAGES.schema)
+    expected = [*((page_id, url, "\n".join(article(page_id))) for page_id, url, _ in rows), (903, None, "a")]
+    assert rows_of(extract_main_text(pages, infer_wrappers(pages))) == expected
+
+    wrappers = infer_wrappers(pages.repartition(5, "page_id"))
+    assert len(dict(rows_of(wrappers))["many.test"]) > html_extraction.INLINE_BYTES
+    monkeypatch.setattr(html_extraction, "INLINE_BYTES", 0)
+    assert rows_of(extract_main_text(pages, wrappers)) == expected
+
+
+@pytest.mark.parametrize("name", ["discussion inside", "long discussion"])
+def test_repeats_are_found_in_blocks_that_the_wrapper_lacks(name):
+    assert main_text(render(TEMPLATES[name], 1), wrapper_of("<p>a", "<p>b")) == "\n".join(article(1))
+
+
 def test_an_empty_table_has_no_texts(spark):
     pages = documents(spark, [], PAGES.schema)
     assert extract_main_text(pages, infer_wrappers(pages)).isEmpty()
