@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downbeat.sources.logs import Source
-from downbeat.sources.steps import Steps
 
 DOCUMENTS = Source("documents", "doc_id long, text string, lang string, source string, n_chars long")
 PAGES = Source("pages", "page_id long, url string, html string")
@@ -44,20 +43,3 @@ def url_host(url: Column) -> Column:
 def url_path(url: Column) -> Column:
     """What follows the host up to `?` or `#`; empty without `://`."""
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
-
-
-def most_frequent(counts: DataFrame, size: int) -> dict[str, int]:
-    """Collect the `size` rows of `word` and `count` with the highest counts; ties go to the lesser word.
-
-    A histogram of the counts gives the cut-off first, so that partitions don't each send their own top list.
-    It is small, since n tokens allow fewer than sqrt(2n) different counts.
-    """
-    with Steps(counts.sparkSession) as steps:
-        counts = steps.save(counts)
-        cut_off, taken = 0, 0
-        for cut_off, words in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-            taken += words
-            if taken >= size:
-                break
-        top = counts.where(F.col("count") >= cut_off).orderBy(F.desc("count"), "word").limit(size)
-        return dict(top.select("word", "count").collect())

@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downbeat.llm.batches import map_column
-from downbeat.llm.corpus import most_frequent, text_of, url_host, url_path
+from downbeat.llm.batches import map_column, map_slices
+from downbeat.llm.corpus import text_of, url_host, url_path
 from downbeat.operators.skew import lookup_join
 from downbeat.session import materialize
 from downbeat.sources.steps import Steps
@@ -26,6 +26,8 @@ from downbeat.sources.steps import Steps
 ALLOW, BLOCK = "allow", "block"
 MAX_WORD_LENGTH = 24
 LETTERS = r"\p{L}+"
+# A model of up to so many words is broadcast, and a larger one is joined.
+BROADCAST_WORDS = 200_000
 
 # Words that mark the hosts of gambling, adult content, unlicensed drugs, advertising and abuse.
 UNWANTED_WORDS = (
@@ -46,10 +48,13 @@ class Rule(NamedTuple):
 
 
 class Segmenter:
-    """Splits names into their most probable words under a unigram model."""
+    """Splits names into their most probable words under a unigram model.
 
-    def __init__(self, word_counts: Mapping[str, int]) -> None:
-        total = sum(word_counts.values()) + 1
+    Where `word_counts` are only a part of the model, `n_tokens` is the sum of all its counts.
+    """
+
+    def __init__(self, word_counts: Mapping[str, int], n_tokens: int | None = None) -> None:
+        total = (n_tokens or sum(word_counts.values())) + 1
         self._costs = {word: math.log(total / count) for word, count in word_counts.items()}
         self._unknown_cost = math.log(total)
 
@@ -65,34 +70,92 @@ class Segmenter:
             end = best[end][1]
         return words[::-1]
 
-    def words(self, text: Column) -> Column:
-        """The words of every run of letters in a text column, lower-cased."""
+    def with_words(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """Add as `name` the words of every run of letters in `text`, lower-cased."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def split_all(texts: pa.Array) -> pa.Array:
             split = cache(shared.value.split)
-            runs = (regex.findall(LETTERS, (text or "").lower()) for text in texts.to_pylist())
+            runs = map(_letter_runs, texts.to_pylist())
             return pa.array([[word for run in each for word in split(run)] for each in runs], pa.list_(pa.string()))
 
-        return map_column(text, split_all, "array<string>")
+        return rows.withColumn(name, map_column(text, split_all, "array<string>"))
 
     def _cost(self, word: str) -> float:
         return self._costs.get(word) or self._unknown_cost + len(word) * math.log(10)
 
 
-def fit_segmenter(texts: DataFrame, known_words: Iterable[str] = (), vocabulary_size: int = 200_000) -> Segmenter:
-    """Count the words of every `text` and keep the most frequent. `known_words` get at least the mean count."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text_of()), F.lit(LETTERS), 0)).alias("word"))
-    counts = most_frequent(words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count(), vocabulary_size)
-    mean = sum(counts.values()) // max(len(counts), 1) + 1
-    return Segmenter(counts | {word: max(counts.get(word, 0), mean) for word in known_words})
+@dataclass(frozen=True)
+class JoinedSegmenter:
+    """Splits as a `Segmenter` does, from a table of each `word` and its `count` that stays distributed.
+
+    A split depends only on the counts of a name's own substrings, so each name is joined to just those.
+    """
+
+    counts: DataFrame
+    n_tokens: int
+
+    def with_words(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """Add as `name` the words of every run of letters in `text`, lower-cased."""
+        n_tokens = self.n_tokens
+
+        def split_all(batch: pa.RecordBatch) -> dict:
+            words = []
+            for letters, known in zip(batch["_letters"].to_pylist(), batch["known"], strict=True):
+                segmenter = Segmenter(dict(known.as_py() or ()), n_tokens)
+                words.append([word for run in letters.split() for word in segmenter.split(run)])
+            return {"_letters": batch["_letters"], "_words": words}
+
+        keyed = rows.withColumn("_letters", map_column(text, _letters_only, "string"))
+        names = materialize(keyed.select("_letters").distinct()).withColumn("key", F.unhex(F.sha2("_letters", 256)))
+        asked = names.select("key", F.explode(_substrings(F.col("_letters"))).alias("word"))
+        entries = F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("known")
+        found = asked.join(self.counts, "word").groupBy("key").agg(entries)
+        schema = "_letters string, _words array<string>"
+        split = materialize(map_slices(names.join(found, "key", "left"), split_all, schema, by="_letters"))
+        return lookup_join(keyed, split, "_letters", "left").select(*rows.columns, F.col("_words").alias(name))
 
 
-def tokenize_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
+def _letter_runs(text: str | None) -> list[str]:
+    return regex.findall(LETTERS, (text or "").lower())
+
+
+def _letters_only(texts: pa.Array) -> pa.Array:
+    return pa.array([" ".join(_letter_runs(text)) for text in texts.to_pylist()], pa.string())
+
+
+def _substrings(letters: Column) -> Column:
+    """Every stretch that could be a word, in runs of letters with spaces between them."""
+
+    def starting_at(start: Column) -> Column:
+        return F.substring_index(F.substring(letters, start, MAX_WORD_LENGTH), " ", 1)
+
+    def prefixes(stretch: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(stretch)), lambda length: F.left(stretch, length))
+
+    stretches = F.transform(F.sequence(F.lit(1), F.length(letters)), starting_at)
+    return F.flatten(F.transform(F.array_remove(stretches, ""), prefixes))
+
+
+def fit_segmenter(texts: DataFrame, known_words: Iterable[str] = ()) -> Segmenter | JoinedSegmenter:
+    """Count all words of every `text`. `known_words` get at least the mean count."""
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text_of()), F.lit(LETTERS), 0)).alias("word"))
+    counts = materialize(words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count())
+    n_words, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    mean = n_tokens // max(n_words, 1) + 1
+    if n_words <= BROADCAST_WORDS:
+        seen = dict(counts.collect())
+        return Segmenter(seen | {word: max(seen.get(word, 0), mean) for word in known_words})
+    known = texts.sparkSession.createDataFrame([(word, mean) for word in known_words], "word string, count long")
+    counts = materialize(counts.union(known).groupBy("word").agg(F.max("count").alias("count")))
+    return JoinedSegmenter(counts, counts.agg(F.sum("count")).first()[0])
+
+
+def tokenize_urls(pages: DataFrame, segmenter: Segmenter | JoinedSegmenter) -> DataFrame:
     """Return each row's `page_id`, the `host` and `path` of its `url`, and their `host_words` and `path_words`."""
     parts = pages.select("page_id", url_host(text_of("url")).alias("host"), url_path(text_of("url")).alias("path"))
     decoded = F.coalesce(F.try_url_decode("path"), "path")
-    return parts.withColumns({"host_words": segmenter.words(F.col("host")), "path_words": segmenter.words(decoded)})
+    return segmenter.with_words(segmenter.with_words(parts, "host_words", F.col("host")), "path_words", decoded)
 
 
 def has_unwanted_host(words: Collection[str] = UNWANTED_WORDS) -> Column:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from downbeat.llm import queries
+from downbeat.llm import queries, url_filter
 from downbeat.llm.url_filter import Segmenter, fit_naive_bayes, fit_segmenter, judge_urls, tokenize_urls
 from tests.llm.support import documents
 from tests.support import data_dir, frame, rows_of
@@ -47,6 +47,30 @@ def test_a_segmenter_learns_from_texts_and_known_words(spark):
     assert fit_segmenter(texts.limit(0)).split("garden") == ["garden"]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_still_split_names(spark):
+    filler = F.concat(F.translate(F.col("id").cast("string"), "0123456789", "bcfhjkmpqv"), F.lit(" "))
+    texts = spark.range(200_000).select(F.repeat(filler, 2).alias("text"))
+    segmenter = fit_segmenter(texts.union(frame(spark, "text string", [("garden news",)])))
+    pages = frame(spark, "page_id long, url string", [(1, "x://gardennews/newsgarden")])
+    (row,) = tokenize_urls(pages, segmenter).collect()
+    assert (row.host_words, row.path_words) == (["garden", "news"], ["news", "garden"])
+
+
+def test_a_joined_model_splits_as_a_broadcast_one(spark, monkeypatch):
+    longest = "abcdefghijklmnopqrstuvwx"
+    lines = [(f"{word} " * count,) for word, count in (COUNTS | {"école": 2, "𠀀字": 2, longest: 1}).items()]
+    urls = ["x://BestCheapqxzpills.test/gardenthreads-7/casinoads", "x://Écolenews/%C3%A9cole𠀀字ads", "x://1/%zz"]
+    urls += [f"x://q{longest}q/{'news' * 100}", "x://qq", "x://qq", "", None]
+    texts, pages = frame(spark, "text string", lines), frame(spark, "page_id long, url string", list(enumerate(urls)))
+    broadcast = rows_of(tokenize_urls(pages, fit_segmenter(texts, ["casino", "thread"])))
+
+    monkeypatch.setattr(url_filter, "BROADCAST_WORDS", 0)
+    joined = fit_segmenter(texts, ["casino", "thread"])
+    assert isinstance(joined, url_filter.JoinedSegmenter)
+    assert rows_of(tokenize_urls(pages, joined)) == broadcast
+    assert tokenize_urls(pages.limit(0), joined).isEmpty()
+
+
 def test_the_longest_fitting_rule_wins(spark):
     expected = {
         "https://Example.ORG/es/1?x=/": ("example.org", "/es/1", "example.org/es/", "block"),
