@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.columns import NAME
 from downbeat.operators.rivals import name_demand, visitor_selections
+from downbeat.operators.skew import lookup_join, salted_join
 
 # The most that general popularity can add to a score. One visitor charting just the two names adds 1.
 POPULARITY_WEIGHT = 0.05
-# Random tours through each selection.
-WALKS = 8
 
 
 def recommend_comparisons(requests: DataFrame, count: int = 5) -> DataFrame:
     """Suggest `count` other names for each name that occurs in the resolved chart `requests`.
 
-    The model is a random walk. Each visitor votes for a step from one name to another with the share of walks
-    that take it, about 1 / (n - 1) in a list of n names, so the work is linear in the length of the lists. Only
-    a visitor's best vote for a step counts. Reloading a chart therefore adds nothing and a crawler's long lists
-    add little. The most charted names get a small bonus, which fills the list for names with few companions.
+    Each visitor votes 1 / (n - 1) for every two names in a list of n, and only a visitor's best vote for a pair
+    counts. Reloading a chart therefore adds nothing and a crawler's long lists add little. The most charted names
+    get a small bonus, which fills the list for names with few companions. Ties go to the lesser name.
     """
     selections = visitor_selections(requests)
-    votes = walk_steps(selections).groupBy(NAME, "suggestion", "visitor_id").agg(F.max("share").alias("score"))
     demand = name_demand(selections)
     # One more than `count`, since a name is never suggested for itself.
     favourites = demand.orderBy(F.desc("requests"), NAME).limit(count + 1)
+    shares = pair_shares(selections, favourites, count)
+    votes = shares.groupBy(NAME, "suggestion", "visitor_id").agg(F.max("share").alias("score"))
     listed = favourites.agg(F.sort_array(F.collect_list(F.struct(-F.col("requests"), NAME)))[NAME]).scalar()
     bonuses = (
         demand.withColumn("favourites", listed)
@@ -46,22 +45,19 @@ def recommend_comparisons(requests: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def walk_steps(selections: DataFrame) -> DataFrame:
-    """Tour each selection in `WALKS` hashed orders, both ways, and return the `share` of each step taken."""
+def pair_shares(selections: DataFrame, favourites: DataFrame, count: int) -> DataFrame:
+    """Return the `share` of each pair in the sorted selections that can be among a name's best `count`.
 
-    def shuffled(walk: Column) -> Column:
-        draws = F.transform("names", lambda name: F.struct(F.xxhash64("selection", walk, name), name.alias("name")))
-        return F.sort_array(draws)["name"]
-
-    def steps_from(name: Column, place: Column) -> Column:
-        neighbours = (F.col("tour")[F.pmod(place + turn, F.size("tour"))] for turn in (-1, 1))
-        return F.array(*(F.struct(name.alias(NAME), other.alias("suggestion")) for other in neighbours))
-
-    return (
-        selections.where(F.size("names") > 1)
-        .withColumn("selection", F.xxhash64("names", "visitor_id"))
-        .select("selection", "visitor_id", F.explode(F.transform(F.lit(list(range(WALKS))), shuffled)).alias("tour"))
-        .select("selection", "visitor_id", F.inline(F.flatten(F.transform("tour", steps_from))))
-        .groupBy("selection", "visitor_id", NAME, "suggestion")
-        .agg((F.count("*") / (2 * WALKS)).alias("share"))
+    A name that one visitor alone has charted, and that is none of the `favourites`, cannot win by a selection's
+    vote against the names before it there. So it is paired only if it is among the first, and a list of names that
+    nobody else charts takes linear work.
+    """
+    entries = selections.where(F.size("names") > 1).withColumns(
+        {"selection": F.sha2(F.to_json(F.struct("names", "visitor_id")), 256), "share": 1 / (F.size("names") - 1)}
     )
+    entries = entries.select("selection", "visitor_id", "share", F.posexplode("names").alias("place", NAME))
+    shared = entries.select(NAME, "visitor_id").distinct().groupBy(NAME).count().where("count > 1")
+    contenders = shared.select(NAME).union(favourites.select(NAME)).distinct().withColumn("contends", F.lit(True))
+    candidates = lookup_join(entries, contenders, NAME, "left").where(F.col("contends") | (F.col("place") <= count))
+    pairs = salted_join(entries, candidates.select("selection", F.col(NAME).alias("suggestion")), "selection", [NAME])
+    return pairs.where(F.col(NAME) != F.col("suggestion")).select("visitor_id", NAME, "suggestion", "share")

@@ -149,6 +149,28 @@ def test_suggestions_beat_the_most_charted_names(spark, tables):
     assert sum(other in suggested[name] for name, other in cases) >= 1.5 * baseline
 
 
+def test_suggestions_are_those_of_a_vote_for_every_pair(spark):
+    chance, names = np.random.default_rng(5), [f"p{number:03}" for number in range(200)]
+    visits = [(1, names[:60]), (1, names[40:120]), (None, names[100:160]), (2, names[150:160])]
+    visits += [(3, names[160:]), *[(3, names[-1:])] * 9]
+    visits += [(4 + number % 9, list(map(str, chance.choice(names[:150], 4, replace=False)))) for number in range(20)]
+    lines = [request(n, "packages=" + "&packages=".join(own), visitor_id=who) for n, (who, own) in enumerate(visits)]
+
+    votes, demand = defaultdict(Counter), Counter(name for _, own in visits for name in own)
+    for who, own in visits:
+        for pair in permutations(own, 2):
+            votes[pair][who] = max(votes[pair][who], round(1e7 / (len(own) - 1)))
+    favourites = sorted(demand, key=lambda name: (-demand[name], name))[:6]
+    bonus = {name: round(1e7 * suggestions.POPULARITY_WEIGHT / place) for place, name in enumerate(favourites, 1)}
+    expected = []
+    for name in names:
+        best = sorted((-votes[name, other].total() - bonus.get(other, 0), other) for other in names if other != name)
+        expected += [(name, rank, other, -score / 1e7) for rank, (score, other) in enumerate(best[:5], 1)]
+
+    requests = resolve_chart_requests(frame(spark, REQUESTS.schema, lines))
+    assert rows_of(suggestions.recommend_comparisons(requests)) == expected
+
+
 def test_with_few_names_all_others_are_suggested(spark):
     lines = [request(1, "packages=a&packages=c"), request(2, "packages=b"), request(3, "packages=b")]
     log = frame(spark, REQUESTS.schema, lines)

@@ -137,10 +137,12 @@ def test_rival_pairs_are_exact_without_expanding_a_crawlers_lists(spark, monkeyp
 
 
 def test_suggestions_take_work_linear_in_a_selection(spark):
-    selection = frame(spark, "names array<string>, visitor_id bigint", [(list(map(str, range(1000))), 1)])
-    steps = suggestions.walk_steps(selection)
-    assert steps.count() <= 2 * suggestions.WALKS * 1000
-    assert set(rows_of(steps.groupBy("package_name").sum("share").drop("package_name"))) == {(1.0,)}
+    selection = frame(spark, "names array<string>, visitor_id bigint", [(sorted(map(str, range(1000))), 1)])
+    pairs = suggestions.pair_shares(selection, frame(spark, "package_name string", [("999",)]), 5)
+    assert pairs.count() <= 16 * 1000
+    candidates = ["0", "1", "10", "100", "101", "102", "999"]
+    expected = {(1, name, other, 1 / 999) for name in map(str, range(1000)) for other in candidates if name != other}
+    assert rows_of(pairs) == sorted(expected)
 
 
 def test_a_load_reads_two_columns_of_its_own_days_and_shuffles_once(spark, tmp_path):
