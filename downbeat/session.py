@@ -59,6 +59,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a new session with the caller's SQL settings and these on top, for work that outlasts a block."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run in this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -53,10 +53,11 @@ class Stream(ABC):
 
     def start(self, data_dir: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Follow the logs in `data_dir`, polling at an interval like '1 minute' or else stopping once caught up."""
-        logs = [source.stream(self.spark, data_dir, files_per_batch) for source in self.sources]
+        spark = self._session()
+        logs = [source.stream(spark, data_dir, files_per_batch) for source in self.sources]
         changes = self.summarize(*logs).writeStream.outputMode(self.output_mode)
         writer = self.sink(changes.option("checkpointLocation", f"{self.root}/checkpoint"))
-        with scoped_settings(self.spark, STATE_SETTINGS):
+        with scoped_settings(spark, STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,6 +65,10 @@ class Stream(ABC):
         self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+    def _session(self) -> SparkSession:
+        """The session in which the stream runs."""
+        return self.spark
+
 
 class StreamJob(Stream):
     """A stream that merges each micro-batch into its tables."""

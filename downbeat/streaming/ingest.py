@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from downbeat.columns import DOWNLOAD_DATE, DOWNLOAD_MONTH
 from downbeat.functions.dates import day_of, month_of
+from downbeat.session import session_with
 from downbeat.sources.logs import DOWNLOADS
 from downbeat.streaming.base import Stream
 
+# Bytes of the log's files that one task lands. Their rows can take over ten times as much memory.
+SPLIT_BYTES = 32 * 2**20
+# A task keeps a file open for each month that it meets, up to this many. Each open file has buffers of its own.
+OPEN_MONTHS = 8
+
 
 class DownloadLogStream(Stream):
     """Stores every row as it came, with its `download_date`, in one folder per month of that date.
@@ -17,6 +23,9 @@ class DownloadLogStream(Stream):
     The table is `<root>/file_downloads.parquet`, so `root` serves as the data folder of any other job. Spark's file
     sink only ever adds files and records the finished ones, so a late row joins its own month and a restart doubles
     nothing. There is no shuffle.
+
+    A task writes each row straight into its month's file. Only once it has met `OPEN_MONTHS` months does it sort
+    the rest of its split, and a longer backlog makes more splits, not larger ones.
     """
 
     sources = (DOWNLOADS,)
@@ -31,3 +40,12 @@ class DownloadLogStream(Stream):
     def read(self) -> DataFrame:
         schema = f"{DOWNLOADS.schema}, {DOWNLOAD_DATE} date, {DOWNLOAD_MONTH} date"
         return self.spark.read.schema(schema).parquet(DOWNLOADS.path(self.root))
+
+    def _session(self) -> SparkSession:
+        # The file source and sink look these up in every batch, so they must stay set for as long as the stream runs.
+        split_bytes = min(SPLIT_BYTES, self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        settings = {
+            "spark.sql.files.maxPartitionBytes": str(split_bytes),
+            "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_MONTHS),
+        }
+        return session_with(self.spark, settings)

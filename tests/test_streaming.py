@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from downbeat.operators.packages import package_dimension
 from downbeat.plans import streams_sql
 from downbeat.plans.snapshot import Snapshot
+from downbeat.session import scoped_settings
 from downbeat.sources.logs import DOWNLOADS, REQUESTS, UPLOADS
 from downbeat.streaming import downloads, ingest, monitoring, site, uploads
 from downbeat.weeks import WeekRange
@@ -127,6 +128,35 @@ def test_the_landed_log_keeps_every_row_and_a_load_opens_only_its_months(spark,
     assert re.search(r"PartitionFilters: .*>= 2024-01-01.*<= 2024-02-04", plan_of(weekly))
 
 
+@pytest.mark.parametrize(("split_size", "files_per_task"), [("1g", 4), ("16m", 2)])
+def test_a_longer_backlog_lands_in_more_tasks_not_larger_ones(spark, tmp_path, split_size, files_per_task):
+    # Each file counts as 8 MB, and the number of cores asks for no further tasks.
+    settings = {
+        "spark.sql.files.openCostInBytes": "8m",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionBytes": split_size,
+    }
+    job = ingest.DownloadLogStream(spark, f"{tmp_path}/landed")
+    for backlog in (4, 12):
+        for _ in range(backlog):
+            append_file(tmp_path, DOWNLOADS, [download("a", "2024-01-01")])
+        with scoped_settings(spark, settings):
+            before = spark.conf.getAll
+            stored = job.catch_up(str(tmp_path))
+            assert spark.conf.getAll == before and stored.sparkSession is spark
+
+    rows_per_file = rows_of(stored.groupBy("_metadata.file_path").count(), "count")
+    assert rows_per_file == [(files_per_task,)] * (16 // files_per_task)
+
+
+def test_a_task_lands_every_row_of_more_months_than_it_keeps_open(spark, tmp_path):
+    rows = [download("a", f"{2000 + year}-01-01") for year in range(3 * ingest.OPEN_MONTHS)] + [download("a", None)]
+    stored = arrive(ingest.DownloadLogStream(spark, f"{tmp_path}/landed"), tmp_path, DOWNLOADS, rows * 3)
+
+    assert [row[:8] for row in stored] == rows_of(DOWNLOADS.read(spark, str(tmp_path)))
+    assert [row[9] for row in stored] == [row[0] and row[0].date() for row in stored]
+
+
 def test_release_downloads_read_only_the_spans_that_a_batch_reaches(spark, tmp_path, monkeypatch):
     opened, read_folders = [], uploads.read_folders
     monkeypatch.setattr(uploads, "read_folders", lambda *args: opened.append(len(args[2])) or read_folders(*args))
