@@ -29,7 +29,8 @@ def comparisons(spark, tables, request):
     def compare(name):
         return assert_matches_sql(QUERIES[name](spark.newSession(), tables), SQL[name], tables)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    own_tests = [item for item in request.session.items if item.path == request.path]
+    selected = [item.callspec.params["name"] for item in own_tests if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
