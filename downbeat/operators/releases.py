@@ -13,12 +13,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downbeat.columns import DOWNLOADED_AT, FILE, FIRST_UPLOADED_AT, NAME, UPLOADED_AT, VERSION
-from downbeat.functions.dates import SECONDS_PER_DAY, shift_seconds, time_slot, week_of, weeks_between, whole_seconds
+from downbeat.functions.dates import (
+    EPOCH_WEEKDAY,
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    shift_seconds,
+    time_slot,
+    week_of,
+    weeks_between,
+    whole_seconds,
+)
 from downbeat.operators.packages import package_dimension
-from downbeat.operators.skew import lookup_join, max_before, sum_before, with_bitmap
+from downbeat.operators.skew import hashed_if_large, lookup_join, max_before, sum_before, with_bitmap
 from downbeat.operators.staging import attributable
 from downbeat.session import materialize
 
+# A block's days and a day's slots share the 63 positive bits of a word. Blocks are whole weeks, so none cuts a week.
+BLOCK_DAYS = 42
+DAY_SLOTS = 20
+SLOT_SECONDS = SECONDS_PER_DAY // DAY_SLOTS
+
 
 def _day(timestamp: Column | str) -> Column:
     return time_slot(timestamp, SECONDS_PER_DAY)
@@ -29,19 +43,44 @@ def _fetches(downloads: DataFrame) -> DataFrame:
     return attributable(downloads).select(NAME, version, F.col(DOWNLOADED_AT).alias("at"))
 
 
+def _seconds_into(days: int) -> Column:
+    """How far `at` lies into its run of `days`, which are whole weeks from a Monday on."""
+    return F.pmod(F.unix_seconds("at") + EPOCH_WEEKDAY * SECONDS_PER_DAY, F.lit(days * SECONDS_PER_DAY))
+
+
+def _just_before(seconds: Column) -> Column:
+    """The last instant before a number of epoch seconds, or null if no timestamp is that late."""
+    return F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS_PER_SECOND)) - 1)
+
+
+def _next_mark(start: Column) -> Column:
+    """The first bit from `start` on that is set in `marks`, or at least 64 if there is none."""
+    ahead = F.call_function("shiftright", F.col("marks"), start)
+    trailing_zeros = F.bit_count(F.bitwise_not(ahead).bitwiseAND(ahead - 1))
+    return start + trailing_zeros
+
+
 def _with_stretch(fetches: DataFrame, name: str, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label fetches so that none of their key's `events` falls between two with the same label.
+    """Label each fetch with the last instant of its quiet stretch, in which its key has none of the `events`.
 
-    A fetch keeps its exact time as its label only on a day with an event. Others are labelled by the
-    quiet stretch of days that they lie in, so that they collapse into few groups. One word of a bitmap
-    holds a key's eventful days for a block of 64 days.
+    The label compares with every event as the fetch's own time does, so it can stand in for that time, and
+    the fetches of a stretch collapse into one group. For each key and block of days, a bitmap marks the days
+    and the slots of the day that have events. A fetch keeps its exact time only where both are marked.
     """
-    block, day = F.shiftright(_day("at"), 6), F.pmod(_day("at"), F.lit(64)).cast("int")
-    eventful_days_ahead = F.bit_count(F.call_function("shiftrightunsigned", F.col("marks"), day))
-    # Instants get the odd numbers and stretches the even ones.
-    exact, quiet = 2 * F.unix_micros("at") + 1, 2 * (64 * block + eventful_days_ahead)
-    marked = with_bitmap(fetches, events, F.xxhash64(*keys, block), day)
-    return marked.withColumn(name, F.when(F.getbit("marks", day) == 1, exact).otherwise(quiet)).drop("marks")
+    second = _seconds_into(BLOCK_DAYS)
+    position = {
+        "block": F.unix_seconds("at") - second,
+        "day_bit": (second / SECONDS_PER_DAY).cast("int"),
+        "slot_bit": (second % SECONDS_PER_DAY / SLOT_SECONDS).cast("int") + BLOCK_DAYS,
+    }
+    bits = events.withColumns(position).withColumn("bit", F.explode(F.array("day_bit", "slot_bit")))
+    marked = with_bitmap(fetches.withColumns(position), bits, F.xxhash64(*keys, "block"), F.col("bit"))
+    day = F.col("day_bit")
+    next_day = F.least(_next_mark(day), F.lit(BLOCK_DAYS))
+    next_slot = F.least(_next_mark(F.col("slot_bit")) - BLOCK_DAYS, F.lit(DAY_SLOTS))
+    within_day = day * SECONDS_PER_DAY + next_slot * SLOT_SECONDS
+    end = F.col("block") + F.when(F.getbit("marks", day) == 1, within_day).otherwise(next_day * SECONDS_PER_DAY)
+    return marked.select(*fetches.columns, F.greatest("at", _just_before(end)).alias(name))
 
 
 def _tally(fetches: DataFrame, *groups: Column | str) -> DataFrame:
@@ -108,15 +147,18 @@ def latest_version_share(downloads: DataFrame, uploads: DataFrame) -> DataFrame:
     ends = periods.withColumn("at", F.explode(F.array_compact(F.array("released_at", "next_at"))))
     at = F.col("at")
     up_to_date = (at >= F.col("released_at")) & (F.isnull("next_at") | (at < F.col("next_at")))
+    week_end = _just_before(F.unix_seconds(at) - _seconds_into(7) + 7 * SECONDS_PER_DAY)
     return (
         _fetches(downloads)
         .transform(_with_stretch, "package_stretch", debuts, [NAME])
         .transform(_with_stretch, "version_stretch", ends, [NAME, "version"])
-        .transform(_tally, week_of(at).alias("week"), "version", "package_stretch", "version_stretch")
+        # One instant tells a count's week, its side of the debut and its side of the period.
+        .transform(_tally, "version", F.least(week_end, "package_stretch", "version_stretch").alias("stretch"))
+        .select(NAME, "version", F.col("stretch").alias("at"), "downloads")
         .transform(lookup_join, debuts.withColumnRenamed("at", "debut"), NAME)
         .where(at >= F.col("debut"))
-        .transform(lookup_join, periods, [NAME, "version"], "left")
-        .groupBy(NAME, "week")
+        .transform(lookup_join, hashed_if_large(periods), [NAME, "version"], "left")
+        .groupBy(NAME, week_of(at).alias("week"))
         .agg(
             F.sum("downloads").alias("downloads"),
             F.sum(F.when(up_to_date, F.col("downloads")).otherwise(0)).alias("latest_downloads"),
@@ -138,7 +180,8 @@ def release_uplift(downloads: DataFrame, uploads: DataFrame, days: int = 14) ->
         .withColumn("at", shift_seconds("released_at", side * days * SECONDS_PER_DAY))
     )
     counts = _tally(_with_stretch(_fetches(downloads), "stretch", readings, [NAME]), "stretch")
-    timeline = materialize(counts.drop("stretch")).unionByName(readings, allowMissingColumns=True)
+    dated = counts.select(NAME, F.col("stretch").alias("at"), "downloads")
+    timeline = materialize(dated).unionByName(readings, allowMissingColumns=True)
     # Readings have no count, so they sort before the downloads of the same instant.
     totals = sum_before(timeline, "total", F.col("downloads"), [NAME], _day("at"), ["at", "downloads"])
     start, release, end = (F.max(F.when(side == offset, F.col("total"))) for offset in (-1, 0, 1))

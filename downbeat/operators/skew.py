@@ -31,6 +31,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(lookup.coalesce(shuffle_width(lookup)), on, how)
 
 
+def hashed_if_large(lookup: DataFrame) -> DataFrame:
+    """Have a join hash a stored `lookup` with one row per key, an even share in each task, and sort neither side.
+
+    That rules out a broadcast, so a lookup that may be small enough for one is left to Spark.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    least_bytes = lookup.count() * len(lookup.columns) * 8
+    return lookup.hint("shuffle_hash") if least_bytes > limit else lookup
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], spread_by: Sequence[str], lookup_first: bool = False
 ) -> DataFrame:

@@ -91,8 +91,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((result.select(*columns) if columns else result).toArrow())
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def task_sizes(rows: DataFrame) -> Counter:

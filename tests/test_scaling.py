@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import timedelta
 from urllib.parse import urlencode
 
 import pytest
@@ -11,18 +12,20 @@ from pyspark.sql import functions as F
 from downbeat.cli import QUERIES
 from downbeat.functions.dates import day_of
 from downbeat.models import suggestions
-from downbeat.operators import charts, graphs, rivals, search, skew
+from downbeat.operators import charts, graphs, releases, rivals, search, skew
 from downbeat.operators.requests import resolve_chart_requests
-from downbeat.plans import snapshot, trends_sql
+from downbeat.plans import snapshot, trends_sql, warehouse_sql
 from downbeat.plans.snapshot import Snapshot
 from downbeat.session import materialize, scoped_settings
-from downbeat.sources.logs import DOWNLOADS, REQUESTS
+from downbeat.sources.logs import DOWNLOADS, REQUESTS, UPLOADS
 from downbeat.sources.partitioned import WeeklyTable
 from downbeat.sources.schemas import WEEKLY_DOWNLOADS, WEEKLY_METRICS
 from downbeat.weeks import WeekRange
 from tests import example
 from tests.support import (
+    append_file,
     assert_matches_sql,
+    at,
     data_dir,
     day,
     download,
@@ -201,6 +204,12 @@ def test_a_lookup_join_lets_spark_split_a_hot_key_against_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1k", "ShuffledHashJoin"), ("1m", "BroadcastHashJoin")])
+def test_only_a_lookup_too_large_to_broadcast_is_hashed(spark, limit, join):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert join in plan_of(skew.lookup_join(spark.range(5000), skew.hashed_if_large(spark.range(5000)), "id"))
+
+
 def test_a_large_week_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(50_000, numPartitions=8).select(F.hex("id"), F.lit(day("2024-01-01")), "id")
     table = WeeklyTable(spark, str(tmp_path), WEEKLY_DOWNLOADS)
@@ -237,3 +246,47 @@ def test_collisions_in_a_tiny_bitmap_change_no_result(spark, monkeypatch, name):
     monkeypatch.setattr(skew, "BITMAP_WORDS", 8)
     folder = data_dir("sf0.001")
     assert assert_matches_sql(QUERIES[name](spark, folder), getattr(trends_sql, name.upper()), folder) > 0
+
+
+def test_the_downloads_of_a_release_day_collapse_into_few_counts(monkeypatch, answer):
+    uploads = [upload("a", "1", "2024-01-01"), upload("a", "2", "2024-01-10 12:30")]
+    minutes = [f"2024-01-10 {hour:02}:{minute:02}" for hour in range(24) for minute in range(60)]
+    rows = [download("a", minute, file={"version": "1"}) for minute in minutes]
+    counts = results_of(monkeypatch, releases, "_tally")
+    shares = answer("latest_version_share", file_downloads=rows, distribution_metadata=uploads)
+
+    assert shares == [("a", day("2024-01-08"), 1440, 750, 750 / 1440)]
+    # Each release marks one slot of 72 minutes, and a quiet stretch follows each slot.
+    assert counts[0].count() == 2 * 72 + 2
+
+
+def test_version_shares_count_by_one_instant_in_code_that_the_jvm_compiles(spark, wide_shuffles):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        shares = QUERIES["latest_version_share"](spark, data_dir("sf0.001"))
+        plan, code = plan_of(shares), plan_of(shares, "codegen")
+
+    assert re.search(r"Keys \[3\]: .*\nFunctions \[1\]: \[partial_count\(1\)\]", plan)
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+@pytest.mark.parametrize(
+    ("name", "statements"),
+    [("latest_version_share", trends_sql), ("release_uplift", trends_sql), ("downloads_before_release", warehouse_sql)],
+)
+def test_stretches_are_exact_at_their_edges_and_with_odd_rows(spark, tmp_path, name, statements):
+    chance = random.Random(5)
+    steps = [{"days": 42}, {"days": 14}, {"days": 1}, {"minutes": 72}, {"microseconds": 1}]
+
+    def near_an_edge() -> str:
+        monday = at(chance.choice(["1969-12-29", "2024-01-15"]))
+        return sum((chance.choice([-1, 0, 0, 1]) * timedelta(**step) for step in steps), monday).isoformat()
+
+    names, versions = ["a", "b", "", None], [*"123456", "", None]
+    uploads = [upload(chance.choice(names), chance.choice(versions), near_an_edge()) for _ in range(40)]
+    files = [{"version": version} for version in [*versions, "unknown"]]
+    rows = [download(chance.choice([*names, "A"]), near_an_edge(), file=chance.choice(files)) for _ in range(20_000)]
+    append_file(tmp_path, UPLOADS, [*uploads, upload("b", "7", None)] * 2)
+    append_file(tmp_path, DOWNLOADS, [*rows, download("a", None), download("a", "2024-01-15")])
+    assert assert_matches_sql(QUERIES[name](spark, str(tmp_path)), getattr(statements, name.upper()), tmp_path) > 0
