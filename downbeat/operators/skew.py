release_uplift: cut only hot packages into days for running totals

Symptom: On 0.15 GB of input the query wrote and read 77 MB of shuffle.
Evidence: Running totals cut every package into days. The daily totals were over half as many as the rows and took three exchanges (11, 9 and 7 MB), and the three readings of a release mostly ended in different tasks.
Fix: sum_before and max_before cut only hot keys into buckets; other keys take one window and carry no totals. The partition count bounds the list of hot keys, and the window keeps the session's partition count so that Spark does not merge its sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 324 -> 316 s, shuffle 0.99 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 222 -> 127 MB; at 6 GB of input CPU 1260 -> 863 s, shuffle 8.68 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 344 -> 369 MB; with hot keys, at 1 GB of input CPU 306 -> 271 s, shuffle 0.88 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 189 -> 126 MB.

@@ -12,8 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from downbeat.session import materialize
+
 # A bitmap has at most this many rows of one 64-bit word each, which is always safe to broadcast.
 BITMAP_WORDS = 2**20
+# A key is hot if it needs more than one slice, and keys are counted in pools that are far smaller than a slice.
+SLICES_PER_PARTITION = 4
+POOLS_PER_SLICE = 8
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -64,6 +69,21 @@ def salted_join(
     return left.join(right.hint("merge"), [*key, "_slice"]).drop("_slice")
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each row the number of `_slices` that its key needs, which is 1 unless the key is hot.
+
+    Counting hashed pools instead of keys shuffles next to nothing. A key can be taken for hot because it shares a
+    pool with one, but no hot key is missed. `rows` is read twice.
+    """
+    slices = SLICES_PER_PARTITION * shuffle_width(rows)
+    pooled = rows.withColumn("_pool", F.pmod(F.xxhash64(*keys), F.lit(POOLS_PER_SLICE * slices)))
+    counts = materialize(pooled.groupBy("_pool").agg(F.count("*").alias("_rows")))
+    needed = F.ceil(F.col("_rows") * slices / counts.agg(F.sum("_rows")).scalar())
+    # Fewer pools than there are slices can exceed one slice, which bounds this broadcast.
+    hot = F.broadcast(counts.select("_pool", needed.alias("_slices")).where("_slices > 1"))
+    return pooled.join(hot, "_pool", "left").drop("_pool").fillna({"_slices": 1})
+
+
 def with_bitmap(rows: DataFrame, marked: DataFrame, word: Column, bit: Column) -> DataFrame:
     """Add to each row the `marks` of its `word`: 64 bits, in which each `marked` row has set its `bit`.
 
@@ -111,23 +131,32 @@ def _aggregate_before(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """A running aggregate in which no task sorts more than one bucket of a key.
+    """A running aggregate in which no task sorts more than one bucket of a hot key.
 
     `bucket` must never decrease along `order` and have few distinct values, such as days. One window
     runs inside each bucket. Another runs over one total per bucket and supplies what came before it.
-    `rows` is read twice.
+    Other keys stay whole, since their totals would be nearly as many as their rows. Rows with a null key
+    or bucket are not returned, though a null bucket counts as its key's first. `rows` is read up to three times.
     """
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*earlier)
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier)
-    bucketed = rows.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(bucket, *order).rowsBetween(*earlier)
+    counted, hot = (with_slices(rows, keys), F.col("_slices") > 1) if keys else (rows, F.lit(True))
+    bucketed = counted.withColumn("_bucket", F.when(hot, bucket))
+    for key in keys:
+        bucketed = bucketed.where(F.isnotnull(key))
     carried = (
-        bucketed.groupBy(*keys, "_bucket")
+        bucketed.where(hot)
+        .groupBy(*keys, "_bucket")
         .agg(aggregate(value).alias("_total"))
         .select(*keys, "_bucket", aggregate(F.col("_total")).over(across).alias("_carried"))
     )
+    if keys:
+        # Whole keys compress well, so without a fixed count Spark would merge more rows into one task's sort.
+        bucketed = bucketed.repartition(shuffle_width(rows), *keys, "_bucket")
     return (
         bucketed.withColumn("_inside", aggregate(value).over(inside))
-        .join(carried, [*keys, "_bucket"])
+        .where(bucket.isNotNull())
+        .join(carried, [*keys, "_bucket"], "left")
         .select(*rows.columns, combine(F.col("_carried"), F.col("_inside")).alias(name))
     )

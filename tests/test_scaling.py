@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 from urllib.parse import urlencode
 
@@ -233,6 +234,28 @@ def test_bucketed_running_aggregates_equal_one_window(spark):
     assert rows_of(skew.max_before(skew.sum_before(rows, "sum", *layout), "max", *layout)) == rows_of(expected)
 
 
+def test_running_aggregates_cut_only_hot_keys(spark, wide_shuffles):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(12_000).select("id", key.alias("key"))
+    totals = skew.sum_before(rows, "sum", F.col("id"), ["key"], F.floor(F.col("id") / 100), ["id"])
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = Counter(key for key, _ in set(rows_of(totals.where("sum >= 0").select("key", F.spark_partition_id()))))
+
+    assert rows_of(totals) == rows_of(rows.select("*", F.coalesce(F.sum("id").over(earlier), F.lit(0))))
+    assert tasks[-1] > 16 and sum(count > 1 for count in tasks.values()) < 10
+
+
+def test_running_aggregates_count_repeats_and_return_no_null_key_or_bucket(spark):
+    odd = [("a", 1, 5), ("a", 1, 5), ("a", 2, None), ("a", 3, 1), ("a", None, 7), (None, 1, 9)]
+    layout = (F.col("value"), ["key"], F.col("day"), ["day"])
+    # Alone, "a" is a hot key. Beside the crowd it is not.
+    for crowd in ([], [("b", number, 1) for number in range(1000)]):
+        rows = frame(spark, "key string, day int, value int", odd + crowd)
+        totals = skew.sum_before(rows, "sum", *layout).where("key is distinct from 'b'")
+        assert rows_of(totals) == [("a", 1, 5, 7), ("a", 1, 5, 12), ("a", 2, None, 17), ("a", 3, 1, 17)]
+    assert skew.sum_before(rows.limit(0), "sum", *layout).isEmpty()
+
+
 def test_one_very_long_selection_is_expanded_by_many_tasks(spark):
     names = [f"{number:03}" for number in range(400)]
     selection = frame(spark, "names array<string>, visitor_id bigint, requests bigint", [(names, 1, 1)])
