answer_chart_requests: draw one chart per selection of packages

Symptom: On 0.16 GB of input the query wrote and read 102 MB of shuffle.
Evidence: A selection was drawn anew for each pair of bounds and each input partition, which made 2.6 million chart rows (34 MB). Meeting the metrics by name and half-year took another 38 MB: a semi-join, the metrics once more, and a row per chart, package and half-year with their counts.
Fix: Requests with equal names that end in the same half-year share one chart and take their own weeks from it last. Charts meet the metrics once, by name, after a bitmap of fixed size has dropped packages that nobody asked for. Hot selections and favourite packages are still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 505 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1388 -> 1184 s, shuffle 6.82 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 510 -> 510 MB; with hot keys, at 1 GB of input CPU 525 -> 477 s, shuffle 0.91 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from downbeat.columns import AGE, NAME, WEEK
 from downbeat.functions import presets
 from downbeat.functions.names import is_among
-from downbeat.operators.skew import salted_join, shuffle_width
+from downbeat.operators.skew import SLICES_PER_PARTITION, likely_to_join, salted_join, shuffle_width, with_slices
 from downbeat.session import materialize
 from downbeat.weeks import monday_of, parse_date
 
@@ -19,6 +19,9 @@ SHARE = "percentage_of_total_downloads"
 SPAN_WEEKS = 26
 # One chart is copied to at most this many requests, which bounds the work of a task.
 BUNDLE_REQUESTS = 1024
+BOUNDS = ("start_week", "end_week")
+# The broadcast that drops packages nobody asked for holds a million bits, however many names there are.
+NAME_BITMAP_WORDS = 2**14
 
 
 def _chart_columns(*selection: str) -> list[Column | str]:
@@ -84,40 +87,60 @@ def trend_series(
 def answer_chart_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """Answer every resolved chart request in one job, with shares computed per request.
 
-    Requests with equal names and bounds share one chart, which is worked out once and copied to them last, so
-    the copies are never shuffled.
+    A week's shares depend on the names alone, so requests with equal names share one chart. It is worked out
+    once and each request takes its own weeks of it last, so the copies are never shuffled.
     """
     bundles = materialize(_bundles(requests))
-    answers = _draw_charts(bundles, metrics).join(bundles.select("chart", "log_ids").hint("merge"), "chart")
-    return answers.select(F.explode("log_ids").alias("log_id"), "*").drop("chart", "log_ids")
+    answers = _draw_charts(bundles, metrics).join(bundles.select("chart", "requests").hint("merge"), "chart")
+    return answers.select(F.inline("requests"), "*").where(_in_bounds("week")).drop("chart", "requests", *BOUNDS)
 
 
 def _bundles(requests: DataFrame) -> DataFrame:
-    """Gather equal requests as the `log_ids` of one `chart`. A much shared link makes many, of bounded size."""
-    question = ["packages", "start_week", "end_week"]
-    named = requests.select("log_id", *question).withColumn("packages", F.sort_array(F.array_distinct("packages")))
+    """Gather the `requests` with equal names under one `chart`, whose bounds cover all of theirs.
+
+    Only requests that end in the same half-year are gathered, so a chart has few weeks that none of them wants.
+    A much shared link makes many bundles, of bounded size.
+    """
+    selection, names = ["packages", "span"], F.sort_array(F.array_distinct("packages"))
+    named = materialize(requests.select("log_id", *BOUNDS, names.alias("packages")))
+    answerable = named.where(F.isnotnull("log_id") & (F.size("packages") > 0))
+    counted = with_slices(answerable.withColumn("span", _span("end_week")), selection)
+    # A hot selection is spread over as many parts as it would fill partitions.
+    parts = counted.withColumn("part", F.pmod(F.xxhash64("log_id"), F.ceil(F.col("_slices") / SLICES_PER_PARTITION)))
     # The order is total, so a repeated task cuts the same runs.
-    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(BUNDLE_REQUESTS))
-    runs = named.sortWithinPartitions(*question, "log_id").withColumn("run", run).groupBy(*question, "run")
-    return runs.agg(F.min("log_id").alias("chart"), F.collect_list("log_id").alias("log_ids")).drop("run")
+    position = F.row_number().over(Window.partitionBy(*selection, "part").orderBy("start_week", "log_id")) - 1
+    return (
+        parts.withColumn("run", F.floor(position / BUNDLE_REQUESTS))
+        .groupBy(*selection, "part", "run")
+        .agg(
+            F.min("log_id").alias("chart"),
+            F.min("start_week").alias("start_week"),
+            F.max("end_week").alias("end_week"),
+            F.collect_list(F.struct("log_id", *BOUNDS)).alias("requests"),
+        )
+        .drop("span", "part", "run")
+    )
 
 
 def _draw_charts(charts: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Return the rows of each `chart`, which meets only the half-years of its packages that its range touches.
+    """Return the rows of each `chart`. The metrics are shuffled once, by name, and the join picks the weeks.
 
     A favourite package appears in many charts and each of them fans out into its weeks, so the join is salted.
+    The copies of one week come out together, which makes the next shuffle compress better.
     """
-    wanted = charts.select("chart", "start_week", "end_week", F.explode("packages").alias(NAME))
-    spans = wanted.withColumn("span", F.explode(F.sequence(_span("start_week"), _span("end_week"))))
-    # Spark moves this join below the running totals, so none are derived for packages that nobody asked for.
-    charted = metrics.join(wanted.select(NAME).distinct(), NAME, "left_semi")
+    wanted = charts.select("chart", *BOUNDS, F.explode("packages").alias(NAME))
+    charted = likely_to_join(metrics, wanted, [NAME], words=NAME_BITMAP_WORDS)
     return (
-        salted_join(spans, charted.withColumn("span", _span(WEEK)), [NAME, "span"], spread_by=["chart"])
-        .where((F.col(WEEK) >= F.col("start_week")) & (F.col(WEEK) < F.col("end_week")))
+        salted_join(wanted, charted, NAME, spread_by=["chart"], lookup_first=True)
+        .where(_in_bounds(WEEK))
         .repartition(shuffle_width(charts), "chart")
         .select("chart", *_chart_columns("chart"))
     )
 
 
+def _in_bounds(week: str) -> Column:
+    return (F.col(week) >= F.col("start_week")) & (F.col(week) < F.col("end_week"))
+
+
 def _span(week: str) -> Column:
     return F.floor(F.unix_date(week) / (7 * SPAN_WEEKS))

@@ -97,9 +97,12 @@ def with_bitmap(rows: DataFrame, marked: DataFrame, word: Column, bit: Column) -
     return joined.drop("_word").fillna({"marks": 0})
 
 
-def likely_to_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, ahead of a join's shuffle, most of the rows that have no partner in `other` and none that has one."""
-    word, bit = F.xxhash64(*keys), F.pmod(F.hash(*keys), F.lit(64))
+def likely_to_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
+    """Drop, ahead of a join's shuffle, most of the rows that have no partner in `other` and none that has one.
+
+    Fewer `words` make a smaller broadcast that drops fewer rows.
+    """
+    word, bit = F.pmod(F.xxhash64(*keys), F.lit(words)), F.pmod(F.hash(*keys), F.lit(64))
     return with_bitmap(rows, other, word, bit).where(F.getbit("marks", bit) == 1).drop("marks")
 
 

@@ -39,6 +39,8 @@ from tests.support import (
     upload,
 )
 
+RESOLVED = "log_id bigint, packages array<string>, start_week date, end_week date"
+
 
 @pytest.fixture
 def wide_shuffles(spark):
@@ -107,6 +109,44 @@ def test_a_much_shared_chart_is_drawn_once_per_bundle_and_copied_by_many_tasks(s
     assert drawn[0].count() < 500 and largest_task_share(answers) < 0.15
 
 
+def test_equal_names_share_a_chart_across_bounds_and_partitions(spark, monkeypatch):
+    bounds = [("01-01", "01-22"), ("01-15", "01-29"), ("01-22", "01-29")]
+    asked = [(n, ["beta", "alpha"], *(day(f"2024-{week}") for week in weeks)) for n, weeks in enumerate(bounds)]
+    crowd = [(number, [f"p{number}"], *asked[0][2:]) for number in range(3, 200)]
+    drawn = results_of(monkeypatch, charts, "_draw_charts")
+    resolved = frame(spark, RESOLVED, asked + crowd).repartition(8, "log_id")
+    answers = charts.answer_chart_requests(resolved, frame(spark, WEEKLY_METRICS, example.METRICS))
+
+    assert rows_of(answers, "log_id", "package", "week", charts.SHARE) == [
+        (0, "alpha", day("2024-01-01"), 1.0),
+        (0, "alpha", day("2024-01-15"), 0.75),
+        (0, "beta", day("2024-01-15"), 0.25),
+        (1, "alpha", day("2024-01-15"), 0.75),
+        (1, "beta", day("2024-01-15"), 0.25),
+        (1, "beta", day("2024-01-22"), 1.0),
+        (2, "beta", day("2024-01-22"), 1.0),
+    ]
+    assert drawn[0].count() == 4
+
+
+def test_requests_without_id_names_or_weeks_get_no_rows_of_a_shared_chart(spark):
+    start, end = day("2024-01-22"), day("2024-01-29")
+    empty = [(None, start, end), ([], start, end), ([None], start, end)]
+    empty += [(["beta", None], *bounds) for bounds in [(None, end), (start, None), (end, start), (start, start)]]
+    asked = [(number, *question) for number, question in enumerate([(["beta", None, "beta"], start, end), *empty])]
+    asked += [(None, *asked[0][1:]), *((number, [f"p{number}"], start, end) for number in range(10, 200))]
+    twice, metrics = frame(spark, RESOLVED, asked * 2).coalesce(1), frame(spark, WEEKLY_METRICS, example.METRICS)
+
+    assert rows_of(charts.answer_chart_requests(twice, metrics)) == [(0, "beta", start, 2, 1.0, 3, 3)] * 2
+    assert charts.answer_chart_requests(frame(spark, RESOLVED, []), metrics).isEmpty()
+
+
+def test_chart_answers_shuffle_the_metrics_once_by_name_and_once_by_chart(spark, wide_shuffles):
+    plan = plan_of(QUERIES["answer_chart_requests"](spark, data_dir("sf0.001")))
+    keys = re.findall(r"\) Exchange\nInput .*cumulative_downloads.*\nArguments: hashpartitioning\((\w+)", plan)
+    assert keys == ["package_name", "chart"]
+
+
 def test_paths_through_a_hub_are_built_by_many_tasks(spark, monkeypatch, wide_shuffles):
     edges = [(f"in{number}", "hub") for number in range(300)] + [("hub", f"out{number}") for number in range(300)]
     joins = results_of(monkeypatch, graphs, "salted_join")
